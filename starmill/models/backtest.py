@@ -51,8 +51,9 @@ def backtest_by_year(ratings: DataFrame, penalty: float = PENALTY) -> DataFrame:
         .join(F.broadcast(_training_sets(film_years)), "target")
     )
 
-    # Where the target would sort into the film's years tells which is the last one before it.
-    last = "int(array_position(sort_array(array_append(years, target)), target)) - 2"
+    # Where the target stands among the film's years, or would stand, tells the last one before it.
+    inserted = "array_position(sort_array(array_append(years, target)), target)"
+    last = f"int(coalesce(nullif(array_position(years, target), 0), {inserted})) - 2"
     b_i = f"(get(totals, last) - get(ns, last) * mu) / (get(ns, last) + {float(penalty)}D)"
     cases = (
         cases.withColumn("last", F.expr(last))

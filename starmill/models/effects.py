@@ -64,14 +64,12 @@ class EffectModel:
     ) -> DataFrame:
         """Add each effect to ``rows``, null where training never saw the key.
 
-        Genres come from ``catalogue`` if it is given, and otherwise from the rows.
+        Rows without a ``genres`` column get it from ``catalogue``.
         """
-        tables = _lookup_tables(self.effects)
-        if "week" in tables:
+        if "week" in self.effects:
             rows = rows.withColumn("week", WEEK_RULES[week_rule](F.col("ts")))
-        if "genres" in tables and catalogue is not None:
-            rows, tables = rows.drop("genres"), _with_genres(tables, catalogue)
-        return lookup(rows, tables)
+        needs_genres = "genres" in self.effects and "genres" not in rows.columns
+        return lookup(rows, _lookup_tables(self.effects, catalogue if needs_genres else None))
 
     def predictions_by_step(self) -> list[Column]:
         """On attached rows: the mean, then the prediction after each effect; unseen keys add 0."""
@@ -101,16 +99,13 @@ def shrunk(penalty: float) -> Column:
     return F.col("residual_sum") / (F.col("n") + penalty)
 
 
-def _lookup_tables(effects: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    return {key: table.select(key, EFFECT_NAMES[key]) for key, table in effects.items()}
-
-
-def _with_genres(tables: dict[str, DataFrame], catalogue: DataFrame) -> dict[str, DataFrame]:
-    """Make the film lookup bring the genres along, which saves a join of all the ratings."""
-    films = catalogue.select("item_id", "genres")
-    if "item_id" in tables:
-        films = materialize(tables["item_id"].join(films, "item_id", "full"), "films")
-    return {"item_id": films} | {key: table for key, table in tables.items() if key != "item_id"}
+def _lookup_tables(
+    effects: Mapping[str, DataFrame], catalogue: DataFrame | None
+) -> dict[str, list[DataFrame]]:
+    tables = {} if catalogue is None else {"item_id": [catalogue.select("item_id", "genres")]}
+    for key, table in effects.items():
+        tables.setdefault(key, []).append(table.select(key, EFFECT_NAMES[key]))
+    return tables
 
 
 def _totals(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -125,8 +120,8 @@ def fit_effects(
 ) -> EffectModel:
     """Fit the mean and then an effect for each of ``keys``, in that order.
 
-    Genres come from ``catalogue`` if it is given, and otherwise from the rows. Film and user take
-    one aggregation of ``train`` each; genres and week share a third.
+    Rows without a ``genres`` column get it from ``catalogue``. Film and user take one aggregation
+    of ``train`` each; genres and week share a third.
     """
     if not keys or len(set(keys)) < len(keys) or not set(keys) <= set(EFFECT_NAMES):
         raise ValueError(f"keys must be distinct ones of {ALL_EFFECTS}, not {keys}")
@@ -134,8 +129,6 @@ def fit_effects(
         raise ValueError(f"the penalty must not be negative, but is {penalty}")
     if "week" in keys:
         train = train.withColumn("week", week_of_day(F.col("ts")))
-    if catalogue is not None:
-        train = train.drop("genres")
 
     # ``total`` is the sum of a cell's ``n`` ratings, less all effects but the ``pending`` ones.
     cells = train.withColumns({"n": F.lit(1), "total": F.col("rating")})
@@ -143,14 +136,14 @@ def fit_effects(
     for position, key in enumerate(keys):
         rest = keys[position:]
         collapse = len(rest) > 1 and set(rest) <= _COARSE_KEYS
-        tables = _lookup_tables(pending)
-        if catalogue is not None and "genres" in (rest if collapse else keys[: position + 1]):
-            tables = _with_genres(tables, catalogue)
+        needs_genres = "genres" in {*pending, *(rest if collapse else [key])} - set(cells.columns)
+        tables = _lookup_tables(pending, catalogue if needs_genres else None)
         explained = sum((F.col(EFFECT_NAMES[earlier]) for earlier in pending), F.lit(0.0))
-        left = lookup(cells, tables).withColumn("total", F.col("total") - F.col("n") * explained)
+        left = lookup(cells, tables, counts=pending)
+        left = left.withColumn("total", F.col("total") - F.col("n") * explained)
         if collapse:
             cells = left = materialize(_totals(left, rest), "cells")
-            pending, catalogue = {}, None
+            pending = {}
 
         totals = materialize(_totals(left, [key]), "effects")
         if position == 0:

@@ -64,7 +64,8 @@ def _coarse_feature(name: str) -> Column:
 def _year_lifts(train: DataFrame) -> DataFrame:
     """Per year, the logarithm of how much more common the event was than overall."""
     years = train.groupBy("year").agg(F.count("*").alias("n"), F.sum("label").alias("events"))
-    overall = years.selectExpr("(sum(events) + 1) / (sum(n) + 2)").scalar()
+    # The window spans one row for each calendar year.
+    overall = F.expr("(sum(events) OVER () + 1) / (sum(n) OVER () + 2)")
     share = (F.col("events") + _YEAR_PRIOR_ROWS * overall) / (F.col("n") + _YEAR_PRIOR_ROWS)
     return materialize(years.select("year", F.log(share / overall).alias("lift")), "years")
 
@@ -93,7 +94,7 @@ def fit_event_model(
         "b_u": without_own("b_u", "user_n", centred - F.col("b_i")),
         "lift": F.col("lift"),
     }
-    rows = lookup(train, tables).withColumns(features)
+    rows = lookup(train, tables, counts=model.effects).withColumns(features)
     cells = materialize(rows.groupBy("label", *map(_coarse_feature, features)).count(), "features")
     regression = LogisticRegression(weightCol="count", regParam=_RIDGE, tol=1e-5, family="binomial")
     fitted = regression.fit(cells.withColumn("features", array_to_vector(F.array(*features))))

@@ -60,7 +60,8 @@ def recommend(model: EffectModel, ratings: DataFrame, films: DataFrame, k: int =
     depth = _SHORTLIST_FACTOR * k
     shortlist = F.broadcast(first_rows(candidates, order, depth, "rank"))
     seen = ratings.join(shortlist, "item_id").groupBy("user_id")
-    users = effects["user_id"].join(seen.agg(F.collect_set("rank").alias("seen")), "user_id", "left")
+    seen = seen.agg(F.collect_set("rank").alias("seen"))
+    users = effects["user_id"].join(seen, "user_id", "left")
     users = materialize(users.selectExpr("user_id", "b_u", "nvl(seen, array()) AS seen"), "seen")
 
     exhausted = F.size("seen") > depth - k

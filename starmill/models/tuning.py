@@ -58,9 +58,13 @@ def _item_terms(mean: Column, residual_sum: Column, n: Column) -> dict[str, Colu
     }
 
 
-def _with_item_terms(rows: DataFrame, model: EffectModel, **others: DataFrame) -> DataFrame:
+def _with_item_terms(
+    rows: DataFrame, model: EffectModel, users: DataFrame | None = None, is_train: bool = False
+) -> DataFrame:
     items = model.limited_to(ITEM).effects["item_id"].select("item_id", "n", "residual_sum")
-    joined = lookup(rows.select("user_id", "item_id", "rating"), {"item_id": items, **others})
+    tables = {"item_id": items} if users is None else {"item_id": items, "user_id": users}
+    counts = model.effects if is_train else None
+    joined = lookup(rows.select("user_id", "item_id", "rating"), tables, counts)
     return joined.withColumns(_item_terms(model.mu, F.col("residual_sum"), F.col("n")))
 
 
@@ -76,9 +80,9 @@ def _scorable(
     """The validation rows with the film and user sums of every penalty."""
     # The wide sums are needed only for the users who have something to score.
     wanted = materialize(validation.groupBy("user_id").agg(F.lit(True).alias("wanted")), "users")
-    relevant = _with_item_terms(train, model, user_id=wanted).where("wanted")
+    relevant = _with_item_terms(train, model, wanted, is_train=True).where("wanted")
     sums = _user_sums(relevant, ["user_id"], penalties)
-    return _with_item_terms(validation, model, user_id=sums)
+    return _with_item_terms(validation, model, sums)
 
 
 def _error_curve(rows: DataFrame, errors: Sequence[str], penalties: Sequence[float]) -> DataFrame:

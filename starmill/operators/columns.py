@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegralType, NumericType
 
 from starmill.functions.numeric import clamp, is_finite
 from starmill.operators.boxplots import QUARTILES
-from starmill.operators.selection import exact_quantiles
+from starmill.operators.selection import quantile_ranks, select_ranks
 from starmill.operators.stacking import one_row_each
 from starmill.sources.tables import small_table
 
@@ -50,7 +50,6 @@ def profile(table: DataFrame, weight: str | None = None) -> DataFrame:
 def _extremes_and_mean(name: str) -> list[Column]:
     value = F.col(name).cast("double")
     return [
-        F.lit(name).alias("column_name"),
         F.count(value).alias("n"),
         F.min(value).alias("min_value"),
         F.avg(value).alias("mean_value"),
@@ -75,27 +74,27 @@ def summarize(tables: dict[str, DataFrame], label: str) -> DataFrame:
         series += [(table_name, name) for name in names]
     values = values.where(is_finite(F.col("value")))
 
-    found = exact_quantiles(values, [0.0, *QUARTILES.values(), 1.0])
-    statistics = ["min_value", *QUARTILES, "max_value"]
+    found = select_ranks(values, quantile_ranks(list(QUARTILES.values())))
     quantiles = small_table(
         values.sparkSession,
         {
             "series": list(found),
             label: [series[index][0] for index in found],
             "column_name": [series[index][1] for index in found],
-            **{name: [row[k] for row in found.values()] for k, name in enumerate(statistics)},
+            **{name: [one.quantile(p) for one in found.values()] for name, p in QUARTILES.items()},
         },
         f"series int, `{label}` string, column_name string, "
-        + ", ".join(f"{name} double" for name in statistics),
+        + ", ".join(f"{name} double" for name in QUARTILES),
     )
-    means = values.groupBy("series").agg(F.count("*").alias("n"), F.avg("value").alias("mean_value"))
-    return means.join(quantiles, "series").select(label, "column_name", *SUMMARY_COLUMNS)
+    totals = values.groupBy("series").agg(*_extremes_and_mean("value"))
+    return totals.join(quantiles, "series").select(label, "column_name", *SUMMARY_COLUMNS)
 
 
 def summarize_approximately(table: DataFrame, accuracy: int = 4000) -> DataFrame:
     """A one-pass summary of each numeric column, with quartiles off by ``n / accuracy`` ranks."""
     records = [
         F.struct(
+            F.lit(name).alias("column_name"),
             *_extremes_and_mean(name),
             F.percentile_approx(
                 F.col(name).cast("double"), list(QUARTILES.values()), accuracy

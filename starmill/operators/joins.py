@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from starmill.session import is_small, shuffle_partitions
+from starmill.storage.scratch import materialize
+
+Key = str | tuple[str, ...]
 
 SALT = "_salt"
 _SALTS = "_salts"
@@ -45,20 +48,24 @@ class Salting:
     hot: DataFrame | None
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Salting:
-        """Count the rows of every key, and give each hot key salts in proportion to its share.
+    def from_counts(cls, counts: DataFrame, keys: Sequence[str]) -> Salting:
+        """Give each hot key salts in proportion to its share of the rows, ``n`` in ``counts``.
 
         A key is hot if it holds more than one of ``slices`` equal parts of the rows. So there are
         fewer than ``slices`` of them, whatever the size of the data, and they can be broadcast.
         """
-        spark = rows.sparkSession
+        spark = counts.sparkSession
         slices = _SLICES_PER_TASK * shuffle_partitions(spark)
-        counts = rows.groupBy(*keys).count()
-        share = F.col("count") / counts.agg(F.sum("count")).scalar()
+        share = F.col("n") / counts.agg(F.sum("n")).scalar()
         hot = counts.select(*keys, F.ceil(share * slices).alias(_SALTS)).where(F.col(_SALTS) > 1)
         found = hot.toArrow()
         return cls(keys, spark.createDataFrame(found, hot.schema) if found.num_rows else None)
 
+    @classmethod
+    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Salting:
+        """The same, after counting the keys of ``rows``."""
+        return cls.from_counts(rows.groupBy(*keys).agg(F.count("*").alias("n")), keys)
+
     @property
     def join_keys(self) -> list[str]:
         """The columns to shuffle by."""
@@ -78,26 +85,49 @@ class Salting:
         salt = F.spark_partition_id() % F.col(_SALTS)
         return self._with_salt_count(rows).withColumn(SALT, salt).drop(_SALTS)
 
-    def join(self, scattered: DataFrame, table: DataFrame) -> DataFrame:
-        """Left-join scattered rows to ``table``, whose hot rows are repeated for every salt."""
-        if self.hot is not None:
-            salts = F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1))
-            table = self._with_salt_count(table).withColumn(SALT, salts).drop(_SALTS)
-        return join_on(scattered, table, self.join_keys).drop(SALT)
+    def _replicate(self, table: DataFrame) -> DataFrame:
+        if self.hot is None:
+            return table
+        salts = F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1))
+        return self._with_salt_count(table).withColumn(SALT, salts).drop(_SALTS)
+
+    def join(self, scattered: DataFrame, *tables: DataFrame) -> DataFrame:
+        """Left-join scattered rows to ``tables``, whose hot rows are repeated for every salt."""
+        for table in tables:
+            scattered = join_on(scattered, self._replicate(table), self.join_keys)
+        return scattered.drop(SALT)
+
+
+def sized(table: DataFrame, label: str) -> DataFrame:
+    """Store a table unless it is known to be small, so that a join can go by its true size."""
+    return table if is_small(table) else materialize(table, label)
 
 
-def lookup(rows: DataFrame, tables: Mapping[str | tuple[str, ...], DataFrame]) -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    tables: Mapping[Key, DataFrame | Sequence[DataFrame]],
+    counts: Mapping[Key, DataFrame] | None = None,
+) -> DataFrame:
     """Left-join ``rows`` to each table on the column, or columns, that it is listed under.
 
-    A key may come from an earlier table. For a large table this first counts the keys of
-    ``rows``, so they should be cheap to read.
+    A key may come from an earlier table. The rows are shuffled at most once for each key. Finding
+    the hot keys for that takes a pass over ``rows``, unless ``counts`` has a table of their ``n``.
     """
     joined = rows
-    for key, table in tables.items():
+    few_rows = is_small(rows)
+    for key, listed in tables.items():
         keys = [key] if isinstance(key, str) else list(key)
-        if is_small(table) or is_small(rows):
-            joined = join_on(joined, table, keys)
+        large = []
+        for table in [listed] if isinstance(listed, DataFrame) else listed:
+            if few_rows or is_small(table):
+                joined = join_on(joined, table, keys)
+            else:
+                large.append(table)
+        if not large:
+            continue
+        if counts and key in counts:
+            salting = Salting.from_counts(counts[key], keys)
         else:
             salting = Salting.measure(rows if set(keys) <= set(rows.columns) else joined, keys)
-            joined = salting.join(salting.scatter(joined), table)
+        joined = salting.join(salting.scatter(joined), *large)
     return joined

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.kernels import polynomial
-from starmill.operators.selection import exact_quantiles
+from starmill.operators.selection import quantile_ranks, select_ranks
 from starmill.operators.series import SUMMARY_SCHEMA
 from starmill.sources.tables import small_table
 
@@ -43,10 +43,11 @@ class Regression:
         """One row per power: its estimate and test, the fit statistics and residual quartiles."""
         residuals = self.points.selectExpr("0 AS series", "y - fitted AS value", "n")
         reach = 4 * (self.fit.rss / self.fit.n) ** 0.5 or 1.0
-        quantiles = exact_quantiles(residuals, list(_RESIDUAL_QUANTILES.values()), (-reach, reach))
+        ranks = quantile_ranks(list(_RESIDUAL_QUANTILES.values()))
+        found = select_ranks(residuals, ranks, guess=(-reach, reach))[0]
         table = polynomial.coefficient_table(self.fit)
-        for name, value in zip(_RESIDUAL_QUANTILES, quantiles[0]):
-            table[name] = [value] * len(table["term"])
+        for name, p in _RESIDUAL_QUANTILES.items():
+            table[name] = [found.quantile(p)] * len(table["term"])
         return small_table(self.points.sparkSession, table, REGRESSION_SCHEMA)
 
 

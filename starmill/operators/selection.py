@@ -38,6 +38,12 @@ class Selection(NamedTuple):
     n: int
     at: dict[int, Span]
 
+    def quantile(self, p: float) -> float:
+        """The value at position ``1 + p * (n - 1)``, interpolated between its two neighbours."""
+        position = 1 + p * (self.n - 1)
+        below, above = self.at[math.floor(position)].low, self.at[math.ceil(position)].low
+        return below if below == above else (1 - position % 1) * below + position % 1 * above
+
 
 def _count_buckets(values: DataFrame, key: str, bucket: Column) -> dict[Hashable, pd.DataFrame]:
     """The occupied buckets of each ``key``, in ascending order."""
@@ -110,25 +116,8 @@ def select_ranks(
     return found
 
 
-def exact_quantiles(
-    values: DataFrame, probabilities: Sequence[float], guess: tuple[float, float] | None = None
-) -> dict[Hashable, list[float]]:
-    """Quantiles of each series: for ``p``, the value at position ``1 + p * (n - 1)``, interpolated.
-
-    ``values`` and ``guess`` are as for ``select_ranks``.
-    """
-
-    def positions(n: int) -> list[float]:
-        return [1 + p * (n - 1) for p in probabilities]
-
-    def neighbours(n: int) -> list[int]:
-        return [nearest(at) for at in positions(n) for nearest in (math.floor, math.ceil)]
-
-    def interpolate(selection: Selection, at: float) -> float:
-        below, above = selection.at[math.floor(at)].low, selection.at[math.ceil(at)].low
-        return below if below == above else (1 - at % 1) * below + at % 1 * above
-
-    return {
-        series: [interpolate(selection, at) for at in positions(selection.n)]
-        for series, selection in select_ranks(values, neighbours, guess).items()
-    }
+def quantile_ranks(probabilities: Sequence[float]) -> Callable[[int], list[int]]:
+    """The ``ranks`` to select so that the result has a ``quantile`` for each probability."""
+    return lambda n: [
+        nearest(1 + p * (n - 1)) for p in probabilities for nearest in (math.floor, math.ceil)
+    ]

@@ -14,9 +14,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import lookup
+from starmill.operators.joins import lookup, sized
 from starmill.operators.ranking import number_rows
-from starmill.operators.selection import Span, exact_quantiles, select_ranks
+from starmill.operators.selection import Span, quantile_ranks, select_ranks
 from starmill.storage.scratch import materialize
 
 HOLDOUT_SHARE = 0.1
@@ -55,11 +55,14 @@ def stable_holdout(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int =
     return ratings.withColumn("is_holdout", ticket < round(share * tickets))
 
 
-def _stratum(drawn: DataFrame) -> Column:
-    """Number the right-closed intervals between the distinct quartiles of the ratings from 1."""
+def _strata(drawn: DataFrame) -> tuple[Column, int]:
+    """Number the right-closed intervals between the distinct rating quartiles; count the rows."""
     values = drawn.selectExpr("0 AS series", "rating AS value", "1L AS n")
-    breaks = sorted(set(exact_quantiles(values, _STRATUM_QUANTILES, _USUAL_RATINGS).get(0, [])))
-    return sum(((F.col("rating") > inner).cast("int") for inner in breaks[1:-1]), F.lit(1))
+    found = select_ranks(values, quantile_ranks(_STRATUM_QUANTILES), _USUAL_RATINGS).get(0)
+    if found is None:
+        return F.lit(1), 0
+    inner = sorted({found.quantile(p) for p in _STRATUM_QUANTILES})[1:-1]
+    return sum(((F.col("rating") > edge).cast("int") for edge in inner), F.lit(1)), found.n
 
 
 def _last_draws(drawn: DataFrame, n: int, share: float) -> dict[int, tuple[int, Span]]:
@@ -91,9 +94,10 @@ def stratified_holdout(
     _check_share(share)
     draw = F.conv(F.substring(row_digest(seed), 1, _DRAW_DIGITS), 16, 10).cast("int")
     drawn = materialize(ratings.withColumn("_draw", draw), "drawn")
-    drawn = drawn.withColumn("stratum", _stratum(drawn))
-    last_draws = _last_draws(drawn, drawn.count(), share)
-    last = _by_stratum({stratum: int(run.low) for stratum, (_, run) in last_draws.items()})
+    stratum, n = _strata(drawn)
+    drawn = drawn.withColumn("stratum", stratum)
+    last_draws = _last_draws(drawn, n, share)
+    last = _by_stratum({key: int(run.low) for key, (_, run) in last_draws.items()})
     marked = drawn.withColumn("is_holdout", F.col("_draw") <= last)
 
     divided = {
@@ -123,7 +127,7 @@ def _divide_runs(
 def flag_cold_start(marked: DataFrame) -> DataFrame:
     """The held-out rows, with ``new_user`` and ``new_item``: is it unseen outside the hold-out?"""
     unseen = {
-        key: marked.groupBy(key).agg(F.bool_and("is_holdout").alias(flag)).where(flag)
+        key: sized(marked.groupBy(key).agg(F.bool_and("is_holdout").alias(flag)).where(flag), flag)
         for key, flag in _COLD_START_FLAGS.items()
     }
     flagged = lookup(marked.where("is_holdout"), unseen)

@@ -51,9 +51,17 @@ GRID = "grid AS (SELECT range / 4 AS lam FROM range(41))"
 DATE_OF_TS = "(DATE '1970-01-01' + floor(ts / 86400)::INTEGER)"
 
 
-def nearest_sunday(date: str) -> str:
-    """The Sunday nearest a date."""
-    return f"({date} + 3 - dayofweek({date} + 3)::INTEGER)"
+def weeks_to_nearest_sunday(seconds: str) -> str:
+    """How many weeks after Sunday, 4 January 1970, lies the Sunday midnight nearest an instant."""
+    return f"floor(({seconds} - 3 * 86400) / 604800 + 0.5)"
+
+
+WEEK_OF_TS = weeks_to_nearest_sunday("floor(ts / 86400) * 86400")
+
+
+def sunday(weeks: str) -> str:
+    """Such a number of weeks as a date."""
+    return f"(DATE '1970-01-04' + 7 * {weeks}::INTEGER)"
 
 
 def item_user_model(rows: str, penalty: float) -> str:
@@ -74,7 +82,7 @@ def four_effect_model(rows: str) -> str:
     """The plain film and user model, and then ``genre_effects`` and ``week_effects``."""
     return f"""{item_user_model(rows, 0)},
 leftover AS (
-    SELECT genres, {nearest_sunday(DATE_OF_TS)} AS week, rating - mu - b_i - b_u AS residual
+    SELECT genres, {WEEK_OF_TS} AS week, rating - mu - b_i - b_u AS residual
     FROM {rows} JOIN items USING (item_id) JOIN users USING (user_id), overall
 ),
 genre_effects AS (SELECT genres, count(*) AS n, avg(residual) AS b_g FROM leftover GROUP BY genres),

@@ -1,6 +1,13 @@
 """The results of the effect and recommendation jobs, stated in SQL."""
 
-from starmill.plans.common_sql import TITLED, USED, four_effect_model, histogram, item_user_model
+from starmill.plans.common_sql import (
+    TITLED,
+    USED,
+    four_effect_model,
+    histogram,
+    item_user_model,
+    sunday,
+)
 
 _PLAIN = f"{USED}, {item_user_model('used', 0)}"
 _REGULARIZED = f"{USED}, {item_user_model('used', 3)}"
@@ -17,7 +24,10 @@ REGULARIZED_USER_EFFECTS = f"WITH {_REGULARIZED} SELECT user_id, n_u AS n, b_u F
 
 GENRE_EFFECTS = f"WITH {TITLED}, {four_effect_model('titled')} SELECT * FROM genre_effects"
 
-WEEK_EFFECTS = f"WITH {TITLED}, {four_effect_model('titled')} SELECT * FROM week_effects"
+WEEK_EFFECTS = f"""
+WITH {TITLED}, {four_effect_model("titled")}
+SELECT {sunday("week")} AS week, n, b_w FROM week_effects
+"""
 
 
 def _best_and_worst(condition: str) -> str:

@@ -6,9 +6,10 @@ from starmill.plans.common_sql import (
     MOVE_BACK,
     SPLIT,
     USED,
+    WEEK_OF_TS,
     four_effect_model,
     item_user_model,
-    nearest_sunday,
+    weeks_to_nearest_sunday,
 )
 from starmill.plans.tuning_sql import SWEEP
 
@@ -18,16 +19,14 @@ used AS (
     WHERE ts IS NOT NULL AND isfinite(rating)
 )"""
 
-_NEAREST_MIDNIGHT = "(DATE '1970-01-01' + floor((ts + 43200) / 86400)::INTEGER)"
-
 # From ``used`` with genres to the validation rows with all four effects, under both week rules.
 _SCORED = f"""{MARK}, {MOVE_BACK}, {four_effect_model("train")},
 scored AS (
     SELECT v.*, mu, b_i, b_u, b_g, by_instant.b_w, by_day.b_w AS b_w_by_day
     FROM validation v JOIN items USING (item_id) JOIN users USING (user_id)
     LEFT JOIN genre_effects g ON v.genres IS NOT DISTINCT FROM g.genres
-    LEFT JOIN week_effects by_instant ON by_instant.week = {nearest_sunday(_NEAREST_MIDNIGHT)}
-    LEFT JOIN week_effects by_day ON by_day.week = {nearest_sunday(DATE_OF_TS)}, overall
+    LEFT JOIN week_effects by_instant ON by_instant.week = {weeks_to_nearest_sunday("ts")}
+    LEFT JOIN week_effects by_day ON by_day.week = {WEEK_OF_TS}, overall
 )"""
 
 

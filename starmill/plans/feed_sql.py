@@ -1,6 +1,6 @@
 """The final results of the feed jobs, stated in SQL as one run over all events."""
 
-from starmill.plans.common_sql import DATE_OF_TS, USED, item_user_model, nearest_sunday, top_twenty
+from starmill.plans.common_sql import USED, WEEK_OF_TS, item_user_model, sunday, top_twenty
 
 _COUNTED = """
 counted AS (SELECT DISTINCT * FROM rating_feed WHERE ts IS NOT NULL AND isfinite(rating))"""
@@ -22,7 +22,7 @@ FROM counted GROUP BY user_id
 
 STREAM_WEEKLY_MEANS = f"""
 WITH {_COUNTED}
-SELECT {nearest_sunday(DATE_OF_TS)} AS week, count(*) AS n, avg(rating) AS mean_rating
+SELECT {sunday(WEEK_OF_TS)} AS week, count(*) AS n, avg(rating) AS mean_rating
 FROM counted GROUP BY ALL
 """
 

@@ -1,6 +1,6 @@
 """The mean ratings by period, stated in SQL."""
 
-from starmill.plans.common_sql import DATE_OF_TS, USED, nearest_sunday
+from starmill.plans.common_sql import DATE_OF_TS, USED
 
 RATING_MEANS_BY_PERIOD = f"""
 WITH {USED},
@@ -12,7 +12,7 @@ dated AS (
 ),
 periods AS (
     SELECT rating, unnest(['day', 'week', 'year']) AS grain,
-           unnest([d, {nearest_sunday("d")}, new_year]) AS period
+           unnest([d, d + 3 - dayofweek(d + 3)::INTEGER, new_year]) AS period
     FROM dated
 )
 SELECT grain, period, count(*) AS n, avg(rating) AS mean_rating FROM periods GROUP BY ALL

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmill.kernels.unzip import archive_blocks
 from starmill.session import shuffle_partitions
-from starmill.sources.tables import SCHEMAS
+from starmill.sources.tables import SCHEMAS, small_table
 from starmill.sources.text import parse_catalogue_lines, parse_rating_lines
 from starmill.storage.scratch import materialize
 
@@ -82,7 +82,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.schema(SCHEMAS["release_archives"]).parquet(path)
     reader = spark.read.format("binaryFile")
     files = reader.load(path, pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True)
-    return files.select(
+    files = files.select("path", "content")
+    # Spark lists files of zero bytes but gives no rows for them, and they are broken uploads too.
+    listed = small_table(spark, {"path": files.inputFiles()}, "path string")
+    empty = listed.join(files, "path", "left_anti").withColumn("content", F.lit(b""))
+    return files.unionByName(empty).select(
         F.xxhash64("path").alias("archive_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         "content",

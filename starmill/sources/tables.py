@@ -41,8 +41,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def is_usable() -> Column:
-    """Whether a rating can enter a statistic: it has a time and a finite value. Never null."""
-    return F.col("ts").isNotNull() & F.col("rating").isNotNull() & is_finite(F.col("rating"))
+    """Whether a rating can enter a statistic: it is complete, with a finite value. Never null."""
+    complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in RATING_COLUMNS))
+    return complete & is_finite(F.col("rating"))
 
 
 def read_usable_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

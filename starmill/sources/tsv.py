@@ -47,7 +47,8 @@ def write_tsv(table: DataFrame, path: str) -> None:
     if texts == table.columns:
         raise ValueError("a row of blank texts would be a blank line; add a column such as an id")
     escaped = table.withColumns({name: _escape(F.col(name)) for name in texts})
-    escaped.write.options(**_OPTIONS, nullValue=_NULL, extension="tsv").csv(path)
+    # The writer quotes a line that starts with the comment character, so name one that cannot.
+    escaped.write.options(**_OPTIONS, nullValue=_NULL, comment="\r", extension="tsv").csv(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
