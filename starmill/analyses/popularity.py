@@ -1,4 +1,4 @@
-"""What gets rated most, and how the ratings of those titles are spread."""
+"""What gets rated most, by how many users, and with which values."""
 
 from __future__ import annotations
 
@@ -6,15 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.analyses.catalogue import per_film
-from starmill.operators.boxplots import boxplots, flag_outliers, group_quartiles
-from starmill.operators.joins import join_on, lookup
-from starmill.operators.ranking import first_rows, number_rows, top_with_ties
-from starmill.storage.scratch import materialize
+from starmill.operators.ranking import top_with_ties
 
 TOP = 20
 # 2 ** 13 registers keep a distinct count within about 1.2 percent, as one standard error.
 _SKETCH_BITS = 13
-_BOX_KEYS = ("title", "genres")
 
 
 def counts_by(films: DataFrame, *columns: str) -> DataFrame:
@@ -27,15 +23,10 @@ def most_rated(ratings: DataFrame, catalogue: DataFrame, column: str, k: int = T
     return top_with_ties(counts_by(per_film(ratings, catalogue), column), "n", k)
 
 
-def first_titles(ratings: DataFrame, catalogue: DataFrame, k: int) -> DataFrame:
-    """Exactly the ``k`` most-rated titles; ties go by title, with the null title last."""
-    counts = counts_by(per_film(ratings, catalogue), "title")
-    return first_rows(counts, [F.desc("n"), F.asc_nulls_last("title")], k)
-
-
 def most_rated_title(ratings: DataFrame, catalogue: DataFrame) -> str | None:
     """The title with the most ratings; None if no rated film has a title."""
-    leader = first_titles(ratings, catalogue, 2).dropna(subset="title").orderBy("place").first()
+    titles = counts_by(per_film(ratings, catalogue), "title").dropna()
+    leader = titles.orderBy(F.desc("n"), "title").first()
     return None if leader is None else leader["title"]
 
 
@@ -62,55 +53,3 @@ def rating_shares(ratings: DataFrame) -> DataFrame:
     """The count ``n`` and the ``share`` of each rating value."""
     counts = ratings.groupBy("rating").agg(F.count("*").alias("n"))
     return counts.withColumn("share", F.col("n") / counts.agg(F.sum("n")).scalar())
-
-
-def film_value_counts(ratings: DataFrame) -> DataFrame:
-    """How often each film got each rating, as a stored table."""
-    counts = ratings.groupBy("item_id", "rating").agg(F.count("*").alias("n"))
-    return materialize(counts, "value-counts")
-
-
-def title_value_counts(ratings: DataFrame, catalogue: DataFrame, titles: DataFrame) -> DataFrame:
-    """How often each of ``titles`` got each rating under each of its genres, as a stored table."""
-    values = film_value_counts(ratings)
-    films = values.select("item_id").distinct().join(catalogue, "item_id", "left")
-    chosen = join_on(films, titles.select("title"), ["title"], "left_semi")
-    chosen = materialize(chosen.withColumn("chosen", F.lit(True)), "chosen-films")
-    selected = lookup(values, {"item_id": chosen}).where("chosen")
-    return materialize(counts_by(selected, *_BOX_KEYS, "rating"), "title-values")
-
-
-def top_title_boxes(ratings: DataFrame, catalogue: DataFrame, k: int = TOP) -> DataFrame:
-    """Box plots by title and genres for the top titles; ``level`` orders titles by their median."""
-    counts = title_value_counts(ratings, catalogue, most_rated(ratings, catalogue, "title", k))
-    medians = group_quartiles(counts_by(counts, "title", "rating"), ["title"], "rating")
-    levels = _with_level(medians, "median", "level").selectExpr("title", "int(level) AS level")
-    return join_on(boxplots(counts, _BOX_KEYS, "rating"), levels, ["title"])
-
-
-def top_title_outlier_counts(ratings: DataFrame, catalogue: DataFrame, k: int = TOP) -> DataFrame:
-    """The ratings beyond the whiskers of those box plots, and how often each was given."""
-    counts = title_value_counts(ratings, catalogue, most_rated(ratings, catalogue, "title", k))
-    return flag_outliers(counts, _BOX_KEYS, "rating").where("is_outlier").select(*counts.columns)
-
-
-def first_title_boxes(ratings: DataFrame, catalogue: DataFrame, k: int = 10) -> DataFrame:
-    """Box plots for exactly the first ``k`` titles. The null title takes a place but has no box."""
-    titles = first_titles(ratings, catalogue, k).dropna(subset="title").select("title", "place")
-    titles = materialize(titles, "first-titles")
-    boxes = boxplots(title_value_counts(ratings, catalogue, titles), _BOX_KEYS, "rating")
-    return boxes.join(titles, "title").select(*_BOX_KEYS, "place", *boxes.drop(*_BOX_KEYS).columns)
-
-
-def _with_level(titles: DataFrame, statistic: str, name: str) -> DataFrame:
-    rounded = titles.withColumn("_rounded", F.round(statistic, 9))
-    return number_rows(rounded, ["_rounded", F.asc_nulls_last("title")], name).drop("_rounded")
-
-
-def title_levels(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Every rated title with its position by ascending median rating, and by ascending mean."""
-    titled = lookup(film_value_counts(ratings), {"item_id": catalogue.select("item_id", "title")})
-    counts = materialize(counts_by(titled, "title", "rating"), "title-values")
-    titles = group_quartiles(counts, ["title"], "rating")
-    titles = titles.selectExpr("title", "n", "median", "mean AS mean_rating")
-    return _with_level(_with_level(titles, "median", "median_level"), "mean_rating", "mean_level")

@@ -65,9 +65,10 @@ def weekly_means_by_genres(
 
 
 def _film_years(ratings: DataFrame, after: datetime.date) -> DataFrame:
-    start, end = (dates.day_number(date) + 1 for date in (after, datetime.date.max))
-    dated = F.col("ts").between(start * dates.SECONDS_PER_DAY, end * dates.SECONDS_PER_DAY - 1)
-    return rating_totals(ratings.where(dated), "item_id", dates.nearest_new_year(_day()).alias("x"))
+    recent = ratings.where(F.col("ts") >= (dates.day_number(after) + 1) * dates.SECONDS_PER_DAY)
+    totals = rating_totals(recent, "item_id", dates.nearest_new_year(_day()).alias("x"))
+    # A time beyond the range of dates has no year.
+    return totals.where(F.col("x").isNotNull())
 
 
 def yearly_means_by(

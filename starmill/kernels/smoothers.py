@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +10,7 @@ import numpy as np
 from starmill.kernels import polynomial
 
 # Local fits are made this many weights at a time, whatever the length of the series.
-_CELLS_AT_ONCE = 1 << 20
+_CELLS_AT_ONCE = 1 << 16
 # The candidates for a spline's smoothing parameter, from nearly none to a straight line.
 _SMOOTHING_GRID = np.logspace(-10, 10, 2001)
 
@@ -33,61 +33,89 @@ def polynomial_curve(x: np.ndarray, y: np.ndarray, grid: np.ndarray, degree: int
     return Curve(fit.weights @ basis, np.sqrt(fit.rss / df) * np.linalg.norm(basis, axis=0), df)
 
 
-def _local_fits(
-    x: np.ndarray, y: np.ndarray, targets: np.ndarray, span: float
-) -> Iterator[np.ndarray]:
-    """Per target: the local quadratic's value, its squared weights, and its own point's weight."""
-    neighbours = int(span * len(x))
-    step = max(1, _CELLS_AT_ONCE // len(x))
-    for start in range(0, len(targets), step):
-        offset = x - targets[start : start + step, None]
-        offset /= np.partition(np.abs(offset), neighbours - 1, axis=1)[:, [neighbours - 1]]
-        square = offset * offset
-        closeness = np.maximum(1 - square * np.abs(offset), 0)
-        design = np.stack([np.ones_like(offset), offset, square], axis=1)
-        weighted = design * (closeness * closeness * closeness)[:, None]
-        intercept = np.linalg.inv(weighted @ design.transpose(0, 2, 1))[:, :1]
-        weights = (intercept @ weighted)[:, 0]
-        yield np.array([weights @ y, (weights * weights).sum(axis=1), intercept[:, 0, 0]])
+def _local_quadratics(x: np.ndarray, y: np.ndarray, targets: np.ndarray, span: float) -> np.ndarray:
+    """Per target: the local fit, the sum of its squared weights, and a point's weight there."""
+    farthest = int(span * len(x)) - 1
+    offset = x - targets[:, None]
+    offset /= np.partition(np.abs(offset), farthest, axis=1)[:, [farthest]]
+    closeness = np.maximum(1 - offset * offset * np.abs(offset), 0)
+    tricube = closeness * closeness * closeness
+
+    def total(values: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,ij->i", tricube, values)[:, None]
+
+    # Polynomials that are orthogonal under the weights stay accurate across gaps in a series.
+    size = tricube.sum(axis=1, keepdims=True)
+    centre = total(offset) / size
+    linear = offset - centre
+    square = linear * linear
+    spread = total(square)
+    skew = total(square * linear) / spread
+    quadratic = square - skew * linear - spread / size
+    at_target = centre * (centre + skew) - spread / size
+    slope, bend = -centre / spread, at_target / total(quadratic * quadratic)
+
+    weights = tricube * (1 / size + slope * linear + bend * quadratic)
+    own_weight = 1 / size - slope * centre + bend * at_target
+    return np.array([weights @ y, np.einsum("ij,ij->i", weights, weights), own_weight[:, 0]])
+
+
+def _local_fits(x: np.ndarray, y: np.ndarray, targets: np.ndarray, span: float) -> np.ndarray:
+    chunks = np.array_split(targets, 1 + len(targets) * len(x) // _CELLS_AT_ONCE)
+    return np.hstack([_local_quadratics(x, y, chunk, span) for chunk in chunks])
 
 
 def loess_curve(x: np.ndarray, y: np.ndarray, grid: np.ndarray, span: float, band: bool) -> Curve:
-    """Local quadratics with tricube weights on the nearest ``span`` of the points (Cleveland, 1979)."""
-    fitted, squares, _ = np.hstack(list(_local_fits(x, y, grid, span)))
+    """Quadratics with tricube weights on the nearest ``span`` of the points (Cleveland, 1979)."""
+    fitted, squares, _ = _local_fits(x, y, grid, span)
     if not band:
         return Curve(fitted)
-    at_points, point_squares, leverage = np.hstack(list(_local_fits(x, y, x, span)))
+    at_points, point_squares, leverage = _local_fits(x, y, x, span)
     df = len(x) - 2 * leverage.sum() + point_squares.sum()
     return Curve(fitted, np.linalg.norm(y - at_points) * np.sqrt(squares / df), df)
 
 
-def _natural_spline_basis(x: np.ndarray, knots: np.ndarray) -> np.ndarray:
-    """Columns 1, x and the curved natural cubic splines, scaled to a roughness of one each."""
-    line = np.column_stack([np.ones_like(knots), knots])
-    contrasts = np.linalg.qr(line, mode="complete")[0][:, 2:]
-    roughness = contrasts.T @ np.abs(knots[:, None] - knots) ** 3 @ contrasts
-    contrasts = np.linalg.solve(np.linalg.cholesky(roughness), contrasts.T).T
-    return np.column_stack([np.ones_like(x), x, np.abs(x[:, None] - knots) ** 3 @ contrasts])
+def _natural_splines(knots: np.ndarray) -> tuple[Callable, np.ndarray]:
+    """Natural cubic splines, given by their values at ``knots`` (Green and Silverman, 1994).
+
+    Returns a function from x to the basis there, and a square root of the roughness penalty.
+    """
+    gaps, values = np.diff(knots), np.eye(len(knots))
+    kinks = np.diff(np.diff(values, axis=0) / gaps[:, None], axis=0)
+    coupling = np.diag(gaps[:-1] + gaps[1:]) + np.diag(gaps[1:-1], 1)
+    coupling = (coupling + coupling.T) / 6
+    curvatures = np.pad(np.linalg.solve(coupling, kinks), ((1, 1), (0, 0)))
+
+    def basis(x: np.ndarray) -> np.ndarray:
+        left = np.clip(np.searchsorted(knots, x) - 1, 0, len(gaps) - 1)
+        gap = gaps[left, None]
+        past = (x - knots[left])[:, None] / gap
+        return sum(
+            share * values[end] + (share**3 - share) * gap**2 / 6 * curvatures[end]
+            for end, share in ((left, 1 - past), (left + 1, past))
+        )
+
+    return basis, np.linalg.solve(np.linalg.cholesky(coupling), kinks)
 
 
 def spline_curve(x: np.ndarray, y: np.ndarray, grid: np.ndarray, knots: int) -> Curve:
     """A penalized cubic regression spline whose smoothness is chosen by REML (Wood, 2011)."""
-    x, grid = ((values - x[0]) / (x[-1] - x[0]) for values in (x, grid))
-    positions = np.quantile(x, np.linspace(0, 1, knots))
-    q, r = np.linalg.qr(_natural_spline_basis(x, positions))
+    basis, roughness = _natural_splines(np.quantile(x, np.linspace(0, 1, knots)))
+    q, r = np.linalg.qr(basis(x))
     projection = q.T @ y
-    unreachable = float(np.sum((y - q @ projection) ** 2))
-
-    # Along these directions the penalty just shrinks the curved part of the fit, each by its share.
-    directions, strength, _ = np.linalg.svd(r[2:, 2:])
-    curved = directions.T @ projection[2:]
-    lost = _SMOOTHING_GRID[:, None] / (_SMOOTHING_GRID[:, None] + strength**2)
-    deviance = np.maximum(unreachable + lost @ curved**2, np.finfo(float).tiny)
-    best = np.argmin((len(x) - 2) * np.log(deviance) - np.log(lost).sum(axis=1))
-
-    df = len(x) - knots + lost[best].sum()
-    variance = (unreachable + np.sum((lost[best] * curved) ** 2)) / df
-    penalty = np.sqrt(_SMOOTHING_GRID[best]) * np.eye(knots)[2:]
-    influence = _natural_spline_basis(grid, positions) @ np.linalg.pinv(np.vstack([r, penalty]))
-    errors = np.sqrt(variance) * np.linalg.norm(influence, axis=1)
-    return Curve(influence[:, :knots] @ projection, errors, df)
+    unreachable = np.sum((y - q @ projection) ** 2)
+
+    # Along these directions the penalty just takes away a share, ``lost``, of the unpenalized fit.
+    _, strength, directions = np.linalg.svd(roughness @ np.linalg.inv(r), full_matrices=False)
+    curved = directions @ projection
+    penalties = _SMOOTHING_GRID[:, None] * (strength / np.median(strength)) ** 2
+    shares = penalties / (1 + penalties)
+    deviance = np.maximum(unreachable + shares @ curved**2, np.finfo(float).tiny)
+    lost = shares[np.argmin((len(x) - 2) * np.log(deviance) - np.log(shares).sum(axis=1))]
+
+    df = len(x) - knots + lost.sum()
+    variance = (unreachable + np.sum((lost * curved) ** 2)) / df
+    on_grid = basis(grid) @ np.linalg.inv(r)
+    shrunk = on_grid - on_grid @ directions.T * lost @ directions
+    errors = np.sqrt(variance * np.abs(np.sum(shrunk * on_grid, axis=1)))
+    return Curve(shrunk @ projection, errors, df)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from starmill.models.effects import EFFECT_NAMES, EffectModel
+from starmill.session import side_by_side
 from starmill.sources.tables import small_table
 from starmill.storage import folders
 
@@ -39,10 +41,12 @@ def save_model(spark: SparkSession, model: EffectModel, path: str) -> int:
         "penalty": [model.penalty],
         "keys": [list(model.effects)],
     }
+    tables = {"mean": small_table(spark, mean, _MEAN_SCHEMA)}
+    for key, table in model.effects.items():
+        tables[key] = table.withColumn(key, table[key].cast(_KEY_TYPES[key]))
     with folders.publishing(spark, f"{path}/v{version:06d}") as draft:
-        small_table(spark, mean, _MEAN_SCHEMA).write.parquet(f"{draft}/mean")
-        for key, table in model.effects.items():
-            table.withColumn(key, table[key].cast(_KEY_TYPES[key])).write.parquet(f"{draft}/{key}")
+        writes = {name: partial(tables[name].write.parquet, f"{draft}/{name}") for name in tables}
+        side_by_side(spark, writes)
     return version
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.models.effects import ITEM, EffectModel
@@ -25,6 +25,8 @@ def penalty_grid(stop: float = 10.0, step: float = 0.25) -> tuple[float, ...]:
 
 PENALTIES = penalty_grid()
 FOLDS = 5
+# Errors are compared to this many decimals, so the order of summation cannot break a tie.
+_DECIMALS = 12
 
 
 def _ascending(penalties: Sequence[float]) -> list[float]:
@@ -38,15 +40,12 @@ def _array(expressions: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(expressions)})")
 
 
-def _item_residual(penalty: float) -> str:
-    return f"(centred - item_sum / (item_n + {penalty}D))"
+def _grid(penalties: Sequence[float]) -> Column:
+    return _array(f"{penalty}D" for penalty in penalties)
 
 
-def _residuals(penalties: Sequence[float]) -> list[str]:
-    return [
-        f"({_item_residual(penalty)} - coalesce(user_sums[{k}] / (user_n + {penalty}D), 0D))"
-        for k, penalty in enumerate(penalties)
-    ]
+def _item_residual(penalty: str) -> str:
+    return f"centred - item_sum / (item_n + {penalty})"
 
 
 def _item_terms(mean: Column, residual_sum: Column, n: Column) -> dict[str, Column]:
@@ -70,7 +69,7 @@ def _with_item_terms(
 
 def _user_sums(rows: DataFrame, keys: Sequence[str], penalties: Sequence[float]) -> DataFrame:
     """Each user's row count and, per film penalty, sum of what the film effects leave over."""
-    sums = _array(f"sum({_item_residual(penalty)})" for penalty in penalties)
+    sums = _array(f"sum({_item_residual(f'{penalty}D')})" for penalty in penalties)
     return rows.groupBy(*keys).agg(F.count("*").alias("user_n"), sums.alias("user_sums"))
 
 
@@ -85,17 +84,19 @@ def _scorable(
     return _with_item_terms(validation, model, sums)
 
 
-def _error_curve(rows: DataFrame, errors: Sequence[str], penalties: Sequence[float]) -> DataFrame:
-    rmses = _array(f"sqrt(sum(pow({error}, 2)) / count(*))" for error in errors)
-    # Rounding lets the smallest penalty win where errors differ only by summation order.
-    rounded = F.transform("rmses", lambda rmse: F.round(rmse, 12))
-    best = F.array_position(rounded, F.array_min(rounded)) - 1
-    curve = rows.agg(rmses.alias("rmses")).withColumn("best", best)
-    return curve.select("best", F.posexplode("rmses").alias("k", "rmse")).select(
-        _array(f"{penalty}D" for penalty in penalties)[F.col("k")].alias("lam"),
-        "rmse",
-        F.col("k").eqNullSafe(F.col("best")).alias("is_best"),
-    )
+def _error_curve(rows: DataFrame, penalties: Sequence[float]) -> DataFrame:
+    """Score rows at every penalty. The copies are summed where they are made, not shuffled."""
+    error = _item_residual("lam")
+    if "user_sums" in rows.columns:
+        error += " - coalesce(user_sums[k] / (user_n + lam), 0D)"
+    each_penalty = F.posexplode(_grid(penalties)).alias("k", "lam")
+    squares = rows.select("*", each_penalty).selectExpr("k", f"pow({error}, 2) AS square")
+    # Without any rows to score, every penalty is still listed.
+    blanks = rows.sparkSession.range(0, len(penalties), 1, 1).selectExpr("int(id)", "double(NULL)")
+    curve = squares.union(blanks).groupBy("k").agg(F.sqrt(F.avg("square")).alias("rmse"))
+    place = F.row_number().over(Window.orderBy(F.round("rmse", _DECIMALS), "k"))
+    is_best = F.col("rmse").isNotNull() & (place == 1)
+    return curve.select(_grid(penalties)[F.col("k")].alias("lam"), "rmse", is_best.alias("is_best"))
 
 
 def sweep_item_penalty(
@@ -105,9 +106,7 @@ def sweep_item_penalty(
 
     ``model`` is any model fitted on train whose first effect is the film's.
     """
-    penalties = _ascending(penalties)
-    errors = [_item_residual(penalty) for penalty in penalties]
-    return _error_curve(_with_item_terms(validation, model), errors, penalties)
+    return _error_curve(_with_item_terms(validation, model), _ascending(penalties))
 
 
 def sweep_shared_penalty(
@@ -121,8 +120,7 @@ def sweep_shared_penalty(
     ``model`` is any model fitted on ``train`` whose first effect is the film's.
     """
     penalties = _ascending(penalties)
-    rows = _scorable(model, train, validation, penalties)
-    return _error_curve(rows, _residuals(penalties), penalties)
+    return _error_curve(_scorable(model, train, validation, penalties), penalties)
 
 
 def best_penalty(sweep: DataFrame) -> float:
@@ -142,12 +140,12 @@ def sweep_penalty_pairs(
     alone. So the sums of r*r, r*s and s*s for each ``user_n`` give every user penalty exactly.
     """
     penalties = _ascending(penalties)
-    grid = _array(f"{penalty}D" for penalty in penalties)
+    grid = _grid(penalties)
     rows = _scorable(model, train, validation, penalties)
     terms = rows.select("*", F.posexplode(grid).alias("k", "lam_item")).selectExpr(
         "lam_item",
         "coalesce(user_n, 1) AS user_n",
-        "centred - item_sum / (item_n + lam_item) AS r",
+        f"{_item_residual('lam_item')} AS r",
         "coalesce(user_sums[k], 0D) AS s",
     )
     sums = ["count(*) AS n", "sum(r * r) AS rr", "sum(r * s) AS rs", "sum(s * s) AS ss"]
@@ -160,6 +158,13 @@ def sweep_penalty_pairs(
     )
 
 
+def best_pair(pairs: DataFrame) -> DataFrame:
+    """The row of ``sweep_penalty_pairs`` with the lowest error; ties go to smaller penalties."""
+    best = F.min(F.struct(F.round("rmse", _DECIMALS), *pairs.columns)).alias("best")
+    row = pairs.agg(best).select(*(f"best.{name}" for name in pairs.columns))
+    return row.fillna(0, ["lam_item", "lam_user", "n"])
+
+
 def cross_validate_penalty(
     train: DataFrame, folds: int = FOLDS, penalties: Sequence[float] = PENALTIES, seed: int = SEED
 ) -> DataFrame:
@@ -197,4 +202,4 @@ def cross_validate_penalty(
 
     sums = sums.withColumnRenamed("left_out", "fold")
     scored = lookup(rows, {"item_id": items, ("user_id", "fold"): sums})
-    return _error_curve(in_model_without(scored, F.col("fold")), _residuals(penalties), penalties)
+    return _error_curve(in_model_without(scored, F.col("fold")), penalties)

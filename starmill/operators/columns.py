@@ -13,6 +13,7 @@ from starmill.functions.numeric import clamp, is_finite
 from starmill.operators.boxplots import QUARTILES
 from starmill.operators.selection import quantile_ranks, select_ranks
 from starmill.operators.stacking import one_row_each
+from starmill.session import shuffle_partitions
 from starmill.sources.tables import small_table
 
 SUMMARY_COLUMNS = ("n", "min_value", "q1", "median", "mean_value", "q3", "max_value")
@@ -103,6 +104,9 @@ def summarize_approximately(table: DataFrame, accuracy: int = 4000) -> DataFrame
         for name in numeric_columns(table)
     ]
     quartiles = {name: F.get("quartiles", k) for k, name in enumerate(QUARTILES)}
+    # One task merges the sketches, so their number must follow the cluster and not the data.
+    spark = table.sparkSession
+    table = table.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
     summary = one_row_each(table, records).withColumns(quartiles)
     return summary.select("column_name", *SUMMARY_COLUMNS)
 

@@ -68,7 +68,7 @@ def _condensed(points: DataFrame, degree: int) -> np.ndarray:
 
 
 def fit_polynomial(points: DataFrame, degree: int, spare: int = 0) -> Regression | None:
-    """Fit ``y`` on the powers of ``x``, where each distinct ``x`` is one row that counts ``n`` times.
+    """Fit ``y`` on the powers of ``x``. Each distinct ``x`` is one row, which counts ``n`` times.
 
     Returns None if a ``y`` is missing, or if there are not ``spare`` more points than a unique
     fit needs. ``points`` is read several times, so it should be stored.

@@ -108,7 +108,9 @@ def loess_curves(
     return curves if band else curves.drop("low", "high")
 
 
-def spline_curves(series: DataFrame, by: Sequence[str] = (), knots: int = SPLINE_KNOTS) -> DataFrame:
+def spline_curves(
+    series: DataFrame, by: Sequence[str] = (), knots: int = SPLINE_KNOTS
+) -> DataFrame:
     """Each series of more than ``knots`` points smoothed by a spline of learned smoothness.
 
     ``edf`` is the effective number of parameters, from 2 for a straight line up to ``knots``.
@@ -145,11 +147,12 @@ def orthogonal_fits(series: DataFrame, degree: int, by: Sequence[str] = ()) -> D
             "adj_r2": [adj_r2] * terms,
         }
 
-    return map_series(series, by, project, "term int, n bigint, coefficient double, adj_r2 double", 1)
+    schema = "term int, n bigint, coefficient double, adj_r2 double"
+    return map_series(series, by, project, schema, min_points=1)
 
 
 def polynomial_fitted_values(series: DataFrame, degree: int, by: Sequence[str] = ()) -> DataFrame:
-    """``x`` and the polynomial's ``fitted`` value at every point of the series that are long enough."""
+    """``x`` and the polynomial's ``fitted`` value at each point of every long enough series."""
 
     def evaluate(x: np.ndarray, y: np.ndarray) -> dict[str, Sequence]:
         return {"x": x.tolist(), "fitted": polynomial.fit(x, y, degree).fitted.tolist()}

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starmill.operators.joins import lookup, sized
 from starmill.operators.ranking import number_rows
 from starmill.operators.selection import Span, quantile_ranks, select_ranks
+from starmill.operators.stacking import stack
 from starmill.storage.scratch import materialize
 
 HOLDOUT_SHARE = 0.1
@@ -153,10 +154,12 @@ class Split:
 
     def check_coverage(self) -> None:
         """Raise unless every validation user and film occurs in train."""
+        unknown = {}
         for key in _COLD_START_FLAGS:
             wanted, known = (rows.select(key).distinct() for rows in (self.validation, self.train))
-            if missing := wanted.join(known, key, "left_anti").count():
-                raise ValueError(f"train lacks {missing} {key} values that validation has")
+            unknown[key] = wanted.join(known, key, "left_anti").selectExpr("count(*) AS n")
+        if missing := dict(stack(unknown, "key").where("n > 0").collect()):
+            raise ValueError(f"train lacks this many of validation's keys: {missing}")
 
 
 def split_ratings(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SEED) -> Split:

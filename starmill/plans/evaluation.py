@@ -75,12 +75,11 @@ def validation_predictions(
 ) -> DataFrame:
     """Predict every validation rating from film, user, genres and week; null for an unseen week.
 
-    With ``output_dir``, the model is also saved there for scoring other rows in later runs.
+    The model is saved as ``model`` in ``output_dir``, for scoring other rows later.
     """
     split, catalogue = read_split(spark, data_dir), read_catalogue(spark, data_dir)
     model = fit_effects(split.train, ALL_EFFECTS, catalogue=catalogue)
-    if output_dir is not None:
-        save_model(spark, model, OutputFolder.open(spark, output_dir).location("model"))
+    save_model(spark, model, OutputFolder.open(spark, output_dir).location("model"))
     scored = model.predict(split.validation, catalogue, strict=True)
     return scored.select(*RATING_COLUMNS, "prediction")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.analyses import catalogue, inspection, means, popularity
+from starmill.analyses import catalogue, inspection, means, popularity, spreads
 from starmill.models.bayes import user_distributions
 from starmill.operators import columns
 from starmill.operators.boxplots import boxplots
@@ -81,28 +81,28 @@ def rated_item_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_title_boxplots(spark: SparkSession, data_dir: str, k: int = popularity.TOP) -> DataFrame:
     """Describe the spread of ratings of the most-rated titles, ordered by their median."""
-    return popularity.top_title_boxes(*_usable_rows(spark, data_dir), k)
+    return spreads.top_title_boxes(*_usable_rows(spark, data_dir), k)
 
 
 def top_title_outliers(spark: SparkSession, data_dir: str, k: int = popularity.TOP) -> DataFrame:
     """Count the ratings that lie beyond the whiskers of the most-rated titles, by value."""
-    return popularity.top_title_outlier_counts(*_usable_rows(spark, data_dir), k)
+    return spreads.top_title_outlier_counts(*_usable_rows(spark, data_dir), k)
 
 
 def first_title_boxplots(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Describe the spread of ratings of exactly the first of the most-rated titles, ties cut."""
-    return popularity.first_title_boxes(*_usable_rows(spark, data_dir), k)
+    return spreads.first_title_boxes(*_usable_rows(spark, data_dir), k)
 
 
 def item_rating_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact quartiles, whiskers and outlier count of the ratings of every film."""
-    counts = popularity.film_value_counts(read_usable_ratings(spark, data_dir))
+    counts = spreads.film_value_counts(read_usable_ratings(spark, data_dir))
     return boxplots(counts, ["item_id"], "rating")
 
 
 def title_levels_by_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order all rated titles by their median rating, and by their mean."""
-    return popularity.title_levels(*_usable_rows(spark, data_dir))
+    return spreads.title_levels(*_usable_rows(spark, data_dir))
 
 
 def rating_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,20 +84,26 @@ def archive_member_lines(
     return releases.lines()
 
 
-def _screened_releases(archive_dir: str, output: OutputFolder) -> Callable[[], Unpacked]:
-    """Set aside what cannot be read. The archives are unpacked only once something needs them."""
-    releases = cache(lambda: unpack(read_archives(output.spark, archive_dir)))
-    output.table("broken_archives", lambda: releases().broken())
-    output.table("rejected_lines", lambda: releases().rejected_lines())
-    return releases
+def _from_releases(
+    archive_dir: str, output: OutputFolder, name: str, build: Callable[[Unpacked], DataFrame]
+) -> DataFrame:
+    """Write the table ``name`` from the releases, and beside it all that could not be read."""
+    tables = {
+        name: build,
+        "broken_archives": Unpacked.broken,
+        "rejected_lines": Unpacked.rejected_lines,
+    }
+    stored = output.tables_from(lambda: unpack(read_archives(output.spark, archive_dir)), tables)
+    return stored[name]
 
 
 def store_releases(archive_dir: str, output: OutputFolder) -> DataFrame:
     """Write ``broken_archives``, ``rejected_lines`` and ``ratings``, and return the last."""
-    releases = _screened_releases(archive_dir, output)
-    return output.table(
-        "ratings", lambda: lookup(releases().ratings(), {_RELEASE_KEYS: releases().films()})
-    )
+
+    def join(releases: Unpacked) -> DataFrame:
+        return lookup(releases.ratings(), {_RELEASE_KEYS: releases.films()})
+
+    return _from_releases(archive_dir, output, "ratings", join)
 
 
 def ingest_release_folder(
@@ -119,16 +124,15 @@ def archives_to_top_titles(
     """Rank the titles of the uploaded releases by their number of rating lines, keeping ties."""
     archive_dir = table_path(data_dir, "release_archives")
     output = OutputFolder.open(spark, output_dir, [archive_dir], {"k": k})
-    releases = _screened_releases(archive_dir, output)
 
-    def rank() -> DataFrame:
-        counts = releases().ratings().groupBy(*_RELEASE_KEYS).agg(F.count("*").alias("n"))
-        listings = releases().films().groupBy(*_RELEASE_KEYS, "title").count()
+    def rank(releases: Unpacked) -> DataFrame:
+        counts = releases.ratings().groupBy(*_RELEASE_KEYS).agg(F.count("*").alias("n"))
+        listings = releases.films().groupBy(*_RELEASE_KEYS, "title").count()
         titled = counts.join(listings, list(_RELEASE_KEYS), "left")
         titled = titled.selectExpr("title", "n * coalesce(count, 1) AS n")
         return top_with_ties(counts_by(titled, "title"), "n", k)
 
-    return output.table("top_titles", rank)
+    return _from_releases(archive_dir, output, "top_titles", rank)
 
 
 def enrich_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

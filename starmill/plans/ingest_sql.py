@@ -2,7 +2,8 @@
 
 from starmill.plans.common_sql import USED, item_user_model
 
-_CHECKED_RATING_LINES = r"""
+# ``checked``: every rating line with its pieces ``p`` and the ``reason`` to reject it, if any.
+CHECKED_RATING_LINES = r"""
 pieces AS (
     SELECT *, regexp_split_to_array(line, '::|\t') AS p FROM rating_lines
 ),
@@ -15,34 +16,10 @@ checked AS (
                 WHEN NOT regexp_full_match(p[4], ' *([0-9]{1,18}|NA)? *') THEN 'ts'
            END AS reason
     FROM pieces
-),
-loaded AS (
-    SELECT TRY_CAST(trim(p[1]) AS BIGINT) AS user_id, TRY_CAST(trim(p[2]) AS BIGINT) AS item_id,
-           TRY_CAST(trim(p[3]) AS DOUBLE) AS rating, TRY_CAST(trim(p[4]) AS BIGINT) AS ts
-    FROM checked WHERE reason IS NULL
-)"""
-
-_FILM_LINES = """
-films AS (
-    SELECT CASE WHEN regexp_full_match(p[1], ' *[0-9]{1,18} *')
-                THEN TRY_CAST(trim(p[1]) AS BIGINT) END AS item_id,
-           coalesce(p[2], '') AS title,
-           coalesce(array_to_string(p[3:], '::'), '') AS genres
-    FROM (SELECT string_split(line, '::') AS p FROM movie_lines)
 )"""
 
-# These three take the lines of the folders from the views rating_lines and movie_lines.
-LOAD_RATING_FOLDER = f"WITH {_CHECKED_RATING_LINES} SELECT * FROM loaded"
-
-LOAD_CATALOGUE_FOLDER = f"WITH {_FILM_LINES} SELECT * FROM films"
-
-INGEST_TEXT_FOLDERS = f"""
-WITH {_CHECKED_RATING_LINES}, {_FILM_LINES}
-SELECT loaded.*, title, genres FROM loaded LEFT JOIN films USING (item_id)
-"""
-
 REJECTED_RATING_LINES = f"""
-WITH {_CHECKED_RATING_LINES}
+WITH {CHECKED_RATING_LINES}
 SELECT line_id, file_name, line, reason FROM checked WHERE reason IS NOT NULL
 """
 

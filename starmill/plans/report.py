@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.analyses import films, inspection, means, popularity, trends
+from starmill.analyses import films, inspection, means, popularity, spreads, trends
 from starmill.analyses.catalogue import rated_genres, rated_titles
 from starmill.analyses.trends import TREND_GENRES, WEEKLY_DEGREE, YEARLY_DEGREE
 from starmill.functions.dates import as_date
@@ -26,9 +24,6 @@ from starmill.storage.outputs import OutputFolder
 
 Tables = dict[str, Callable[[], DataFrame]]
 
-# Many tables end in a stage too small to fill a cluster, so a few are written side by side.
-_TABLES_AT_ONCE = 4
-
 
 def _overview(ratings: DataFrame, catalogue: DataFrame) -> Tables:
     """Tables on all ratings, before any split."""
@@ -41,9 +36,9 @@ def _overview(ratings: DataFrame, catalogue: DataFrame) -> Tables:
         "rated_titles": lambda: rated_titles(ratings, catalogue),
         "top_titles": lambda: popularity.most_rated(ratings, catalogue, "title"),
         "top_genres": lambda: popularity.most_rated(ratings, catalogue, "genres"),
-        "top_title_boxplots": lambda: popularity.top_title_boxes(usable, catalogue),
-        "top_title_outliers": lambda: popularity.top_title_outlier_counts(usable, catalogue),
-        "first_title_boxplots": lambda: popularity.first_title_boxes(usable, catalogue),
+        "top_title_boxplots": lambda: spreads.top_title_boxes(usable, catalogue),
+        "top_title_outliers": lambda: spreads.top_title_outlier_counts(usable, catalogue),
+        "first_title_boxplots": lambda: spreads.first_title_boxes(usable, catalogue),
     }
 
 
@@ -118,16 +113,6 @@ def _fits(stored: dict[str, DataFrame], numeric_columns: list[str]) -> Tables:
     }
 
 
-def _write(tables: Tables, output: OutputFolder) -> dict[str, DataFrame]:
-    with ThreadPoolExecutor(_TABLES_AT_ONCE) as pool:
-        # Each call gets its own copy of the caller's job group and other thread properties.
-        writes = {
-            name: pool.submit(inheritable_thread_target(output.spark)(output.table), name, build)
-            for name, build in tables.items()
-        }
-    return {name: write.result() for name, write in writes.items()}
-
-
 def analysis_report_tables(
     spark: SparkSession,
     data_dir: str,
@@ -151,14 +136,13 @@ def analysis_report_tables(
     )
 
     stored = {"train": split.train, "validation": split.validation}
-    stored |= _write(
+    stored |= output.tables(
         _overview(ratings, catalogue)
         | _model_tables(model, split, catalogue)
         | _descriptions(split, catalogue, genres, title)
-        | _bayes_tables(split),
-        output,
+        | _bayes_tables(split)
     )
-    stored |= _write(_fits(stored, columns.numeric_columns(ratings)), output)
+    stored |= output.tables(_fits(stored, columns.numeric_columns(ratings)))
     sweep = stored["item_user_lambda_sweep"]
     stored["rmse_ledger"] = output.tsv(
         "rmse_ledger",

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.analyses.catalogue import enrich
@@ -39,15 +37,15 @@ def store_split(
 
     With a ``catalogue``, the rows get their titles and genres on the way.
     """
-    split = cache(lambda: split_ratings(ratings, share, seed))
 
     def finish(rows: DataFrame) -> DataFrame:
         return rows if catalogue is None else enrich(rows, catalogue)
 
-    stored = Split(
-        train=output.table("train", lambda: finish(split().train)),
-        validation=output.table("validation", lambda: finish(split().validation)),
-    )
+    sides = {
+        "train": lambda split: finish(split.train),
+        "validation": lambda split: finish(split.validation),
+    }
+    stored = Split(**output.tables_from(lambda: split_ratings(ratings, share, seed), sides))
     stored.check_coverage()
     return stored
 

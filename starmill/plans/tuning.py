@@ -40,7 +40,7 @@ def lambda_error_surface(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def separate_lambda_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pair of a film penalty and a user penalty with the lowest validation error."""
-    return lambda_error_surface(spark, data_dir).orderBy("rmse", "lam_item", "lam_user").limit(1)
+    return tuning.best_pair(lambda_error_surface(spark, data_dir))
 
 
 def cross_validated_lambda(

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 # Tuning only: every job gives the same result on a session that has none of these.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every Column costs more than a small stage does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job has many stages, and their generated code should be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Ratings compress to a few bytes a row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
 }
+_ACTIONS_AT_ONCE = 4
 
 
 def build_session(
@@ -42,3 +50,14 @@ def is_small(table: DataFrame) -> bool:
     """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def side_by_side(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+    """Submit independent Spark actions together, so that small stages leave no cores idle."""
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
+        # Each action gets its own copy of the caller's job group and other thread properties.
+        running = {
+            name: pool.submit(inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
+        }
+    return {name: future.result() for name, future in running.items()}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +45,7 @@ class Unpacked:
     blocks: DataFrame
 
     def lines(self, name: str | None = None) -> DataFrame:
-        """``archive_id``, ``member``, ``line_no`` and ``line``, of all members or those so named."""
+        """``archive_id``, ``member``, ``line_no`` and ``line`` of all members, or those named."""
         blocks = self.blocks.where(F.col("member").isNotNull())
         if name is not None:
             blocks = blocks.where(F.substring_index("member", "/", -1) == name)
@@ -84,7 +85,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     files = reader.load(path, pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True)
     files = files.select("path", "content")
     # Spark lists files of zero bytes but gives no rows for them, and they are broken uploads too.
-    listed = small_table(spark, {"path": files.inputFiles()}, "path string")
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
+    listed = small_table(spark, {"path": paths}, "path string")
     empty = listed.join(files, "path", "left_anti").withColumn("content", F.lit(b""))
     return files.unionByName(empty).select(
         F.xxhash64("path").alias("archive_id"),
@@ -117,9 +119,8 @@ def unpack(
                         rows, characters = [], 0
         yield pa.RecordBatch.from_pylist(rows, _BLOCK_ARROW_SCHEMA)
 
-    blocks = (
-        archives.select("archive_id", "file_name", "content")
-        .mapInArrow(inflate, _BLOCK_SCHEMA)
-        .repartition(shuffle_partitions(archives.sparkSession), "archive_id", "member", "first_line")
-    )
-    return Unpacked(materialize(blocks, "archive-text"))
+    uploads = archives.select("archive_id", "file_name", "content")
+    blocks = uploads.mapInArrow(inflate, _BLOCK_SCHEMA)
+    tasks = shuffle_partitions(archives.sparkSession)
+    dealt = blocks.repartition(tasks, "archive_id", "member", "first_line")
+    return Unpacked(materialize(dealt, "archive-text"))

@@ -13,7 +13,6 @@ from starmill.operators.joins import join_on
 from starmill.operators.ranking import first_rows_per_group
 from starmill.operators.stacking import stack
 from starmill.storage import folders
-from starmill.storage.scratch import materialize
 
 _BATCH_NAME = r"[\w-]+"
 _BATCH_FOLDER = re.compile(rf"\d{{9}}-({_BATCH_NAME})")
@@ -82,7 +81,7 @@ class KeyedTable:
         if name in batches:
             return
         if batches and len(batches) % SNAPSHOT_INTERVAL == 0:
-            changes = self._overlay(self.read(), materialize(changes, "changes"))
+            changes = self._overlay(self.read(), changes)
         self._log.append(name, changes)
 
     def add(self, name: str, amounts: DataFrame) -> None:

@@ -6,13 +6,18 @@ import hashlib
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill.session import side_by_side
 from starmill.sources.tsv import read_tsv, write_tsv
 from starmill.storage import folders
 from starmill.storage.scratch import scratch_folder
 
+T = TypeVar("T")
+
 _MARKER = "_inputs-"
 
 
@@ -69,6 +74,18 @@ class OutputFolder:
             rows.write.parquet(draft)
         return self.spark.read.schema(rows.schema).parquet(self.location(name))
 
+    def tables(self, builds: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """``table`` for each of several independent tables, side by side."""
+        writes = {name: partial(self.table, name, build) for name, build in builds.items()}
+        return side_by_side(self.spark, writes)
+
+    def tables_from(
+        self, prepare: Callable[[], T], builds: Mapping[str, Callable[[T], DataFrame]]
+    ) -> dict[str, DataFrame]:
+        """``tables`` that share a costly step, which is skipped if they are all finished."""
+        shared = None if all(map(self.has, builds)) else prepare()
+        return self.tables({name: partial(build, shared) for name, build in builds.items()})
+
     def tsv(self, name: str, schema: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Write ``build()`` as tab-separated text unless that is done, and read it back."""
         if not self.has(name):

@@ -139,7 +139,8 @@ def live_weekly_means(feed: DataFrame, folder: str) -> LiveTable:
     weeks = _counted_events(feed).groupBy(dates.week_of_day(F.col("ts")).alias("week"))
     means = weeks.agg(F.count("*").alias("n"), F.avg("rating").alias("mean_rating"))
     table = _live_aggregate(means, "week", folder)
-    return replace(table, read=lambda: table.read().withColumn("week", dates.as_date(F.col("week"))))
+    sunday = dates.as_date(F.col("week"))
+    return replace(table, read=lambda: table.read().withColumn("week", sunday))
 
 
 def live_top_titles(feed: DataFrame, catalogue: DataFrame, folder: str, k: int = TOP) -> LiveTable:

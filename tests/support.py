@@ -3,7 +3,6 @@
 import datetime
 import io
 import math
-import re
 import zipfile
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
@@ -170,4 +169,11 @@ def final_plan(table):
     table.collect()
     with redirect_stdout(io.StringIO()) as printed:
         table.explain()
-    return re.split(r"^\+- == Initial Plan ==", printed.getvalue(), flags=re.MULTILINE)[0]
+    # The query and each subquery also print, further indented, the plan they started from.
+    lines, skip_from = [], math.inf
+    for line in printed.getvalue().splitlines():
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if indent < skip_from:
+            skip_from = indent if "== Initial Plan ==" in line else math.inf
+            lines.append(line)
+    return "\n".join(lines)

@@ -72,9 +72,10 @@ def test_one_large_archive_is_parsed_by_many_tasks(spark):
     assert max(load for _, load in loads.collect()) < 10_000
 
 
-def test_ingest_joins_each_rating_to_its_own_archives_films(spark, odd_dir, tmp_path, no_broadcasts):
+def test_a_rating_finds_its_film_in_its_own_archive(spark, odd_dir, tmp_path, no_broadcasts):
     assert_rows(ingest.ingest_archives(spark, odd_dir, str(tmp_path)), _enriched())
-    reasons = [(*row, plain_parsing.rating_or_reason(row[3])) for row in _member_lines(["ratings.dat"])]
+    lines = _member_lines(["ratings.dat"])
+    reasons = [(*row, plain_parsing.rating_or_reason(row[3])) for row in lines]
     rejected = [row for row in reasons if isinstance(row[4], str)] + [
         (*row, "item_id")
         for row in _member_lines(["movies.dat"])

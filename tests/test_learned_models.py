@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from starmill.models.factors import fit_factors
 from starmill.models.joint import NotSettledError, fit_jointly

@@ -22,9 +22,9 @@ def _garbled_lines(count):
     fields = ["7", "12", " 03 ", "8", "4.5", "", " ", "NA", "N A", "1.", "9" * 19, "x", "٣"]
     separators = ["::"] * 8 + ["\t", ":", ":::", "\t\t"]
     return [
-        "".join(rng.choice(fields) + rng.choice(separators) for _ in range(rng.choice([2, 3, 3, 4])))
+        "".join(rng.choice(fields) + rng.choice(separators) for _ in range(length))
         + rng.choice([*fields, "5\n", "5\r"])
-        for _ in range(count)
+        for length in rng.choices([2, 3, 3, 4], k=count)
     ]
 
 

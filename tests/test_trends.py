@@ -161,8 +161,8 @@ def test_trend_equations(spark, odd_dir, rows):
 
 
 def test_short_and_constant_series(spark):
-    lengths = {"short": 4, None: 5, "flat": 12}
-    points = [(key, x, 3.7 if key == "flat" else x**2) for key in lengths for x in range(lengths[key])]
+    points = [(key, x, x**2) for key, length in (("short", 4), (None, 5)) for x in range(length)]
+    points += [("flat", x, 3.7) for x in range(12)]
     table = frame(spark, points, "key string, x bigint, y double")
     curves = series.polynomial_curves(table, 4, ["key"]).where("point = 79")
     assert_rows(curves, [(None, 79, 4.0, 16.0, None, None), ("flat", 79, 11.0, 3.7, 3.7, 3.7)])
@@ -199,5 +199,13 @@ def test_the_daily_spline_predicts_days_that_it_has_not_seen(spark, sample_dir):
 
     curve = trends.daily_spline_trend(spark, sample_dir).toPandas()
     assert list(curve.x) == pytest.approx(np.linspace(x[0], x[-1], 80))
-    assert list(curve.fitted) == pytest.approx(smoothers.spline_curve(x, y, curve.x.values, 10).fitted)
+    whole = smoothers.spline_curve(x, y, curve.x.to_numpy(), knots=10)
+    assert list(curve.fitted) == pytest.approx(whole.fitted)
     assert ((curve.low < curve.fitted) & (curve.fitted < curve.high)).all()
+
+
+def test_smoothers_survive_a_time_that_was_logged_in_milliseconds():
+    x = np.array([*range(9500, 14_000, 7), 12_000_000], float)
+    line = 3 + (x - 9500) / 1e7
+    assert smoothers.spline_curve(x, line, x, knots=10).fitted == pytest.approx(line)
+    assert smoothers.loess_curve(x, line, x, span=0.75, band=True).fitted == pytest.approx(line)
