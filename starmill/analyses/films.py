@@ -52,7 +52,7 @@ def shrinkage(items: DataFrame, penalty: float = PENALTY) -> DataFrame:
     spot = {"x": F.round("original", _DECIMALS), "y": F.round("regularized", _DECIMALS)}
     points = materialize(points.withColumns(spot), "shrinkage")
     overlaps = points.groupBy(*spot).agg(F.count("*").alias("n_overlap"))
-    return lookup(points, {tuple(spot): overlaps}).drop(*spot)
+    return lookup(points, {tuple(spot): overlaps}, likely_small=True).drop(*spot)
 
 
 def film_report(items: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -31,9 +31,9 @@ def _chosen_value_counts(
     """Stored value counts by title and genres, for the titles that ``choose`` gives a place."""
     values = film_value_counts(ratings)
     films = counts_by(values, "item_id").join(catalogue, "item_id", "left")
-    titles = materialize(choose(counts_by(films, "title")).select("title", "place"), "titles")
-    chosen = lookup(films.drop("n"), {"title": titles}).dropna(subset="place")
-    placed = lookup(values, {"item_id": chosen}).dropna(subset="place")
+    titles = choose(counts_by(films, "title")).select("title", "place")
+    chosen = lookup(films.drop("n"), {"title": titles}, likely_small=True).dropna(subset="place")
+    placed = lookup(values, {"item_id": chosen}, likely_small=True).dropna(subset="place")
     return materialize(counts_by(placed, *_BOX_KEYS, "rating"), "title-values")
 
 

@@ -27,6 +27,7 @@ PENALTY = 3.0
 # How a row that is scored finds its week. Training always goes by the day.
 WEEK_RULES = {"day": week_of_day, "instant": week_of_instant}
 
+# Once only these keys are left, the ratings can be reduced to one cell per combination of them.
 _COARSE_KEYS = {"genres", "week"}
 
 
@@ -108,8 +109,19 @@ def _lookup_tables(
     return tables
 
 
-def _totals(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return cells.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+def _leftover_totals(
+    cells: DataFrame,
+    keys: Sequence[str],
+    effects: Mapping[str, DataFrame],
+    catalogue: DataFrame | None,
+) -> DataFrame:
+    """Sum the ``n`` and ``total`` of ``cells`` by ``keys``, less ``effects``, and store that."""
+    needs_genres = "genres" in {*keys, *effects} and "genres" not in cells.columns
+    tables = _lookup_tables(effects, catalogue if needs_genres else None)
+    explained = sum((F.col(EFFECT_NAMES[key]) for key in effects), F.lit(0.0))
+    leftover = F.sum(F.col("total") - F.col("n") * explained).alias("total")
+    totals = lookup(cells, tables, counts=effects).groupBy(*keys)
+    return materialize(totals.agg(F.sum("n").alias("n"), leftover), "effects")
 
 
 def fit_effects(
@@ -117,11 +129,13 @@ def fit_effects(
     keys: Sequence[str] = ITEM_AND_USER,
     penalty: float = 0.0,
     catalogue: DataFrame | None = None,
+    reuse: EffectModel | None = None,
 ) -> EffectModel:
-    """Fit the mean and then an effect for each of ``keys``, in that order.
+    """Fit the mean and then an effect for each of ``keys``, in that order, on usable ratings.
 
     Rows without a ``genres`` column get it from ``catalogue``. Film and user take one aggregation
-    of ``train`` each; genres and week share a third.
+    of ``train`` each; genres and week share a third. The first does not depend on the penalty, so
+    it is skipped if there is a model to ``reuse`` that began with the same rows and key.
     """
     if not keys or len(set(keys)) < len(keys) or not set(keys) <= set(EFFECT_NAMES):
         raise ValueError(f"keys must be distinct ones of {ALL_EFFECTS}, not {keys}")
@@ -129,28 +143,28 @@ def fit_effects(
         raise ValueError(f"the penalty must not be negative, but is {penalty}")
     if "week" in keys:
         train = train.withColumn("week", week_of_day(F.col("ts")))
-
-    # ``total`` is the sum of a cell's ``n`` ratings, less all effects but the ``pending`` ones.
     cells = train.withColumns({"n": F.lit(1), "total": F.col("rating")})
-    effects, pending = {}, {}
-    for position, key in enumerate(keys):
-        rest = keys[position:]
-        collapse = len(rest) > 1 and set(rest) <= _COARSE_KEYS
-        needs_genres = "genres" in {*pending, *(rest if collapse else [key])} - set(cells.columns)
-        tables = _lookup_tables(pending, catalogue if needs_genres else None)
-        explained = sum((F.col(EFFECT_NAMES[earlier]) for earlier in pending), F.lit(0.0))
-        left = lookup(cells, tables, counts=pending)
-        left = left.withColumn("total", F.col("total") - F.col("n") * explained)
-        if collapse:
-            cells = left = materialize(_totals(left, rest), "cells")
-            pending = {}
-
-        totals = materialize(_totals(left, [key]), "effects")
-        if position == 0:
-            n, mean = totals.selectExpr("coalesce(sum(n), 0)", "sum(total) / sum(n)").first()
-        residual_sum = F.col("total") - F.col("n") * F.lit(mean).cast("double")
-        table = totals.select(key, "n", residual_sum.alias("residual_sum"))
-        effects[key] = pending[key] = table.withColumn(EFFECT_NAMES[key], shrunk(penalty))
+
+    first = keys[0]
+    if reuse is None:
+        sums = _leftover_totals(cells, [first], {}, catalogue)
+        n, mean = sums.selectExpr("coalesce(sum(n), 0)", "sum(total) / sum(n)").first()
+        sums = centred_totals(sums, F.lit(mean).cast("double"))
+    else:
+        n, mean, sums = reuse.n, reuse.mean, reuse.limited_to([first]).effects[first]
+
+    def effect_table(key: str, sums: DataFrame) -> DataFrame:
+        return sums.select(key, "n", "residual_sum", shrunk(penalty).alias(EFFECT_NAMES[key]))
+
+    effects = {first: effect_table(first, sums)}
+    still_in_cells = dict(effects)
+    for position, key in enumerate(keys[1:], start=1):
+        if set(keys[position:]) == _COARSE_KEYS:
+            cells = _leftover_totals(cells, keys[position:], still_in_cells, catalogue)
+            still_in_cells = {}
+        totals = _leftover_totals(cells, [key], still_in_cells, catalogue)
+        sums = centred_totals(totals, F.lit(mean).cast("double"))
+        effects[key] = still_in_cells[key] = effect_table(key, sums)
     return EffectModel(mean, n, penalty, effects)
 
 
@@ -159,9 +173,10 @@ def rating_totals(ratings: DataFrame, *keys: Column | str) -> DataFrame:
     return ratings.groupBy(*keys).agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
 
 
-def centred_totals(totals: DataFrame) -> DataFrame:
-    """Add ``residual_sum``: how far each ``total`` lies above ``n`` times the overall mean."""
-    mean = totals.selectExpr("sum(total) / sum(n)").scalar()
+def centred_totals(totals: DataFrame, mean: Column | None = None) -> DataFrame:
+    """Add ``residual_sum``: ``total`` less ``n`` times the mean, by default that of all rows."""
+    if mean is None:
+        mean = totals.selectExpr("sum(total) / sum(n)").scalar()
     return totals.withColumn("residual_sum", F.col("total") - F.col("n") * mean)
 
 

@@ -75,7 +75,8 @@ def flag_outliers(counts: DataFrame, keys: Sequence[str], value: str) -> DataFra
     # The allowance keeps a value that lies exactly on a fence inside it.
     reach = WHISKER_REACH * (F.col("q3") - F.col("q1")) + 1e-9
     outside = ~F.col(value).between(F.col("q1") - reach, F.col("q3") + reach)
-    return lookup(counts, {tuple(keys): boxes}).withColumn("is_outlier", outside)
+    boxed = lookup(counts, {tuple(keys): boxes}, likely_small=True)
+    return boxed.withColumn("is_outlier", outside)
 
 
 def boxplots(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -21,7 +21,7 @@ Key = str | tuple[str, ...]
 
 SALT = "_salt"
 _SALTS = "_salts"
-# No key and salt gets more than this fraction of the rows that an evenly loaded task would.
+# Hot keys are cut into slices so small that this many of them make one evenly loaded task.
 _SLICES_PER_TASK = 4
 
 
@@ -98,20 +98,19 @@ class Salting:
         return scattered.drop(SALT)
 
 
-def sized(table: DataFrame, label: str) -> DataFrame:
-    """Store a table unless it is known to be small, so that a join can go by its true size."""
-    return table if is_small(table) else materialize(table, label)
-
-
 def lookup(
     rows: DataFrame,
     tables: Mapping[Key, DataFrame | Sequence[DataFrame]],
     counts: Mapping[Key, DataFrame] | None = None,
+    likely_small: bool = False,
 ) -> DataFrame:
     """Left-join ``rows`` to each table on the column, or columns, that it is listed under.
 
     A key may come from an earlier table. The rows are shuffled at most once for each key. Finding
     the hot keys for that takes a pass over ``rows``, unless ``counts`` has a table of their ``n``.
+
+    Spark overestimates the size of aggregates. Tables that are ``likely_small`` but do not look it
+    are stored first, so that their true size decides.
     """
     joined = rows
     few_rows = is_small(rows)
@@ -119,6 +118,8 @@ def lookup(
         keys = [key] if isinstance(key, str) else list(key)
         large = []
         for table in [listed] if isinstance(listed, DataFrame) else listed:
+            if likely_small and not (few_rows or is_small(table)):
+                table = materialize(table, "lookup")
             if few_rows or is_small(table):
                 joined = join_on(joined, table, keys)
             else:

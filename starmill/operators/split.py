@@ -14,10 +14,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import lookup, sized
+from starmill.operators.joins import lookup
 from starmill.operators.ranking import number_rows
 from starmill.operators.selection import Span, quantile_ranks, select_ranks
 from starmill.operators.stacking import stack
+from starmill.sources.tables import is_usable
 from starmill.storage.scratch import materialize
 
 HOLDOUT_SHARE = 0.1
@@ -86,15 +87,16 @@ def _by_stratum(values: dict[int, int]) -> Column:
 def stratified_holdout(
     ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SEED
 ) -> DataFrame:
-    """Add ``stratum`` and ``is_holdout``, holding out exactly ``ceil(share * size)`` per stratum.
+    """The usable ratings, each with its ``stratum`` and whether it ``is_holdout``.
 
-    Strata lie between the quartiles of the rating, and each gives up its first rows by digest,
-    then rating. Rather than sort a stratum, this finds its last held-out draw by counting and
-    compares every row with that. The ratings are read once, and the result is cheap to reread.
+    Strata lie between the quartiles of the rating, and each gives up exactly its first
+    ``ceil(share * size)`` rows by digest, then rating. Rather than sort a stratum, this finds its
+    last held-out draw by counting and compares every row with that. The ratings are read and hashed
+    once, and the result is cheap to read again.
     """
     _check_share(share)
     draw = F.conv(F.substring(row_digest(seed), 1, _DRAW_DIGITS), 16, 10).cast("int")
-    drawn = materialize(ratings.withColumn("_draw", draw), "drawn")
+    drawn = materialize(ratings.where(is_usable()).withColumn("_draw", draw), "drawn")
     stratum, n = _strata(drawn)
     drawn = drawn.withColumn("stratum", stratum)
     last_draws = _last_draws(drawn, n, share)
@@ -128,10 +130,10 @@ def _divide_runs(
 def flag_cold_start(marked: DataFrame) -> DataFrame:
     """The held-out rows, with ``new_user`` and ``new_item``: is it unseen outside the hold-out?"""
     unseen = {
-        key: sized(marked.groupBy(key).agg(F.bool_and("is_holdout").alias(flag)).where(flag), flag)
+        key: marked.groupBy(key).agg(F.bool_and("is_holdout").alias(flag)).where(flag)
         for key, flag in _COLD_START_FLAGS.items()
     }
-    flagged = lookup(marked.where("is_holdout"), unseen)
+    flagged = lookup(marked.where("is_holdout"), unseen, likely_small=True)
     return flagged.fillna(False, list(_COLD_START_FLAGS.values()))
 
 

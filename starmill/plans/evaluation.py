@@ -14,6 +14,7 @@ from starmill.models.tuning import sweep_shared_penalty
 from starmill.operators.split import Split
 from starmill.plans.ingest import store_releases
 from starmill.plans.splits import read_split, store_split
+from starmill.session import side_by_side
 from starmill.sources.tables import (
     RATING_COLUMNS,
     is_usable,
@@ -23,12 +24,18 @@ from starmill.sources.tables import (
     table_paths,
 )
 from starmill.storage.outputs import OutputFolder
+from starmill.storage.scratch import materialize
 
 
 def _ledger(split: Split, catalogue: DataFrame | None, week_rule: str) -> DataFrame:
-    model = fit_effects(split.train, ALL_EFFECTS, catalogue=catalogue)
-    sweep = sweep_shared_penalty(model, split.train, split.validation)
-    return evaluation.leaderboard(model, split.validation, sweep, catalogue, week_rule)
+    train, validation = split.train, split.validation
+    films = fit_effects(train, ITEM)
+    fits = {
+        "model": lambda: fit_effects(train, ALL_EFFECTS, catalogue=catalogue, reuse=films),
+        "sweep": lambda: materialize(sweep_shared_penalty(films, train, validation), "sweep"),
+    }
+    model, sweep = side_by_side(train.sparkSession, fits).values()
+    return evaluation.leaderboard(model, validation, sweep, catalogue, week_rule)
 
 
 def model_leaderboard(

@@ -9,18 +9,12 @@ from starmill.models import tuning
 from starmill.models.effects import ITEM, fit_effects
 from starmill.models.evaluation import model_error
 from starmill.models.store import load_model, save_model
-from starmill.operators.split import Split
 from starmill.plans.splits import read_split
 from starmill.sources.tables import small_table
 from starmill.storage.outputs import OutputFolder
 from starmill.storage.scratch import materialize
 
 
-def _shared_sweep(split: Split) -> DataFrame:
-    model = fit_effects(split.train, ITEM)
-    return tuning.sweep_shared_penalty(model, split.train, split.validation)
-
-
 def item_lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the regularized film model on validation at 41 penalties, and mark the best."""
     split = read_split(spark, data_dir)
@@ -29,7 +23,9 @@ def item_lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_user_lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the regularized film and user model on validation at 41 penalties; mark the best."""
-    return _shared_sweep(read_split(spark, data_dir))
+    split = read_split(spark, data_dir)
+    films = fit_effects(split.train, ITEM)
+    return tuning.sweep_shared_penalty(films, split.train, split.validation)
 
 
 def lambda_error_surface(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +62,9 @@ def tune_and_save_model(
     Every run adds a version to ``model`` in ``output_dir``, and leaves the earlier ones usable.
     """
     split = read_split(spark, data_dir)
-    model = fit_effects(split.train, penalty=tuning.best_penalty(_shared_sweep(split)))
+    films = fit_effects(split.train, ITEM)
+    sweep = tuning.sweep_shared_penalty(films, split.train, split.validation)
+    model = fit_effects(split.train, penalty=tuning.best_penalty(sweep), reuse=films)
     model_dir = OutputFolder.open(spark, output_dir).location("model")
     saved = load_model(spark, model_dir, save_model(spark, model, model_dir))
     mean = small_table(

@@ -1,9 +1,10 @@
 """Results that Structured Streaming keeps current from a feed of rating events.
 
-The feed delivers every event at least once and with any delay. So copies are dropped by
-``event_id`` without a watermark, and that state grows with the feed; it is kept in RocksDB unless
-the session asks for another store. Every micro-batch is published under its number, which makes a
-batch that is replayed after a stop harmless.
+The feed delivers every event at least once and with any delay. So the ids of all events are
+remembered, in RocksDB unless the session asks for another store. If first deliveries are known to
+be at most some ``delay`` late, pass ``feed.withWatermark("logged_at", delay)`` to bound that state.
+
+Every micro-batch is published under its number, so one that is replayed after a stop is harmless.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from starmill.sources.tables import SCHEMAS, is_usable
 from starmill.storage import folders
 from starmill.storage.batches import BatchLog, KeyedTable
 
+# Copies of an event share its ``logged_at``; naming it lets a watermark on it expire the state.
+_EVENT_KEY = ["event_id", "logged_at"]
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,16 +38,14 @@ _STATE_SETTINGS = {
 }
 
 
-def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def read_feed(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
     """Stream the rating events in a folder of Parquet files, or in a single such file."""
     if folders.is_file(spark, path):
         # The file source takes a folder or a pattern, so one file is given as a pattern.
         parent, _, name = path.rpartition("/")
         path = f"{parent or '.'}/{{{name}}}"
     reader = spark.readStream.schema(SCHEMAS["rating_feed"])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 @contextmanager
@@ -92,7 +93,7 @@ class LiveTable:
 
 
 def _counted_events(feed: DataFrame) -> DataFrame:
-    return feed.where(is_usable()).dropDuplicates(["event_id"])
+    return feed.where(is_usable()).dropDuplicates(_EVENT_KEY)
 
 
 def _live_aggregate(aggregate: DataFrame, key: str, folder: str) -> LiveTable:
@@ -111,7 +112,7 @@ def live_ratings(feed: DataFrame, catalogue: DataFrame, folder: str) -> LiveTabl
         kept.append(name, enrich(events.where(is_usable()), catalogue))
         left_out.append(name, events.where(~is_usable()))
 
-    return LiveTable(feed.dropDuplicates(["event_id"]), folder, store, kept.read)
+    return LiveTable(feed.dropDuplicates(_EVENT_KEY), folder, store, kept.read)
 
 
 def live_item_effects(feed: DataFrame, folder: str, penalty: float = PENALTY) -> LiveTable:

@@ -94,6 +94,19 @@ def test_a_running_stream_takes_one_file_at_a_time(spark, data_dir, tmp_path):
     assert spark.conf.getAll == before
 
 
+def test_a_watermark_bounds_the_state_and_still_drops_late_copies(spark, data_dir, tmp_path):
+    in_order = sorted(odd_data.rating_feed(), key=lambda event: event[0])
+    events = live.read_feed(spark, f"{data_dir}/rating_feed.parquet")
+    table = live.live_weekly_means(events.withWatermark("logged_at", "1 day"), f"{tmp_path}/out")
+    for name, part in (("early", in_order[:200]), ("all-again", in_order)):
+        path = f"{data_dir}/rating_feed.parquet/{name}.parquet"
+        pq.write_table(arrow_table(part, "rating_feed"), path)
+        query = table.start()
+        query.awaitTermination()
+    assert_matches_sql(table.read(), data_dir, feed_sql.STREAM_WEEKLY_MEANS)
+    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) < 40
+
+
 @pytest.mark.parametrize(
     ("kind", "read", "last_write", "statement"),
     [
