@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -23,6 +25,7 @@ DEFAULT_SETTINGS = {
     # Ratings compress to a few bytes a row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
 }
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ACTIONS_AT_ONCE = 4
 
 
@@ -37,9 +40,30 @@ def build_session(
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle is spread over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks to spread work over: as configured, or else enough to fill the cores."""
+    if configured := spark.conf.get(SHUFFLE_PARTITIONS, None):
+        return int(configured)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within a block, apply those of ``defaults`` that the session has not been given itself."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def is_small(table: DataFrame) -> bool:

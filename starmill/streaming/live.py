@@ -9,8 +9,7 @@ Every micro-batch is published under its number, so one that is replayed after a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +23,7 @@ from starmill.models.bayes import user_distributions
 from starmill.models.effects import PENALTY, EffectModel, centred_totals, rating_totals, shrunk
 from starmill.operators.joins import join_on
 from starmill.operators.ranking import top_with_ties
+from starmill.session import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
 from starmill.sources.tables import SCHEMAS, is_usable
 from starmill.storage import folders
 from starmill.storage.batches import BatchLog, KeyedTable
@@ -48,19 +48,6 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int = 1000) -> Da
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-@contextmanager
-def _disk_backed_state(spark: SparkSession) -> Iterator[None]:
-    """Set the state settings that the session leaves open, just while a query copies them."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 @dataclass(frozen=True)
 class LiveTable:
     """A stream of ``changes``, how to ``store`` a named batch of them, and how to ``read`` all."""
@@ -83,7 +70,10 @@ class LiveTable:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.changes.writeStream.outputMode("update").foreachBatch(self._store_batch)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        with _disk_backed_state(self.changes.sparkSession):
+        spark = self.changes.sparkSession
+        # The query copies the settings as it starts, and its first run fixes them for good.
+        state = {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark)), **_STATE_SETTINGS}
+        with default_settings(spark, state):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
