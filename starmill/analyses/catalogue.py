@@ -34,4 +34,4 @@ def rated_genres(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 def rated_titles(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     """``item_id`` and ``title`` of the films that have both ratings and a title."""
-    return per_film(ratings, catalogue).select("item_id", "title").dropna()
+    return per_film(ratings, catalogue).where("title IS NOT NULL").select("item_id", "title")

@@ -26,7 +26,7 @@ def best_and_worst(
     """The ``k`` films with the highest and with the lowest effect; ties go to the smaller id."""
     films = _scored(items, catalogue, penalty)
     if titled_only:
-        films = films.dropna(subset="title")
+        films = films.where("title IS NOT NULL")
     orders = {"best": [F.desc("score"), "item_id"], "worst": ["score", "item_id"]}
     return both_ends(films, orders, k).select("side", "place", "item_id", "title", "b_i", "n")
 

@@ -25,7 +25,7 @@ def most_rated(ratings: DataFrame, catalogue: DataFrame, column: str, k: int = T
 
 def most_rated_title(ratings: DataFrame, catalogue: DataFrame) -> str | None:
     """The title with the most ratings; None if no rated film has a title."""
-    titles = counts_by(per_film(ratings, catalogue), "title").dropna()
+    titles = counts_by(per_film(ratings, catalogue), "title").where("title IS NOT NULL")
     leader = titles.orderBy(F.desc("n"), "title").first()
     return None if leader is None else leader["title"]
 

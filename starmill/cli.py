@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -73,6 +74,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, save its result if asked to, and print its first rows."""
     options = vars(build_parser().parse_args(argv))
     name, save, show, master = (options.pop(key) for key in ("job", "save", "show", "master"))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("starmill").setLevel(logging.INFO)
     spark = build_session(master)
     result = jobs()[name](spark, **options)
     if save is not None:

@@ -14,8 +14,8 @@ import numpy as np
 
 from starmill.kernels.student import two_sided_p
 
-# Deviations this small, relative to the values, are rounding noise.
-_NOISE = 1e-13
+# Deviations this small, relative to the values, are what rounding leaves in long sums.
+_NOISE = 1e-11
 
 
 class Polynomial(NamedTuple):

@@ -2,31 +2,38 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import year_of
 from starmill.models.effects import PENALTY, rating_totals
 from starmill.operators.joins import lookup
+from starmill.sources.tables import small_table
 from starmill.storage.scratch import materialize
 
 
 def _film_histories(film_years: DataFrame) -> DataFrame:
-    """Per film, in ascending order of the years in which it was rated, its totals up to then."""
+    """Per film: its ``n`` ratings, the years of those in order, and its totals up to each."""
     so_far = Window.partitionBy("item_id").orderBy("year")
     running = film_years.withColumns({name: F.sum(name).over(so_far) for name in ("n", "total")})
     history = F.sort_array(F.collect_list(F.struct("year", "n", "total"))).alias("h")
-    films = running.groupBy("item_id").agg(history)
-    return films.selectExpr("item_id", "h.year AS years", "h.n AS ns", "h.total AS totals")
+    films = running.groupBy("item_id").agg(F.max("n").alias("n"), history)
+    return films.selectExpr("item_id", "n", "h.year AS years", "h.n AS ns", "h.total AS totals")
 
 
 def _training_sets(film_years: DataFrame) -> DataFrame:
     """For each ``target`` year but the first, the count and mean of all earlier ratings."""
-    years = film_years.groupBy("year").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    earlier = Window.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
-    n, total = (F.sum(name).over(earlier) for name in ("n", "total"))
-    sets = years.select(F.col("year").alias("target"), n.alias("n_train"), (total / n).alias("mu"))
-    return sets.where(F.col("n_train").isNotNull())
+    years = sorted(film_years.groupBy("year").agg(F.sum("n"), F.sum("total")).collect())
+    counts = list(accumulate(n for _, n, _ in years[:-1]))
+    totals = accumulate(total for _, _, total in years[:-1])
+    sets = {
+        "target": [year for year, _, _ in years[1:]],
+        "n_train": counts,
+        "mu": [total / n for total, n in zip(totals, counts)],
+    }
+    return small_table(film_years.sparkSession, sets, "target int, n_train bigint, mu double")
 
 
 def backtest_by_year(ratings: DataFrame, penalty: float = PENALTY) -> DataFrame:
@@ -38,14 +45,15 @@ def backtest_by_year(ratings: DataFrame, penalty: float = PENALTY) -> DataFrame:
     """
     rows = ratings.select("user_id", "item_id", "rating", year_of(F.col("ts")).alias("year"))
     film_years = materialize(rating_totals(rows, "item_id", "year"), "film-years").dropna()
-    active = rows.select("user_id", "year").distinct().groupBy("user_id")
-    tables = {
+    user_years = rating_totals(rows, "user_id", "year").groupBy("user_id")
+    activity = user_years.agg(F.sum("n").alias("n"), F.collect_list("year").alias("active"))
+    counted = {
         "item_id": materialize(_film_histories(film_years), "film-histories"),
-        "user_id": materialize(active.agg(F.collect_list("year").alias("active")), "user-years"),
+        "user_id": materialize(activity, "user-years"),
     }
     # The training sets are one row for each calendar year.
     cases = (
-        lookup(rows, tables)
+        lookup(rows, {key: table.drop("n") for key, table in counted.items()}, counts=counted)
         .withColumn("target", F.explode("active"))
         .where("target >= year")
         .join(F.broadcast(_training_sets(film_years)), "target")

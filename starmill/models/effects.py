@@ -182,5 +182,7 @@ def centred_totals(totals: DataFrame, mean: Column | None = None) -> DataFrame:
 
 def item_effect_table(ratings: DataFrame, penalty: float = 0.0) -> DataFrame:
     """The film table of ``fit_effects`` alone, as one lazy aggregation that stores nothing."""
-    totals = centred_totals(rating_totals(ratings, "item_id"))
+    # A later join would add this filter to only one of the two uses of the totals, and Spark would
+    # then scan the ratings twice instead of sharing one shuffle.
+    totals = centred_totals(rating_totals(ratings.where("item_id IS NOT NULL"), "item_id"))
     return totals.select("item_id", "n", "residual_sum", shrunk(penalty).alias("b_i"))

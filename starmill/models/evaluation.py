@@ -147,7 +147,8 @@ def bootstrap_drops(
 
     A resample takes each row a Poisson(1) number of times (Hanley and MacGibbon, 2006), so tasks
     need not agree on anything. The draws are summed where they are made, and only one row per
-    task and resample is shuffled. Resample 0 is the data itself.
+    task and resample is shuffled. Resample 0 is the data itself. The interval is a random estimate,
+    which repeats only for the same seed and partitioning.
     """
     steps = {f"e{k}": step for k, step in enumerate(model.predictions_by_step())}
     drawn = (

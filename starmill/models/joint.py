@@ -11,6 +11,7 @@ margin. The search stops on that bound, and not merely when its steps have becom
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from itertools import islice
 
@@ -21,6 +22,8 @@ from starmill.models.effects import EFFECT_NAMES, PENALTY, EffectModel
 from starmill.models.matrix import RatingMatrix
 from starmill.storage.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # An adjusted mean nearer to zero than this is held to the accuracy of one of this size.
 _SMALLEST_SCALE = 1e-8
 
@@ -74,6 +77,7 @@ def _approximations(matrix: RatingMatrix, penalty: float) -> Iterator[tuple[Data
             "sum(remainder * remainder / diagonal)",
             "sum(margin * remainder / diagonal) / sum(margin)",
         ).first()
+        logger.info("joint effects are within %.3g of the minimum", bound)
         yield films, bound
         momentum = size / last_size if last_size else 0.0
         step = F.col("remainder") / F.col("diagonal") - shift + momentum * F.col("step")

@@ -64,10 +64,10 @@ def _coarse_feature(name: str) -> Column:
 def _year_lifts(train: DataFrame) -> DataFrame:
     """Per year, the logarithm of how much more common the event was than overall."""
     years = train.groupBy("year").agg(F.count("*").alias("n"), F.sum("label").alias("events"))
-    # The window spans one row for each calendar year.
-    overall = F.expr("(sum(events) OVER () + 1) / (sum(n) OVER () + 2)")
+    years = materialize(years, "years")
+    overall = years.selectExpr("(sum(events) + 1) / (sum(n) + 2)").first()[0]
     share = (F.col("events") + _YEAR_PRIOR_ROWS * overall) / (F.col("n") + _YEAR_PRIOR_ROWS)
-    return materialize(years.select("year", F.log(share / overall).alias("lift")), "years")
+    return years.select("year", F.log(share / overall).alias("lift"))
 
 
 def fit_event_model(

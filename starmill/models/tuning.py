@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.models.effects import ITEM, EffectModel
 from starmill.operators.joins import lookup
+from starmill.operators.ranking import first_rows
 from starmill.operators.split import SEED, fold_of
 from starmill.storage.scratch import materialize
 
@@ -94,9 +95,10 @@ def _error_curve(rows: DataFrame, penalties: Sequence[float]) -> DataFrame:
     # Without any rows to score, every penalty is still listed.
     blanks = rows.sparkSession.range(0, len(penalties), 1, 1).selectExpr("int(id)", "double(NULL)")
     curve = squares.union(blanks).groupBy("k").agg(F.sqrt(F.avg("square")).alias("rmse"))
-    place = F.row_number().over(Window.orderBy(F.round("rmse", _DECIMALS), "k"))
-    is_best = F.col("rmse").isNotNull() & (place == 1)
-    return curve.select(_grid(penalties)[F.col("k")].alias("lam"), "rmse", is_best.alias("is_best"))
+    ranked = first_rows(curve, [F.round("rmse", _DECIMALS), "k"], len(penalties))
+    lam = _grid(penalties)[F.col("k")].alias("lam")
+    is_best = F.expr("rmse IS NOT NULL AND place = 1 AS is_best")
+    return ranked.sortWithinPartitions("k").select(lam, "rmse", is_best)
 
 
 def sweep_item_penalty(
@@ -183,6 +185,7 @@ def cross_validate_penalty(
         return _array(template.format(fold=fold) for fold in range(folds))
 
     items = rows.groupBy("item_id").agg(
+        F.count("*").alias("n"),
         per_fold("count_if(fold != {fold})").alias("counts"),
         per_fold("sum(IF(fold != {fold}, rating, 0D))").alias("totals"),
     )
@@ -195,11 +198,12 @@ def cross_validate_penalty(
 
     own_folds = F.array_compact(per_fold("IF(bool_or(fold = {fold}), {fold}, NULL)"))
     users = rows.groupBy("user_id").agg(own_folds.alias("folds")).where(F.size("folds") > 1)
-    joined = lookup(rows, {"item_id": items, "user_id": materialize(users, "fold-users")})
+    by_film = {"item_id": items}
+    joined = lookup(rows, {**by_film, "user_id": materialize(users, "fold-users")}, counts=by_film)
     learning = joined.withColumn("left_out", F.explode("folds")).where("left_out != fold")
     learning = in_model_without(learning, F.col("left_out"))
     sums = _user_sums(learning, ["user_id", "left_out"], penalties)
 
     sums = sums.withColumnRenamed("left_out", "fold")
-    scored = lookup(rows, {"item_id": items, ("user_id", "fold"): sums})
+    scored = lookup(rows, {**by_film, ("user_id", "fold"): sums}, counts=by_film)
     return _error_curve(in_model_without(scored, F.col("fold")), penalties)

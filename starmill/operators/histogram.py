@@ -9,7 +9,7 @@ BINS = 30
 # A value this close above a bin's upper edge, in bin widths, still belongs to the bin.
 _EDGE_ALLOWANCE = 1e-8
 # Means of equal values can differ in their last digits; such a range is no range.
-_NOISE = 1e-12
+_NOISE = 1e-9
 
 
 def _bin_of(value: Column, width: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from starmill.session import is_small, shuffle_partitions
+from starmill.session import has_small_partitions, is_small, shuffle_partitions
 from starmill.storage.scratch import materialize
 
 Key = str | tuple[str, ...]
@@ -94,7 +94,11 @@ class Salting:
     def join(self, scattered: DataFrame, *tables: DataFrame) -> DataFrame:
         """Left-join scattered rows to ``tables``, whose hot rows are repeated for every salt."""
         for table in tables:
-            scattered = join_on(scattered, self._replicate(table), self.join_keys)
+            salted = self._replicate(table)
+            # If a task can hold its part of the table in memory, the rows need no sorting.
+            if has_small_partitions(table):
+                salted = salted.hint("shuffle_hash")
+            scattered = join_on(scattered, salted, self.join_keys)
         return scattered.drop(SALT)
 
 

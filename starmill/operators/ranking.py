@@ -16,8 +16,8 @@ Order = Sequence[Column | str]
 
 def first_rows(rows: DataFrame, order: Order, k: int, name: str = "place") -> DataFrame:
     """The first ``k`` rows, numbered from 1. Each task passes on no more than ``k``."""
-    place = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(k).withColumn(name, place)
+    firsts = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    return firsts.withColumn(name, (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def both_ends(rows: DataFrame, orders: dict[str, Order], k: int) -> DataFrame:

@@ -24,7 +24,9 @@ from starmill.storage.scratch import materialize
 HOLDOUT_SHARE = 0.1
 SEED = 1
 
+_ROW_KEY = ("user_id", "item_id", "ts")
 _STRATUM_QUANTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
+# Where to look for those quantiles first; ratings outside this range only cost a further pass.
 _USUAL_RATINGS = (0.0, 10.0)
 # A row's draw is this many leading digits of its digest; the whole digest settles equal draws.
 _DRAW_DIGITS = 7
@@ -33,7 +35,7 @@ _COLD_START_FLAGS = {"user_id": "new_user", "item_id": "new_item"}
 
 def row_digest(seed: int = SEED) -> Column:
     """The MD5 hex digest of ``seed:user_id:item_id:ts``, which any other tool can reproduce."""
-    return F.md5(F.concat_ws(":", F.lit(str(seed)), "user_id", "item_id", "ts"))
+    return F.md5(F.concat_ws(":", F.lit(str(seed)), *_ROW_KEY))
 
 
 def fold_of(folds: int, seed: int = SEED) -> Column:
@@ -53,7 +55,8 @@ def stable_holdout(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int =
     """
     _check_share(share)
     tickets = 1 << 30
-    ticket = F.pmod(F.xxhash64(F.lit(seed), "user_id", "item_id", "ts"), F.lit(tickets))
+    row = [F.col(name).cast("long") for name in _ROW_KEY]
+    ticket = F.pmod(F.xxhash64(F.lit(seed), *row), F.lit(tickets))
     return ratings.withColumn("is_holdout", ticket < round(share * tickets))
 
 

@@ -39,16 +39,22 @@ def _ledger(split: Split, catalogue: DataFrame | None, week_rule: str) -> DataFr
 
 
 def model_leaderboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, week_rule: str = "instant"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    week_rule: str = "instant",
+    split_dir: str | None = None,
 ) -> DataFrame:
     """Compare six predictors, from the mean to tuned regularized effects, and save the ledger."""
     inputs = table_paths(data_dir, "ratings", "movies")
-    output = OutputFolder.open(spark, output_dir, inputs, {"week_rule": week_rule})
-    return output.tsv(
-        "rmse_ledger",
-        LEDGER_SCHEMA,
-        lambda: _ledger(read_split(spark, data_dir), read_catalogue(spark, data_dir), week_rule),
-    )
+    settings = {"week_rule": week_rule, "split_dir": split_dir}
+
+    def compare() -> DataFrame:
+        split = read_split(spark, data_dir, split_dir)
+        return _ledger(split, read_catalogue(spark, data_dir), week_rule)
+
+    output = OutputFolder.open(spark, output_dir, inputs, settings)
+    return output.tsv("rmse_ledger", LEDGER_SCHEMA, compare)
 
 
 def release_folder_to_ledger(
@@ -72,51 +78,57 @@ def archives_to_rmse_ledger(
     return ledger.select("step", "method", "rmse")
 
 
-def mean_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_baseline_rmse(
+    spark: SparkSession, data_dir: str, split_dir: str | None = None
+) -> DataFrame:
     """Measure the error of predicting the train mean, on the raw hold-out and on validation."""
-    return evaluation.mean_baseline(read_split(spark, data_dir))
+    return evaluation.mean_baseline(read_split(spark, data_dir, split_dir))
 
 
 def validation_predictions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, split_dir: str | None = None
 ) -> DataFrame:
     """Predict every validation rating from film, user, genres and week; null for an unseen week.
 
     The model is saved as ``model`` in ``output_dir``, for scoring other rows later.
     """
-    split, catalogue = read_split(spark, data_dir), read_catalogue(spark, data_dir)
+    split, catalogue = read_split(spark, data_dir, split_dir), read_catalogue(spark, data_dir)
     model = fit_effects(split.train, ALL_EFFECTS, catalogue=catalogue)
     save_model(spark, model, OutputFolder.open(spark, output_dir).location("model"))
     scored = model.predict(split.validation, catalogue, strict=True)
     return scored.select(*RATING_COLUMNS, "prediction")
 
 
-def week_model_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+def week_model_rmse(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> DataFrame:
     """Score the four-effect model under both ways of assigning validation rows to weeks."""
-    split, catalogue = read_split(spark, data_dir), read_catalogue(spark, data_dir)
+    split, catalogue = read_split(spark, data_dir, split_dir), read_catalogue(spark, data_dir)
     model = fit_effects(split.train, ALL_EFFECTS, catalogue=catalogue)
     return evaluation.errors_by_week_rule(model, split.validation, catalogue)
 
 
-def largest_residuals(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def largest_residuals(
+    spark: SparkSession, data_dir: str, k: int = 10, split_dir: str | None = None
+) -> DataFrame:
     """List the worst validation misses of the film-effect model."""
-    split = read_split(spark, data_dir)
+    split = read_split(spark, data_dir, split_dir)
     model = fit_effects(split.train, ITEM)
     return evaluation.worst_misses(model, split.validation, read_catalogue(spark, data_dir), k)
 
 
-def rmse_by_item_support(spark: SparkSession, data_dir: str, penalty: float = PENALTY) -> DataFrame:
+def rmse_by_item_support(
+    spark: SparkSession, data_dir: str, penalty: float = PENALTY, split_dir: str | None = None
+) -> DataFrame:
     """Show where regularization helps: validation errors by how often the film was rated."""
-    split = read_split(spark, data_dir)
+    split = read_split(spark, data_dir, split_dir)
     model = fit_effects(split.train, ITEM)
     return evaluation.errors_by_item_support(model, split.validation, penalty)
 
 
 def bootstrap_rmse_drops(
-    spark: SparkSession, data_dir: str, resamples: int = RESAMPLES
+    spark: SparkSession, data_dir: str, resamples: int = RESAMPLES, split_dir: str | None = None
 ) -> DataFrame:
     """Tell by resampling validation whether the gains from film and user effects exceed noise."""
-    split = read_split(spark, data_dir)
+    split = read_split(spark, data_dir, split_dir)
     model = fit_effects(split.train)
     return evaluation.bootstrap_drops(model, split.validation, resamples=resamples)
 
@@ -126,7 +138,9 @@ def yearly_backtest_rmse(spark: SparkSession, data_dir: str, penalty: float = PE
     return backtest_by_year(read_usable_ratings(spark, data_dir), penalty)
 
 
-def latent_factor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def latent_factor_predictions(
+    spark: SparkSession, data_dir: str, split_dir: str | None = None
+) -> DataFrame:
     """Learn hidden user tastes and film traits on train, and predict every validation rating."""
-    split = read_split(spark, data_dir)
+    split = read_split(spark, data_dir, split_dir)
     return fit_factors(split.train).predict(split.validation.select(*RATING_COLUMNS))

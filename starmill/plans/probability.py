@@ -12,40 +12,53 @@ from starmill.plans.splits import read_split
 from starmill.sources.tables import RATING_COLUMNS, read_usable_ratings
 
 
-def _kept_and_held(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _kept_and_held(
+    spark: SparkSession, data_dir: str, split_dir: str | None
+) -> tuple[DataFrame, DataFrame]:
     """The two sides of the stratified hold-out. Nothing here needs rows to be moved back."""
-    marked = stratified_holdout(read_usable_ratings(spark, data_dir))
-    kept, held = marked.where("NOT is_holdout"), marked.where("is_holdout")
+    if split_dir is None:
+        marked = stratified_holdout(read_usable_ratings(spark, data_dir))
+        kept, held = marked.where("NOT is_holdout"), marked.where("is_holdout")
+    else:
+        split = read_split(spark, data_dir, split_dir)
+        kept, held = split.undrawn, split.holdout
     return kept.select(*RATING_COLUMNS), held.select(*RATING_COLUMNS)
 
 
-def _posterior_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept, held = _kept_and_held(spark, data_dir)
+def _posterior_points(spark: SparkSession, data_dir: str, split_dir: str | None) -> DataFrame:
+    kept, held = _kept_and_held(spark, data_dir, split_dir)
     return bayes.posterior_points(bayes.fit_bayes_rule(kept), held)
 
 
-def bayes_posterior(spark: SparkSession, data_dir: str) -> DataFrame:
+def bayes_posterior(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> DataFrame:
     """Apply the two-class Gaussian Bayes rule to every held-out rating."""
-    kept, held = _kept_and_held(spark, data_dir)
+    kept, held = _kept_and_held(spark, data_dir, split_dir)
     return held.withColumn("posterior", bayes.fit_bayes_rule(kept).posterior(F.col("rating")))
 
 
-def posterior_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def posterior_curve(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> DataFrame:
     """Approximate the posterior by a degree-6 polynomial in the rating, and give its equation."""
-    return bayes.posterior_polynomial(_posterior_points(spark, data_dir))
+    return bayes.posterior_polynomial(_posterior_points(spark, data_dir, split_dir))
 
 
-def posterior_fit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def posterior_fit_summary(
+    spark: SparkSession, data_dir: str, split_dir: str | None = None
+) -> DataFrame:
     """Summarize the degree-6 regression of the posterior on the rating over all held-out rows."""
-    return bayes.posterior_regression(_posterior_points(spark, data_dir)).drop("r2", "f_stat")
+    points = _posterior_points(spark, data_dir, split_dir)
+    return bayes.posterior_regression(points).drop("r2", "f_stat")
 
 
-def holdout_user_densities(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_user_densities(
+    spark: SparkSession, data_dir: str, split_dir: str | None = None
+) -> DataFrame:
     """Measure how typical each held-out rating is, under its user's own normal distribution."""
-    return bayes.user_densities(*_kept_and_held(spark, data_dir))
+    return bayes.user_densities(*_kept_and_held(spark, data_dir, split_dir))
 
 
-def one_star_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_star_probability(
+    spark: SparkSession, data_dir: str, split_dir: str | None = None
+) -> DataFrame:
     """Learn on train how likely a one-star rating is, and give that for every validation row."""
-    split = read_split(spark, data_dir)
+    split = read_split(spark, data_dir, split_dir)
     return fit_event_model(split.train).predict(split.validation.select(*RATING_COLUMNS))

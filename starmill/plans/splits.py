@@ -21,9 +21,12 @@ from starmill.storage.outputs import OutputFolder
 from starmill.storage.scratch import materialize
 
 
-def read_split(spark: SparkSession, data_dir: str) -> Split:
-    """The standard split of a data folder's ratings."""
-    return split_ratings(read_usable_ratings(spark, data_dir))
+def read_split(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> Split:
+    """The split that an earlier job stored in ``split_dir``, or else a new standard one."""
+    if split_dir is None:
+        return split_ratings(read_usable_ratings(spark, data_dir))
+    stored = (spark.read.parquet(f"{split_dir}/{side}") for side in ("train", "validation"))
+    return Split(*(rows.drop("title") for rows in stored))
 
 
 def store_split(
@@ -88,7 +91,9 @@ def cold_start_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return titled.select(*RATING_COLUMNS, "title", "genres", "new_user", "new_item")
 
 
-def split_summary_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_summary_comparison(
+    spark: SparkSession, data_dir: str, split_dir: str | None = None
+) -> DataFrame:
     """Compare train and validation by the exact summary statistics of each numeric column."""
-    split = read_split(spark, data_dir)
+    split = read_split(spark, data_dir, split_dir)
     return summarize({"train": split.train, "validation": split.validation}, "split")

@@ -15,22 +15,28 @@ from starmill.storage.outputs import OutputFolder
 from starmill.storage.scratch import materialize
 
 
-def item_lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_lambda_sweep(
+    spark: SparkSession, data_dir: str, split_dir: str | None = None
+) -> DataFrame:
     """Score the regularized film model on validation at 41 penalties, and mark the best."""
-    split = read_split(spark, data_dir)
+    split = read_split(spark, data_dir, split_dir)
     return tuning.sweep_item_penalty(fit_effects(split.train, ITEM), split.validation)
 
 
-def item_user_lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_user_lambda_sweep(
+    spark: SparkSession, data_dir: str, split_dir: str | None = None
+) -> DataFrame:
     """Score the regularized film and user model on validation at 41 penalties; mark the best."""
-    split = read_split(spark, data_dir)
+    split = read_split(spark, data_dir, split_dir)
     films = fit_effects(split.train, ITEM)
     return tuning.sweep_shared_penalty(films, split.train, split.validation)
 
 
-def lambda_error_surface(spark: SparkSession, data_dir: str) -> DataFrame:
+def lambda_error_surface(
+    spark: SparkSession, data_dir: str, split_dir: str | None = None
+) -> DataFrame:
     """Score every pair of a film penalty and a user penalty on validation."""
-    split = read_split(spark, data_dir)
+    split = read_split(spark, data_dir, split_dir)
     return tuning.sweep_penalty_pairs(fit_effects(split.train, ITEM), split.train, split.validation)
 
 
@@ -40,10 +46,10 @@ def separate_lambda_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validated_lambda(
-    spark: SparkSession, data_dir: str, folds: int = tuning.FOLDS
+    spark: SparkSession, data_dir: str, folds: int = tuning.FOLDS, split_dir: str | None = None
 ) -> DataFrame:
     """Choose the penalty by cross-validation in train, and score only the winner on validation."""
-    split = read_split(spark, data_dir)
+    split = read_split(spark, data_dir, split_dir)
     sweep = materialize(tuning.cross_validate_penalty(split.train, folds), "sweep")
     model = fit_effects(split.train, penalty=tuning.best_penalty(sweep))
     final_score = model_error(model, split.validation).scalar()
@@ -55,13 +61,13 @@ def cross_validated_lambda(
 
 
 def tune_and_save_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, split_dir: str | None = None
 ) -> DataFrame:
     """Choose the penalty on validation, save the model fitted with it, and list it as read back.
 
     Every run adds a version to ``model`` in ``output_dir``, and leaves the earlier ones usable.
     """
-    split = read_split(spark, data_dir)
+    split = read_split(spark, data_dir, split_dir)
     films = fit_effects(split.train, ITEM)
     sweep = tuning.sweep_shared_penalty(films, split.train, split.validation)
     model = fit_effects(split.train, penalty=tuning.best_penalty(sweep), reuse=films)

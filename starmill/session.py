@@ -66,14 +66,24 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def _within_broadcast_limit(table: DataFrame, parts: int) -> bool:
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= limit * parts
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``.
 
     This is the check by which Spark itself chooses a broadcast join, and it runs no job. It
     rests on file sizes, so it is sharp for stored tables and overestimates the result of a join.
     """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _within_broadcast_limit(table, 1)
+
+
+def has_small_partitions(table: DataFrame) -> bool:
+    """Whether each partition of ``table`` would be that small after an even shuffle."""
+    return _within_broadcast_limit(table, int(table.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def side_by_side(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +10,8 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -77,3 +80,4 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     except Exception:
         files.delete(draft_location, True)
         raise
+    logger.info("wrote %s", path)

@@ -43,3 +43,10 @@ def test_on_a_hundred_thousand_ratings(spark, larger_dir, name):
     result = job(spark, larger_dir)
     assert not result.isEmpty()
     assert_matches_sql(result, larger_dir, _statement(job))
+
+
+def test_jobs_can_share_a_stored_split(spark, odd_dir, tmp_path):
+    CHECKED["train_validation_split"](spark, odd_dir, str(tmp_path))
+    for name in ("model_leaderboard", "largest_residuals", "holdout_user_densities"):
+        job = CHECKED[name]
+        assert_matches_sql(job(spark, odd_dir, split_dir=str(tmp_path)), odd_dir, _statement(job))

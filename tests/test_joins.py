@@ -1,11 +1,13 @@
 """Lookups give the rows of a left join, and spread hot keys over tasks."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import Salting, lookup
 from starmill.session import is_small
-from tests.support import assert_rows, frame, largest_task_share, settings
+from tests.support import assert_rows, final_plan, frame, largest_task_share, settings
 
 
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
@@ -47,3 +49,16 @@ def test_the_broadcast_limit_of_the_session_decides_what_is_small(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         assert is_small(spark.range(10))
         assert not is_small(spark.range(10_000))
+
+
+@pytest.mark.parametrize(
+    ("limit", "join"),
+    [("100k", "BroadcastHashJoin"), ("20k", "ShuffledHashJoin"), ("1k", "SortMergeJoin")],
+)
+def test_the_size_of_the_table_chooses_the_join(spark, limit, join):
+    rows = spark.range(100_000).selectExpr("id % 4000 AS item_id")
+    table = spark.range(4000).selectExpr("id AS item_id", "id * 2 AS value")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        total = lookup(rows, {"item_id": table}).agg(F.sum("value"))
+        assert set(re.findall(r"\w+Join", final_plan(total))) == {join}
+        assert total.first()[0] == 25 * 3999 * 4000

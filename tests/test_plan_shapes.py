@@ -21,9 +21,12 @@ def _rating_scans(plan):
         ("approx_frequent_titles", "item_id"),
         ("distinct_genres", "item_id"),
         ("approx_raters_by_genres", "user_id,item_id"),
+        ("item_effects", "item_id,rating,ts"),
+        ("user_mean_histogram", "user_id,rating,ts"),
+        ("weekly_polynomial_fit", "rating,ts"),
     ],
 )
-def test_counts_read_only_their_columns(spark, sample_dir, name, columns):
+def test_jobs_read_only_their_columns(spark, sample_dir, name, columns):
     assert _rating_scans(final_plan(jobs()[name](spark, sample_dir))) == [columns]
 
 

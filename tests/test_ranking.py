@@ -17,6 +17,12 @@ def test_ties_are_kept_by_one_list_and_cut_by_the_other(spark):
     assert_rows(first_rows(counts, [F.desc("n"), "title"], 2), [("a", 5, 1), ("b", 4, 2)])
 
 
+def test_first_rows_are_picked_by_every_task_before_they_meet(spark):
+    firsts = first_rows(spark.range(0, 1000, 1, 8), [F.desc("id")], 3)
+    assert_rows(firsts.where("place > 1").select("id"), [(998,), (997,)])
+    assert "TakeOrderedAndProject" in final_plan(firsts)
+
+
 def test_rows_that_all_tie_stay_in_their_tasks(spark):
     tied = top_with_ties(spark.range(0, 8000, 1, 8).withColumn("n", F.lit(3)), "n", 20)
     assert tied.count() == 8000
