@@ -17,6 +17,11 @@ def enrich(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     return lookup(ratings, {"item_id": catalogue})
 
 
+def with_genres(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Every rating with its film's ``genres``, which may fit a broadcast when titles do not."""
+    return enrich(ratings, catalogue.select("item_id", "genres"))
+
+
 def per_film(ratings: DataFrame, catalogue: DataFrame, *aggregates: Column) -> DataFrame:
     """One row for each rated film: its count ``n``, any other aggregates, title and genres.
 

@@ -11,10 +11,11 @@ import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmill.analyses.catalogue import with_genres
 from starmill.analyses.means import MIN_RATINGS
 from starmill.functions import dates
 from starmill.models.effects import rating_totals
-from starmill.operators.series import equations
+from starmill.operators.series import deal_out, equations
 from starmill.operators.stacking import stack
 
 # The degrees of the weekly and the yearly trend, the last date that yearly trends ignore, and the
@@ -58,8 +59,10 @@ def weekly_means_by_genres(
     ratings: DataFrame, catalogue: DataFrame, min_ratings: int = MIN_RATINGS
 ) -> DataFrame:
     """A weekly series for each genre combination that has at least ``min_ratings``."""
-    film_weeks = rating_totals(ratings, "item_id", dates.nearest_sunday(_day()).alias("x"))
-    series = _series(film_weeks.join(catalogue, "item_id", "left"), "genres")
+    # Most films have one rating in a week, so totals per film and week would save the join little.
+    week = dates.nearest_sunday(_day()).alias("x")
+    series = _series(rating_totals(with_genres(ratings, catalogue), "genres", week), "genres")
+    series = deal_out(series, ["genres"])
     counted = series.withColumn("ratings", F.sum("n").over(Window.partitionBy("genres")))
     return counted.where(F.col("ratings") >= min_ratings).drop("ratings")
 

@@ -91,10 +91,11 @@ def _error_curve(rows: DataFrame, penalties: Sequence[float]) -> DataFrame:
     if "user_sums" in rows.columns:
         error += " - coalesce(user_sums[k] / (user_n + lam), 0D)"
     each_penalty = F.posexplode(_grid(penalties)).alias("k", "lam")
-    squares = rows.select("*", each_penalty).selectExpr("k", f"pow({error}, 2) AS square")
+    scores = rows.select("*", each_penalty).groupBy("k")
+    scores = scores.agg(F.expr(f"sqrt(avg(pow({error}, 2))) AS rmse"))
     # Without any rows to score, every penalty is still listed.
     blanks = rows.sparkSession.range(0, len(penalties), 1, 1).selectExpr("int(id)", "double(NULL)")
-    curve = squares.union(blanks).groupBy("k").agg(F.sqrt(F.avg("square")).alias("rmse"))
+    curve = scores.union(blanks).groupBy("k").agg(F.max("rmse").alias("rmse"))
     ranked = first_rows(curve, [F.round("rmse", _DECIMALS), "k"], len(penalties))
     lam = _grid(penalties)[F.col("k")].alias("lam")
     is_best = F.expr("rmse IS NOT NULL AND place = 1 AS is_best")

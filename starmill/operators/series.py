@@ -39,6 +39,11 @@ _LOESS_NEIGHBOURS = 7
 SeriesFunction = Callable[[np.ndarray, np.ndarray], dict[str, Sequence]]
 
 
+def deal_out(series: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Spread whole series over all tasks. Going by their few bytes, Spark would use just one."""
+    return series.repartition(shuffle_partitions(series.sparkSession), *by) if by else series
+
+
 def map_series(
     series: DataFrame, by: Sequence[str], function: SeriesFunction, schema: str, min_points: int
 ) -> DataFrame:
@@ -60,9 +65,7 @@ def map_series(
                 columns[field.name] = pa.array(list(values), field.type)
             yield pa.record_batch(columns)
 
-    if by:
-        # Series are few bytes but much arithmetic, so Spark must not merge them into one task.
-        series = series.repartition(shuffle_partitions(series.sparkSession), *by)
+    series = deal_out(series, by)
     points = F.expr("sort_array(collect_list(struct(double(x) AS x, double(y) AS y))) AS points")
     packed = series.groupBy(*by).agg(points).where(F.size("points") >= max(min_points, 1))
     output = StructType([*(series.schema[key] for key in by), *added])

@@ -7,16 +7,16 @@ on the order of the input nor on its partitioning, and a task that runs again dr
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import lookup
-from starmill.operators.ranking import number_rows
-from starmill.operators.selection import Span, quantile_ranks, select_ranks
+from starmill.operators.ranking import Order, number_rows
+from starmill.operators.selection import quantile_ranks, select_ranks
 from starmill.operators.stacking import stack
 from starmill.sources.tables import is_usable
 from starmill.storage.scratch import materialize
@@ -70,15 +70,27 @@ def _strata(drawn: DataFrame) -> tuple[Column, int]:
     return sum(((F.col("rating") > edge).cast("int") for edge in inner), F.lit(1)), found.n
 
 
-def _last_draws(drawn: DataFrame, n: int, share: float) -> dict[int, tuple[int, Span]]:
-    """For each stratum, its quota and the run of equal draws in which the quota is reached."""
+class _Cutoff(NamedTuple):
+    """A stratum's last held-out ``draw``, the number of ``rows`` with it, and those ``held``."""
+
+    draw: int
+    rows: int
+    held: int
+
+
+def _cutoffs(drawn: DataFrame, n: int, share: float) -> dict[int, _Cutoff]:
+    """The cutoff of each stratum, in ascending order of the strata."""
     exact_share = Fraction(str(share))
     # Draws are uniform, so the last one lies within a few standard errors of the share.
     margin = 4 * math.sqrt(share * (1 - share) / max(n / 10, 1))
     guess = ((share - margin) * 16**_DRAW_DIGITS, (share + margin) * 16**_DRAW_DIGITS)
     values = drawn.selectExpr("stratum AS series", "double(_draw) AS value", "1L AS n")
     found = select_ranks(values, lambda size: [math.ceil(exact_share * size)], guess)
-    return {int(stratum): next(iter(selection.at.items())) for stratum, selection in found.items()}
+    return {
+        int(stratum): _Cutoff(int(run.low), run.size, quota - run.before)
+        for stratum in sorted(found)
+        for quota, run in found[stratum].at.items()
+    }
 
 
 def _by_stratum(values: dict[int, int]) -> Column:
@@ -102,32 +114,24 @@ def stratified_holdout(
     drawn = materialize(ratings.where(is_usable()).withColumn("_draw", draw), "drawn")
     stratum, n = _strata(drawn)
     drawn = drawn.withColumn("stratum", stratum)
-    last_draws = _last_draws(drawn, n, share)
-    last = _by_stratum({key: int(run.low) for key, (_, run) in last_draws.items()})
-    marked = drawn.withColumn("is_holdout", F.col("_draw") <= last)
-
-    divided = {
-        stratum: (quota, run)
-        for stratum, (quota, run) in sorted(last_draws.items())
-        if quota < run.before + run.size
-    }
-    if divided:
-        marked = _divide_runs(marked, divided, [row_digest(seed), "rating", *ratings.columns])
+    cutoffs = _cutoffs(drawn, n, share)
+    last_draw = _by_stratum({key: cutoff.draw for key, cutoff in cutoffs.items()})
+    marked = drawn.withColumn("is_holdout", F.col("_draw") <= last_draw)
+    if divided := {key: cutoff for key, cutoff in cutoffs.items() if cutoff.held < cutoff.rows}:
+        marked = _divide_ties(marked, divided, [row_digest(seed), "rating", *ratings.columns])
     return marked.drop("_draw")
 
 
-def _divide_runs(
-    marked: DataFrame, runs: dict[int, tuple[int, Span]], order: Sequence[Column | str]
-) -> DataFrame:
-    """Where a quota ends inside a run of equal draws, hold out only the run's first rows."""
+def _divide_ties(marked: DataFrame, cutoffs: dict[int, _Cutoff], order: Order) -> DataFrame:
+    """Where a quota ends among rows with equal draws, hold out only the first of them."""
     last_place, numbered = {}, 0
-    for stratum, (quota, run) in runs.items():
-        last_place[stratum] = numbered + quota - run.before
-        numbered += run.size
-    in_run = F.col("_draw") == _by_stratum({key: int(run.low) for key, (_, run) in runs.items()})
-    tied = number_rows(marked.where(in_run), ["stratum", *order], "_place")
+    for stratum, cutoff in cutoffs.items():
+        last_place[stratum] = numbered + cutoff.held
+        numbered += cutoff.rows
+    is_tied = F.col("_draw") == _by_stratum({key: cutoff.draw for key, cutoff in cutoffs.items()})
+    tied = number_rows(marked.where(is_tied), ["stratum", *order], "_place")
     tied = tied.withColumn("is_holdout", F.col("_place") <= _by_stratum(last_place))
-    return marked.where(~in_run).unionByName(tied.drop("_place"))
+    return marked.where(~is_tied).unionByName(tied.drop("_place"))
 
 
 def flag_cold_start(marked: DataFrame) -> DataFrame:

@@ -8,20 +8,22 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-# Tuning only: every job gives the same result on a session that has none of these.
-DEFAULT_SETTINGS = {
+# Tuning only: every job gives the same result on a session that has none of these settings.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every Column costs more than a small stage does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job has many stages, and their generated code should be compiled only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+}
+_UNLESS_CONFIGURED = {
+    "spark.sql.session.timeZone": "UTC",
     # Ratings compress to a few bytes a row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
 }
@@ -29,15 +31,22 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ACTIONS_AT_ONCE = 4
 
 
+def _set_unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or fetch a session. Without ``master``, the one given to spark-submit applies."""
-    conf = SparkConf().setAppName("starmill")
-    conf.setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName("starmill")
+    builder = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _set_unless_configured(spark, _UNLESS_CONFIGURED)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -56,9 +65,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within a block, apply those of ``defaults`` that the session has not been given itself."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+    unset = _set_unless_configured(spark, defaults)
     try:
         yield
     finally:

@@ -9,9 +9,11 @@ Every micro-batch is published under its number, so one that is replayed after a
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -82,8 +84,22 @@ class LiveTable:
         return self.read()
 
 
-def _counted_events(feed: DataFrame) -> DataFrame:
-    return feed.where(is_usable()).dropDuplicates(_EVENT_KEY)
+def distinct_events(feed: DataFrame) -> DataFrame:
+    """The first delivery of every event.
+
+    A streaming deduplication shuffles every row, so an event that a faulty sender repeats without
+    end would flood one task. Copies that lie close together are therefore dropped beforehand.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["event_id"], return_index=True)[1])
+
+    return feed.mapInArrow(thin, feed.schema).dropDuplicates(_EVENT_KEY)
+
+
+def _counted_events(feed: DataFrame, *columns: str) -> DataFrame:
+    return distinct_events(feed.where(is_usable()).select(*_EVENT_KEY, *columns))
 
 
 def _live_aggregate(aggregate: DataFrame, key: str, folder: str) -> LiveTable:
@@ -102,7 +118,7 @@ def live_ratings(feed: DataFrame, catalogue: DataFrame, folder: str) -> LiveTabl
         kept.append(name, enrich(events.where(is_usable()), catalogue))
         left_out.append(name, events.where(~is_usable()))
 
-    return LiveTable(feed.dropDuplicates(_EVENT_KEY), folder, store, kept.read)
+    return LiveTable(distinct_events(feed), folder, store, kept.read)
 
 
 def live_item_effects(feed: DataFrame, folder: str, penalty: float = PENALTY) -> LiveTable:
@@ -111,7 +127,8 @@ def live_item_effects(feed: DataFrame, folder: str, penalty: float = PENALTY) ->
     Every event moves the overall mean and with it all effects. So the stream keeps only counts and
     sums, and the effects are derived from them on reading.
     """
-    totals = _live_aggregate(rating_totals(_counted_events(feed), "item_id"), "item_id", folder)
+    events = _counted_events(feed, "item_id", "rating")
+    totals = _live_aggregate(rating_totals(events, "item_id"), "item_id", folder)
 
     def read() -> DataFrame:
         effects = [shrunk(0.0).alias("original"), shrunk(penalty).alias("regularized")]
@@ -122,12 +139,14 @@ def live_item_effects(feed: DataFrame, folder: str, penalty: float = PENALTY) ->
 
 def live_user_distributions(feed: DataFrame, folder: str) -> LiveTable:
     """Each user's count, mean rating and standard deviation."""
-    return _live_aggregate(user_distributions(_counted_events(feed)), "user_id", folder)
+    events = _counted_events(feed, "user_id", "rating")
+    return _live_aggregate(user_distributions(events), "user_id", folder)
 
 
 def live_weekly_means(feed: DataFrame, folder: str) -> LiveTable:
     """The mean rating by the week in which users rated; a late event corrects its past week."""
-    weeks = _counted_events(feed).groupBy(dates.week_of_day(F.col("ts")).alias("week"))
+    events = _counted_events(feed, "rating", "ts")
+    weeks = events.groupBy(dates.week_of_day(F.col("ts")).alias("week"))
     means = weeks.agg(F.count("*").alias("n"), F.avg("rating").alias("mean_rating"))
     table = _live_aggregate(means, "week", folder)
     sunday = dates.as_date(F.col("week"))
@@ -136,7 +155,7 @@ def live_weekly_means(feed: DataFrame, folder: str) -> LiveTable:
 
 def live_top_titles(feed: DataFrame, catalogue: DataFrame, folder: str, k: int = TOP) -> LiveTable:
     """The most-rated titles. The stream counts per film, and each batch publishes a new ranking."""
-    per_film = _counted_events(feed).groupBy("item_id").agg(F.count("*").alias("n"))
+    per_film = _counted_events(feed, "item_id").groupBy("item_id").agg(F.count("*").alias("n"))
     counts = _live_aggregate(per_film, "item_id", folder)
     schema = "title string, n bigint, place int"
     rankings = BatchLog(feed.sparkSession, f"{folder}/rankings", schema)
@@ -166,4 +185,4 @@ def live_model_error(feed: DataFrame, model: EffectModel, folder: str) -> LiveTa
     def read() -> DataFrame:
         return days.read().selectExpr("logged_on", "n", "n_cold", "sqrt(squares / n) AS rmse")
 
-    return LiveTable(_counted_events(feed), folder, store, read)
+    return LiveTable(_counted_events(feed, "user_id", "item_id", "rating"), folder, store, read)

@@ -94,6 +94,18 @@ def test_a_running_stream_takes_one_file_at_a_time(spark, data_dir, tmp_path):
     assert spark.conf.getAll == before
 
 
+def test_a_flood_of_copies_never_reaches_the_state(spark, data_dir, tmp_path):
+    flood = arrow_table(odd_data.rating_feed()[:1] * 50_000, "rating_feed")
+    pq.write_table(flood, f"{data_dir}/rating_feed.parquet/flood.parquet")
+    events = live.read_feed(spark, f"{data_dir}/rating_feed.parquet")
+    table = live.live_weekly_means(events, str(tmp_path / "out"))
+    query = table.start()
+    query.awaitTermination()
+    assert table.read().first().n == 1
+    metrics = [state.customMetrics for state in query.lastProgress.stateOperators]
+    assert 0 < sum(state.get("numDroppedDuplicateRows", 0) for state in metrics) < 50
+
+
 def test_a_watermark_bounds_the_state_and_still_drops_late_copies(spark, data_dir, tmp_path):
     in_order = sorted(odd_data.rating_feed(), key=lambda event: event[0])
     events = live.read_feed(spark, f"{data_dir}/rating_feed.parquet")
