@@ -32,11 +32,11 @@ def per_film(ratings: DataFrame, catalogue: DataFrame, *aggregates: Column) -> D
     return films.join(catalogue, "item_id", "left")
 
 
-def rated_genres(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The distinct ``genres`` of the films that have ratings."""
-    return per_film(ratings, catalogue).select("genres").distinct()
+def rated_genres(films: DataFrame) -> DataFrame:
+    """The distinct ``genres`` in a result of ``per_film``."""
+    return films.select("genres").distinct()
 
 
-def rated_titles(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """``item_id`` and ``title`` of the films that have both ratings and a title."""
-    return per_film(ratings, catalogue).where("title IS NOT NULL").select("item_id", "title")
+def rated_titles(films: DataFrame) -> DataFrame:
+    """``item_id`` and ``title`` of the titled films in a result of ``per_film``."""
+    return films.where("title IS NOT NULL").select("item_id", "title")

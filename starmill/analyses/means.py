@@ -1,12 +1,11 @@
-"""Raw mean ratings of users, genre combinations and days, and how those means are distributed."""
+"""Raw mean ratings of genre combinations, and how the means of any groups are distributed."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.analyses.catalogue import per_film
-from starmill.functions.dates import day_of
 from starmill.operators.histogram import histogram
 from starmill.operators.ranking import number_rows
 
@@ -17,23 +16,13 @@ MIN_RATINGS = 1000
 ERROR_BAR = 2
 
 
-def _mean_histogram(ratings: DataFrame, key: Column, min_ratings: int) -> DataFrame:
-    groups = ratings.groupBy(key).agg(F.count("rating").alias("n"), F.avg("rating").alias("mean"))
-    return histogram(groups.where(F.col("n") >= min_ratings), "mean", min_values=MIN_GROUPS)
+def distribution(groups: DataFrame, min_ratings: int = 1, column: str = "mean_rating") -> DataFrame:
+    """The histogram of the mean ratings of those groups whose ``n`` is at least ``min_ratings``."""
+    return histogram(groups.where(F.col("n") >= min_ratings), column, min_values=MIN_GROUPS)
 
 
-def user_mean_distribution(ratings: DataFrame, min_ratings: int = 1) -> DataFrame:
-    """The histogram of the mean ratings of the users who have at least ``min_ratings``."""
-    return _mean_histogram(ratings, F.col("user_id"), min_ratings)
-
-
-def daily_mean_distribution(ratings: DataFrame, min_ratings: int = 1) -> DataFrame:
-    """The histogram of the mean ratings of the UTC dates that have at least ``min_ratings``."""
-    return _mean_histogram(ratings, day_of(F.col("ts")), min_ratings)
-
-
-def genre_means(ratings: DataFrame, catalogue: DataFrame, min_ratings: int = 1) -> DataFrame:
-    """``n``, ``mean_rating`` and its standard error ``se`` for genres with enough ratings."""
+def genre_means(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """``n``, ``mean_rating`` and its standard error ``se`` for every genre combination."""
     films = per_film(
         ratings,
         catalogue,
@@ -44,28 +33,17 @@ def genre_means(ratings: DataFrame, catalogue: DataFrame, min_ratings: int = 1)
     )
     scatter = "greatest(sum(squares) - pow(sum(total), 2) / sum(n), 0)"
     variance = f"try_divide(IF(min(lowest) = max(highest), 0, {scatter}), sum(n) - 1)"
-    groups = films.groupBy("genres").agg(
+    return films.groupBy("genres").agg(
         F.sum("n").alias("n"),
         F.expr("sum(total) / sum(n) AS mean_rating"),
         F.expr(f"sqrt({variance} / sum(n)) AS se"),
     )
-    return groups.where(F.col("n") >= min_ratings)
-
-
-def genre_mean_distribution(
-    ratings: DataFrame, catalogue: DataFrame, min_ratings: int = 1
-) -> DataFrame:
-    """The histogram of the mean ratings of the genres that have at least ``min_ratings``."""
-    means = genre_means(ratings, catalogue, min_ratings)
-    return histogram(means, "mean_rating", min_values=MIN_GROUPS)
 
 
-def genre_error_bars(
-    ratings: DataFrame, catalogue: DataFrame, min_ratings: int = MIN_RATINGS
-) -> DataFrame:
-    """Genre means with bars from ``low`` to ``high``; ``level`` orders them by ascending mean."""
+def genre_error_bars(means: DataFrame, min_ratings: int = MIN_RATINGS) -> DataFrame:
+    """The larger ``genre_means``, with bars from ``low`` to ``high`` and a ``level`` by mean."""
     mean, reach = F.col("mean_rating"), ERROR_BAR * F.col("se")
-    bars = genre_means(ratings, catalogue, min_ratings).withColumns(
+    bars = means.where(F.col("n") >= min_ratings).withColumns(
         {"low": mean - reach, "high": mean + reach, "rounded": F.round(mean, 9)}
     )
     ordered = number_rows(bars, ["rounded", F.asc_nulls_last("genres")], "level")

@@ -1,4 +1,7 @@
-"""What gets rated most, by how many users, and with which values."""
+"""What gets rated most, by how many users, and with which values.
+
+``films`` has a count ``n`` of ratings beside each title and genres, as ``per_film`` gives it.
+"""
 
 from __future__ import annotations
 
@@ -18,25 +21,25 @@ def counts_by(films: DataFrame, *columns: str) -> DataFrame:
     return films.groupBy(*columns).agg(F.sum("n").alias("n"))
 
 
-def most_rated(ratings: DataFrame, catalogue: DataFrame, column: str, k: int = TOP) -> DataFrame:
+def most_rated(films: DataFrame, column: str, k: int = TOP) -> DataFrame:
     """The ``k`` titles or genres with the most ratings, and any that tie with them."""
-    return top_with_ties(counts_by(per_film(ratings, catalogue), column), "n", k)
+    return top_with_ties(counts_by(films, column), "n", k)
 
 
-def most_rated_title(ratings: DataFrame, catalogue: DataFrame) -> str | None:
+def most_rated_title(films: DataFrame) -> str | None:
     """The title with the most ratings; None if no rated film has a title."""
-    titles = counts_by(per_film(ratings, catalogue), "title").where("title IS NOT NULL")
+    titles = counts_by(films, "title").where("title IS NOT NULL")
     leader = titles.orderBy(F.desc("n"), "title").first()
     return None if leader is None else leader["title"]
 
 
-def frequent_titles(ratings: DataFrame, catalogue: DataFrame, one_in: int = 200) -> DataFrame:
+def frequent_titles(films: DataFrame, one_in: int = 200) -> DataFrame:
     """The titles with at least one in ``one_in`` of all ratings: their ``n``, and ``n_total``.
 
     The counts are exact. A sketch would need the title on every rating, which costs more than
     counting per film does.
     """
-    counts = counts_by(per_film(ratings, catalogue), "title")
+    counts = counts_by(films, "title")
     counts = counts.withColumn("n_total", counts.agg(F.sum("n")).scalar())
     return counts.where(F.col("n") * one_in >= F.col("n_total"))
 

@@ -1,6 +1,7 @@
 """How the ratings of each title are spread: box plots, and titles in order of their medians.
 
-The ratings are read once, into counts per film and value. Everything else is derived from those.
+The ratings are read once, by ``film_value_counts``. The other functions take its result as
+``values`` and read it several times, so it should be stored.
 """
 
 from __future__ import annotations
@@ -20,16 +21,14 @@ _BOX_KEYS = ("title", "genres", "place")
 
 
 def film_value_counts(ratings: DataFrame) -> DataFrame:
-    """How often each film got each rating, as a stored table."""
-    counts = ratings.groupBy("item_id", "rating").agg(F.count("*").alias("n"))
-    return materialize(counts, "value-counts")
+    """How often each film got each rating."""
+    return ratings.groupBy("item_id", "rating").agg(F.count("*").alias("n"))
 
 
 def _chosen_value_counts(
-    ratings: DataFrame, catalogue: DataFrame, choose: Callable[[DataFrame], DataFrame]
+    values: DataFrame, catalogue: DataFrame, choose: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Stored value counts by title and genres, for the titles that ``choose`` gives a place."""
-    values = film_value_counts(ratings)
     films = counts_by(values, "item_id").join(catalogue, "item_id", "left")
     titles = choose(counts_by(films, "title")).select("title", "place")
     chosen = lookup(films.drop("n"), {"title": titles}, likely_small=True).dropna(subset="place")
@@ -37,8 +36,8 @@ def _chosen_value_counts(
     return materialize(counts_by(placed, *_BOX_KEYS, "rating"), "title-values")
 
 
-def _top_value_counts(ratings: DataFrame, catalogue: DataFrame, k: int) -> DataFrame:
-    return _chosen_value_counts(ratings, catalogue, lambda titles: top_with_ties(titles, "n", k))
+def _top_value_counts(values: DataFrame, catalogue: DataFrame, k: int) -> DataFrame:
+    return _chosen_value_counts(values, catalogue, lambda titles: top_with_ties(titles, "n", k))
 
 
 def _with_level(titles: DataFrame, statistic: str, name: str) -> DataFrame:
@@ -46,32 +45,32 @@ def _with_level(titles: DataFrame, statistic: str, name: str) -> DataFrame:
     return number_rows(rounded, ["_rounded", F.asc_nulls_last("title")], name).drop("_rounded")
 
 
-def top_title_boxes(ratings: DataFrame, catalogue: DataFrame, k: int = TOP) -> DataFrame:
+def top_title_boxes(values: DataFrame, catalogue: DataFrame, k: int = TOP) -> DataFrame:
     """Box plots by title and genres for the top titles; ``level`` orders titles by their median."""
-    counts = _top_value_counts(ratings, catalogue, k)
+    counts = _top_value_counts(values, catalogue, k)
     medians = group_quartiles(counts_by(counts, "title", "rating"), ["title"], "rating")
     levels = _with_level(medians, "median", "level").selectExpr("title", "int(level) AS level")
     return join_on(boxplots(counts, _BOX_KEYS, "rating").drop("place"), levels, ["title"])
 
 
-def top_title_outlier_counts(ratings: DataFrame, catalogue: DataFrame, k: int = TOP) -> DataFrame:
+def top_title_outlier_counts(values: DataFrame, catalogue: DataFrame, k: int = TOP) -> DataFrame:
     """The ratings beyond the whiskers of those box plots, and how often each was given."""
-    flagged = flag_outliers(_top_value_counts(ratings, catalogue, k), _BOX_KEYS, "rating")
+    flagged = flag_outliers(_top_value_counts(values, catalogue, k), _BOX_KEYS, "rating")
     return flagged.where("is_outlier").select("title", "genres", "rating", "n")
 
 
-def first_title_boxes(ratings: DataFrame, catalogue: DataFrame, k: int = 10) -> DataFrame:
+def first_title_boxes(values: DataFrame, catalogue: DataFrame, k: int = 10) -> DataFrame:
     """Box plots for exactly the first ``k`` titles. The null title takes a place but has no box."""
 
     def first(titles: DataFrame) -> DataFrame:
         return first_rows(titles, [F.desc("n"), F.asc_nulls_last("title")], k).dropna()
 
-    return boxplots(_chosen_value_counts(ratings, catalogue, first), _BOX_KEYS, "rating")
+    return boxplots(_chosen_value_counts(values, catalogue, first), _BOX_KEYS, "rating")
 
 
-def title_levels(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
+def title_levels(values: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Every rated title with its position by ascending median rating, and by ascending mean."""
-    titled = lookup(film_value_counts(ratings), {"item_id": catalogue.select("item_id", "title")})
+    titled = lookup(values, {"item_id": catalogue.select("item_id", "title")})
     counts = materialize(counts_by(titled, "title", "rating"), "title-values")
     titles = group_quartiles(counts, ["title"], "rating")
     titles = titles.selectExpr("title", "n", "median", "mean AS mean_rating")

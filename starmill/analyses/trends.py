@@ -15,7 +15,8 @@ from starmill.analyses.catalogue import with_genres
 from starmill.analyses.means import MIN_RATINGS
 from starmill.functions import dates
 from starmill.models.effects import rating_totals
-from starmill.operators.series import deal_out, equations
+from starmill.operators.joins import join_on
+from starmill.operators.series import deal_out, equations, polynomial_fitted_values
 from starmill.operators.stacking import stack
 
 # The degrees of the weekly and the yearly trend, the last date that yearly trends ignore, and the
@@ -93,6 +94,18 @@ def yearly_means_of(
     return _series(_film_years(ratings, after).join(films, "item_id", "left_semi"))
 
 
+def with_fitted_years(yearly: DataFrame, column: str) -> DataFrame:
+    """Yearly series by ``column`` beside their polynomial, null for one that is too short."""
+    fitted = polynomial_fitted_values(yearly, YEARLY_DEGREE, [column])
+    return join_on(yearly, fitted, [column, "x"]).select(
+        column,
+        dates.as_date(F.col("x")).alias("year_start"),
+        "n",
+        F.col("y").alias("mean_rating"),
+        "fitted",
+    )
+
+
 def label_trends(weekly: DataFrame, genre_yearly: DataFrame, title_yearly: DataFrame) -> DataFrame:
     """The equations of the three polynomial trends, by the name of the ``trend``."""
     labels = {

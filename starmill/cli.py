@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -26,7 +27,7 @@ from starmill.session import build_session
 Job = Callable[..., DataFrame]
 
 _MODULES = (report, ingest, explore, splits, effects, evaluation, tuning, trends, probability, feed)
-_OPTION_TYPES = {"int": int, "float": float}
+_OPTION_TYPES = {"int": int, "float": float, "date": date.fromisoformat}
 
 
 def _is_job(function: Callable) -> bool:

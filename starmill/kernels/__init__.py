@@ -1,8 +1,7 @@
 """The few routines that run in Python inside Spark tasks.
 
 Each works on a piece that Spark has already cut to a bounded size: one archive, one calendar
-series, one batch of sums. They travel with the task, so executors need NumPy and PyArrow but no
-copy of this package.
+series, one batch of sums. They travel with the task, so executors need no copy of this package.
 """
 
 import sys

@@ -1,4 +1,4 @@
-"""Jobs that fit predictors on train and judge them on validation."""
+"""Jobs that fit predictors on train and score them on validation."""
 
 from __future__ import annotations
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.analyses import catalogue, inspection, means, popularity, spreads
+from starmill.analyses import catalogue, inspection, means, popularity, spreads, trends
 from starmill.models.bayes import user_distributions
 from starmill.operators import columns
 from starmill.operators.boxplots import boxplots
 from starmill.operators.ranking import number_rows
 from starmill.sources.tables import read_catalogue, read_table, read_usable_ratings
+from starmill.storage.scratch import materialize
 
 
 def _all_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -21,6 +22,15 @@ def _usable_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return read_usable_ratings(spark, data_dir), read_catalogue(spark, data_dir)
 
 
+def _film_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.per_film(*_all_rows(spark, data_dir))
+
+
+def _value_counts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    ratings, films = _usable_rows(spark, data_dir)
+    return materialize(spreads.film_value_counts(ratings), "value-counts"), films
+
+
 def ratings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that would distort a model: incomplete, off the scale, repeated, untitled."""
     return inspection.quality_report(*_all_rows(spark, data_dir))
@@ -50,17 +60,17 @@ def sort_ratings_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_titles(spark: SparkSession, data_dir: str, k: int = popularity.TOP) -> DataFrame:
     """Rank titles by their number of rating rows, incomplete ones too, keeping ties."""
-    return popularity.most_rated(*_all_rows(spark, data_dir), "title", k)
+    return popularity.most_rated(_film_counts(spark, data_dir), "title", k)
 
 
 def top_genres(spark: SparkSession, data_dir: str, k: int = popularity.TOP) -> DataFrame:
     """Rank genre combinations by their number of rating rows, incomplete ones too, keeping ties."""
-    return popularity.most_rated(*_all_rows(spark, data_dir), "genres", k)
+    return popularity.most_rated(_film_counts(spark, data_dir), "genres", k)
 
 
 def approx_frequent_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the titles that hold at least half a percent of all rating rows."""
-    frequent = popularity.frequent_titles(*_all_rows(spark, data_dir))
+    frequent = popularity.frequent_titles(_film_counts(spark, data_dir))
     return frequent.withColumnRenamed("n", "n_estimate")
 
 
@@ -71,38 +81,38 @@ def approx_raters_by_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the genre combinations of the films that occur in any rating row."""
-    return catalogue.rated_genres(*_all_rows(spark, data_dir))
+    return catalogue.rated_genres(_film_counts(spark, data_dir))
 
 
 def rated_item_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map film ids to titles, for the titled films that occur in any rating row."""
-    return catalogue.rated_titles(*_all_rows(spark, data_dir))
+    return catalogue.rated_titles(_film_counts(spark, data_dir))
 
 
 def top_title_boxplots(spark: SparkSession, data_dir: str, k: int = popularity.TOP) -> DataFrame:
     """Describe the spread of ratings of the most-rated titles, ordered by their median."""
-    return spreads.top_title_boxes(*_usable_rows(spark, data_dir), k)
+    return spreads.top_title_boxes(*_value_counts(spark, data_dir), k)
 
 
 def top_title_outliers(spark: SparkSession, data_dir: str, k: int = popularity.TOP) -> DataFrame:
     """Count the ratings that lie beyond the whiskers of the most-rated titles, by value."""
-    return spreads.top_title_outlier_counts(*_usable_rows(spark, data_dir), k)
+    return spreads.top_title_outlier_counts(*_value_counts(spark, data_dir), k)
 
 
 def first_title_boxplots(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Describe the spread of ratings of exactly the first of the most-rated titles, ties cut."""
-    return spreads.first_title_boxes(*_usable_rows(spark, data_dir), k)
+    return spreads.first_title_boxes(*_value_counts(spark, data_dir), k)
 
 
 def item_rating_boxplots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact quartiles, whiskers and outlier count of the ratings of every film."""
-    counts = spreads.film_value_counts(read_usable_ratings(spark, data_dir))
+    counts, _ = _value_counts(spark, data_dir)
     return boxplots(counts, ["item_id"], "rating")
 
 
 def title_levels_by_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order all rated titles by their median rating, and by their mean."""
-    return spreads.title_levels(*_usable_rows(spark, data_dir))
+    return spreads.title_levels(*_value_counts(spark, data_dir))
 
 
 def rating_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,26 +146,27 @@ def genre_mean_intervals(
     spark: SparkSession, data_dir: str, min_ratings: int = means.MIN_RATINGS
 ) -> DataFrame:
     """Give the mean rating, with error bars, of each genre combination that has enough ratings."""
-    return means.genre_error_bars(*_usable_rows(spark, data_dir), min_ratings)
+    return means.genre_error_bars(means.genre_means(*_usable_rows(spark, data_dir)), min_ratings)
 
 
 def user_mean_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count all users by their mean rating, in thirty bins."""
-    return means.user_mean_distribution(read_usable_ratings(spark, data_dir))
+    return means.distribution(user_rating_params(spark, data_dir))
 
 
 def active_user_mean_histogram(
     spark: SparkSession, data_dir: str, min_ratings: int = 100
 ) -> DataFrame:
     """Count the users with many ratings by their mean, free of the spikes of one-time users."""
-    return means.user_mean_distribution(read_usable_ratings(spark, data_dir), min_ratings)
+    return means.distribution(user_rating_params(spark, data_dir), min_ratings)
 
 
 def genre_mean_histogram(spark: SparkSession, data_dir: str, min_ratings: int = 1) -> DataFrame:
     """Count the genre combinations by their mean rating, in thirty bins."""
-    return means.genre_mean_distribution(*_usable_rows(spark, data_dir), min_ratings)
+    return means.distribution(means.genre_means(*_usable_rows(spark, data_dir)), min_ratings)
 
 
 def daily_mean_histogram(spark: SparkSession, data_dir: str, min_ratings: int = 1) -> DataFrame:
     """Count the UTC dates by their mean rating, in thirty bins."""
-    return means.daily_mean_distribution(read_usable_ratings(spark, data_dir), min_ratings)
+    days = trends.daily_means(read_usable_ratings(spark, data_dir))
+    return means.distribution(days, min_ratings, column="y")

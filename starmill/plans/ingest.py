@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from starmill.analyses.catalogue import enrich
 from starmill.analyses.films import FILM_REPORT_SCHEMA, film_report
-from starmill.analyses.popularity import TOP, counts_by
+from starmill.analyses.popularity import TOP, most_rated
 from starmill.models.effects import item_effect_table
 from starmill.operators.joins import lookup
-from starmill.operators.ranking import top_with_ties
 from starmill.sources import text
 from starmill.sources.archives import Unpacked, read_archives, unpack
 from starmill.sources.tables import (
@@ -130,7 +129,7 @@ def archives_to_top_titles(
         listings = releases.films().groupBy(*_RELEASE_KEYS, "title").count()
         titled = counts.join(listings, list(_RELEASE_KEYS), "left")
         titled = titled.selectExpr("title", "n * coalesce(count, 1) AS n")
-        return top_with_ties(counts_by(titled, "title"), "n", k)
+        return most_rated(titled, "title", k)
 
     return _from_releases(archive_dir, output, "top_titles", rank)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.analyses import films, inspection, means, popularity, spreads, trends
-from starmill.analyses.catalogue import rated_genres, rated_titles
+from starmill.analyses.catalogue import per_film, rated_genres, rated_titles
 from starmill.analyses.trends import TREND_GENRES, WEEKLY_DEGREE, YEARLY_DEGREE
 from starmill.functions.dates import as_date
 from starmill.models import bayes, evaluation, tuning
@@ -27,18 +27,13 @@ Tables = dict[str, Callable[[], DataFrame]]
 
 def _overview(ratings: DataFrame, catalogue: DataFrame) -> Tables:
     """Tables on all ratings, before any split."""
-    usable = ratings.where(is_usable())
     return {
         "table_profile": lambda: inspection.profile_tables(ratings, catalogue),
         "quality_report": lambda: inspection.quality_report(ratings, catalogue),
         "head_tail_ratings": lambda: inspection.rating_head_and_tail(ratings, catalogue),
         "head_tail_movies": lambda: inspection.head_and_tail(catalogue, ["item_id"]),
-        "rated_titles": lambda: rated_titles(ratings, catalogue),
-        "top_titles": lambda: popularity.most_rated(ratings, catalogue, "title"),
-        "top_genres": lambda: popularity.most_rated(ratings, catalogue, "genres"),
-        "top_title_boxplots": lambda: spreads.top_title_boxes(usable, catalogue),
-        "top_title_outliers": lambda: spreads.top_title_outlier_counts(usable, catalogue),
-        "first_title_boxplots": lambda: spreads.first_title_boxes(usable, catalogue),
+        "film_counts": lambda: per_film(ratings, catalogue),
+        "film_value_counts": lambda: spreads.film_value_counts(ratings.where(is_usable())),
     }
 
 
@@ -47,19 +42,18 @@ def _descriptions(split: Split, catalogue: DataFrame, genres: str, title: str |
     train = split.train
 
     def title_yearly_means() -> DataFrame:
-        chosen = popularity.most_rated_title(train, catalogue) if title is None else title
+        chosen = popularity.most_rated_title(per_film(train, catalogue)) if title is None else title
         yearly = trends.yearly_means_of(train, catalogue, "title", chosen)
         return yearly.withColumn("title", F.lit(chosen).cast("string"))
 
     sides = {"train": train, "validation": split.validation}
     return {
         "split_summary": lambda: columns.summarize(sides, "split"),
-        "distinct_genres": lambda: rated_genres(split.undrawn, catalogue),
+        "distinct_genres": lambda: rated_genres(per_film(split.undrawn, catalogue)),
         "correlation_matrix": lambda: columns.correlation_matrix(split.undrawn),
-        "user_mean_histogram": lambda: means.user_mean_distribution(train),
-        "genre_mean_intervals": lambda: means.genre_error_bars(train, catalogue),
-        "genre_mean_histogram": lambda: means.genre_mean_distribution(train, catalogue),
-        "daily_mean_histogram": lambda: means.daily_mean_distribution(train),
+        "user_mean_histogram": lambda: means.distribution(bayes.user_distributions(train)),
+        "genre_means": lambda: means.genre_means(train, catalogue),
+        "daily_means": lambda: trends.daily_means(train),
         "weekly_means": lambda: trends.weekly_means(train),
         "genre_yearly_means": lambda: trends.yearly_means_of(train, catalogue, "genres", genres),
         "title_yearly_means": title_yearly_means,
@@ -96,8 +90,24 @@ def _bayes_tables(split: Split) -> Tables:
     }
 
 
+def _rankings(stored: dict[str, DataFrame], catalogue: DataFrame) -> Tables:
+    """Lists and distributions that come from stored aggregates, and not from the ratings."""
+    counts, values = stored["film_counts"], stored["film_value_counts"]
+    return {
+        "rated_titles": lambda: rated_titles(counts),
+        "top_titles": lambda: popularity.most_rated(counts, "title"),
+        "top_genres": lambda: popularity.most_rated(counts, "genres"),
+        "top_title_boxplots": lambda: spreads.top_title_boxes(values, catalogue),
+        "top_title_outliers": lambda: spreads.top_title_outlier_counts(values, catalogue),
+        "first_title_boxplots": lambda: spreads.first_title_boxes(values, catalogue),
+        "genre_mean_intervals": lambda: means.genre_error_bars(stored["genre_means"]),
+        "genre_mean_histogram": lambda: means.distribution(stored["genre_means"]),
+        "daily_mean_histogram": lambda: means.distribution(stored["daily_means"], column="y"),
+    }
+
+
 def _fits(stored: dict[str, DataFrame], numeric_columns: list[str]) -> Tables:
-    """Tables that are computed from other tables of the report, and not from the ratings."""
+    """Curves and summaries that are fitted to stored aggregates."""
     weekly, matrix = stored["weekly_means"], stored["correlation_matrix"]
     by_genres, by_title = stored["genre_yearly_means"], stored["title_yearly_means"]
     return {
@@ -142,7 +152,8 @@ def analysis_report_tables(
         | _descriptions(split, catalogue, genres, title)
         | _bayes_tables(split)
     )
-    stored |= output.tables(_fits(stored, columns.numeric_columns(ratings)))
+    numeric_columns = columns.numeric_columns(ratings)
+    stored |= output.tables(_rankings(stored, catalogue) | _fits(stored, numeric_columns))
     sweep = stored["item_user_lambda_sweep"]
     stored["rmse_ledger"] = output.tsv(
         "rmse_ledger",

@@ -1,18 +1,21 @@
 """Jobs that follow the mean rating through time.
 
 Every period counts as one observation, however many ratings it has. In a curve, ``x`` is in days
-since 1970-01-01, and ``low`` and ``high`` bound the 95% confidence interval of ``fitted``.
+since 1970-01-01, and ``low`` and ``high`` bound the 95% confidence interval of ``fitted``. Yearly
+trends take the ratings that are dated later than ``after``.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.analyses import trends
+from starmill.analyses.catalogue import per_film
 from starmill.analyses.popularity import most_rated_title
-from starmill.analyses.trends import TREND_GENRES, WEEKLY_DEGREE, YEARLY_DEGREE
-from starmill.functions.dates import as_date
+from starmill.analyses.trends import TREND_GENRES, TREND_START, WEEKLY_DEGREE, YEARLY_DEGREE
 from starmill.operators import series
 from starmill.operators.series import LOESS_SPAN, SPLINE_KNOTS
 from starmill.sources.tables import read_catalogue, read_usable_ratings
@@ -64,41 +67,57 @@ def weekly_polynomial_trend(
     return series.polynomial_curves(_weekly(spark, data_dir), degree)
 
 
-def genre_yearly_trend(spark: SparkSession, data_dir: str, genres: str = TREND_GENRES) -> DataFrame:
+def genre_yearly_trend(
+    spark: SparkSession, data_dir: str, genres: str = TREND_GENRES, after: date = TREND_START
+) -> DataFrame:
     """Draw the degree-9 trend of the yearly mean rating of one exact genre combination."""
-    yearly = trends.yearly_means_of(*_tables(spark, data_dir), "genres", genres)
+    yearly = trends.yearly_means_of(*_tables(spark, data_dir), "genres", genres, after)
     return series.polynomial_curves(yearly, YEARLY_DEGREE)
 
 
-def title_yearly_trend(spark: SparkSession, data_dir: str, title: str | None = None) -> DataFrame:
+def title_yearly_trend(
+    spark: SparkSession, data_dir: str, title: str | None = None, after: date = TREND_START
+) -> DataFrame:
     """Draw the degree-9 trend of the yearly mean rating of one title, by default the most rated."""
     ratings, catalogue = _tables(spark, data_dir)
-    title = most_rated_title(ratings, catalogue) if title is None else title
-    yearly = trends.yearly_means_of(ratings, catalogue, "title", title)
+    title = most_rated_title(per_film(ratings, catalogue)) if title is None else title
+    yearly = trends.yearly_means_of(ratings, catalogue, "title", title, after)
     curve = series.polynomial_curves(yearly, YEARLY_DEGREE)
     return curve.select(F.lit(title).cast("string").alias("title"), "*")
 
 
-def trend_equations(spark: SparkSession, data_dir: str, genres: str = TREND_GENRES) -> DataFrame:
+def trend_equations(
+    spark: SparkSession, data_dir: str, genres: str = TREND_GENRES, after: date = TREND_START
+) -> DataFrame:
     """Write out the equation and adjusted R-squared of the weekly, genre and title trends."""
     ratings, catalogue = _tables(spark, data_dir)
+    title = most_rated_title(per_film(ratings, catalogue))
     return trends.label_trends(
         trends.weekly_means(ratings),
-        trends.yearly_means_of(ratings, catalogue, "genres", genres),
-        trends.yearly_means_of(ratings, catalogue, "title", most_rated_title(ratings, catalogue)),
+        trends.yearly_means_of(ratings, catalogue, "genres", genres, after),
+        trends.yearly_means_of(ratings, catalogue, "title", title, after),
     )
 
 
-def yearly_fits_by_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_fits_by_genres(
+    spark: SparkSession, data_dir: str, after: date = TREND_START
+) -> DataFrame:
     """Fit degree-9 orthogonal polynomials to the yearly mean rating of every genre combination."""
-    yearly = trends.yearly_means_by(*_tables(spark, data_dir), "genres")
+    yearly = trends.yearly_means_by(*_tables(spark, data_dir), "genres", after)
     return series.orthogonal_fits(yearly, YEARLY_DEGREE, ["genres"])
 
 
-def yearly_trends_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_trends_by_genres(
+    spark: SparkSession, data_dir: str, after: date = TREND_START
+) -> DataFrame:
+    """Give every genre combination's yearly mean ratings and, with ten years, their fit."""
+    yearly = trends.yearly_means_by(*_tables(spark, data_dir), "genres", after)
+    return trends.with_fitted_years(yearly, "genres")
+
+
+def yearly_trends_by_title(
+    spark: SparkSession, data_dir: str, after: date = TREND_START
+) -> DataFrame:
     """Give every title's yearly mean ratings and, if it has ten years, their degree-9 fit."""
-    yearly = trends.yearly_means_by(*_tables(spark, data_dir), "title").where("title IS NOT NULL")
-    fitted = series.polynomial_fitted_values(yearly, YEARLY_DEGREE, ["title"])
-    return yearly.join(fitted, ["title", "x"], "left").select(
-        "title", as_date(F.col("x")).alias("year_start"), "n", F.expr("y AS mean_rating"), "fitted"
-    )
+    yearly = trends.yearly_means_by(*_tables(spark, data_dir), "title", after)
+    return trends.with_fitted_years(yearly.where("title IS NOT NULL"), "title")

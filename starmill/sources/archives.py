@@ -9,6 +9,7 @@ from urllib.parse import unquote
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from starmill.kernels.unzip import archive_blocks
 from starmill.session import shuffle_partitions
@@ -20,13 +21,10 @@ from starmill.storage.scratch import materialize
 RATINGS_MEMBER = "ratings.dat"
 CATALOGUE_MEMBER = "movies.dat"
 
+# About how much text goes in one block, and how much a task holds before it hands blocks on.
 BLOCK_BYTES = 1 << 18
 _BATCH_CHARACTERS = 1 << 24
-_BLOCK_SCHEMA = (
-    "archive_id bigint, file_name string, member string, first_line bigint, text string,"
-    " error string"
-)
-_BLOCK_ARROW_SCHEMA = pa.schema(
+_BLOCK_SCHEMA = pa.schema(
     [
         ("archive_id", pa.int64()),
         ("file_name", pa.string()),
@@ -115,12 +113,12 @@ def unpack(
                     rows.append(origin | block)
                     characters += len(block.get("text", ""))
                     if characters >= _BATCH_CHARACTERS:
-                        yield pa.RecordBatch.from_pylist(rows, _BLOCK_ARROW_SCHEMA)
+                        yield pa.RecordBatch.from_pylist(rows, _BLOCK_SCHEMA)
                         rows, characters = [], 0
-        yield pa.RecordBatch.from_pylist(rows, _BLOCK_ARROW_SCHEMA)
+        yield pa.RecordBatch.from_pylist(rows, _BLOCK_SCHEMA)
 
     uploads = archives.select("archive_id", "file_name", "content")
-    blocks = uploads.mapInArrow(inflate, _BLOCK_SCHEMA)
+    blocks = uploads.mapInArrow(inflate, from_arrow_schema(_BLOCK_SCHEMA))
     tasks = shuffle_partitions(archives.sparkSession)
     dealt = blocks.repartition(tasks, "archive_id", "member", "first_line")
     return Unpacked(materialize(dealt, "archive-text"))

@@ -19,12 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmill.analyses.catalogue import enrich
-from starmill.analyses.popularity import TOP, counts_by
+from starmill.analyses.popularity import TOP, most_rated
 from starmill.functions import dates
 from starmill.models.bayes import user_distributions
 from starmill.models.effects import PENALTY, EffectModel, centred_totals, rating_totals, shrunk
 from starmill.operators.joins import join_on
-from starmill.operators.ranking import top_with_ties
 from starmill.session import SHUFFLE_PARTITIONS, default_settings, shuffle_partitions
 from starmill.sources.tables import SCHEMAS, is_usable
 from starmill.storage import folders
@@ -162,8 +161,8 @@ def live_top_titles(feed: DataFrame, catalogue: DataFrame, folder: str, k: int =
 
     def store(name: str, changes: DataFrame) -> None:
         counts.store(name, changes)
-        titles = counts_by(counts.read().join(catalogue, "item_id", "left"), "title")
-        rankings.append(name, top_with_ties(titles, "n", k))
+        films = counts.read().join(catalogue, "item_id", "left")
+        rankings.append(name, most_rated(films, "title", k))
 
     return replace(counts, store=store, read=rankings.read_newest)
 

@@ -49,7 +49,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def larger_dir():
-    """A hundred thousand ratings: enough to judge a learned model or a sketch."""
+    """A hundred thousand ratings: enough to assess a learned model or a sketch."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -43,9 +43,10 @@ def test_joint_effects_settle_on_a_chain_without_broadcasts(spark, no_broadcasts
 
 
 def test_unsettled_effects_are_not_returned(spark):
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
     with pytest.raises(NotSettledError):
         fit_jointly(frame(spark, CHAIN, "ratings"), max_iterations=1)
-    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
 
 
 def test_the_rating_matrix_spreads_a_user_with_half_the_ratings(spark):

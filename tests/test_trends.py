@@ -2,17 +2,20 @@
 
 import datetime
 import math
+import subprocess
+import sys
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from starmill.kernels import polynomial, smoothers, student
 from starmill.operators import series
 from starmill.plans import trends
 from starmill.plans.common_sql import TITLED
 from tests.exact_fits import ExactFit, t_distribution
-from tests.support import assert_rows, frame, rows_of, run_sql
+from tests.support import assert_rows, frame, rows_of, run_sql, seconds
 
 EPOCH = datetime.date(1970, 1, 1)
 
@@ -141,15 +144,24 @@ def test_orthogonal_fits_of_all_genres(spark, odd_dir, rows):
     assert_rows(trends.yearly_fits_by_genres(spark, odd_dir), expected)
 
 
-def test_fitted_years_of_all_titles(spark, odd_dir, rows):
-    expected = []
-    for title, (x, y, counts) in _series(rows, _year, "title").items():
+def _fitted_years(rows, column):
+    for key, (x, y, counts) in _series(rows, _year, column).items():
         fitted = list(map(ExactFit(x, y, 9).at, x)) if len(x) >= 10 else [None] * len(x)
         starts = [EPOCH + datetime.timedelta(day) for day in x]
-        expected += [(title, *row) for row in zip(starts, counts, y, fitted) if title is not None]
+        yield from ((key, *row) for row in zip(starts, counts, y, fitted))
+
+
+def test_fitted_years_of_all_titles(spark, odd_dir, rows):
+    expected = [row for row in _fitted_years(rows, "title") if row[0] is not None]
     assert_rows(trends.yearly_trends_by_title(spark, odd_dir), expected)
 
 
+def test_fitted_years_of_all_genres_from_a_later_date(spark, odd_dir, rows):
+    later = [row for row in rows if row["ts"] >= seconds("1998-01-01")]
+    result = trends.yearly_trends_by_genres(spark, odd_dir, after=datetime.date(1997, 12, 31))
+    assert_rows(result, _fitted_years(later, "genres"))
+
+
 def test_trend_equations(spark, odd_dir, rows):
     labels = {row.trend: row.label for row in trends.trend_equations(spark, odd_dir).collect()}
     weekly = ExactFit(*_series(rows, _week)[None][:2], 4)
@@ -209,3 +221,13 @@ def test_smoothers_survive_a_time_that_was_logged_in_milliseconds():
     line = 3 + (x - 9500) / 1e7
     assert smoothers.spline_curve(x, line, x, knots=10).fitted == pytest.approx(line)
     assert smoothers.loess_curve(x, line, x, span=0.75, band=True).fitted == pytest.approx(line)
+
+
+def test_kernels_run_where_the_package_is_not_installed(tmp_path):
+    script = (
+        "import pickle, sys, numpy; sys.modules['starmill'] = None; x = numpy.arange(5.0);"
+        "print(pickle.load(sys.stdin.buffer)(x, 2 * x, x, 1).fitted[-1])"
+    )
+    task = cloudpickle.dumps(smoothers.polynomial_curve)
+    printed = subprocess.check_output([sys.executable, "-c", script], input=task, cwd=tmp_path)
+    assert float(printed) == pytest.approx(8)
