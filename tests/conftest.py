@@ -6,7 +6,7 @@ import pytest
 
 from starmill.session import build_session
 from tests import odd_data
-from tests.support import settings
+from tests.support import NO_BROADCASTS, settings
 
 
 @pytest.fixture(scope="session")
@@ -30,7 +30,7 @@ def spark():
 @pytest.fixture
 def no_broadcasts(spark):
     """Treat every table as too large to broadcast, as on a big cluster."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NO_BROADCASTS):
         yield
 
 

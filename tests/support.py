@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 from starmill.sources.tables import SCHEMAS
 from starmill.storage import folders
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

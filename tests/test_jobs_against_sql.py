@@ -3,11 +3,12 @@
 import importlib
 import importlib.util
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from starmill.cli import jobs
-from tests.support import assert_matches_sql
+from tests.support import NO_BROADCASTS, assert_matches_sql, settings
 
 
 def _statement(job):
@@ -20,10 +21,22 @@ def _statement(job):
 CHECKED = {name: job for name, job in jobs().items() if _statement(job)}
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, odd_dir, request):
+    """The outcome for each selected job. They run side by side, as each mostly waits on Spark."""
+
+    def compare(job):
+        assert_matches_sql(job(spark, odd_dir), odd_dir, _statement(job))
+
+    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with settings(spark, NO_BROADCASTS), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, CHECKED[name]) for name in names}
+
+
 @pytest.mark.parametrize("name", CHECKED)
-def test_on_odd_rows_without_broadcasts(spark, odd_dir, no_broadcasts, name):
-    job = CHECKED[name]
-    assert_matches_sql(job(spark, odd_dir), odd_dir, _statement(job))
+def test_on_odd_rows_without_broadcasts(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(
