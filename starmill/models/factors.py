@@ -63,6 +63,8 @@ def _refit(matrix: RatingMatrix, key: str, fixed: DataFrame, penalties: list[flo
             products, targets = np.hsplit(values, [len(upper[0])])
             gram = np.empty((len(batch), len(inputs), len(inputs)))
             gram[:, upper[0], upper[1]] = gram[:, upper[1], upper[0]] = products
+            # Beside an absurdly large rating the penalties vanish; this keeps the system solvable.
+            gram *= 1 + 1e-13 * np.eye(len(inputs))
             solution = np.linalg.solve(gram + np.diag(penalties), targets[..., None])
             yield pa.record_batch([batch[key], *solution[..., 0].T], [key, *names])
 

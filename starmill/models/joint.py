@@ -12,6 +12,7 @@ margin. The search stops on that bound, and not merely when its steps have becom
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -77,6 +78,8 @@ def _approximations(matrix: RatingMatrix, penalty: float) -> Iterator[tuple[Data
             "sum(remainder * remainder / diagonal)",
             "sum(margin * remainder / diagonal) / sum(margin)",
         ).first()
+        if not math.isfinite(bound):
+            raise NotSettledError("the ratings are so large that their squares overflow")
         logger.info("joint effects are within %.3g of the minimum", bound)
         yield films, bound
         momentum = size / last_size if last_size else 0.0

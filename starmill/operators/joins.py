@@ -21,6 +21,8 @@ Key = str | tuple[str, ...]
 
 SALT = "_salt"
 _SALTS = "_salts"
+# Hashing every column would keep Spark from pruning any, and these are nearly always needed.
+_SALT_SOURCES = ("user_id", "item_id", "rating")
 # Hot keys are cut into slices so small that this many of them make one evenly loaded task.
 _SLICES_PER_TASK = 4
 
@@ -77,12 +79,13 @@ class Salting:
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row one of its key's salts.
 
-        The salt comes from the row's input partition. That parts even exact copies of a row, and
-        unlike a random number it is the same when a lost task is run again.
+        The salt is a hash of the row and of its input partition, which parts even exact copies.
+        Unlike a random number, it is the same when a lost task is run again.
         """
         if self.hot is None:
             return rows
-        salt = F.spark_partition_id() % F.col(_SALTS)
+        content = [name for name in _SALT_SOURCES if name in rows.columns]
+        salt = F.pmod(F.hash(F.spark_partition_id(), *content), F.col(_SALTS))
         return self._with_salt_count(rows).withColumn(SALT, salt).drop(_SALTS)
 
     def _replicate(self, table: DataFrame) -> DataFrame:

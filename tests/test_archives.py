@@ -68,7 +68,7 @@ def test_no_corruption_of_an_archive_stops_the_job_or_gives_part_of_it(spark):
 def test_one_large_archive_is_parsed_by_many_tasks(spark):
     content = zipped({"ratings.dat": "".join(f"{k}::1::3::4\n" for k in range(20_000))})
     releases = unpack(frame(spark, [(1, "a.zip", content)], "release_archives"), block_bytes=2000)
-    loads = releases.ratings().selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    loads = releases.ratings().selectExpr("input_file_name() AS part").groupBy("part").count()
     assert max(load for _, load in loads.collect()) < 10_000
 
 

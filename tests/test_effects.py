@@ -8,7 +8,7 @@ from starmill.models.effects import ALL_EFFECTS, EFFECT_NAMES, ITEM, fit_effects
 from starmill.models.recommend import recommend
 from starmill.models.store import load_model, model_versions, save_model
 from starmill.sources.tables import read_catalogue, read_usable_ratings
-from tests.support import Stop, assert_rows, final_plan, frame, seconds, stopping_at
+from tests.support import Stop, assert_rows, final_plan, frame, seconds, settings, stopping_at
 
 # Small enough to check by hand: the mean is 3.
 TRAIN = [(1, 10, 5.0), (1, 20, 3.0), (2, 10, 4.0), (2, 30, 2.0), (3, 20, 1.0), (3, 10, 3.0)]
@@ -118,10 +118,11 @@ def test_equal_errors_choose_the_smallest_penalty(spark):
 def test_a_longer_grid_adds_no_shuffle(spark):
     train = _ratings(spark, TRAIN)
     model = fit_effects(train, ITEM)
-    short, long = (
-        final_plan(tuning.sweep_shared_penalty(model, train, train, grid))
-        for grid in ([1.0], tuning.PENALTIES)
-    )
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        short, long = (
+            final_plan(tuning.sweep_shared_penalty(model, train, train, grid))
+            for grid in ([1.0], tuning.PENALTIES)
+        )
     assert len(tuning.PENALTIES) == 41
     assert short.count("Exchange") == long.count("Exchange")
 

@@ -41,6 +41,12 @@ def test_copies_of_one_row_do_not_meet_in_one_task(spark, many_tasks, hot_key):
     assert largest_task_share(lookup(rows, {"item_id": table})) < 0.3
 
 
+def test_a_hot_key_from_one_input_partition_is_spread_too(spark, many_tasks):
+    rows = spark.range(0, 40_000, 1, 1).selectExpr("id AS user_id", "id % 2 * id AS item_id")
+    table = spark.range(40_000).selectExpr("id AS item_id", "id * 2 AS value")
+    assert largest_task_share(lookup(rows, {"item_id": table})) < 0.3
+
+
 def test_even_keys_are_not_salted(spark):
     assert Salting.measure(spark.range(1000), ["id"]).hot is None
 

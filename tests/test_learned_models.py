@@ -124,3 +124,9 @@ def test_bootstrap_intervals_agree_with_the_delta_method(spark, sample_dir):
         se = np.std(a**2 / _rmse(a) - b**2 / _rmse(b), ddof=1) / (2 * np.sqrt(n))
         assert drop == pytest.approx(_rmse(a) - _rmse(b))
         assert (low, high) == pytest.approx((drop - 1.96 * se, drop + 1.96 * se), abs=0.8 * se)
+
+
+def test_an_absurd_rating_does_not_stop_the_factor_model(spark):
+    ratings = frame(spark, [*CHAIN, (1, 1, 1e18, 0)], "ratings")
+    predictions = fit_factors(ratings, iterations=1).predict(ratings).toPandas().prediction
+    assert np.isfinite(predictions).all()
