@@ -17,6 +17,18 @@ def enrich(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     return lookup(ratings, {"item_id": catalogue})
 
 
+def enrich_from_listings(
+    ratings: DataFrame, listings: DataFrame, keys: tuple[str, ...] = ("item_id",)
+) -> DataFrame:
+    """Every rating once for each listing of its film, or once with nulls if it has none.
+
+    Copies of a listing go through the join as one row, so they cannot crowd one of its tasks.
+    """
+    counted = listings.groupBy(*listings.columns).agg(F.count("*").alias("_copies"))
+    each_copy = F.explode_outer(F.sequence(F.lit(1), "_copies"))
+    return lookup(ratings, {keys: counted}).withColumn("_copy", each_copy).drop("_copies", "_copy")
+
+
 def with_genres(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Every rating with its film's ``genres``, which may fit a broadcast when titles do not."""
     return enrich(ratings, catalogue.select("item_id", "genres"))

@@ -7,11 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.analyses.catalogue import enrich
+from starmill.analyses.catalogue import enrich, enrich_from_listings
 from starmill.analyses.films import FILM_REPORT_SCHEMA, film_report
 from starmill.analyses.popularity import TOP, most_rated
 from starmill.models.effects import item_effect_table
-from starmill.operators.joins import lookup
 from starmill.sources import text
 from starmill.sources.archives import Unpacked, read_archives, unpack
 from starmill.sources.tables import (
@@ -56,9 +55,8 @@ def ingest_text_folders(
     films = text.parse_catalogue_lines(text.read_lines(spark, catalogue_dir))
     output = OutputFolder.open(spark, output_dir, [ratings_dir, catalogue_dir])
     output.table("rejected_lines", lambda: ratings.rejected.unionByName(films.rejected))
-    return output.table(
-        "ratings", lambda: enrich(ratings.rows.drop("file_name"), films.rows.drop("file_name"))
-    )
+    rows, listings = ratings.rows.drop("file_name"), films.rows.drop("file_name")
+    return output.table("ratings", lambda: enrich_from_listings(rows, listings))
 
 
 def rejected_rating_lines(
@@ -100,7 +98,7 @@ def store_releases(archive_dir: str, output: OutputFolder) -> DataFrame:
     """Write ``broken_archives``, ``rejected_lines`` and ``ratings``, and return the last."""
 
     def join(releases: Unpacked) -> DataFrame:
-        return lookup(releases.ratings(), {_RELEASE_KEYS: releases.films()})
+        return enrich_from_listings(releases.ratings(), releases.films(), _RELEASE_KEYS)
 
     return _from_releases(archive_dir, output, "ratings", join)
 
