@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import join_on, lookup
-from starmill.session import is_small
+from starmill.session import is_tiny
 from starmill.storage.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -26,7 +26,7 @@ def _with_positions(counts: DataFrame, keys: Sequence[str], value: str) -> DataF
     """Add ``_last``, the rank of the value's last occurrence in its group, and the ``_total``."""
     group = Window.partitionBy(*keys)
     distinct = counts.agg(F.approx_count_distinct(value))
-    if is_small(counts) or distinct.first()[0] <= MAX_VALUES_PER_TASK:
+    if is_tiny(counts) or distinct.first()[0] <= MAX_VALUES_PER_TASK:
         return counts.withColumns(
             {"_last": F.sum("n").over(group.orderBy(value)), "_total": F.sum("n").over(group)}
         )

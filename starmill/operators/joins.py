@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from starmill.session import has_small_partitions, is_small, shuffle_partitions
+from starmill.session import has_small_partitions, is_small, is_tiny, shuffle_partitions
 from starmill.storage.scratch import materialize
 
 Key = str | tuple[str, ...]
@@ -120,7 +120,7 @@ def lookup(
     are stored first, so that their true size decides.
     """
     joined = rows
-    few_rows = is_small(rows)
+    few_rows = is_tiny(rows)
     for key, listed in tables.items():
         keys = [key] if isinstance(key, str) else list(key)
         large = []

@@ -73,10 +73,10 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def _within_broadcast_limit(table: DataFrame, parts: int) -> bool:
+def _within_broadcast_limit(table: DataFrame, times: float) -> bool:
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= limit * parts
+    return size <= limit * times
 
 
 def is_small(table: DataFrame) -> bool:
@@ -88,8 +88,13 @@ def is_small(table: DataFrame) -> bool:
     return _within_broadcast_limit(table, 1)
 
 
+def is_tiny(table: DataFrame) -> bool:
+    """Whether ``table`` is within a tenth of that limit, and so no burden even for one task."""
+    return _within_broadcast_limit(table, 0.1)
+
+
 def has_small_partitions(table: DataFrame) -> bool:
-    """Whether each partition of ``table`` would be that small after an even shuffle."""
+    """Whether each partition of ``table`` would be within the limit after an even shuffle."""
     return _within_broadcast_limit(table, int(table.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
 
 
