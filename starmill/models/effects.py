@@ -68,7 +68,7 @@ class EffectModel:
         Rows without a ``genres`` column get it from ``catalogue``.
         """
         if "week" in self.effects:
-            rows = rows.withColumn("week", WEEK_RULES[week_rule](F.col("ts")))
+            rows = rows.withColumn("week", WEEK_RULES[checked_week_rule(week_rule)](F.col("ts")))
         needs_genres = "genres" in self.effects and "genres" not in rows.columns
         return lookup(rows, _lookup_tables(self.effects, catalogue if needs_genres else None))
 
@@ -95,6 +95,13 @@ class EffectModel:
         return self.attach(rows, catalogue, week_rule).withColumn("prediction", prediction)
 
 
+def checked_week_rule(week_rule: str) -> str:
+    """``week_rule`` if it is a known one, so that a job can refuse a typo before doing any work."""
+    if week_rule not in WEEK_RULES:
+        raise ValueError(f"the week rule must be one of {list(WEEK_RULES)}, not {week_rule!r}")
+    return week_rule
+
+
 def shrunk(penalty: float) -> Column:
     """The effect for a row of ``residual_sum`` and ``n``."""
     return F.col("residual_sum") / (F.col("n") + penalty)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.models import evaluation
 from starmill.models.backtest import backtest_by_year
-from starmill.models.effects import ALL_EFFECTS, ITEM, PENALTY, fit_effects
+from starmill.models.effects import ALL_EFFECTS, ITEM, PENALTY, checked_week_rule, fit_effects
 from starmill.models.evaluation import LEDGER_SCHEMA, RESAMPLES
 from starmill.models.factors import fit_factors
 from starmill.models.store import save_model
@@ -47,7 +47,7 @@ def model_leaderboard(
 ) -> DataFrame:
     """Compare six predictors, from the mean to tuned regularized effects, and save the ledger."""
     inputs = table_paths(data_dir, "ratings", "movies")
-    settings = {"week_rule": week_rule, "split_dir": split_dir}
+    settings = {"week_rule": checked_week_rule(week_rule), "split_dir": split_dir}
 
     def compare() -> DataFrame:
         split = read_split(spark, data_dir, split_dir)
@@ -64,7 +64,8 @@ def release_folder_to_ledger(
 
     Each stage is stored in ``output_dir``, and a rerun carries on after the last finished one.
     """
-    output = OutputFolder.open(spark, output_dir, [archive_dir], {"week_rule": week_rule})
+    settings = {"week_rule": checked_week_rule(week_rule)}
+    output = OutputFolder.open(spark, output_dir, [archive_dir], settings)
     ratings = store_releases(archive_dir, output).where(is_usable())
     split = store_split(ratings.select(*RATING_COLUMNS, "genres"), output)
     return output.tsv("rmse_ledger", LEDGER_SCHEMA, lambda: _ledger(split, None, week_rule))

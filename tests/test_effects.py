@@ -77,6 +77,10 @@ def test_a_week_that_train_lacks_is_counted_and_voids_the_error(spark):
     model = fit_effects(_ratings(spark, TRAIN), ALL_EFFECTS, catalogue=catalogue)
     errors = evaluation.errors_by_week_rule(model, _ratings(spark, VALIDATION), catalogue)
     assert_rows(errors, [("day", 2, 0, 0.5, 0.5), ("instant", 2, 2, None, None)])
+    by_day = model.predict(_ratings(spark, VALIDATION), catalogue, week_rule="day", strict=True)
+    assert_rows(by_day.select("prediction"), [(3.0,), (2.0,)])
+    with pytest.raises(ValueError, match="week rule"):
+        model.predict(_ratings(spark, VALIDATION), catalogue, week_rule="daily")
 
 
 def test_a_saved_model_scores_alike_and_outlives_a_failed_save(spark, tmp_path, monkeypatch):
