@@ -31,7 +31,8 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ACTIONS_AT_ONCE = 4
 
 
-def _set_unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def set_unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those ``settings`` that the session has not been given itself, and name them."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
@@ -45,7 +46,7 @@ def build_session(
     builder = SparkSession.builder.appName("starmill")
     builder = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    _set_unless_configured(spark, _UNLESS_CONFIGURED)
+    set_unless_configured(spark, _UNLESS_CONFIGURED)
     return spark
 
 
@@ -65,7 +66,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within a block, apply those of ``defaults`` that the session has not been given itself."""
-    unset = _set_unless_configured(spark, defaults)
+    unset = set_unless_configured(spark, defaults)
     try:
         yield
     finally:

@@ -52,13 +52,26 @@ def touch(spark: SparkSession, path: str) -> None:
     files.createNewFile(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a new folder in ``parent`` that is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The name by which plain file calls reach ``path``; None if it lies in a remote store."""
     files, location = _locate(spark, path)
-    files.mkdirs(location)
-    files.deleteOnExit(location)
-    return path
+    address = files.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
+class TemporaryFolder:
+    """A new folder in ``parent`` that is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._files, self._location = _locate(spark, self.path)
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)
 
 
 @contextmanager

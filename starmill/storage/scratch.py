@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.session import is_local
 from starmill.storage import folders
 
+_FOLDERS: WeakKeyDictionary[DataFrame, folders.TemporaryFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without one."""
@@ -20,9 +23,13 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
+def _new_folder(spark: SparkSession, label: str) -> folders.TemporaryFolder:
+    return folders.TemporaryFolder(spark, shared_folder(spark), f"starmill-{label}")
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder on shared storage that lasts until the application ends."""
-    return folders.make_temporary_folder(spark, shared_folder(spark), f"starmill-{label}")
+    return _new_folder(spark, label).path
 
 
 def materialize(table: DataFrame, label: str) -> DataFrame:
@@ -32,6 +39,19 @@ def materialize(table: DataFrame, label: str) -> DataFrame:
     steps read single columns, and tells Spark the table's true size when it plans a join.
     """
     spark = table.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
+    folder = _new_folder(spark, label)
+    path = f"{folder.path}/rows"
     table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    stored = spark.read.schema(table.schema).parquet(path)
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that ``materialize`` returned and that nothing will read again.
+
+    Any other table is left alone.
+    """
+    for table in tables:
+        if folder := _FOLDERS.pop(table, None):
+            folder.remove()
