@@ -60,13 +60,13 @@ def _spell(data: bytes) -> str:
 def _chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Places where texts can be cut without changing any match of the split pattern."""
     cut = np.zeros(len(data) + 1, bool)
+    cut[text_offsets] = True
     # The last white space before a visible character starts a match, and only a blank goes on.
-    last_space = _IS_SPACE[data[:-1]] & _STARTS_VISIBLE[data[1:]]
-    cut[:-2] = last_space
+    last_space = _IS_SPACE[data[:-1]] & _STARTS_VISIBLE[data[1:]] & ~cut[1:-1]
+    cut[:-2] |= last_space
     cut[1:-1] |= last_space & (data[:-1] != 0x20)
     letters = _IS_LETTER[data]
     cut[1:-1] |= letters[:-1] & ~letters[1:] & (data[1:] < 0x80)
-    cut[text_offsets] = True
     return np.flatnonzero(cut)
 
 
