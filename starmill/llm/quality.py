@@ -1,8 +1,9 @@
 """A quality classifier: ordinal regression of graded ratings on hashed features of the text.
 
-The features are a text's words, its pairs of character classes, and how much it repeats itself.
-Each is the square root of a share, so texts of any length are on one scale. The model is fitted on
-a bounded sample of the rated documents, and then scores every document in one pass.
+The features are a text's words, their first four bytes (so that inflected forms count together), its
+pairs of character classes, and how much it repeats itself. Each is the square root of a share, so
+texts of any length are on one scale. The model is fitted on a bounded sample of the rated documents,
+and then scores every document in one pass.
 """
 
 from __future__ import annotations
@@ -37,10 +38,16 @@ _CLASS_OF_BYTE = bytes(
 _SHAPE_HASHES = scramble(np.arange(1, _N_CLASSES**2 + 3, dtype=np.uint64))
 
 
+def _column(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % N_FEATURES).astype(np.int32)
+
+
 def text_features(content: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The columns and values of a text's features. A column may come more than once."""
-    words = word_hashes(content.lower().translate(_WITHOUT_PUNCTUATION).split())
-    columns, counts = np.unique((words % N_FEATURES).astype(np.int32), return_counts=True)
+    spellings = content.lower().translate(_WITHOUT_PUNCTUATION).split()
+    words = word_hashes(spellings)
+    stems = scramble(np.array(spellings, "S4").view(np.uint32))
+    columns, counts = np.unique(_column(np.concatenate((words, stems))), return_counts=True)
     n_words = max(len(words), 1)
 
     classes = np.frombuffer(content.translate(_CLASS_OF_BYTE), np.uint8).astype(np.intp)
@@ -50,7 +57,7 @@ def text_features(content: bytes) -> tuple[np.ndarray, np.ndarray]:
     shapes = np.concatenate((pairs / max(len(content) - 1, 1), [stutters / n_words, echoes / n_words]))
     present = shapes.nonzero()[0]
 
-    columns = np.concatenate((columns, (_SHAPE_HASHES[present] % N_FEATURES).astype(np.int32)))
+    columns = np.concatenate((columns, _column(_SHAPE_HASHES[present])))
     return columns, np.sqrt(np.concatenate((counts / n_words, shapes[present])), dtype=np.float32)
 
 
