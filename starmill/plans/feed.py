@@ -90,6 +90,7 @@ def _apply_backlog(
     feed = read_table(spark, data_dir, "rating_feed")
     for name, events in batches_by_time(feed, batches).items():
         table.merge(name, events)
+    table.compact()
 
 
 def merge_item_stats(

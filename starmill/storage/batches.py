@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,49 +15,101 @@ from starmill.operators.ranking import first_rows_per_group
 from starmill.operators.stacking import stack
 from starmill.storage import folders
 
-_BATCH_NAME = r"[\w-]+"
-_BATCH_FOLDER = re.compile(rf"\d{{9}}-({_BATCH_NAME})")
+_BATCH_NAME = re.compile(r"[\w-]+")
+# Names are kept in empty files with this prefix, which Spark's readers pass over.
+_NAMED = "_batch-"
 
 # Part of the stored layout of a KeyedTable: batches 0, 16, 32, ... hold the whole table.
 SNAPSHOT_INTERVAL = 16
 
 
 class BatchLog:
-    """A table that only grows: one numbered folder for each batch."""
+    """A table that only grows: one numbered folder for each batch.
+
+    Nothing lists the folders. A batch carries its name, and that is copied to an index before the
+    next batch is added. So an append takes a few lookups however long the log is.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._known_length = 0
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/{number:09d}"
+
+    def _index_entry(self, name: str) -> str:
+        if not _BATCH_NAME.fullmatch(name):
+            raise ValueError(f"a batch name has only letters, digits, '_' and '-', not {name!r}")
+        return f"{self.path}/_index/{_NAMED}{name}"
+
+    def __len__(self) -> int:
+        def is_free(number: int) -> bool:
+            return not folders.exists(self.spark, self._folder(number))
+
+        low, step = self._known_length, 1
+        while not is_free(low + step - 1):
+            low, step = low + step, 2 * step
+        self._known_length = bisect_left(range(low + step - 1), True, low, key=is_free)
+        return self._known_length
 
     def __contains__(self, name: str) -> bool:
-        return name in self.batches()
+        if folders.exists(self.spark, self._index_entry(name)):
+            return True
+        return len(self) > 0 and self.name_of(len(self) - 1) == name
 
-    def batches(self) -> dict[str, str]:
-        """The paths of the finished batches by name, oldest first."""
-        matches = map(_BATCH_FOLDER.fullmatch, folders.list_names(self.spark, self.path))
-        return {match[1]: f"{self.path}/{match[0]}" for match in matches if match}
+    def name_of(self, number: int) -> str:
+        """The name of a finished batch; they count from 0."""
+        entries = folders.list_names(self.spark, self._folder(number))
+        return next(entry.removeprefix(_NAMED) for entry in entries if entry.startswith(_NAMED))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Store ``rows`` as the batch ``name``, unless there is one."""
-        if not re.fullmatch(_BATCH_NAME, name):
-            raise ValueError(f"a batch name has only letters, digits, '_' and '-', not {name!r}")
-        batches = self.batches()
-        if name not in batches:
-            with folders.publishing(self.spark, f"{self.path}/{len(batches):09d}-{name}") as draft:
-                rows.write.parquet(draft)
-
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self.read_paths(list(self.batches().values()))
+        if name in self:
+            return
+        if number := len(self):
+            folders.touch(self.spark, self._index_entry(self.name_of(number - 1)))
+        with folders.publishing(self.spark, self._folder(number)) as draft:
+            rows.write.parquet(draft)
+            folders.touch(self.spark, f"{draft}/{_NAMED}{name}")
+
+    def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the batches with these numbers, by default of all."""
+        paths = map(self._folder, range(len(self)) if numbers is None else numbers)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def read_newest(self) -> DataFrame:
         """The rows of the last batch."""
-        return self.read_paths(list(self.batches().values())[-1:])
+        return self.read(range(len(self))[-1:])
 
-    def read_paths(self, paths: Sequence[str]) -> DataFrame:
-        """The rows of the batches at ``paths``."""
-        return self.spark.read.schema(self.schema).parquet(*paths)
+
+class FoldedLog(BatchLog):
+    """A log of partial results, such as sums or maxima, that ``fold`` combines on reading.
+
+    So taking a batch reads nothing that is stored.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, fold: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        super().__init__(spark, f"{path}/batches", schema)
+        self._snapshots = BatchLog(spark, f"{path}/snapshots", schema)
+        self._fold = fold
+
+    def _since_snapshot(self) -> range:
+        """The batches after the last snapshot, which is named by the number that it covers."""
+        taken = len(self._snapshots)
+        return range(int(self._snapshots.name_of(taken - 1)) if taken else 0, len(self))
+
+    def folded(self) -> DataFrame:
+        """All batches, combined."""
+        return self._fold(self._snapshots.read_newest().union(self.read(self._since_snapshot())))
+
+    def compact(self) -> None:
+        """Store the combined rows if many batches have gathered, so that reading opens few."""
+        if len(self._since_snapshot()) >= SNAPSHOT_INTERVAL:
+            self._snapshots.append(str(len(self)), self.folded())
 
 
 class KeyedTable:
@@ -72,15 +125,9 @@ class KeyedTable:
         self._log = BatchLog(spark, path, schema)
         self._keys = list(keys)
 
-    def __contains__(self, name: str) -> bool:
-        return name in self._log
-
     def upsert(self, name: str, changes: DataFrame) -> None:
         """Apply the batch ``name``, with one row per key, unless it has been applied."""
-        batches = self._log.batches()
-        if name in batches:
-            return
-        if batches and len(batches) % SNAPSHOT_INTERVAL == 0:
+        if len(self._log) and len(self._log) % SNAPSHOT_INTERVAL == 0:
             changes = self._overlay(self.read(), changes)
         self._log.append(name, changes)
 
@@ -93,10 +140,10 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        paths = list(self._log.batches().values())
-        start = max(len(paths) - 1, 0) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL
-        snapshot = self._log.read_paths(paths[start : start + 1])
-        later = {k: self._log.read_paths([paths[k]]) for k in range(start + 1, len(paths))}
+        length = len(self._log)
+        numbers = range(max(length - 1, 0) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL, length)
+        snapshot = self._log.read(numbers[:1])
+        later = {number: self._log.read([number]) for number in numbers[1:]}
         if not later:
             return snapshot
         changes = stack(later, "_batch")

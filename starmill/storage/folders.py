@@ -8,7 +8,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 logger = logging.getLogger(__name__)
 
@@ -38,12 +39,41 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
+def visible_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of each file that Spark reads at ``path``.
+
+    Spark passes over empty files, and over names that start with an underscore or a dot.
+    """
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).drop("content")
+
+
+def passed_over_files(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The path and length of the other files. The folder is walked only if there are any."""
+    files, location = _locate(spark, path)
+    left = files.getContentSummary(location).getFileCount() - visible_files(spark, path).count()
+    waiting = [(location, False)]
+    while left and waiting:
+        folder, inside_hidden = waiting.pop()
+        entries = files.listStatusIterator(folder)
+        while left and entries.hasNext():
+            entry = entries.next()
+            name, length = entry.getPath().toString(), entry.getLen()
+            hidden = inside_hidden or name.rpartition("/")[2].startswith(("_", "."))
+            if entry.isDirectory():
+                waiting.append((entry.getPath(), hidden))
+            elif hidden or not length:
+                left -= 1
+                yield name, length
+
+
 def describe(spark: SparkSession, path: str) -> str:
-    """The full name, file count and size of a file or folder, to notice when it has changed."""
+    """A digest of the names, sizes and modification times at ``path``, to notice any change."""
     files, location = _locate(spark, path)
     summary = files.getContentSummary(location)
+    hashes = F.xxhash64("path", "length", "modificationTime").cast("decimal(38)")
+    digest = visible_files(spark, path).agg(F.sum(hashes)).first()[0]
     name = files.makeQualified(location).toString()
-    return f"{name}: {summary.getFileCount()} files, {summary.getLength()} bytes"
+    return f"{name}: {summary.getFileCount()} files, {summary.getLength()} bytes, {digest}"
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -18,7 +18,19 @@ from starmill.storage.scratch import scratch_folder
 
 T = TypeVar("T")
 
+# Empty files whose names hold a digest: of all inputs and settings, and of each input alone.
 _MARKER = "_inputs-"
+_SOURCE_MARKER = "_source-"
+
+
+def _digest(value: object) -> str:
+    return hashlib.sha256(json.dumps(value, sort_keys=True, default=str).encode()).hexdigest()
+
+
+def was_made_from(spark: SparkSession, path: str, source: str) -> bool:
+    """Whether the output folder ``path`` had ``source``, as it is now, among its inputs."""
+    marker = _SOURCE_MARKER + _digest(folders.describe(spark, source))
+    return folders.exists(spark, f"{path}/{marker}")
 
 
 @dataclass(frozen=True)
@@ -48,13 +60,13 @@ class OutputFolder:
         if path is None:
             return cls(spark, scratch_folder(spark, "output"))
         path = path.rstrip("/")
-        run = [[folders.describe(spark, source) for source in inputs], settings or {}]
-        text = json.dumps(run, sort_keys=True, default=str)
-        marker = _MARKER + hashlib.sha256(text.encode()).hexdigest()
+        sources = [folders.describe(spark, source) for source in inputs]
+        marker = _MARKER + _digest([sources, settings or {}])
         earlier = {name for name in folders.list_names(spark, path) if name.startswith(_MARKER)}
         if earlier - {marker}:
             raise ValueError(f"{path} was begun with other inputs or settings; use a new folder")
-        folders.touch(spark, f"{path}/{marker}")
+        for name in (marker, *(_SOURCE_MARKER + _digest(source) for source in sources)):
+            folders.touch(spark, f"{path}/{name}")
         return cls(spark, path)
 
     def location(self, name: str) -> str:

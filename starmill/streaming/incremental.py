@@ -1,7 +1,8 @@
 """Stored tables that start from the rating log and then take batches of new events.
 
 Batches have names, and a batch that has been applied is skipped. They may be cut anywhere, may
-overlap and may come in any order: the result is that of one run over everything.
+overlap and may come in any order: the result is that of one run over everything. Applying a batch
+costs what the batch costs, however long the history is; ``compact`` keeps reading cheap as well.
 """
 
 from __future__ import annotations
@@ -12,50 +13,88 @@ from pyspark.sql import functions as F
 from starmill.models.effects import PENALTY, centred_totals, rating_totals, shrunk
 from starmill.operators.ranking import first_rows_per_group
 from starmill.sources.tables import RATING_COLUMNS, is_usable
-from starmill.storage.batches import BatchLog, KeyedTable
+from starmill.storage import folders
+from starmill.storage.batches import BatchLog, FoldedLog
 
 _HISTORY = "history"
 _PAIR = ["user_id", "item_id"]
+_MICROS_PER_WEEK = 7 * 86_400 * 10**6
 
 
 def batches_by_time(feed: DataFrame, count: int) -> dict[str, DataFrame]:
     """Cut a backlog of events into ``count`` named batches, of equal spans of ``logged_at``.
 
-    The names describe the backlog, so a rerun on the same one finds its batches already applied.
+    The names hold a digest of the backlog's event ids, in any order. So a rerun on the same backlog
+    finds its batches already applied, and a run on any other does not.
     """
     if count < 1:
         raise ValueError("a backlog needs at least one batch")
     logged = F.unix_micros("logged_at")
-    first, last, n = feed.agg(F.min(logged), F.max(logged), F.count("*")).first()
-    if n == 0:
+    hashes = F.xxhash64("event_id").cast("decimal(38)")
+    first, last, digest = feed.agg(F.min(logged), F.max(logged), F.sum(hashes)).first()
+    if digest is None:
         return {}
     edges = [first + (last + 1 - first) * k // count for k in range(count + 1)]
     return {
-        f"part-{k + 1}-of-{count}_{n}-events_until-{last}": feed.where(
+        f"part-{k + 1}-of-{count}_{digest}": feed.where(
             f"logged_at >= timestamp_micros({start}) AND logged_at < timestamp_micros({end})"
         )
         for k, (start, end) in enumerate(zip(edges, edges[1:]))
     }
 
 
-def _require_history(table: KeyedTable) -> None:
+def _require_history(table: FoldedLog) -> None:
     if _HISTORY not in table:
         raise ValueError("call start() with the rating log before applying a batch")
 
 
+class _EventLog(BatchLog):
+    """The events that have been counted, each in the first batch that brought it.
+
+    Copies of an event share ``logged_at``. So each batch notes, in a folder for each week, the span
+    of that week that it covers, and a later batch is compared only with those that overlap it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, "event_id long, item_id long, rating double, logged long")
+
+    def _overlapping(self, week: int, first: int, last: int) -> set[int]:
+        notes = folders.list_names(self.spark, f"{self.path}/_weeks/{week}")
+        spans = (map(int, note.split("_")[1:]) for note in notes)
+        return {number for number, start, end in spans if start <= last and first <= end}
+
+    def append_new(self, name: str, events: DataFrame) -> None:
+        """Log those of ``events`` that no earlier batch has, unless the batch ``name`` is there."""
+        if name in self:
+            return
+        logged = F.unix_micros("logged_at").alias("logged")
+        events, number = events.select("event_id", "item_id", "rating", logged), len(self)
+        weeks = events.groupBy(F.expr(f"logged DIV {_MICROS_PER_WEEK}"))
+        spans = weeks.agg(F.min("logged"), F.max("logged")).collect()
+        # A stopped run may have left notes under the number that this batch is about to take.
+        earlier = set().union(*(self._overlapping(*span) for span in spans)) - {number}
+        for week, first, last in spans:
+            folders.touch(self.spark, f"{self.path}/_weeks/{week}/_{number}_{first}_{last}")
+        self.append(name, events.distinct().join(self.read(earlier), "event_id", "left_anti"))
+
+
+def _summed(totals: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("n", "total", "n_new")]
+    return totals.groupBy("item_id").agg(*sums)
+
+
 class FilmTotals:
     """Each film's count and sum of ratings, from which its effect follows without any history."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        totals = "item_id bigint, n bigint, total double, n_new bigint"
-        events = "event_id bigint, item_id bigint, rating double"
-        self._totals = KeyedTable(spark, f"{folder}/totals", totals, ["item_id"])
-        self._events = BatchLog(spark, f"{folder}/events", events)
+        schema = "item_id bigint, n bigint, total double, n_new bigint"
+        self._totals = FoldedLog(spark, f"{folder}/totals", schema, _summed)
+        self._events = _EventLog(spark, f"{folder}/events")
 
     def start(self, ratings: DataFrame) -> None:
         """Store the totals of the rating log, unless that is done."""
         totals = rating_totals(ratings.where(is_usable()), "item_id")
-        self._totals.upsert(_HISTORY, totals.selectExpr("*", "0L AS n_new"))
+        self._totals.append(_HISTORY, totals.selectExpr("*", "0L AS n_new"))
 
     def merge(self, name: str, events: DataFrame) -> None:
         """Count the usable events of the batch ``name`` that no earlier batch has brought.
@@ -64,17 +103,18 @@ class FilmTotals:
         two steps is made good by the next merge, whichever batch that is for.
         """
         _require_history(self._totals)
-        usable = events.where(is_usable()).select("event_id", "item_id", "rating").distinct()
-        fresh = usable.join(self._events.read(), "event_id", "left_anti")
-        self._events.append(f"feed-{name}", fresh)
-        for logged, path in self._events.batches().items():
-            if logged not in self._totals:
-                added = rating_totals(self._events.read_paths([path]), "item_id")
-                self._totals.add(logged, added.selectExpr("*", "n AS n_new"))
+        self._events.append_new(name, events.where(is_usable()))
+        for number in range(len(self._totals) - 1, len(self._events)):
+            added = rating_totals(self._events.read([number]), "item_id")
+            self._totals.append(f"feed-{number}", added.selectExpr("*", "n AS n_new"))
+
+    def compact(self) -> None:
+        """Sum up the batches if many have gathered."""
+        self._totals.compact()
 
     def effects(self, penalty: float = PENALTY) -> DataFrame:
         """Per film: ``n``, ``n_new`` (those from batches), ``rating_sum`` and effect ``b_i``."""
-        totals = centred_totals(self._totals.read()).withColumnRenamed("total", "rating_sum")
+        totals = centred_totals(self._totals.folded()).withColumnRenamed("total", "rating_sum")
         return totals.select("item_id", "n", "n_new", "rating_sum", shrunk(penalty).alias("b_i"))
 
 
@@ -92,19 +132,21 @@ class LatestRatings:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = "user_id bigint, item_id bigint, rating double, ts bigint, event_id bigint"
-        self._table = KeyedTable(spark, f"{folder}/latest", schema, _PAIR)
+        self._table = FoldedLog(spark, f"{folder}/latest", schema, _latest)
 
     def start(self, ratings: DataFrame) -> None:
         """Store the latest ratings of the rating log, unless that is done."""
-        self._table.upsert(_HISTORY, _latest(ratings.selectExpr("*", "bigint(NULL) AS event_id")))
+        self._table.append(_HISTORY, _latest(ratings.selectExpr("*", "bigint(NULL) AS event_id")))
 
     def merge(self, name: str, events: DataFrame) -> None:
-        """Let the events of the batch ``name`` compete with the stored ratings of their pairs."""
+        """Store the winners of the batch ``name``, which compete with the others on reading."""
         _require_history(self._table)
-        stored = self._table.read().join(events.select(*_PAIR).distinct(), _PAIR, "left_semi")
-        rivals = stored.unionByName(events.select(*stored.columns))
-        self._table.upsert(f"feed-{name}", _latest(rivals))
+        self._table.append(f"feed-{name}", _latest(events))
+
+    def compact(self) -> None:
+        """Settle the batches if many have gathered."""
+        self._table.compact()
 
     def read(self) -> DataFrame:
         """The current ratings; ``event_id`` is null for those from the rating log."""
-        return self._table.read()
+        return self._table.folded()

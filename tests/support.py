@@ -2,6 +2,7 @@
 
 import datetime
 import io
+import json
 import math
 import zipfile
 from collections import Counter
@@ -69,11 +70,9 @@ def seconds(text):
 def run_sql(data_dir, statement, **extra_views):
     """Run DuckDB on the tables of a data folder, and return an Arrow table."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
         for name, table in extra_views.items():
             database.register(name, table)
         return database.sql(statement).to_arrow_table()
@@ -165,6 +164,35 @@ def largest_task_share(table):
     return max(tasks.values()) / tasks.total()
 
 
+@contextmanager
+def measuring(spark, folder):
+    """Yield a counter that ends up with a block's ``jobs`` and its rows ``read`` and ``shuffled``.
+
+    The figures come from an event log of just that block, which is written to the new ``folder``.
+    """
+    folder.mkdir()
+    jvm, context, work = spark._jvm, spark._jsc.sc(), Counter()
+    plain_text = context.getConf().set("spark.eventLog.compress", "false")
+    one_file = plain_text.set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), one_file
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield work
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "events").read_bytes().splitlines()):
+        work["jobs"] += event["Event"] == "SparkListenerJobStart"
+        if metrics := event.get("Task Metrics"):
+            work["read"] += metrics["Input Metrics"]["Records Read"]
+            work["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
 def final_plan(table):
     """The physical plan that a result was computed with, as text."""
     table.collect()

@@ -20,8 +20,10 @@ from tests.support import (
     assert_rows,
     files_in,
     frame,
+    measuring,
     run_sql,
     stopping_at,
+    write_tables,
 )
 
 
@@ -90,7 +92,7 @@ def test_a_running_stream_takes_one_file_at_a_time(spark, data_dir, tmp_path):
     finally:
         query.stop()
     assert_matches_sql(table.read(), data_dir, feed_sql.STREAM_WEEKLY_MEANS)
-    assert len(list((tmp_path / "out" / "table").iterdir())) == 3
+    assert len(list((tmp_path / "out" / "table").glob("0*"))) == 3
     assert spark.conf.getAll == before
 
 
@@ -157,3 +159,31 @@ def test_a_backlog_is_merged_once_and_again_when_it_has_grown(spark, data_dir, t
     _deliver(data_dir, 1)
     result = feed.merge_item_stats(spark, data_dir, output)
     assert_matches_sql(result, data_dir, feed_sql.MERGE_ITEM_STATS)
+
+
+@pytest.mark.parametrize("job", [feed.merge_item_stats, feed.upsert_latest_ratings])
+def test_backlogs_of_equal_size_and_last_time_are_both_applied(spark, tmp_path, job):
+    write_tables(tmp_path / "data", ratings=[(1, 100, 3.0, 0)])
+    for backlog in ((1, 9), (2, 9)):
+        events = [(key, 1, key, 4.0, key, key) for key in backlog]
+        result = job(spark, write_tables(tmp_path / "data", rating_feed=events), f"{tmp_path}/out")
+    assert_rows(result.select("item_id"), zip([1, 2, 9, 100]))
+
+
+@pytest.mark.parametrize("kind", [FilmTotals, LatestRatings])
+def test_a_small_batch_reads_no_more_after_the_history_grows_tenfold(spark, tmp_path, kind):
+    def events(start, stop):
+        columns = ["id AS event_id", "id AS user_id", "id AS item_id", "4D AS rating", "id AS ts"]
+        logged_at = "timestamp_seconds(id * 3600) AS logged_at"
+        return spark.range(start, stop, 1, 1).selectExpr(*columns, logged_at)
+
+    def rows_read(history):
+        table = kind(spark, f"{tmp_path}/{history}")
+        table.start(events(0, history).drop("event_id"))
+        table.merge("old", events(-history, 0))
+        table.merge("recent", events(0, 20))
+        with measuring(spark, tmp_path / f"log-{history}") as work:
+            table.merge("small", events(15, 30))
+        return work["read"]
+
+    assert rows_read(1000) == rows_read(100) < 100

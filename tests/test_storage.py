@@ -1,11 +1,12 @@
 """Scratch tables, output folders and tables that take batches."""
 
+import os
 from types import SimpleNamespace
 
 import pytest
 
 from starmill.storage import batches, folders, scratch
-from starmill.storage.batches import BatchLog, KeyedTable
+from starmill.storage.batches import BatchLog, FoldedLog, KeyedTable
 from starmill.storage.outputs import OutputFolder
 from tests.support import assert_rows, frame
 
@@ -92,3 +93,52 @@ def test_amounts_are_added_once(spark, tmp_path):
     for _ in range(2):
         table.add("second", frame(spark, [(None, 10), ("b", 5)], SCHEMA))
     assert_rows(table.read(), [("a", 3), (None, 14), ("b", 5)])
+
+
+def test_an_input_changed_to_one_of_equal_size_is_refused(spark, tmp_path):
+    source, output = tmp_path / "in" / "ratings.dat", str(tmp_path / "out")
+    source.parent.mkdir()
+    source.write_text("1::1::3::10")
+    os.utime(source, (0, 0))
+    OutputFolder.open(spark, output, [str(source.parent)])
+    source.write_text("1::1::5::10")
+    with pytest.raises(ValueError, match="other inputs or settings"):
+        OutputFolder.open(spark, output, [str(source.parent)])
+
+
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    given = spark.read.parquet(f"{tmp_path}/given")
+    stored = scratch.materialize(given, "numbers")
+    scratch.release(given, stored, stored)
+    assert not any(folders.exists(spark, path) for path in stored.inputFiles())
+    assert given.count() == 3
+
+
+def test_a_long_log_takes_a_batch_without_listing_the_others(spark, tmp_path, monkeypatch):
+    for number in range(1000):
+        (tmp_path / f"{number:09d}").mkdir()
+        (tmp_path / f"{number:09d}" / f"_batch-old-{number}").touch()
+    seen, exists, list_names = [], folders.exists, folders.list_names
+    monkeypatch.setattr(folders, "exists", lambda *at: seen.append(at) or exists(*at))
+    monkeypatch.setattr(
+        folders, "list_names", lambda *at: seen.extend(list_names(*at)) or list_names(*at)
+    )
+    log = BatchLog(spark, str(tmp_path), SCHEMA)
+    log.append("new", frame(spark, [("a", 1)], SCHEMA))
+    assert len(seen) < 40
+    assert len(log) == 1001 and "old-999" in log and "new" in log
+
+
+def test_a_folded_log_reads_the_same_after_compaction(spark, tmp_path, monkeypatch):
+    def summed(rows):
+        return rows.groupBy("title").sum("n").toDF("title", "n")
+
+    monkeypatch.setattr(batches, "SNAPSHOT_INTERVAL", 2)
+    log = FoldedLog(spark, str(tmp_path), SCHEMA, summed)
+    for step in range(5):
+        for name in ("step-0", f"step-{step}"):
+            log.append(name, frame(spark, [("a", 2**step)], SCHEMA))
+        log.compact()
+        assert_rows(log.folded(), [("a", 2 ** (step + 1) - 1)])
+    assert len({path.rpartition("/")[0] for path in log.folded().inputFiles()}) == 2
