@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import lookup
+from starmill.operators.joins import lookup, lookup_all
 
 
 def enrich(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -22,11 +22,13 @@ def enrich_from_listings(
 ) -> DataFrame:
     """Every rating once for each listing of its film, or once with nulls if it has none.
 
-    Copies of a listing go through the join as one row, so they cannot crowd one of its tasks.
+    Copies of a listing go through the join as one row, and a film with a great many different
+    listings is spread over tasks, as is one with a great many ratings.
     """
     counted = listings.groupBy(*listings.columns).agg(F.count("*").alias("_copies"))
     each_copy = F.explode_outer(F.sequence(F.lit(1), "_copies"))
-    return lookup(ratings, {keys: counted}).withColumn("_copy", each_copy).drop("_copies", "_copy")
+    joined = lookup_all(ratings, counted, keys)
+    return joined.withColumn("_copy", each_copy).drop("_copies", "_copy")
 
 
 def with_genres(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Collection, Iterator
+from itertools import islice
 from typing import IO
 
 # What zipfile and its codecs raise for damaged, encrypted or unsupported archives.
@@ -22,6 +23,8 @@ _UNREADABLE = (
     RuntimeError,
     ValueError,
 )
+_BLOCKS_HELD = 256
+_SKIP_BYTES = 1 << 20
 
 
 def _text_blocks(member: IO[bytes], block_bytes: int) -> Iterator[tuple[int, str]]:
@@ -35,22 +38,39 @@ def _text_blocks(member: IO[bytes], block_bytes: int) -> Iterator[tuple[int, str
         first_line += data.count(b"\n") + 1
 
 
-def archive_blocks(content: bytes, names: Collection[str], block_bytes: int) -> Iterator[dict]:
+def _member_blocks(
+    archive: zipfile.ZipFile, names: Collection[str], block_bytes: int
+) -> Iterator[dict]:
+    """Read every member to its end, which verifies its checksum, and give the named ones' text."""
+    for entry in archive.infolist():
+        path = entry.filename
+        with archive.open(entry) as member:
+            # Where a path is stored twice, the later entry counts, as when unpacking to disk.
+            if path.rpartition("/")[2] in names and entry is archive.getinfo(path):
+                for first_line, text in _text_blocks(member, block_bytes):
+                    yield {"member": path, "first_line": first_line, "text": text}
+            while member.read(_SKIP_BYTES):
+                pass
+
+
+def archive_blocks(
+    content: bytes | None, names: Collection[str], block_bytes: int
+) -> Iterator[dict]:
     """Blocks (``member``, ``first_line``, ``text``) of the named members, or a single ``error``.
 
-    All checksums are verified first, so a damaged archive never gives part of its lines.
+    Nothing is given until all checksums are verified, so a damaged archive never gives part of its
+    lines. Only one with too much text to hold back for that long is inflated twice.
     """
+    if content is None:
+        yield {"error": "Hidden: rename the file or folder whose name starts with '_' or '.'"}
+        return
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
-        if (damaged := archive.testzip()) is not None:
-            raise zipfile.BadZipFile(f"member {damaged!r} is damaged")
+        blocks = _member_blocks(archive, names, block_bytes)
+        held = list(islice(blocks, _BLOCKS_HELD))
+        overflow = sum(1 for _ in blocks)
     except _UNREADABLE as error:
         yield {"error": f"{type(error).__name__}: {error}"}
         return
     with archive:
-        # Where a path is stored twice, the later entry counts, as it does when unpacking to disk.
-        for path in dict.fromkeys(archive.namelist()):
-            if path.rpartition("/")[2] in names:
-                with archive.open(path) as member:
-                    for first_line, text in _text_blocks(member, block_bytes):
-                        yield {"member": path, "first_line": first_line, "text": text}
+        yield from _member_blocks(archive, names, block_bytes) if overflow else held

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -76,7 +76,7 @@ class Salting:
     def _with_salt_count(self, table: DataFrame) -> DataFrame:
         return join_on(table, F.broadcast(self.hot), self.keys).fillna({_SALTS: 1})
 
-    def scatter(self, rows: DataFrame) -> DataFrame:
+    def scatter(self, rows: DataFrame, sources: Sequence[str] = _SALT_SOURCES) -> DataFrame:
         """Give each row one of its key's salts.
 
         The salt is a hash of the row and of its input partition, which parts even exact copies.
@@ -84,15 +84,14 @@ class Salting:
         """
         if self.hot is None:
             return rows
-        content = [name for name in _SALT_SOURCES if name in rows.columns]
+        content = [name for name in sources if name in rows.columns]
         salt = F.pmod(F.hash(F.spark_partition_id(), *content), F.col(_SALTS))
         return self._with_salt_count(rows).withColumn(SALT, salt).drop(_SALTS)
 
     def _replicate(self, table: DataFrame) -> DataFrame:
         if self.hot is None:
             return table
-        salts = F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1))
-        return self._with_salt_count(table).withColumn(SALT, salts).drop(_SALTS)
+        return self._with_salt_count(table).withColumn(SALT, _each_salt()).drop(_SALTS)
 
     def join(self, scattered: DataFrame, *tables: DataFrame) -> DataFrame:
         """Left-join scattered rows to ``tables``, whose hot rows are repeated for every salt."""
@@ -104,6 +103,31 @@ class Salting:
             scattered = join_on(scattered, salted, self.join_keys)
         return scattered.drop(SALT)
 
+    def join_onto(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+        """Left-join ``rows`` to the ``table`` that was measured, whose hot keys are cut into parts.
+
+        A row meets every part of its key. The rows' own hot keys are then salted as usual.
+        """
+        parts = self.scatter(table, table.columns).withColumnRenamed(SALT, "_part")
+        copies = self._with_salt_count(rows).withColumn("_part", _each_salt())
+        joined = lookup(
+            copies.withColumnRenamed(_SALTS, "_parts"),
+            {(*self.keys, "_part"): parts.withColumn("_matched", F.lit(True))},
+        )
+        # A hot key has a match in some part, so a part without one must not add a row of nulls.
+        return joined.where("_matched OR _parts = 1").drop("_part", "_parts", "_matched")
+
+
+def _each_salt() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1))
+
+
+def lookup_all(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join ``rows`` to a table that may have many rows for a key. Both may be skewed."""
+    if not is_small(table) and (salting := Salting.measure(table, keys)).hot is not None:
+        return salting.join_onto(rows, table)
+    return lookup(rows, {tuple(keys): table})
+
 
 def lookup(
     rows: DataFrame,

@@ -12,7 +12,7 @@ from starmill.analyses.films import FILM_REPORT_SCHEMA, film_report
 from starmill.analyses.popularity import TOP, most_rated
 from starmill.models.effects import item_effect_table
 from starmill.sources import text
-from starmill.sources.archives import Unpacked, read_archives, unpack
+from starmill.sources.archives import Releases, parse_releases, read_archives, unpack
 from starmill.sources.tables import (
     read_catalogue,
     read_table,
@@ -63,9 +63,9 @@ def rejected_rating_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Quarantine the rating lines that cannot be loaded, with the reason, for the sender to fix."""
-    parsed = text.parse_rating_lines(read_table(spark, data_dir, "rating_lines"))
+    lines = read_table(spark, data_dir, "rating_lines")
     output = OutputFolder.open(spark, output_dir, table_paths(data_dir, "rating_lines"))
-    return output.table("quarantine", lambda: parsed.rejected)
+    return output.table("quarantine", lambda: text.bad_rating_lines(lines))
 
 
 def archive_member_lines(
@@ -82,22 +82,25 @@ def archive_member_lines(
 
 
 def _from_releases(
-    archive_dir: str, output: OutputFolder, name: str, build: Callable[[Unpacked], DataFrame]
+    archive_dir: str, output: OutputFolder, name: str, build: Callable[[Releases], DataFrame]
 ) -> DataFrame:
     """Write the table ``name`` from the releases, and beside it all that could not be read."""
     tables = {
         name: build,
-        "broken_archives": Unpacked.broken,
-        "rejected_lines": Unpacked.rejected_lines,
+        "broken_archives": Releases.broken,
+        "rejected_lines": Releases.rejected_lines,
     }
-    stored = output.tables_from(lambda: unpack(read_archives(output.spark, archive_dir)), tables)
-    return stored[name]
+
+    def parse() -> Releases:
+        return parse_releases(read_archives(output.spark, archive_dir))
+
+    return output.tables_from(parse, tables)[name]
 
 
 def store_releases(archive_dir: str, output: OutputFolder) -> DataFrame:
     """Write ``broken_archives``, ``rejected_lines`` and ``ratings``, and return the last."""
 
-    def join(releases: Unpacked) -> DataFrame:
+    def join(releases: Releases) -> DataFrame:
         return enrich_from_listings(releases.ratings(), releases.films(), _RELEASE_KEYS)
 
     return _from_releases(archive_dir, output, "ratings", join)
@@ -122,7 +125,7 @@ def archives_to_top_titles(
     archive_dir = table_path(data_dir, "release_archives")
     output = OutputFolder.open(spark, output_dir, [archive_dir], {"k": k})
 
-    def rank(releases: Unpacked) -> DataFrame:
+    def rank(releases: Releases) -> DataFrame:
         counts = releases.ratings().groupBy(*_RELEASE_KEYS).agg(F.count("*").alias("n"))
         listings = releases.films().groupBy(*_RELEASE_KEYS, "title").count()
         titled = counts.join(listings, list(_RELEASE_KEYS), "left")

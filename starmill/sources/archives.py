@@ -4,26 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
+from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from starmill.functions import fields
 from starmill.kernels.unzip import archive_blocks
 from starmill.session import shuffle_partitions
+from starmill.sources import text
 from starmill.sources.tables import SCHEMAS, small_table
-from starmill.sources.text import parse_catalogue_lines, parse_rating_lines
+from starmill.storage import folders
 from starmill.storage.scratch import materialize
 
 # The file names inside a release.
 RATINGS_MEMBER = "ratings.dat"
 CATALOGUE_MEMBER = "movies.dat"
+_MEMBERS = (RATINGS_MEMBER, CATALOGUE_MEMBER)
 
 # About how much text goes in one block, and how much a task holds before it hands blocks on.
 BLOCK_BYTES = 1 << 18
 _BATCH_CHARACTERS = 1 << 24
+_PATHS_AT_ONCE = 100_000
 _BLOCK_SCHEMA = pa.schema(
     [
         ("archive_id", pa.int64()),
@@ -36,68 +41,95 @@ _BLOCK_SCHEMA = pa.schema(
 )
 
 
+def _lines(blocks: DataFrame) -> DataFrame:
+    """A row for each line of each block, and one without a line for each broken archive."""
+    numbered = F.posexplode_outer(F.split("text", "\n")).alias("offset", "line")
+    lines = blocks.select("archive_id", "file_name", "error", "member", "first_line", numbered)
+    return lines.selectExpr(
+        "archive_id", "file_name", "error", "member", "first_line + offset AS line_no", "line"
+    )
+
+
+def _broken(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnotnull("error")).select("archive_id", "file_name", "error")
+
+
+def _is_member(name: str) -> Column:
+    return F.substring_index("member", "/", -1) == name
+
+
 @dataclass(frozen=True)
 class Unpacked:
     """The text of many archives, as stored blocks of whole lines."""
 
     blocks: DataFrame
 
-    def lines(self, name: str | None = None) -> DataFrame:
-        """``archive_id``, ``member``, ``line_no`` and ``line`` of all members, or those named."""
-        blocks = self.blocks.where(F.col("member").isNotNull())
-        if name is not None:
-            blocks = blocks.where(F.substring_index("member", "/", -1) == name)
-        numbered = F.posexplode(F.split("text", "\n")).alias("offset", "line")
-        return blocks.select("archive_id", "member", "first_line", numbered).selectExpr(
-            "archive_id", "member", "first_line + offset AS line_no", "line"
-        )
+    def lines(self) -> DataFrame:
+        """``archive_id``, ``member``, ``line_no`` and ``line`` of all members."""
+        return _lines(self.blocks.where(F.isnull("error"))).drop("file_name", "error")
+
+    def broken(self) -> DataFrame:
+        """``archive_id``, ``file_name`` and ``error`` of the archives that could not be read."""
+        return _broken(self.blocks)
+
+
+@dataclass(frozen=True)
+class Releases:
+    """The lines of many releases, each parsed once and stored."""
+
+    records: DataFrame
 
     def ratings(self) -> DataFrame:
         """The well-formed ratings, each with its ``archive_id``."""
-        return parse_rating_lines(self.lines(RATINGS_MEMBER)).rows.drop("member", "line_no")
+        return self.records.where(F.isnotnull("as_rating")).select("archive_id", "as_rating.*")
 
     def films(self) -> DataFrame:
         """The films that each archive lists, with its ``archive_id``."""
-        return parse_catalogue_lines(self.lines(CATALOGUE_MEMBER)).rows.drop("member", "line_no")
+        return self.records.where(F.isnotnull("as_film")).select("archive_id", "as_film.*")
 
     def rejected_lines(self) -> DataFrame:
         """The lines that are neither a rating nor a film, each with its ``reason``."""
-        ratings = parse_rating_lines(self.lines(RATINGS_MEMBER)).rejected
-        return ratings.unionByName(parse_catalogue_lines(self.lines(CATALOGUE_MEMBER)).rejected)
+        lines = self.records.select("archive_id", "member", "line_no", "line")
+        fault = F.when(_is_member(RATINGS_MEMBER), fields.rating_line_fault(F.col("line")))
+        return lines.where(F.isnotnull("line")).withColumn("reason", fault.otherwise("item_id"))
 
     def broken(self) -> DataFrame:
         """``archive_id``, ``file_name`` and ``error`` of the archives that could not be read."""
-        failed = self.blocks.where(F.col("error").isNotNull())
-        return failed.select("archive_id", "file_name", "error")
+        return _broken(self.records)
+
+
+def _unread_zips(spark: SparkSession, path: str) -> Iterator[DataFrame]:
+    """The zip files that Spark passes over: empty ones, and hidden ones with a null ``content``."""
+    files = folders.passed_over_files(spark, path)
+    zips = ((name, length) for name, length in files if name.lower().endswith(".zip"))
+    while some := list(islice(zips, _PATHS_AT_ONCE)):
+        columns = {
+            "path": [name for name, _ in some],
+            "content": [None if length else b"" for _, length in some],
+        }
+        yield materialize(small_table(spark, columns, "path string, content binary"), "unread")
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """``archive_id``, ``file_name`` and ``content`` of every release at ``path``.
 
     That is a folder of ``.zip`` files or, if its name ends in ``.parquet``, a table of uploads.
-    A file's id is a hash of its path. Spark limits one archive to 2 GB.
+    A file's id is a hash of its path. Spark limits one archive to 2 GB. It does not read what lies
+    under a name that starts with an underscore or a dot, so such a file is reported as broken.
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(SCHEMAS["release_archives"]).parquet(path)
     reader = spark.read.format("binaryFile")
     files = reader.load(path, pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True)
-    files = files.select("path", "content")
-    # Spark lists files of zero bytes but gives no rows for them, and they are broken uploads too.
-    paths = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
-    listed = small_table(spark, {"path": paths}, "path string")
-    empty = listed.join(files, "path", "left_anti").withColumn("content", F.lit(b""))
-    return files.unionByName(empty).select(
+    files = reduce(DataFrame.union, _unread_zips(spark, path), files.select("path", "content"))
+    return files.select(
         F.xxhash64("path").alias("archive_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         "content",
     )
 
 
-def unpack(
-    archives: DataFrame,
-    names: Sequence[str] = (RATINGS_MEMBER, CATALOGUE_MEMBER),
-    block_bytes: int = BLOCK_BYTES,
-) -> Unpacked:
+def _blocks(archives: DataFrame, names: Sequence[str], block_bytes: int) -> DataFrame:
     """Inflate the members with the given file names, in whatever folder, from every archive.
 
     Only inflating has to be serial within an archive. Its text leaves Python in blocks, which
@@ -120,5 +152,20 @@ def unpack(
     uploads = archives.select("archive_id", "file_name", "content")
     blocks = uploads.mapInArrow(inflate, from_arrow_schema(_BLOCK_SCHEMA))
     tasks = shuffle_partitions(archives.sparkSession)
-    dealt = blocks.repartition(tasks, "archive_id", "member", "first_line")
-    return Unpacked(materialize(dealt, "archive-text"))
+    return blocks.repartition(tasks, "archive_id", "member", "first_line")
+
+
+def unpack(
+    archives: DataFrame, names: Sequence[str] = _MEMBERS, block_bytes: int = BLOCK_BYTES
+) -> Unpacked:
+    """The text of the members with the given file names, from every archive."""
+    return Unpacked(materialize(_blocks(archives, names, block_bytes), "archive-text"))
+
+
+def parse_releases(archives: DataFrame, block_bytes: int = BLOCK_BYTES) -> Releases:
+    """The ratings and films of every archive, and all that could not be read."""
+    records = {
+        "as_rating": F.when(_is_member(RATINGS_MEMBER), text.rating_record()),
+        "as_film": F.when(_is_member(CATALOGUE_MEMBER), text.film_record()),
+    }
+    return Releases(text.store_records(_lines(_blocks(archives, _MEMBERS, block_bytes)), **records))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions import fields
+from starmill.storage.scratch import materialize
 
 
 class Parsed(NamedTuple):
@@ -24,7 +27,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name`` and ``line`` for each line of a UTF-8 text file or a folder of them.
 
     Lines end in LF or CRLF; a carriage return inside a line is part of its text. Bytes that are
-    not UTF-8 become U+FFFD.
+    not UTF-8 become U+FFFD. One byte-order mark at the very start of a file belongs to the file and
+    is dropped. Any other U+FEFF is part of its line.
     """
     text = F.make_valid_utf8("value")
     line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
@@ -36,16 +40,46 @@ def _other_columns(lines: DataFrame) -> list[str]:
     return [name for name in lines.columns if name != "line"]
 
 
-def parse_rating_lines(lines: DataFrame) -> Parsed:
-    """Turn lines into ``user_id``, ``item_id``, ``rating`` and ``ts``, or say why not."""
+def rating_record() -> Column:
+    """The fields of a rating ``line`` as a struct; null if the line is not well formed."""
+    line = F.col("line")
+    return F.when(fields.is_rating_line(line), F.struct(*fields.rating_fields(line)))
+
+
+def film_record() -> Column:
+    """The fields of a catalogue ``line`` as a struct; null unless it starts with an id."""
     line = F.col("line")
-    accepted = fields.is_rating_line(line)
+    accepted = fields.catalogue_item_id(line).isNotNull()
+    return F.when(accepted, F.struct(*fields.catalogue_fields(line)))
+
+
+def store_records(lines: DataFrame, **records: Column) -> DataFrame:
+    """Parse each line once and store the ``records``. Only a line that gave none is kept too."""
+    unparsed = reduce(operator.and_, map(F.isnull, records))
+    parsed = lines.withColumns(records).withColumn("line", F.when(unparsed, F.col("line")))
+    return materialize(parsed, "parsed-lines")
+
+
+def _parse(lines: DataFrame, record: Column, reason: Column) -> Parsed:
+    stored = store_records(lines, _record=record)
     return Parsed(
-        rows=lines.where(accepted).select(*_other_columns(lines), *fields.rating_fields(line)),
-        rejected=lines.where(~accepted).withColumn("reason", fields.rating_line_fault(line)),
+        rows=stored.where(F.isnotnull("_record")).select(*_other_columns(lines), "_record.*"),
+        rejected=stored.where(F.isnotnull("line")).drop("_record").withColumn("reason", reason),
     )
 
 
+def parse_rating_lines(lines: DataFrame) -> Parsed:
+    """Turn lines into ``user_id``, ``item_id``, ``rating`` and ``ts``, or say why not."""
+    return _parse(lines, rating_record(), fields.rating_line_fault(F.col("line")))
+
+
+def bad_rating_lines(lines: DataFrame) -> DataFrame:
+    """Only the rejects of ``parse_rating_lines``, for which nothing needs to be stored."""
+    line = F.col("line")
+    bad = lines.where(~fields.is_rating_line(line))
+    return bad.withColumn("reason", fields.rating_line_fault(line))
+
+
 def split_catalogue_lines(lines: DataFrame) -> DataFrame:
     """Cut every line into ``item_id``, ``title`` and ``genres``; a bad id becomes null."""
     return lines.select(*_other_columns(lines), *fields.catalogue_fields(F.col("line")))
@@ -53,8 +87,4 @@ def split_catalogue_lines(lines: DataFrame) -> DataFrame:
 
 def parse_catalogue_lines(lines: DataFrame) -> Parsed:
     """Turn lines into films, rejecting those that do not start with an id."""
-    accepted = fields.catalogue_item_id(F.col("line")).isNotNull()
-    return Parsed(
-        rows=split_catalogue_lines(lines.where(accepted)),
-        rejected=lines.where(~accepted).withColumn("reason", F.lit("item_id")),
-    )
+    return _parse(lines, film_record(), F.lit("item_id"))

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from starmill.plans import evaluation, evaluation_sql, ingest
-from starmill.sources.archives import unpack
+from starmill.sources.archives import parse_releases, unpack
 from tests import odd_data, plain_parsing
 from tests.support import (
     Stop,
@@ -67,7 +67,8 @@ def test_no_corruption_of_an_archive_stops_the_job_or_gives_part_of_it(spark):
 
 def test_one_large_archive_is_parsed_by_many_tasks(spark):
     content = zipped({"ratings.dat": "".join(f"{k}::1::3::4\n" for k in range(20_000))})
-    releases = unpack(frame(spark, [(1, "a.zip", content)], "release_archives"), block_bytes=2000)
+    uploads = frame(spark, [(1, "a.zip", content)], "release_archives")
+    releases = parse_releases(uploads, block_bytes=2000)
     loads = releases.ratings().selectExpr("input_file_name() AS part").groupBy("part").count()
     assert max(load for _, load in loads.collect()) < 10_000
 
@@ -114,3 +115,15 @@ def test_a_folder_of_zips_becomes_the_ledger_despite_a_stop(spark, tmp_path, mon
     assert file.read_text().startswith("step\tmethod\trmse\trmse_drop\ttotal_drop\n1\tmean\t")
     broken = spark.read.parquet(str(output / "broken_archives")).select("file_name")
     assert_rows(broken, [("club-6.zip",), ("club-7.zip",), ("club-8.zip",)])
+
+
+def test_zips_that_spark_does_not_list_are_reported(spark, tmp_path):
+    releases = tmp_path / "releases"
+    (releases / "_old").mkdir(parents=True)
+    for name in ("a.zip", "_b.zip", ".c.ZIP", "_old/d.zip", "_SUCCESS"):
+        (releases / name).write_bytes(zipped({"ratings.dat": "1::2::3::4"}))
+    (releases / "empty.zip").touch()
+    assert ingest.ingest_release_folder(spark, str(releases), f"{tmp_path}/out").count() == 1
+    broken = spark.read.parquet(f"{tmp_path}/out/broken_archives")
+    expected = [("_b.zip", True), (".c.ZIP", True), ("d.zip", True), ("empty.zip", False)]
+    assert_rows(broken.selectExpr("file_name", "error LIKE 'Hidden%'"), expected)

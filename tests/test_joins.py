@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from starmill.analyses.catalogue import enrich_from_listings
 from starmill.operators.joins import Salting, lookup
 from starmill.session import is_small
 from tests.support import assert_rows, final_plan, frame, largest_task_share, settings
@@ -68,3 +69,13 @@ def test_the_size_of_the_table_chooses_the_join(spark, limit, join):
         total = lookup(rows, {"item_id": table}).agg(F.sum("value"))
         assert set(re.findall(r"\w+Join", final_plan(total))) == {join}
         assert total.first()[0] == 25 * 3999 * 4000
+
+
+def test_a_film_listed_under_very_many_titles_is_spread(spark, many_tasks):
+    ratings = spark.range(20_010).selectExpr("id AS user_id", "id AS item_id")
+    film = "IF(id < 20000, id, 7) AS item_id"
+    listings = spark.range(200_000).selectExpr(film, "hex(id) AS title")
+    joined = enrich_from_listings(ratings, listings)
+    counts = joined.selectExpr("count(*) AS n", "count(DISTINCT title) AS titles")
+    assert_rows(counts, [(200_010, 200_000)])
+    assert largest_task_share(joined) < 0.3

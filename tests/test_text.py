@@ -109,3 +109,10 @@ def test_tsv_has_a_header_and_one_line_per_row(spark, tmp_path):
 def test_tsv_refuses_a_table_whose_rows_could_be_blank_lines(spark, tmp_path):
     with pytest.raises(ValueError, match="blank"):
         write_tsv(frame(spark, [("",)], "title string"), str(tmp_path / "tsv"))
+
+
+def test_only_the_byte_order_mark_that_opens_a_file_is_dropped(spark, tmp_path):
+    (tmp_path / "a.dat").write_text("\ufeff\ufeffone\n\ufefftwo\n", encoding="utf-8")
+    (tmp_path / "b.dat").write_text("\ufeff\nthree", encoding="utf-8")
+    lines = text.read_lines(spark, str(tmp_path)).select("line")
+    assert_rows(lines, zip(["\ufeffone", "\ufefftwo", "", "three"]))
