@@ -1,7 +1,8 @@
 """Mean ratings over time, as the series that the smoothers and polynomial fits take.
 
 In a series, ``x`` is the date of a period in days since 1970-01-01, ``y`` the period's mean
-rating and ``n`` its number of ratings. Periods without ratings are left out.
+rating and ``n`` its number of ratings. Periods without ratings are left out. In a yearly series,
+ratings whose time has no date share a point with a null ``x``.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from starmill.models.effects import rating_totals
 from starmill.operators.joins import join_on
 from starmill.operators.series import deal_out, equations, polynomial_fitted_values
 from starmill.operators.stacking import stack
+from starmill.session import is_small
+from starmill.storage.scratch import materialize
 
 # The degrees of the weekly and the yearly trend, the last date that yearly trends ignore, and the
 # genres whose yearly trend is drawn unless another is asked for.
@@ -51,7 +54,8 @@ def period_means(ratings: DataFrame) -> DataFrame:
     day = F.col("day")
     coarser = {"week": dates.nearest_sunday(day), "year": dates.nearest_new_year(day)}
     days = rating_totals(ratings, _day().alias("day")).withColumns(coarser)
-    means = _series(days.unpivot(["n", "total"], ["day", *coarser], "grain", "x"), "grain")
+    periods = days.unpivot(["n", "total"], ["day", *coarser], "grain", "x")
+    means = _series(periods.withColumn("x", dates.if_datable(F.col("x"))), "grain")
     period = dates.as_date(F.col("x")).alias("period")
     return means.select("grain", period, "n", F.col("y").alias("mean_rating"))
 
@@ -70,9 +74,7 @@ def weekly_means_by_genres(
 
 def _film_years(ratings: DataFrame, after: datetime.date) -> DataFrame:
     recent = ratings.where(F.col("ts") >= (dates.day_number(after) + 1) * dates.SECONDS_PER_DAY)
-    totals = rating_totals(recent, "item_id", dates.nearest_new_year(_day()).alias("x"))
-    # A time beyond the range of dates has no year.
-    return totals.where(F.col("x").isNotNull())
+    return rating_totals(recent, "item_id", dates.nearest_new_year(_day()).alias("x"))
 
 
 def yearly_means_by(
@@ -89,8 +91,14 @@ def yearly_means_of(
     value: str | None,
     after: datetime.date = TREND_START,
 ) -> DataFrame:
-    """That series for the films whose title or genres is exactly ``value``; empty for None."""
-    films = catalogue.where(F.col(column) == F.lit(value))
+    """That series for the films whose title or genres is exactly ``value``; empty for None.
+
+    The films' ids are stored, so that their true size is known. If they fit a broadcast, they pick
+    out the ratings as those are read. Otherwise each film is summed first, so that none is hot.
+    """
+    films = materialize(catalogue.where(F.col(column) == F.lit(value)).select("item_id"), "segment")
+    if is_small(films):
+        return _series(_film_years(ratings.join(films, "item_id", "left_semi"), after))
     return _series(_film_years(ratings, after).join(films, "item_id", "left_semi"))
 
 

@@ -2,6 +2,10 @@
 
 Times are seconds since 1970-01-01 UTC, and a *day* is a number of days since then. Days stay
 numbers while they serve as keys or as the x of a trend; ``as_date`` turns them into dates.
+
+A time over five million years from 1970, such as one logged in microseconds, has no date. A result
+by date gathers all such ratings under one null date. A fit over years has no place to show them,
+and fails with a message that says so.
 """
 
 from __future__ import annotations
@@ -16,6 +20,8 @@ _EPOCH = datetime.date(1970, 1, 1)
 _FIRST_SUNDAY = 3
 # From this many days into a year, leap or not, the next 1 January is at least as near as the last.
 _HALF_YEAR = 183
+# A little inside the range of the date type, so that the nearest 1 January is a date as well.
+_FURTHEST_DAY = 2 * 10**9
 
 
 def day_number(date: datetime.date) -> int:
@@ -30,7 +36,12 @@ def day_of(seconds: Column) -> Column:
 
 def as_date(day: Column) -> Column:
     """A day as a date; null if it lies beyond the range of dates."""
-    return F.date_from_unix_date(day.try_cast("int"))
+    return F.date_from_unix_date(F.when(F.abs(day) <= _FURTHEST_DAY, day).cast("int"))
+
+
+def if_datable(day: Column) -> Column:
+    """A day as it is; null if it lies beyond the range of dates."""
+    return F.when(as_date(day).isNotNull(), day)
 
 
 def year_of(seconds: Column) -> Column:

@@ -42,9 +42,13 @@ def backtest_by_year(ratings: DataFrame, penalty: float = PENALTY) -> DataFrame:
     All years are fitted in one pass. A rating takes part in its own year, as a test row, and in
     each later year in which its user is active, as a training row. Summing both kinds per user and
     year gives the user's effect and squared error together, so no user effect is joined back.
+
+    Ratings whose time has no date can neither train nor be tested. If there are any, a row with a
+    null ``rating_year`` gives their number.
     """
     rows = ratings.select("user_id", "item_id", "rating", year_of(F.col("ts")).alias("year"))
-    film_years = materialize(rating_totals(rows, "item_id", "year"), "film-years").dropna()
+    totals = materialize(rating_totals(rows, "item_id", "year"), "film-years")
+    film_years = totals.where("year IS NOT NULL")
     user_years = rating_totals(rows, "user_id", "year").groupBy("user_id")
     activity = user_years.agg(F.sum("n").alias("n"), F.collect_list("year").alias("active"))
     counted = {
@@ -76,8 +80,10 @@ def backtest_by_year(ratings: DataFrame, penalty: float = PENALTY) -> DataFrame:
         F.expr("sum(IF(tested, r * r, 0)) AS rr"),
     )
     squares = "sum(rr + coalesce(n * b_u * b_u - 2 * b_u * r, 0))"
-    return users.groupBy(F.col("target").alias("rating_year"), "n_train").agg(
+    tested = users.groupBy(F.col("target").alias("rating_year"), "n_train").agg(
         F.sum("n").alias("n"),
         F.expr("sum(IF(b_u IS NULL, n, new_films)) AS n_cold"),
         F.expr(f"sqrt(greatest({squares}, 0) / sum(n)) AS rmse"),
     )
+    undated = totals.where("year IS NULL").groupBy(F.col("year").alias("rating_year"))
+    return tested.unionByName(undated.agg(F.sum("n").alias("n")), allowMissingColumns=True)

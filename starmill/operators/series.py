@@ -35,6 +35,10 @@ SUMMARY_SCHEMA = (
 _CURVE_SCHEMA = "point int, x double, fitted double, low double, high double, edf double"
 # A local quadratic needs this many neighbours to be well determined.
 _LOESS_NEIGHBOURS = 7
+_UNDATED = (
+    "some ratings have a ts beyond the range of dates, perhaps one that is not in seconds;"
+    " rating_means_by_period counts them under a null period"
+)
 
 SeriesFunction = Callable[[np.ndarray, np.ndarray], dict[str, Sequence]]
 
@@ -45,9 +49,17 @@ def deal_out(series: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def map_series(
-    series: DataFrame, by: Sequence[str], function: SeriesFunction, schema: str, min_points: int
+    series: DataFrame,
+    by: Sequence[str],
+    function: SeriesFunction,
+    schema: str,
+    min_points: int,
+    skip_undated: bool = False,
 ) -> DataFrame:
-    """Turn each series of at least ``min_points`` into rows: its keys and ``function(x, y)``."""
+    """Turn each series of at least ``min_points`` into rows: its keys and ``function(x, y)``.
+
+    A point with a null ``x`` is an error, unless the caller shows it and asks to ``skip_undated``.
+    """
     added = StructType.fromDDL(schema)
     added_fields = list(to_arrow_schema(added))
 
@@ -66,7 +78,10 @@ def map_series(
             yield pa.record_batch(columns)
 
     series = deal_out(series, by)
-    points = F.expr("sort_array(collect_list(struct(double(x) AS x, double(y) AS y))) AS points")
+    point = F.when(F.isnotnull("x"), F.expr("struct(double(x) AS x, double(y) AS y)"))
+    if not skip_undated:
+        point = point.otherwise(F.raise_error(_UNDATED))
+    points = F.sort_array(F.collect_list(point)).alias("points")
     packed = series.groupBy(*by).agg(points).where(F.size("points") >= max(min_points, 1))
     output = StructType([*(series.schema[key] for key in by), *added])
     return packed.select(*by, "points.x", "points.y").mapInArrow(apply, output)
@@ -155,12 +170,13 @@ def orthogonal_fits(series: DataFrame, degree: int, by: Sequence[str] = ()) -> D
 
 
 def polynomial_fitted_values(series: DataFrame, degree: int, by: Sequence[str] = ()) -> DataFrame:
-    """``x`` and the polynomial's ``fitted`` value at each point of every long enough series."""
+    """``x`` and the polynomial's ``fitted`` value at each dated point of long enough series."""
 
     def evaluate(x: np.ndarray, y: np.ndarray) -> dict[str, Sequence]:
         return {"x": x.tolist(), "fitted": polynomial.fit(x, y, degree).fitted.tolist()}
 
-    return map_series(series, by, evaluate, "x double, fitted double", degree + 1)
+    schema = "x double, fitted double"
+    return map_series(series, by, evaluate, schema, degree + 1, skip_undated=True)
 
 
 def equations(

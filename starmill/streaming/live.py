@@ -145,7 +145,7 @@ def live_user_distributions(feed: DataFrame, folder: str) -> LiveTable:
 def live_weekly_means(feed: DataFrame, folder: str) -> LiveTable:
     """The mean rating by the week in which users rated; a late event corrects its past week."""
     events = _counted_events(feed, "rating", "ts")
-    weeks = events.groupBy(dates.week_of_day(F.col("ts")).alias("week"))
+    weeks = events.groupBy(dates.if_datable(dates.week_of_day(F.col("ts"))).alias("week"))
     means = weeks.agg(F.count("*").alias("n"), F.avg("rating").alias("mean_rating"))
     table = _live_aggregate(means, "week", folder)
     sunday = dates.as_date(F.col("week"))
