@@ -25,25 +25,28 @@ from starmill.storage.scratch import materialize
 
 # A year's share of the event is pulled towards the overall share by this many imaginary ratings.
 _YEAR_PRIOR_ROWS = 200
-# Features are cut to this range and, for training, to this step. That leaves a bounded number of
-# distinct rows, so the regression's iterations never touch the ratings.
-_FEATURE_LIMIT = 4.0
-_FEATURE_STEP = 0.1
+FEATURE_LIMIT = 4.0
+FEATURE_STEP = 0.1
 _RIDGE = 1e-4
 _MAX_LOG_ODDS = 15.0
 
 
 @dataclass(frozen=True)
 class EventModel:
-    """Lookup ``tables`` of the features, and the regression's ``weights`` on them by name."""
+    """Lookup ``tables`` of the features, and the regression's ``weights`` on them by name.
+
+    Features count as at most ``feature_limit`` either way, as they did in training.
+    """
 
     tables: Mapping[str, DataFrame]
     weights: Mapping[str, float]
     intercept: float
+    feature_limit: float
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``probability``, which lies strictly between 0 and 1 and ignores ``rating``."""
-        terms = (weight * _feature(name) for name, weight in self.weights.items())
+        limit = self.feature_limit
+        terms = (weight * _feature(name, limit) for name, weight in self.weights.items())
         log_odds = clamp(sum(terms, F.lit(self.intercept)), -_MAX_LOG_ODDS, _MAX_LOG_ODDS)
         probability = (1 / (1 + F.exp(-log_odds))).alias("probability")
         return lookup(_with_year(rows), self.tables).select(*rows.columns, probability)
@@ -53,12 +56,9 @@ def _with_year(rows: DataFrame) -> DataFrame:
     return rows.withColumn("year", year_of(F.col("ts")))
 
 
-def _feature(name: str) -> Column:
-    return clamp(F.coalesce(name, F.lit(0.0)), -_FEATURE_LIMIT, _FEATURE_LIMIT)
-
-
-def _coarse_feature(name: str) -> Column:
-    return (F.rint(_feature(name) / _FEATURE_STEP) * _FEATURE_STEP).alias(name)
+def _feature(name: str, limit: float, step: float = 0.0) -> Column:
+    value = clamp(F.coalesce(name, F.lit(0.0)), -limit, limit)
+    return F.rint(value / step) * step if step else value
 
 
 def _year_lifts(train: DataFrame) -> DataFrame:
@@ -71,12 +71,24 @@ def _year_lifts(train: DataFrame) -> DataFrame:
 
 
 def fit_event_model(
-    train: DataFrame, event_rating: float = EVENT_RATING, penalty: float = PENALTY
+    train: DataFrame,
+    event_rating: float = EVENT_RATING,
+    penalty: float = PENALTY,
+    feature_limit: float = FEATURE_LIMIT,
+    feature_step: float = FEATURE_STEP,
 ) -> EventModel:
-    """Learn the probability that a rating equals ``event_rating``."""
+    """Learn the probability that a rating equals ``event_rating``.
+
+    Features are held within ``feature_limit`` either way and, for training, rounded to multiples of
+    ``feature_step``. Every rating counts, but only a bounded number of distinct rows is left for
+    the regression to iterate over. The defaults suit a five-star scale. An infinite limit and a
+    step of 0 fit on the exact features, at the cost of iterating over all ratings.
+    """
+    if feature_limit <= 0 or feature_step < 0:
+        raise ValueError("feature_limit must be positive, and feature_step not negative")
     model = fit_effects(train, penalty=penalty)
     if model.n == 0:
-        return EventModel({}, {}, 0.0)
+        return EventModel({}, {}, 0.0, feature_limit)
     train = _with_year(train).withColumn("label", (F.col("rating") == event_rating).cast("double"))
     tables = {
         "item_id": model.effects["item_id"].selectExpr("item_id", "b_i", "n AS item_n"),
@@ -95,8 +107,9 @@ def fit_event_model(
         "lift": F.col("lift"),
     }
     rows = lookup(train, tables, counts=model.effects).withColumns(features)
-    cells = materialize(rows.groupBy("label", *map(_coarse_feature, features)).count(), "features")
+    rounded = [_feature(name, feature_limit, feature_step).alias(name) for name in features]
+    cells = materialize(rows.groupBy("label", *rounded).count(), "features")
     regression = LogisticRegression(weightCol="count", regParam=_RIDGE, tol=1e-5, family="binomial")
     fitted = regression.fit(cells.withColumn("features", array_to_vector(F.array(*features))))
     weights = dict(zip(features, fitted.coefficients.toArray().tolist()))
-    return EventModel(tables, weights, fitted.intercept)
+    return EventModel(tables, weights, fitted.intercept, feature_limit)

@@ -9,7 +9,7 @@ BINS = 30
 # A value this close above a bin's upper edge, in bin widths, still belongs to the bin.
 _EDGE_ALLOWANCE = 1e-8
 # Means of equal values can differ in their last digits; such a range is no range.
-_NOISE = 1e-9
+_NOISE = 1e-12
 
 
 def _bin_of(value: Column, width: Column) -> Column:
@@ -20,7 +20,8 @@ def histogram(rows: DataFrame, column: str, bins: int = BINS, min_values: int =
     """Count ``column`` in right-closed bins that are centred on the multiples of their width.
 
     The width is the range over ``bins - 1``. Returns ``bin``, ``center`` and ``n``, empty bins
-    included; nothing if there are fewer than ``min_values`` values or all are equal.
+    included; nothing if there are fewer than ``min_values`` values or all are equal. Values count
+    as equal if they differ only by rounding: by 1e-12 of their size, or of 1 if they are smaller.
     """
     if bins < 2:
         raise ValueError("a histogram needs at least two bins")

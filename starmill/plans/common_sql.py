@@ -100,7 +100,7 @@ WITH {tables},
 xs AS MATERIALIZED ({values}),
 width AS (
     SELECT (max(x) - min(x)) / 29 AS w FROM xs
-    HAVING count(*) >= {min_values} AND max(x) - min(x) > 1e-9
+    HAVING count(*) >= {min_values} AND max(x) - min(x) > 1e-12
 ),
 binned AS (SELECT ceil(x / w - 0.5 - 1e-8)::BIGINT AS bin FROM xs, width),
 bins AS (SELECT unnest(generate_series(min(bin), max(bin))) AS bin FROM binned)

@@ -75,6 +75,7 @@ def test_histogram_needs_enough_values_that_differ(spark):
     assert histogram(spark.range(99), "id", min_values=100).isEmpty()
     assert histogram(spark.range(100), "id", min_values=100).count() == 30
     assert histogram(frame(spark, zip([3.7, 3.7 * 3 / 3]), "x double"), "x").isEmpty()
+    assert histogram(frame(spark, zip([0.0, 1e-10]), "x double"), "x").count() == 30
 
 
 def test_summary_interpolates_and_skips_empty_tables(spark):
