@@ -80,9 +80,9 @@ def errors_by_week_rule(
     """
     scored = model.limited_to(ALL_EFFECTS[:-1]).predict(validation, catalogue)
     for rule, week_of in WEEK_RULES.items():
-        # There is at most one week effect for each week of the calendar.
-        weeks = F.broadcast(model.effects["week"].select("week", F.col("b_w").alias(rule)))
-        scored = scored.withColumn("week", week_of(F.col("ts"))).join(weeks, "week", "left")
+        weeks = model.effects["week"].select("week", F.col("b_w").alias(rule))
+        scored = scored.withColumn("week", week_of(F.col("ts")))
+        scored = lookup(scored, {"week": weeks}, counts=model.effects)
 
     def record(rule: str) -> Column:
         error = _error(F.col("prediction") + F.col(rule))

@@ -20,7 +20,7 @@ from starmill.models.effects import ITEM, PENALTY, fit_effects
 from starmill.models.matrix import OTHER_SIDE, RatingMatrix
 from starmill.operators.joins import lookup
 from starmill.operators.split import SEED
-from starmill.storage.scratch import materialize
+from starmill.storage.scratch import materialize, release
 
 
 @dataclass(frozen=True)
@@ -91,7 +91,10 @@ def fit_factors(
     penalties = [effect_penalty] + [factor_penalty] * rank
     ids = [F.col(key).cast("long") for key in OTHER_SIDE]
     with RatingMatrix(train.select(*ids, (F.col("rating") - start.mu).alias("centred"))) as matrix:
+        superseded = []
         for _ in range(iterations):
             users = _refit(matrix, "user_id", items, penalties)
+            release(*superseded)
             items = _refit(matrix, "item_id", users, penalties)
+            superseded = [users, items]
     return FactorModel(start.mean, rank, users, items)

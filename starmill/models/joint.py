@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starmill.models.effects import EFFECT_NAMES, PENALTY, EffectModel
 from starmill.models.matrix import RatingMatrix
-from starmill.storage.scratch import materialize
+from starmill.storage.scratch import materialize, release
 
 logger = logging.getLogger(__name__)
 
@@ -38,7 +38,7 @@ def _shrunk_mean(value: Column | str, penalty: float) -> Column:
 
 
 def _start(matrix: RatingMatrix, penalty: float) -> DataFrame:
-    """Per film: ``n``, ``margin``, ``diagonal``, and the best common ``x`` with its remainder."""
+    """Per film: ``n``, ``margin``, ``diagonal``, and the ``remainder`` if all effects are 0."""
     pull = (1 / (F.count("*") + penalty)).alias("pull")
     users = matrix.by("user_id").groupBy("user_id")
     users = materialize(users.agg(_shrunk_mean("centred", penalty).alias("b_u"), pull), "users")
@@ -50,6 +50,12 @@ def _start(matrix: RatingMatrix, penalty: float) -> DataFrame:
         F.sum(F.col("centred") - F.col("b_u")).alias("remainder"),
     )
     films = materialize(films, "films")
+    release(users)
+    return films
+
+
+def _levelled(films: DataFrame) -> DataFrame:
+    """Give all films the best common ``x``."""
     level = films.selectExpr("coalesce(sum(remainder) / sum(margin), 0)").first()[0]
     remainder = F.col("remainder") - level * F.col("margin")
     return films.withColumns({"x": F.lit(level), "remainder": remainder, "step": F.lit(0.0)})
@@ -59,19 +65,24 @@ def _with_product(matrix: RatingMatrix, films: DataFrame, penalty: float) -> Dat
     """Add ``product``, the system's matrix times the column ``step``."""
     rows = matrix.with_values("item_id", films.select("item_id", "step"))
     users = rows.groupBy("user_id").agg(_shrunk_mean("step", penalty).alias("echo"))
-    rows = matrix.with_values("user_id", materialize(users, "users"))
+    users = materialize(users, "users")
+    rows = matrix.with_values("user_id", users)
     films = films.join(rows.groupBy("item_id").agg(F.sum("echo").alias("echo")), "item_id")
     product = (F.col("n") + penalty) * F.col("step") - F.col("echo")
-    return materialize(films.withColumn("product", product).drop("echo"), "films")
+    films = materialize(films.withColumn("product", product).drop("echo"), "films")
+    release(users)
+    return films
 
 
 def _approximations(matrix: RatingMatrix, penalty: float) -> Iterator[tuple[DataFrame, float]]:
     """Ever better film effects ``x``, each with a bound on its distance from the minimum.
 
     Raising all films and lowering all users barely changes the fit, which would make that the
-    slowest direction. ``_start`` settles it, and ``shift`` keeps every later step clear of it.
+    slowest direction. ``_levelled`` settles it, and ``shift`` keeps every later step clear of it.
+    Each table stays readable until the next is asked for.
     """
-    films, last_size = _start(matrix, penalty), None
+    stored = _start(matrix, penalty)
+    films, last_size = _levelled(stored), None
     while True:
         bound, size, shift = films.selectExpr(
             "coalesce(max(abs(remainder) / margin), 0)",
@@ -85,6 +96,8 @@ def _approximations(matrix: RatingMatrix, penalty: float) -> Iterator[tuple[Data
         momentum = size / last_size if last_size else 0.0
         step = F.col("remainder") / F.col("diagonal") - shift + momentum * F.col("step")
         films, last_size = _with_product(matrix, films.withColumn("step", step), penalty), size
+        release(stored)
+        stored = films
         length = size / films.selectExpr("sum(step * product)").first()[0]
         films = films.withColumns(
             {
@@ -94,15 +107,19 @@ def _approximations(matrix: RatingMatrix, penalty: float) -> Iterator[tuple[Data
         )
 
 
-def _effect_tables(matrix: RatingMatrix, films: DataFrame, penalty: float) -> dict[str, DataFrame]:
+def _best_users(matrix: RatingMatrix, films: DataFrame, penalty: float) -> DataFrame:
     rows = matrix.with_values("item_id", films.select("item_id", "x"))
     users = rows.groupBy("user_id").agg(
         F.count("*").alias("n"), _shrunk_mean(F.col("centred") - F.col("x"), penalty).alias("x")
     )
+    return materialize(users, "users")
+
+
+def _effect_tables(films: DataFrame, users: DataFrame, penalty: float) -> dict[str, DataFrame]:
     residual_sum = (F.col("x") * (F.col("n") + penalty)).alias("residual_sum")
     return {
         key: table.select(key, "n", residual_sum, F.col("x").alias(EFFECT_NAMES[key]))
-        for key, table in (("item_id", films), ("user_id", materialize(users, "users")))
+        for key, table in (("item_id", films), ("user_id", users))
     }
 
 
@@ -126,9 +143,11 @@ def fit_jointly(
         for films, bound in islice(_approximations(matrix, penalty), max_iterations + 1):
             if bound > tolerance * scale:
                 continue
-            model = EffectModel(mean, n, penalty, _effect_tables(matrix, films, penalty))
+            users = _best_users(matrix, films, penalty)
+            model = EffectModel(mean, n, penalty, _effect_tables(films, users, penalty))
             smallest = model.item_and_user_rows().agg(F.min(F.abs(mu + F.col("effect")))).first()[0]
             scale = max((smallest or 0.0) / (1 + tolerance), _SMALLEST_SCALE)
             if bound <= tolerance * scale:
                 return model
+            release(users)
     raise NotSettledError(f"effects may still be off by {bound:.3g} after {max_iterations} steps")

@@ -1,5 +1,7 @@
 """Models that SQL cannot state, checked against exact solutions or by their held-out accuracy."""
 
+import math
+
 import numpy as np
 import pytest
 
@@ -10,6 +12,7 @@ from starmill.models.one_star import fit_event_model
 from starmill.plans import effects, evaluation, probability
 from starmill.plans.common_sql import SPLIT, USED, item_user_model
 from starmill.sources.tables import read_usable_ratings
+from starmill.storage import scratch
 from tests.support import assert_rows, frame, largest_task_share, rows_of, run_sql
 
 
@@ -130,3 +133,25 @@ def test_an_absurd_rating_does_not_stop_the_factor_model(spark):
     ratings = frame(spark, [*CHAIN, (1, 1, 1e18, 0)], "ratings")
     predictions = fit_factors(ratings, iterations=1).predict(ratings).toPandas().prediction
     assert np.isfinite(predictions).all()
+
+
+@pytest.mark.parametrize("fit", [fit_jointly, fit_factors])
+def test_iterative_fits_keep_only_their_last_tables(spark, odd_dir, tmp_path, monkeypatch, fit):
+    held = []
+
+    def shared_folder(_):
+        held.append(len(list(tmp_path.iterdir())))
+        return str(tmp_path)
+
+    monkeypatch.setattr(scratch, "shared_folder", shared_folder)
+    ratings = read_usable_ratings(spark, odd_dir)
+    model = fit(ratings)
+    assert len(held) > 8 and max(held) <= 3
+    assert model.predict(ratings).dropna(subset="prediction").count() == ratings.count()
+
+
+def test_rounded_one_star_features_give_nearly_the_exact_fit(spark, odd_dir):
+    ratings = read_usable_ratings(spark, odd_dir)
+    exact = fit_event_model(ratings, feature_limit=math.inf, feature_step=0)
+    rounded = fit_event_model(ratings)
+    assert exact.weights != rounded.weights == pytest.approx(exact.weights, abs=0.1)
