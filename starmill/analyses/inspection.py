@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.analyses.catalogue import per_film
 from starmill.operators.columns import profile
-from starmill.operators.ranking import both_ends
+from starmill.operators.ranking import both_ends, first_rows
 from starmill.operators.stacking import one_row_each, stack
-from starmill.sources.tables import RATING_COLUMNS
+from starmill.sources.tables import RATING_COLUMNS, RATING_SCALE
 
-# The ratings that the service offers: half a star to five stars.
-RATING_SCALE = tuple(halves / 2 for halves in range(1, 11))
+_RATING_ORDER = ["user_id", "item_id", "ts", "rating"]
 
 
 def profile_tables(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -46,10 +46,39 @@ def head_and_tail(table: DataFrame, order: Sequence[str], k: int = 6) -> DataFra
 
 def rating_head_and_tail(ratings: DataFrame, catalogue: DataFrame, k: int = 6) -> DataFrame:
     """Both ends of the ratings by user, film and time, with titles and genres."""
-    ends = head_and_tail(ratings, ["user_id", "item_id", "ts", "rating"], k)
+    ends = head_and_tail(ratings, _RATING_ORDER, k)
     return ends.join(catalogue, "item_id", "left").select(*ends.columns, "title", "genres")
 
 
+def first_ratings(ratings: DataFrame, catalogue: DataFrame, k: int = 6) -> DataFrame:
+    """The first ``k`` usable ratings by user, film and time, with titles and genres."""
+    firsts = first_rows(ratings.select(*RATING_COLUMNS), _RATING_ORDER, k)
+    titled = firsts.join(catalogue, "item_id", "left").orderBy("place")
+    return titled.select(*RATING_COLUMNS, "title", "genres")
+
+
+def column_overview(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Type, row count, null count and exact distinct count of the columns of the titled ratings.
+
+    What belongs to the film is counted on one row per film, so no text is copied to every rating.
+    """
+    types = dict([*ratings.select(*RATING_COLUMNS).dtypes, *catalogue.dtypes])
+
+    def record(name: str) -> Column:
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(list(types).index(name) + 1).alias("column_no"),
+            F.lit(types[name]).alias("data_type"),
+            F.zeroifnull(F.sum("n")).alias("n_rows"),
+            F.zeroifnull(F.sum(F.when(F.isnull(name), F.col("n")))).alias("n_null"),
+            F.count_distinct(name).alias("n_distinct"),
+        )
+
+    own = [record(name) for name in types if name not in catalogue.columns]
+    of_films = one_row_each(per_film(ratings, catalogue), list(map(record, catalogue.columns)))
+    return one_row_each(ratings.withColumn("n", F.lit(1)), own).union(of_films)
+
+
 def quality_report(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     """``n_rows`` for each ``check_name``. A row may fail several checks."""
     n, rating = F.col("n"), F.col("rating")

@@ -15,6 +15,7 @@ from starmill.analyses.popularity import TOP, counts_by
 from starmill.operators.boxplots import boxplots, flag_outliers, group_quartiles
 from starmill.operators.joins import join_on, lookup
 from starmill.operators.ranking import first_rows, number_rows, top_with_ties
+from starmill.session import is_tiny
 from starmill.storage.scratch import materialize
 
 _BOX_KEYS = ("title", "genres", "place")
@@ -33,7 +34,9 @@ def _chosen_value_counts(
     titles = choose(counts_by(films, "title")).select("title", "place")
     chosen = lookup(films.drop("n"), {"title": titles}, likely_small=True).dropna(subset="place")
     placed = lookup(values, {"item_id": chosen}, likely_small=True).dropna(subset="place")
-    return materialize(counts_by(placed, *_BOX_KEYS, "rating"), "title-values")
+    counts = materialize(counts_by(placed, *_BOX_KEYS, "rating"), "title-values")
+    # Twenty titles are usually a few hundred rows, and in one partition those need no shuffle.
+    return counts.coalesce(1) if is_tiny(counts) else counts
 
 
 def _top_value_counts(values: DataFrame, catalogue: DataFrame, k: int) -> DataFrame:

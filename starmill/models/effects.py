@@ -13,9 +13,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.dates import week_of_day, week_of_instant
+from starmill.functions.dates import as_date, week_of_day, week_of_instant
 from starmill.operators.joins import lookup
-from starmill.storage.scratch import materialize
+from starmill.session import is_small
+from starmill.storage.scratch import materialize, release
 
 # Every key that can have an effect, in the usual order of fitting, with the effect's column name.
 EFFECT_NAMES = {"item_id": "b_i", "user_id": "b_u", "genres": "b_g", "week": "b_w"}
@@ -60,6 +61,11 @@ class EffectModel:
         users = self.effects["user_id"].selectExpr("'user'", "user_id", "n", "b_u")
         return items.union(users).toDF("kind", "id", "n", "effect")
 
+    def weeks_by_date(self) -> DataFrame:
+        """``week`` as a date, ``n`` and ``b_w``. Weeks that have no date share one null row."""
+        weeks = self.effects["week"].groupBy(as_date(F.col("week")).alias("week"))
+        return weeks.agg(F.sum("n").alias("n"), F.expr("sum(n * b_w) / sum(n) AS b_w"))
+
     def attach(
         self, rows: DataFrame, catalogue: DataFrame | None = None, week_rule: str = "instant"
     ) -> DataFrame:
@@ -131,6 +137,29 @@ def _leftover_totals(
     return materialize(totals.agg(F.sum("n").alias("n"), leftover), "effects")
 
 
+def with_film_sums(
+    train: DataFrame, model: EffectModel, catalogue: DataFrame | None = None
+) -> DataFrame:
+    """Prepare the rows that ``model`` was fitted on for several more passes that need their films.
+
+    If the film tables fit a broadcast, joining them again costs little, and this is just ``train``.
+    Otherwise the rows are joined once and stored, with ``item_n``, ``item_sum`` and their genres.
+    """
+    films = model.limited_to(ITEM).effects["item_id"]
+    tables = [films.selectExpr("item_id", "n AS item_n", "residual_sum AS item_sum")]
+    if catalogue is not None and "genres" not in train.columns:
+        tables.append(catalogue.select("item_id", "genres"))
+    if "item_sum" in train.columns or all(map(is_small, tables)):
+        return train
+    return materialize(lookup(train, {"item_id": tables}, counts=model.effects), "with-films")
+
+
+def _cells(train: DataFrame, keys: Sequence[str]) -> DataFrame:
+    if "week" in keys:
+        train = train.withColumn("week", week_of_day(F.col("ts")))
+    return train.withColumns({"n": F.lit(1), "total": F.col("rating")})
+
+
 def fit_effects(
     train: DataFrame,
     keys: Sequence[str] = ITEM_AND_USER,
@@ -148,13 +177,10 @@ def fit_effects(
         raise ValueError(f"keys must be distinct ones of {ALL_EFFECTS}, not {keys}")
     if penalty < 0:
         raise ValueError(f"the penalty must not be negative, but is {penalty}")
-    if "week" in keys:
-        train = train.withColumn("week", week_of_day(F.col("ts")))
-    cells = train.withColumns({"n": F.lit(1), "total": F.col("rating")})
 
     first = keys[0]
     if reuse is None:
-        sums = _leftover_totals(cells, [first], {}, catalogue)
+        sums = _leftover_totals(_cells(train, keys), [first], {}, catalogue)
         n, mean = sums.selectExpr("coalesce(sum(n), 0)", "sum(total) / sum(n)").first()
         sums = centred_totals(sums, F.lit(mean).cast("double"))
     else:
@@ -164,7 +190,13 @@ def fit_effects(
         return sums.select(key, "n", "residual_sum", shrunk(penalty).alias(EFFECT_NAMES[key]))
 
     effects = {first: effect_table(first, sums)}
-    still_in_cells = dict(effects)
+    rows = train
+    if first == "item_id" and len(keys) > 2:
+        rows = with_film_sums(train, EffectModel(mean, n, penalty, effects), catalogue)
+    cells, still_in_cells = _cells(rows, keys), dict(effects)
+    if first == "item_id" and "item_sum" in rows.columns:
+        b_i = F.col("item_sum") / (F.col("item_n") + penalty)
+        cells, still_in_cells = cells.withColumn("total", F.col("total") - b_i), {}
     for position, key in enumerate(keys[1:], start=1):
         if set(keys[position:]) == _COARSE_KEYS:
             cells = _leftover_totals(cells, keys[position:], still_in_cells, catalogue)
@@ -172,6 +204,8 @@ def fit_effects(
         totals = _leftover_totals(cells, [key], still_in_cells, catalogue)
         sums = centred_totals(totals, F.lit(mean).cast("double"))
         effects[key] = still_in_cells[key] = effect_table(key, sums)
+    if rows is not train:
+        release(rows)
     return EffectModel(mean, n, penalty, effects)
 
 

@@ -61,11 +61,13 @@ def _item_terms(mean: Column, residual_sum: Column, n: Column) -> dict[str, Colu
 def _with_item_terms(
     rows: DataFrame, model: EffectModel, users: DataFrame | None = None, is_train: bool = False
 ) -> DataFrame:
-    items = model.limited_to(ITEM).effects["item_id"].select("item_id", "n", "residual_sum")
-    tables = {"item_id": items} if users is None else {"item_id": items, "user_id": users}
-    counts = model.effects if is_train else None
-    joined = lookup(rows.select("user_id", "item_id", "rating"), tables, counts)
-    return joined.withColumns(_item_terms(model.mu, F.col("residual_sum"), F.col("n")))
+    tables = {} if users is None else {"user_id": users}
+    if "item_sum" not in rows.columns:
+        items = model.limited_to(ITEM).effects["item_id"]
+        sums = items.selectExpr("item_id", "n AS item_n", "residual_sum AS item_sum")
+        rows, tables = rows.select("user_id", "item_id", "rating"), {"item_id": sums, **tables}
+    joined = lookup(rows, tables, model.effects if is_train else None)
+    return joined.withColumns(_item_terms(model.mu, F.col("item_sum"), F.col("item_n")))
 
 
 def _user_sums(rows: DataFrame, keys: Sequence[str], penalties: Sequence[float]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.operators.stacking import stack
+from starmill.session import is_tiny
 from starmill.storage.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -54,7 +55,11 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
 
     Each task sorts and numbers one range, and then the sizes of the ranges before it are added.
     Equal rows are told apart by their input partition, so many copies of one row spread too.
+    A table that is known to be tiny is simply numbered in one task.
     """
+    if is_tiny(rows):
+        ordered = rows.coalesce(1).sortWithinPartitions(*order)
+        return ordered.withColumn(name, F.monotonically_increasing_id() + 1)
     order = [*order, "_origin"]
     ranges = materialize(
         rows.withColumn("_origin", F.spark_partition_id())

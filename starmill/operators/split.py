@@ -11,22 +11,22 @@ from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import lookup
 from starmill.operators.ranking import Order, number_rows
-from starmill.operators.selection import quantile_ranks, select_ranks
+from starmill.operators.selection import Selection, Span, quantile_ranks, select_ranks
 from starmill.operators.stacking import stack
-from starmill.sources.tables import is_usable
+from starmill.sources.tables import RATING_SCALE, is_usable
 from starmill.storage.scratch import materialize
 
 HOLDOUT_SHARE = 0.1
 SEED = 1
 
 _ROW_KEY = ("user_id", "item_id", "ts")
-_STRATUM_QUANTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
-# Where to look for those quantiles first; ratings outside this range only cost a further pass.
+_QUARTILES = (0.25, 0.5, 0.75)
+# Where to look for those first; ratings outside this range only cost a further pass.
 _USUAL_RATINGS = (0.0, 10.0)
 # A row's draw is this many leading digits of its digest; the whole digest settles equal draws.
 _DRAW_DIGITS = 7
@@ -60,14 +60,46 @@ def stable_holdout(ratings: DataFrame, share: float = HOLDOUT_SHARE, seed: int =
     return ratings.withColumn("is_holdout", ticket < round(share * tickets))
 
 
-def _strata(drawn: DataFrame) -> tuple[Column, int]:
-    """Number the right-closed intervals between the distinct rating quartiles; count the rows."""
-    values = drawn.selectExpr("0 AS series", "rating AS value", "1L AS n")
-    found = select_ranks(values, quantile_ranks(_STRATUM_QUANTILES), _USUAL_RATINGS).get(0)
-    if found is None:
-        return F.lit(1), 0
-    inner = sorted({found.quantile(p) for p in _STRATUM_QUANTILES})[1:-1]
-    return sum(((F.col("rating") > edge).cast("int") for edge in inner), F.lit(1)), found.n
+def _tally() -> Column:
+    """Aggregate: the ratings' count and extremes, and how many lie below and at each half star."""
+    runs = (
+        f"struct({stars}D, {stars}D, count_if(rating < {stars}D), count_if(rating = {stars}D))"
+        for stars in RATING_SCALE
+    )
+    return F.expr(f"struct(count(*), min(rating), max(rating), array({', '.join(runs)})) AS tally")
+
+
+def _breaks(drawn: DataFrame, tally: Row) -> list[float]:
+    """The distinct quartiles and extremes of the ratings.
+
+    Quartiles nearly always fall on half stars, and then the tally settles them without a pass.
+    """
+    n, lowest, highest, runs = tally
+    if n == 0:
+        return []
+    ranks = quantile_ranks(_QUARTILES)
+    at = {
+        rank: run
+        for rank in ranks(n)
+        for run in map(Span._make, runs)
+        if run.before < rank <= run.before + run.size
+    }
+    found = Selection(n, at)
+    if set(at) != set(ranks(n)):
+        values = drawn.selectExpr("0 AS series", "rating AS value", "1L AS n")
+        found = select_ranks(values, ranks, _USUAL_RATINGS)[0]
+    return sorted({lowest, *map(found.quantile, _QUARTILES), highest})
+
+
+def _draw_and_stratify(ratings: DataFrame, seed: int) -> tuple[DataFrame, int]:
+    """Store the usable ratings with their ``_draw``, add their ``stratum``, and count them."""
+    draw = F.conv(F.substring(row_digest(seed), 1, _DRAW_DIGITS), 16, 10).cast("int")
+    seen = Observation()
+    rows = ratings.where(is_usable()).withColumn("_draw", draw)
+    drawn = materialize(rows.observe(seen, _tally()), "drawn")
+    tally = seen.get["tally"]
+    above = ((F.col("rating") > edge).cast("int") for edge in _breaks(drawn, tally)[1:-1])
+    return drawn.withColumn("stratum", sum(above, F.lit(1))), tally[0]
 
 
 class _Cutoff(NamedTuple):
@@ -95,7 +127,7 @@ def _cutoffs(drawn: DataFrame, n: int, share: float) -> dict[int, _Cutoff]:
 
 def _by_stratum(values: dict[int, int]) -> Column:
     """The value listed for a row's stratum, or -1."""
-    listed = [values.get(stratum, -1) for stratum in range(len(_STRATUM_QUANTILES))]
+    listed = [values.get(stratum, -1) for stratum in range(len(_QUARTILES) + 2)]
     return F.lit(listed)[F.col("stratum")]
 
 
@@ -110,10 +142,7 @@ def stratified_holdout(
     once, and the result is cheap to read again.
     """
     _check_share(share)
-    draw = F.conv(F.substring(row_digest(seed), 1, _DRAW_DIGITS), 16, 10).cast("int")
-    drawn = materialize(ratings.where(is_usable()).withColumn("_draw", draw), "drawn")
-    stratum, n = _strata(drawn)
-    drawn = drawn.withColumn("stratum", stratum)
+    drawn, n = _draw_and_stratify(ratings, seed)
     cutoffs = _cutoffs(drawn, n, share)
     last_draw = _by_stratum({key: cutoff.draw for key, cutoff in cutoffs.items()})
     marked = drawn.withColumn("is_holdout", F.col("_draw") <= last_draw)
@@ -134,13 +163,22 @@ def _divide_ties(marked: DataFrame, cutoffs: dict[int, _Cutoff], order: Order) -
     return marked.where(~is_tied).unionByName(tied.drop("_place"))
 
 
+def _keys_only_in(rows: DataFrame, flag: str) -> DataFrame:
+    """Each user and film whose rows all have ``flag``, from one pass. The other id is null."""
+    user, item = _COLD_START_FLAGS
+    either = F.expr(f"stack(2, {user}, NULL, NULL, {item}) AS ({user}, {item})")
+    keys = rows.select(either, flag).groupBy(user, item).agg(F.bool_and(flag).alias(flag))
+    return keys.where(flag).drop(flag)
+
+
 def flag_cold_start(marked: DataFrame) -> DataFrame:
     """The held-out rows, with ``new_user`` and ``new_item``: is it unseen outside the hold-out?"""
+    keys = materialize(_keys_only_in(marked, "is_holdout"), "unseen")
     unseen = {
-        key: marked.groupBy(key).agg(F.bool_and("is_holdout").alias(flag)).where(flag)
+        key: keys.where(F.isnotnull(key)).select(key, F.lit(True).alias(flag))
         for key, flag in _COLD_START_FLAGS.items()
     }
-    flagged = lookup(marked.where("is_holdout"), unseen, likely_small=True)
+    flagged = lookup(marked.where("is_holdout"), unseen)
     return flagged.fillna(False, list(_COLD_START_FLAGS.values()))
 
 
@@ -163,11 +201,11 @@ class Split:
 
     def check_coverage(self) -> None:
         """Raise unless every validation user and film occurs in train."""
-        unknown = {}
-        for key in _COLD_START_FLAGS:
-            wanted, known = (rows.select(key).distinct() for rows in (self.validation, self.train))
-            unknown[key] = wanted.join(known, key, "left_anti").selectExpr("count(*) AS n")
-        if missing := dict(stack(unknown, "key").where("n > 0").collect()):
+        keys = list(_COLD_START_FLAGS)
+        sides = {False: self.train.select(keys), True: self.validation.select(keys)}
+        unknown = _keys_only_in(stack(sides, "validates"), "validates")
+        counts = unknown.agg(*map(F.count, keys)).first()
+        if missing := {key: n for key, n in zip(keys, counts) if n}:
             raise ValueError(f"train lacks this many of validation's keys: {missing}")
 
 
