@@ -105,6 +105,26 @@ def fit_statistics(polynomial: Polynomial) -> dict[str, float | None]:
     }
 
 
+def f_test(polynomial: Polynomial) -> dict[str, float | None]:
+    """``n``, ``r2``, ``f_stat`` and ``p_value`` of the test of a fit against a constant.
+
+    The degree must be even, which makes the upper tail of the F distribution a finite sum.
+    """
+    degree = len(polynomial.weights) - 1
+    if degree % 2:
+        raise ValueError(f"the F test needs an even degree, not {degree}")
+    df = polynomial.n - degree - 1
+    explained = float(polynomial.weights[1:] @ polynomial.weights[1:])
+    if not polynomial.rss:
+        return {"n": round(polynomial.n), "r2": 1.0, "f_stat": None, "p_value": 0.0}
+    ratio, r2 = explained / polynomial.rss, explained / (explained + polynomial.rss)
+    terms = [math.exp(-df / 2 * math.log1p(ratio))]
+    for k in range(1, degree // 2):
+        terms.append(terms[-1] * r2 * (df / 2 + k - 1) / k)
+    f_stat = ratio * df / degree
+    return {"n": round(polynomial.n), "r2": r2, "f_stat": f_stat, "p_value": sum(terms)}
+
+
 def coefficient_table(polynomial: Polynomial) -> dict[str, list]:
     """A regression summary by column, with one entry for each raw power of x."""
     terms = len(polynomial.weights)

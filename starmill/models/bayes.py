@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.numeric import normal_density, sample_sd
+from starmill.kernels.polynomial import f_test
 from starmill.operators.joins import lookup
 from starmill.operators.regression import REGRESSION_SCHEMA, fit_polynomial
+from starmill.sources.tables import small_table
 from starmill.storage.scratch import materialize
 
 # The rating whose prevalence is the prior, and the degree of the polynomial for the posterior.
@@ -17,6 +19,7 @@ EVENT_RATING = 1.0
 POSTERIOR_DEGREE = 6
 
 _CURVE_SCHEMA = "rating double, n bigint, posterior double, fitted double, label string"
+_F_TEST_SCHEMA = "n bigint, r2 double, f_stat double, p_value double"
 
 
 @dataclass(frozen=True)
@@ -47,15 +50,18 @@ class BayesRule:
 
 
 def fit_bayes_rule(
-    train: DataFrame, users: tuple[int, int] | None = None, event_rating: float = EVENT_RATING
+    train: DataFrame,
+    users: tuple[int | None, int | None] = (None, None),
+    event_rating: float = EVENT_RATING,
 ) -> BayesRule:
     """Take the share of ``event_rating`` as the prior, and two users' ratings as the classes.
 
     ``users`` stand for the event and its absence; by default, the second and third smallest ids.
     """
-    if users is None:
+    if None in users:
         smallest = train.select("user_id").distinct().orderBy("user_id").take(3)
-        users = ([row.user_id for row in smallest] + [None] * 3)[1:3]
+        usual = ([row.user_id for row in smallest] + [None] * 3)[1:3]
+        users = [default if user is None else user for user, default in zip(users, usual)]
     classes = [F.when(F.col("user_id") == F.lit(user), F.col("rating")) for user in users]
     prior, event, other = train.agg(
         F.avg((F.col("rating") == event_rating).cast("double")),
@@ -87,6 +93,17 @@ def posterior_regression(points: DataFrame, degree: int = POSTERIOR_DEGREE) -> D
     return regression.summary()
 
 
+def posterior_significance(points: DataFrame) -> DataFrame:
+    """The overall F test of that polynomial; no rows if the posterior is constant."""
+    spark = points.sparkSession
+    varies = points.selectExpr("min(y) < max(y)").first()[0]
+    regression = fit_polynomial(points, POSTERIOR_DEGREE, spare=1) if varies else None
+    if regression is None:
+        return spark.createDataFrame([], _F_TEST_SCHEMA)
+    row = {name: [value] for name, value in f_test(regression.fit).items()}
+    return small_table(spark, row, _F_TEST_SCHEMA)
+
+
 def user_distributions(ratings: DataFrame) -> DataFrame:
     """Each user's ``n``, ``mean_rating`` and sample ``sd``. Works on a stream as well."""
     return ratings.groupBy("user_id").agg(

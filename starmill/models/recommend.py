@@ -6,16 +6,25 @@ An additive model ranks the films in the same order for everybody. So a user's l
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from functools import partial
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.models.effects import ITEM_AND_USER, EffectModel
+from starmill.models.effects import ITEM, ITEM_AND_USER, PENALTY, EffectModel, fit_effects, shrunk
 from starmill.operators.joins import lookup
 from starmill.operators.ranking import first_rows, first_rows_per_group, number_rows
+from starmill.operators.split import Split
+from starmill.operators.stacking import stack
+from starmill.session import side_by_side
 from starmill.storage.scratch import materialize
 
 # The shortlist is this many times as long as a user's list.
 _SHORTLIST_FACTOR = 8
+# A user likes the films that they give at least this many stars.
+LIKED_RATING = 4.0
 
 
 def _first_missing_ranks(users: DataFrame, rated: DataFrame, k: int) -> DataFrame:
@@ -36,33 +45,30 @@ def _first_missing_ranks(users: DataFrame, rated: DataFrame, k: int) -> DataFram
 
 
 def _from_all_films(users: DataFrame, ratings: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
-    theirs = lookup(ratings, {"user_id": users}).where(F.col("b_u").isNotNull())
+    avid = users.select("user_id", F.lit(True).alias("avid"))
+    theirs = lookup(ratings, {"user_id": avid}).where("avid")
     theirs = materialize(theirs.select("user_id", "item_id").distinct(), "avid-ratings")
     rated = lookup(theirs, {"item_id": ranked}).select("user_id", "rank").dropna()
     picks = materialize(_first_missing_ranks(users, rated, k), "avid-picks")
     return lookup(picks, {"rank": ranked, "user_id": users}).dropna(subset="item_id")
 
 
-def recommend(model: EffectModel, ratings: DataFrame, films: DataFrame, k: int = 10) -> DataFrame:
-    """For every user of ``model``, the best ``k`` of ``films`` that they lack in ``ratings``.
+def best_unrated(users: DataFrame, ratings: DataFrame, films: DataFrame, k: int) -> DataFrame:
+    """For each of ``users``, the ``k`` unrated ``films`` with the highest ``score``.
 
-    Returns ``user_id``, ``place``, ``item_id`` and ``prediction``. Nearly everybody is served from
-    a fixed shortlist of the best films. For those who have rated most of it, all films are ranked.
+    Scores are compared to six decimals, and ties go to the smaller id. The result has ``place`` and
+    the columns of both tables. Nearly everybody is served from a fixed shortlist of the best films.
+    For those who have rated most of it, all films are ranked.
     """
-    effects = model.limited_to(ITEM_AND_USER).effects
     ratings = ratings.select("user_id", "item_id")
-    candidates = effects["item_id"].join(films, "item_id", "left_semi")
-    candidates = candidates.select("item_id", "b_i", F.round("b_i", 6).alias("score"))
-    order = [F.desc("score"), "item_id"]
-    prediction = (model.mu + F.col("b_i") + F.col("b_u")).alias("prediction")
-    columns = ["user_id", "place", "item_id", prediction]
+    order = [F.round("score", 6).desc(), "item_id"]
+    columns = [*users.columns, "place", *films.columns]
 
     depth = _SHORTLIST_FACTOR * k
-    shortlist = F.broadcast(first_rows(candidates, order, depth, "rank"))
+    shortlist = F.broadcast(first_rows(films, order, depth, "rank"))
     seen = ratings.join(shortlist, "item_id").groupBy("user_id")
-    seen = seen.agg(F.collect_set("rank").alias("seen"))
-    users = effects["user_id"].join(seen, "user_id", "left")
-    users = materialize(users.selectExpr("user_id", "b_u", "nvl(seen, array()) AS seen"), "seen")
+    users = users.join(seen.agg(F.collect_set("rank").alias("seen")), "user_id", "left")
+    users = materialize(users.withColumn("seen", F.expr("nvl(seen, array())")), "seen")
 
     exhausted = F.size("seen") > depth - k
     unseen = f"slice(array_except(sequence(1, {k} + size(seen)), seen), 1, {k})"
@@ -72,6 +78,62 @@ def recommend(model: EffectModel, ratings: DataFrame, films: DataFrame, k: int =
     avid = users.where(exhausted).drop("seen")
     if avid.isEmpty():
         return lists
-    ranked = number_rows(candidates, order, "rank")
+    ranked = number_rows(films, order, "rank")
     others = _from_all_films(materialize(avid, "avid-users"), ratings, ranked, k)
     return lists.unionByName(others.select(*columns))
+
+
+def recommend(model: EffectModel, ratings: DataFrame, films: DataFrame, k: int = 10) -> DataFrame:
+    """For every user of ``model``, the best ``k`` of ``films`` that they lack in ``ratings``.
+
+    Returns ``user_id``, ``place``, ``item_id`` and ``prediction``.
+    """
+    effects = model.limited_to(ITEM_AND_USER).effects
+    candidates = effects["item_id"].join(films, "item_id", "left_semi")
+    candidates = candidates.selectExpr("item_id", "b_i AS score")
+    lists = best_unrated(effects["user_id"].select("user_id", "b_u"), ratings, candidates, k)
+    prediction = model.mu + F.col("score") + F.col("b_u")
+    return lists.select("user_id", "place", "item_id", prediction.alias("prediction"))
+
+
+def _liked_films(split: Split, liked_rating: float) -> DataFrame:
+    """The pairs of a user and a film that they liked in validation and did not rate in train."""
+    pair = ["user_id", "item_id"]
+    liked = split.validation.where(F.col("rating") >= liked_rating)
+    sides = stack({True: liked.select(pair), False: split.train.select(pair)}, "new")
+    return sides.groupBy(pair).agg(F.bool_and("new").alias("new")).where("new").select(pair)
+
+
+def compare_recommenders(
+    split: Split, k: int = 10, penalty: float = PENALTY, liked_rating: float = LIKED_RATING
+) -> DataFrame:
+    """How well lists by popularity, plain effects and regularized effects hold what users liked.
+
+    Precision, recall and normalized discounted gain are means over the ``n_users`` who liked any
+    film that was new to them. ``n_items`` is the number of different films in their lists.
+    """
+    liked = materialize(_liked_films(split, liked_rating), "liked")
+    users = materialize(liked.groupBy("user_id").agg(F.count("*").alias("n_liked")), "users")
+    n_users = users.count()
+    films = fit_effects(split.train, ITEM).effects["item_id"]
+    best_gains = F.lit(list(accumulate(1 / math.log2(place + 2) for place in range(k))))
+    gain = 1 / F.log2(F.col("place") + 1)
+    worth_of_a_hit = {
+        f"precision_at_{k}": F.lit(1 / k),
+        f"recall_at_{k}": 1 / F.col("n_liked"),
+        f"ndcg_at_{k}": gain / best_gains[F.least("n_liked", F.lit(k)) - 1],
+    }
+    means = [
+        (F.sum(F.when(F.col("hit"), worth).otherwise(0)) / n_users).alias(name)
+        for name, worth in worth_of_a_hit.items()
+    ]
+
+    def judge(score: Column) -> DataFrame:
+        lists = best_unrated(users, split.train, films.select("item_id", score.alias("score")), k)
+        marked = lists.join(liked.withColumn("hit", F.lit(True)), liked.columns, "left")
+        everybody = marked.groupBy(F.lit(n_users).cast("long").alias("n_users"))
+        return everybody.agg(*means, F.count_distinct("item_id").alias("n_items"))
+
+    scores = {"popular": F.col("n"), "plain": shrunk(0.0), "regularized": shrunk(penalty)}
+    trials = {method: partial(judge, score) for method, score in scores.items()}
+    return stack(side_by_side(liked.sparkSession, trials), "method")

@@ -6,12 +6,13 @@ import re
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starmill.models.effects import EFFECT_NAMES, EffectModel
 from starmill.session import side_by_side
 from starmill.sources.tables import small_table
 from starmill.storage import folders
+from starmill.storage.outputs import OutputFolder
 
 _VERSION = re.compile(r"v(\d{6})")
 _MEAN_SCHEMA = "mean double, n bigint, penalty double, keys array<string>"
@@ -62,6 +63,11 @@ def load_model(spark: SparkSession, path: str, version: int | None = None) -> Ef
     return EffectModel(mean, n, penalty, dict(zip(keys, tables)))
 
 
+def annotate_model(path: str, version: int, name: str, table: DataFrame) -> DataFrame:
+    """Keep a table about a saved version, such as its scores, with it; return the stored rows."""
+    return OutputFolder(table.sparkSession, f"{path}/v{version:06d}").table(name, lambda: table)
+
+
 def load_or_fit(spark: SparkSession, path: str, fit: Callable[[], EffectModel]) -> EffectModel:
     """The newest model in the folder ``path``, after saving ``fit()`` there if it has none."""
     if not model_versions(spark, path):
