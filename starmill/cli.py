@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -27,7 +28,18 @@ from starmill.session import build_session
 Job = Callable[..., DataFrame]
 
 _MODULES = (report, ingest, explore, splits, effects, evaluation, tuning, trends, probability, feed)
-_OPTION_TYPES = {"int": int, "float": float, "date": date.fromisoformat}
+
+
+def _numbers(text: str) -> list[float]:
+    return [float(number) for number in text.split(",")]
+
+
+_OPTION_TYPES = {
+    "int": int,
+    "float": float,
+    "date": date.fromisoformat,
+    "Sequence[float]": _numbers,
+}
 
 
 def _is_job(function: Callable) -> bool:
@@ -35,11 +47,11 @@ def _is_job(function: Callable) -> bool:
     return list(signature.parameters)[0] == "spark" and signature.return_annotation == "DataFrame"
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Job]:
     """The public functions of the job modules that take a session and return a DataFrame."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
         if not name.startswith("_") and _is_job(function)
@@ -61,24 +73,24 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--master", help="Spark master, unless spark-submit sets it")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
     """The parser of all subcommands."""
-    parser = argparse.ArgumentParser(prog="starmill", description="Analyse star ratings on Spark.")
+    parser = argparse.ArgumentParser(prog="starmill", description="Run a ready-made job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job).replace("``", "")
         _add_options(commands.add_parser(name, help=about.splitlines()[0], description=about), job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run one job, save its result if asked to, and print its first rows."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(modules).parse_args(argv))
     name, save, show, master = (options.pop(key) for key in ("job", "save", "show", "master"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("starmill").setLevel(logging.INFO)
     spark = build_session(master)
-    result = jobs()[name](spark, **options)
+    result = jobs(modules)[name](spark, **options)
     if save is not None:
         result.write.parquet(save)
         result = spark.read.schema(result.schema).parquet(save)

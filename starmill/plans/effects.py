@@ -6,14 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.analyses import films
-from starmill.functions.dates import as_date
-from starmill.models.effects import ALL_EFFECTS, PENALTY, fit_effects, item_effect_table
+from starmill.models.effects import (
+    ALL_EFFECTS,
+    EFFECT_NAMES,
+    PENALTY,
+    EffectModel,
+    fit_effects,
+    item_effect_table,
+)
 from starmill.models.joint import fit_jointly
+from starmill.models.neighbours import MIN_COMMON_USERS, similar_films
 from starmill.models.recommend import recommend
-from starmill.models.store import load_model, save_model
+from starmill.models.store import load_model, load_or_fit, save_model
 from starmill.operators.histogram import histogram
 from starmill.sources.tables import read_catalogue, read_table, read_usable_ratings
 from starmill.storage.outputs import OutputFolder
+from starmill.storage.scratch import scratch_folder
+
+_EVENT_COLUMNS = ("event_id", "user_id", "item_id")
 
 
 def item_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +66,7 @@ def genre_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def week_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each week's effect after the film, user and genres effects."""
     ratings, catalogue = read_usable_ratings(spark, data_dir), read_catalogue(spark, data_dir)
-    weeks = fit_effects(ratings, ALL_EFFECTS, catalogue=catalogue).effects["week"]
-    return weeks.select(as_date(F.col("week")).alias("week"), "n", "b_w")
+    return fit_effects(ratings, ALL_EFFECTS, catalogue=catalogue).weeks_by_date()
 
 
 def converged_item_user_effects(
@@ -104,15 +113,55 @@ def recommend_top_items(
     return recommend(fit_effects(ratings, penalty=penalty), ratings, titled, k)
 
 
+def similar_items(
+    spark: SparkSession,
+    data_dir: str,
+    penalty: float = PENALTY,
+    k: int = 10,
+    min_common: int = MIN_COMMON_USERS,
+) -> DataFrame:
+    """List for every film those that the same users like or dislike, beyond the fitted effects."""
+    ratings = read_usable_ratings(spark, data_dir)
+    return similar_films(fit_effects(ratings, penalty=penalty), ratings, k, min_common)
+
+
+def _predict_feed(
+    spark: SparkSession, data_dir: str, model: EffectModel, strict: bool = False
+) -> DataFrame:
+    events = read_table(spark, data_dir, "rating_feed").select(*_EVENT_COLUMNS, "ts").distinct()
+    catalogue = read_catalogue(spark, data_dir) if "genres" in model.effects else None
+    return model.predict(events, catalogue, strict=strict)
+
+
 def score_with_saved_model(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
-    """Predict every event of the feed with the newest film and user model in ``model_dir``."""
-    events = read_table(spark, data_dir, "rating_feed").select("event_id", "user_id", "item_id")
-    scored = load_model(spark, model_dir).predict(events.distinct())
-    return scored.selectExpr(
-        *events.columns, "b_u IS NULL AS new_user", "b_i IS NULL AS new_item", "prediction"
+    """Predict every event of the feed with the newest model in ``model_dir``; unseen keys add 0.
+
+    The model has film and user effects, and may have those of genres and week as well.
+    """
+    return _predict_feed(spark, data_dir, load_model(spark, model_dir)).selectExpr(
+        *_EVENT_COLUMNS, "b_u IS NULL AS new_user", "b_i IS NULL AS new_item", "prediction"
     )
 
 
+def score_feed_with_four_effects(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Predict the feed with the saved film, user, genres and week model, showing each effect.
+
+    If ``model_dir`` has no model yet, one is first fitted on all ratings and saved there. An unseen
+    key has a null effect, which makes ``prediction`` null and adds 0 to ``fallback``.
+    """
+
+    def fit() -> EffectModel:
+        ratings, catalogue = read_usable_ratings(spark, data_dir), read_catalogue(spark, data_dir)
+        return fit_effects(ratings, ALL_EFFECTS, catalogue=catalogue)
+
+    model = load_or_fit(spark, model_dir or scratch_folder(spark, "model"), fit)
+    scored = _predict_feed(spark, data_dir, model.limited_to(ALL_EFFECTS), strict=True)
+    fallback = model.predictions_by_step()[-1].alias("fallback")
+    return scored.select(*_EVENT_COLUMNS, *EFFECT_NAMES.values(), "prediction", fallback)
+
+
 def score_new_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, penalty: float = PENALTY
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from starmill.plans.common_sql import (
     histogram,
     item_user_model,
     sunday,
+    weeks_to_nearest_sunday,
 )
 
 _PLAIN = f"{USED}, {item_user_model('used', 0)}"
@@ -79,3 +80,39 @@ SELECT DISTINCT event_id, user_id, item_id, b_u IS NULL AS new_user, b_i IS NULL
        mu + coalesce(b_i, 0) + coalesce(b_u, 0) AS prediction
 FROM rating_feed LEFT JOIN items USING (item_id) LEFT JOIN users USING (user_id), overall
 """
+
+SCORE_FEED_WITH_FOUR_EFFECTS = f"""
+WITH {TITLED}, {four_effect_model("titled")},
+arrived AS (
+    SELECT DISTINCT event_id, user_id, item_id, genres, {weeks_to_nearest_sunday("ts")} AS week
+    FROM rating_feed LEFT JOIN movies USING (item_id)
+)
+SELECT event_id, user_id, item_id, b_i, b_u, b_g, b_w, mu + b_i + b_u + b_g + b_w AS prediction,
+       mu + coalesce(b_i, 0) + coalesce(b_u, 0) + coalesce(b_g, 0) + coalesce(b_w, 0) AS fallback
+FROM arrived a
+LEFT JOIN items USING (item_id)
+LEFT JOIN users USING (user_id)
+LEFT JOIN week_effects USING (week)
+LEFT JOIN genre_effects g ON a.genres IS NOT DISTINCT FROM g.genres, overall
+"""
+
+SIMILAR_ITEMS = f"""
+WITH {_REGULARIZED},
+residuals AS MATERIALIZED (
+    SELECT user_id, item_id, avg(rating - mu - b_i - b_u) AS r
+    FROM used JOIN items USING (item_id) JOIN users USING (user_id), overall GROUP BY ALL
+),
+norms AS (SELECT item_id, sqrt(sum(r * r)) AS norm FROM residuals GROUP BY item_id),
+scaled AS (SELECT * FROM residuals JOIN norms USING (item_id) WHERE norm > 1e-9),
+pairs AS (
+    SELECT a.item_id, b.item_id AS similar_id, count(*) AS n_common,
+           sum(a.r * b.r / a.norm / b.norm) AS similarity
+    FROM scaled a JOIN scaled b USING (user_id) WHERE a.item_id <> b.item_id GROUP BY ALL
+)
+SELECT item_id,
+       (row_number() OVER (
+           PARTITION BY item_id ORDER BY round(similarity, 6) DESC, similar_id
+       ))::INTEGER AS place,
+       similar_id, n_common, similarity
+FROM pairs WHERE n_common >= 5 AND round(similarity, 6) > 0 QUALIFY place <= 10
+"""

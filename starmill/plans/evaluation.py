@@ -6,14 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.models import evaluation
 from starmill.models.backtest import backtest_by_year
-from starmill.models.effects import ALL_EFFECTS, ITEM, PENALTY, checked_week_rule, fit_effects
+from starmill.models.effects import (
+    ALL_EFFECTS,
+    ITEM,
+    PENALTY,
+    checked_week_rule,
+    fit_effects,
+    with_film_sums,
+)
 from starmill.models.evaluation import LEDGER_SCHEMA, RESAMPLES
 from starmill.models.factors import fit_factors
+from starmill.models.recommend import LIKED_RATING, compare_recommenders
 from starmill.models.store import save_model
 from starmill.models.tuning import sweep_shared_penalty
 from starmill.operators.split import Split
 from starmill.plans.ingest import store_releases
-from starmill.plans.splits import read_split, store_split
+from starmill.plans.splits import read_split, split_inputs, store_split
 from starmill.session import side_by_side
 from starmill.sources.tables import (
     RATING_COLUMNS,
@@ -21,15 +29,14 @@ from starmill.sources.tables import (
     read_catalogue,
     read_usable_ratings,
     table_path,
-    table_paths,
 )
 from starmill.storage.outputs import OutputFolder
 from starmill.storage.scratch import materialize
 
 
 def _ledger(split: Split, catalogue: DataFrame | None, week_rule: str) -> DataFrame:
-    train, validation = split.train, split.validation
-    films = fit_effects(train, ITEM)
+    films = fit_effects(split.train, ITEM)
+    train, validation = with_film_sums(split.train, films, catalogue), split.validation
     fits = {
         "model": lambda: fit_effects(train, ALL_EFFECTS, catalogue=catalogue, reuse=films),
         "sweep": lambda: materialize(sweep_shared_penalty(films, train, validation), "sweep"),
@@ -46,14 +53,13 @@ def model_leaderboard(
     split_dir: str | None = None,
 ) -> DataFrame:
     """Compare six predictors, from the mean to tuned regularized effects, and save the ledger."""
-    inputs = table_paths(data_dir, "ratings", "movies")
-    settings = {"week_rule": checked_week_rule(week_rule), "split_dir": split_dir}
+    settings = {"week_rule": checked_week_rule(week_rule)}
 
     def compare() -> DataFrame:
         split = read_split(spark, data_dir, split_dir)
         return _ledger(split, read_catalogue(spark, data_dir), week_rule)
 
-    output = OutputFolder.open(spark, output_dir, inputs, settings)
+    output = OutputFolder.open(spark, output_dir, split_inputs(data_dir, split_dir), settings)
     return output.tsv("rmse_ledger", LEDGER_SCHEMA, compare)
 
 
@@ -134,6 +140,18 @@ def bootstrap_rmse_drops(
     return evaluation.bootstrap_drops(model, split.validation, resamples=resamples)
 
 
+def evaluate_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 10,
+    penalty: float = PENALTY,
+    liked_rating: float = LIKED_RATING,
+    split_dir: str | None = None,
+) -> DataFrame:
+    """Judge top-ten lists by popularity and by film effects on what users liked in validation."""
+    return compare_recommenders(read_split(spark, data_dir, split_dir), k, penalty, liked_rating)
+
+
 def yearly_backtest_rmse(spark: SparkSession, data_dir: str, penalty: float = PENALTY) -> DataFrame:
     """Predict each year's ratings from all earlier years, as a model in service would have to."""
     return backtest_by_year(read_usable_ratings(spark, data_dir), penalty)

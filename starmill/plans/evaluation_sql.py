@@ -128,3 +128,33 @@ FROM dated JOIN means USING (rating_year)
 LEFT JOIN items USING (rating_year, item_id) LEFT JOIN users USING (rating_year, user_id)
 GROUP BY ALL
 """
+
+EVALUATE_RECOMMENDATIONS = f"""
+WITH {SPLIT}, {item_user_model("train", 0)},
+scores AS (
+    SELECT 'popular' AS method, item_id, n_i AS score FROM items
+    UNION ALL SELECT 'plain', item_id, s_i / n_i FROM items
+    UNION ALL SELECT 'regularized', item_id, s_i / (n_i + 3) FROM items
+),
+liked AS (
+    SELECT user_id, item_id, 1 AS hit FROM validation WHERE rating >= 4
+    EXCEPT SELECT user_id, item_id, 1 FROM train
+),
+fans AS (SELECT user_id, count(*) AS n_liked FROM liked GROUP BY user_id),
+lists AS MATERIALIZED (
+    SELECT *, row_number() OVER (
+               PARTITION BY method, user_id ORDER BY round(score, 6) DESC, item_id
+           ) AS place
+    FROM (SELECT * FROM fans, scores) ANTI JOIN train USING (user_id, item_id) QUALIFY place <= 10
+),
+judged AS (
+    SELECT method, user_id, n_liked, count(hit) AS hits,
+           coalesce(sum(hit / log2(place + 1)), 0) AS gain
+    FROM lists LEFT JOIN liked USING (user_id, item_id) GROUP BY ALL
+)
+SELECT method, count(*) AS n_users, avg(hits / 10) AS precision_at_10,
+       avg(hits / n_liked) AS recall_at_10,
+       avg(gain / list_sum([1 / log2(p + 2) FOR p IN range(least(10, n_liked))])) AS ndcg_at_10,
+       (SELECT count(DISTINCT item_id) FROM lists WHERE lists.method = judged.method) AS n_items
+FROM judged GROUP BY method
+"""

@@ -1,4 +1,8 @@
-"""Jobs that put probabilities and densities on held-out ratings."""
+"""Jobs that put probabilities and densities on held-out ratings.
+
+The prior of the Bayes rule is the share of ``event_rating``. Its two classes are the ratings of
+``event_user`` and ``other_user``, by default the second and third smallest user ids.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.models import bayes
-from starmill.models.one_star import fit_event_model
+from starmill.models.bayes import EVENT_RATING
+from starmill.models.one_star import FEATURE_LIMIT, FEATURE_STEP, fit_event_model
 from starmill.operators.split import stratified_holdout
 from starmill.plans.splits import read_split
 from starmill.sources.tables import RATING_COLUMNS, read_usable_ratings
@@ -25,30 +30,70 @@ def _kept_and_held(
     return kept.select(*RATING_COLUMNS), held.select(*RATING_COLUMNS)
 
 
-def _posterior_points(spark: SparkSession, data_dir: str, split_dir: str | None) -> DataFrame:
+def _posterior_points(
+    spark: SparkSession,
+    data_dir: str,
+    split_dir: str | None,
+    event_rating: float,
+    users: tuple[int | None, int | None],
+) -> DataFrame:
     kept, held = _kept_and_held(spark, data_dir, split_dir)
-    return bayes.posterior_points(bayes.fit_bayes_rule(kept), held)
+    return bayes.posterior_points(bayes.fit_bayes_rule(kept, users, event_rating), held)
 
 
-def bayes_posterior(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> DataFrame:
+def bayes_posterior(
+    spark: SparkSession,
+    data_dir: str,
+    split_dir: str | None = None,
+    event_rating: float = EVENT_RATING,
+    event_user: int | None = None,
+    other_user: int | None = None,
+) -> DataFrame:
     """Apply the two-class Gaussian Bayes rule to every held-out rating."""
     kept, held = _kept_and_held(spark, data_dir, split_dir)
-    return held.withColumn("posterior", bayes.fit_bayes_rule(kept).posterior(F.col("rating")))
+    rule = bayes.fit_bayes_rule(kept, (event_user, other_user), event_rating)
+    return held.withColumn("posterior", rule.posterior(F.col("rating")))
 
 
-def posterior_curve(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> DataFrame:
+def posterior_curve(
+    spark: SparkSession,
+    data_dir: str,
+    split_dir: str | None = None,
+    event_rating: float = EVENT_RATING,
+    event_user: int | None = None,
+    other_user: int | None = None,
+) -> DataFrame:
     """Approximate the posterior by a degree-6 polynomial in the rating, and give its equation."""
-    return bayes.posterior_polynomial(_posterior_points(spark, data_dir, split_dir))
+    points = _posterior_points(spark, data_dir, split_dir, event_rating, (event_user, other_user))
+    return bayes.posterior_polynomial(points)
 
 
 def posterior_fit_summary(
-    spark: SparkSession, data_dir: str, split_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    split_dir: str | None = None,
+    event_rating: float = EVENT_RATING,
+    event_user: int | None = None,
+    other_user: int | None = None,
 ) -> DataFrame:
     """Summarize the degree-6 regression of the posterior on the rating over all held-out rows."""
-    points = _posterior_points(spark, data_dir, split_dir)
+    points = _posterior_points(spark, data_dir, split_dir, event_rating, (event_user, other_user))
     return bayes.posterior_regression(points).drop("r2", "f_stat")
 
 
+def posterior_f_test(
+    spark: SparkSession,
+    data_dir: str,
+    split_dir: str | None = None,
+    event_rating: float = EVENT_RATING,
+    event_user: int | None = None,
+    other_user: int | None = None,
+) -> DataFrame:
+    """Test whether the degree-6 polynomial explains the posterior better than a constant does."""
+    points = _posterior_points(spark, data_dir, split_dir, event_rating, (event_user, other_user))
+    return bayes.posterior_significance(points)
+
+
 def holdout_user_densities(
     spark: SparkSession, data_dir: str, split_dir: str | None = None
 ) -> DataFrame:
@@ -57,8 +102,18 @@ def holdout_user_densities(
 
 
 def one_star_probability(
-    spark: SparkSession, data_dir: str, split_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    split_dir: str | None = None,
+    feature_limit: float = FEATURE_LIMIT,
+    feature_step: float = FEATURE_STEP,
 ) -> DataFrame:
-    """Learn on train how likely a one-star rating is, and give that for every validation row."""
+    """Learn on train how likely a one-star rating is, and give that for every validation row.
+
+    The features are film and user effects, in stars, and a yearly log ratio. They are held within
+    ``feature_limit`` either way and, for training, rounded to ``feature_step``, which bounds the
+    cost of the fit. A limit of inf and a step of 0 leave them exact.
+    """
     split = read_split(spark, data_dir, split_dir)
-    return fit_event_model(split.train).predict(split.validation.select(*RATING_COLUMNS))
+    model = fit_event_model(split.train, feature_limit=feature_limit, feature_step=feature_step)
+    return model.predict(split.validation.select(*RATING_COLUMNS))

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmill.analyses import films, inspection, means, popularity, spreads, trends
 from starmill.analyses.catalogue import per_film, rated_genres, rated_titles
-from starmill.analyses.trends import TREND_GENRES, WEEKLY_DEGREE, YEARLY_DEGREE
-from starmill.functions.dates import as_date
+from starmill.analyses.trends import TREND_GENRES, TREND_START, WEEKLY_DEGREE, YEARLY_DEGREE
 from starmill.models import bayes, evaluation, tuning
 from starmill.models.effects import ALL_EFFECTS, PENALTY, EffectModel, fit_effects
 from starmill.models.store import load_or_fit
@@ -18,7 +17,7 @@ from starmill.operators import columns, series
 from starmill.operators.histogram import histogram
 from starmill.operators.split import Split
 from starmill.operators.stacking import stack
-from starmill.plans.splits import store_split
+from starmill.plans.splits import describe_sides, store_split
 from starmill.sources.tables import is_usable, read_catalogue, read_table, table_paths
 from starmill.storage.outputs import OutputFolder
 
@@ -37,56 +36,70 @@ def _overview(ratings: DataFrame, catalogue: DataFrame) -> Tables:
     }
 
 
-def _descriptions(split: Split, catalogue: DataFrame, genres: str, title: str | None) -> Tables:
+def _descriptions(
+    split: Split, catalogue: DataFrame, genres: str, title: str | None, after: date
+) -> Tables:
     """Tables that describe train, including the series behind the trends."""
     train = split.train
 
+    def yearly_means(column: str, value: str | None) -> DataFrame:
+        return trends.yearly_means_of(train, catalogue, column, value, after)
+
     def title_yearly_means() -> DataFrame:
         chosen = popularity.most_rated_title(per_film(train, catalogue)) if title is None else title
-        yearly = trends.yearly_means_of(train, catalogue, "title", chosen)
-        return yearly.withColumn("title", F.lit(chosen).cast("string"))
+        return yearly_means("title", chosen).withColumn("title", F.lit(chosen).cast("string"))
 
     sides = {"train": train, "validation": split.validation}
     return {
         "split_summary": lambda: columns.summarize(sides, "split"),
+        "split_overview": lambda: describe_sides(split, catalogue),
+        "train_head": lambda: inspection.first_ratings(train, catalogue),
         "distinct_genres": lambda: rated_genres(per_film(split.undrawn, catalogue)),
         "correlation_matrix": lambda: columns.correlation_matrix(split.undrawn),
         "user_mean_histogram": lambda: means.distribution(bayes.user_distributions(train)),
         "genre_means": lambda: means.genre_means(train, catalogue),
         "daily_means": lambda: trends.daily_means(train),
         "weekly_means": lambda: trends.weekly_means(train),
-        "genre_yearly_means": lambda: trends.yearly_means_of(train, catalogue, "genres", genres),
+        "genre_yearly_means": lambda: yearly_means("genres", genres),
         "title_yearly_means": title_yearly_means,
     }
 
 
-def _model_tables(model: EffectModel, split: Split, catalogue: DataFrame) -> Tables:
+def _model_tables(
+    model: EffectModel, split: Split, catalogue: DataFrame, penalties: Sequence[float]
+) -> Tables:
     """Tables on the fitted effects, their errors and their regularization."""
-    items, weeks = model.effects["item_id"], model.effects["week"]
+    items = model.effects["item_id"]
     train, validation = split.train, split.validation
     return {
         "mean_baseline": lambda: evaluation.mean_baseline(split),
         "item_effects": lambda: items,
         "user_effects": lambda: model.effects["user_id"],
         "genre_effects": lambda: model.effects["genres"],
-        "week_effects": lambda: weeks.withColumn("week", as_date(F.col("week"))),
+        "week_effects": model.weeks_by_date,
         "item_effect_histogram": lambda: histogram(items, "b_i"),
         "largest_residuals": lambda: evaluation.worst_misses(model, validation, catalogue),
         "best_worst_items": lambda: films.best_and_worst(items, catalogue, 0.0, titled_only=True),
         "best_worst_items_regularized": lambda: films.best_and_worst(items, catalogue, PENALTY),
         "shrinkage": lambda: films.shrinkage(items),
-        "item_lambda_sweep": lambda: tuning.sweep_item_penalty(model, validation),
-        "item_user_lambda_sweep": lambda: tuning.sweep_shared_penalty(model, train, validation),
+        "item_lambda_sweep": lambda: tuning.sweep_item_penalty(model, validation, penalties),
+        "item_user_lambda_sweep": lambda: tuning.sweep_shared_penalty(
+            model, train, validation, penalties
+        ),
     }
 
 
-def _bayes_tables(split: Split) -> Tables:
+def _bayes_tables(
+    split: Split, users: tuple[int | None, int | None], event_rating: float
+) -> Tables:
     """Tables of the Bayes rule, which uses the hold-out as drawn."""
     kept, held = split.undrawn, split.holdout
     return {
         "user_rating_params": lambda: bayes.user_distributions(kept),
         "rating_prevalence": lambda: popularity.rating_shares(kept),
-        "posterior_points": lambda: bayes.posterior_points(bayes.fit_bayes_rule(kept), held),
+        "posterior_points": lambda: bayes.posterior_points(
+            bayes.fit_bayes_rule(kept, users, event_rating), held
+        ),
     }
 
 
@@ -120,6 +133,7 @@ def _fits(stored: dict[str, DataFrame], numeric_columns: list[str]) -> Tables:
         "trend_equations": lambda: trends.label_trends(weekly, by_genres, by_title),
         "posterior_curve": lambda: bayes.posterior_polynomial(stored["posterior_points"]),
         "posterior_fit_summary": lambda: bayes.posterior_regression(stored["posterior_points"]),
+        "posterior_f_test": lambda: bayes.posterior_significance(stored["posterior_points"]),
     }
 
 
@@ -129,14 +143,23 @@ def analysis_report_tables(
     output_dir: str | None = None,
     genres: str = TREND_GENRES,
     title: str | None = None,
+    after: date = TREND_START,
+    penalties: Sequence[float] = tuning.PENALTIES,
+    event_rating: float = bayes.EVENT_RATING,
+    event_user: int | None = None,
+    other_user: int | None = None,
 ) -> DataFrame:
     """Write the table behind every chart and listing of the analysis, and list their sizes.
 
     The split and the model are made once and stored with the tables. A rerun writes only what is
     missing. ``genres`` and ``title`` choose the two yearly trends; the default is the top title.
+    Those take the dates past ``after``. ``penalties`` is the grid of the sweeps, and the last three
+    options set the event and the two classes of the Bayes rule.
     """
+    users = (event_user, other_user)
+    settings = {"trends": [genres, title, after], "grid": penalties, "bayes": [event_rating, users]}
     inputs = table_paths(data_dir, "ratings", "movies")
-    output = OutputFolder.open(spark, output_dir, inputs, {"genres": genres, "title": title})
+    output = OutputFolder.open(spark, output_dir, inputs, settings)
     ratings, catalogue = read_table(spark, data_dir, "ratings"), read_catalogue(spark, data_dir)
     split = store_split(ratings.where(is_usable()), output)
     model = load_or_fit(
@@ -148,9 +171,9 @@ def analysis_report_tables(
     stored = {"train": split.train, "validation": split.validation}
     stored |= output.tables(
         _overview(ratings, catalogue)
-        | _model_tables(model, split, catalogue)
-        | _descriptions(split, catalogue, genres, title)
-        | _bayes_tables(split)
+        | _model_tables(model, split, catalogue, penalties)
+        | _descriptions(split, catalogue, genres, title, after)
+        | _bayes_tables(split, users, event_rating)
     )
     numeric_columns = columns.numeric_columns(ratings)
     stored |= output.tables(_rankings(stored, catalogue) | _fits(stored, numeric_columns))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.analyses.catalogue import enrich
+from starmill.analyses.inspection import column_overview, first_ratings
 from starmill.operators.columns import summarize
 from starmill.operators.split import (
     HOLDOUT_SHARE,
@@ -16,17 +17,37 @@ from starmill.operators.split import (
     stratified_holdout,
 )
 from starmill.operators.stacking import stack
-from starmill.sources.tables import RATING_COLUMNS, read_catalogue, read_usable_ratings, table_paths
-from starmill.storage.outputs import OutputFolder
+from starmill.sources.tables import (
+    RATING_COLUMNS,
+    read_catalogue,
+    read_usable_ratings,
+    table_path,
+    table_paths,
+)
+from starmill.storage.outputs import OutputFolder, was_made_from
 from starmill.storage.scratch import materialize
 
 
 def read_split(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> Split:
-    """The split that an earlier job stored in ``split_dir``, or else a new standard one."""
+    """The split that an earlier job stored in ``split_dir``, or else a new standard one.
+
+    A stored split is refused unless it was drawn from the ratings of ``data_dir`` as they are now.
+    """
     if split_dir is None:
         return split_ratings(read_usable_ratings(spark, data_dir))
+    if not was_made_from(spark, split_dir, table_path(data_dir, "ratings")):
+        raise ValueError(f"{split_dir} is not a split of the current ratings of {data_dir}")
+    # Stored genres save a join, but only while the catalogue has not changed.
+    same_catalogue = was_made_from(spark, split_dir, table_path(data_dir, "movies"))
+    unused = ["title"] if same_catalogue else ["title", "genres"]
     stored = (spark.read.parquet(f"{split_dir}/{side}") for side in ("train", "validation"))
-    return Split(*(rows.drop("title") for rows in stored))
+    return Split(*(rows.drop(*unused) for rows in stored))
+
+
+def split_inputs(data_dir: str, split_dir: str | None) -> list[str]:
+    """The paths on which a result from ``read_split`` and the catalogue depends."""
+    stored = [] if split_dir is None else [f"{split_dir}/validation"]
+    return [*table_paths(data_dir, "ratings", "movies"), *stored]
 
 
 def store_split(
@@ -97,3 +118,22 @@ def split_summary_comparison(
     """Compare train and validation by the exact summary statistics of each numeric column."""
     split = read_split(spark, data_dir, split_dir)
     return summarize({"train": split.train, "validation": split.validation}, "split")
+
+
+def describe_sides(split: Split, catalogue: DataFrame) -> DataFrame:
+    """The overview of the columns of both sides, by ``split``."""
+    sides = {"train": split.train, "validation": split.validation}
+    return stack({name: column_overview(rows, catalogue) for name, rows in sides.items()}, "split")
+
+
+def split_tables_overview(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, split_dir: str | None = None
+) -> DataFrame:
+    """Show the columns of train and validation, with their sizes, nulls and different values.
+
+    The first six train rows are written to ``train_head``.
+    """
+    output = OutputFolder.open(spark, output_dir, split_inputs(data_dir, split_dir))
+    split, catalogue = read_split(spark, data_dir, split_dir), read_catalogue(spark, data_dir)
+    output.table("train_head", lambda: first_ratings(split.train, catalogue))
+    return describe_sides(split, catalogue)

@@ -35,3 +35,22 @@ SELECT split, column_name, count(*) AS n, min(x) AS min_value, quantile_cont(x,
        max(x) AS max_value
 FROM cells GROUP BY split, column_name
 """
+
+_COLUMN_TYPES = {
+    "user_id": "bigint",
+    "item_id": "bigint",
+    "rating": "double",
+    "ts": "bigint",
+    "title": "string",
+    "genres": "string",
+}
+_COLUMN_OVERVIEWS = " UNION ALL ".join(
+    f"""
+SELECT '{side}' AS split, '{name}' AS column_name, {number} AS column_no, '{kind}' AS data_type,
+       count(*) AS n_rows, count(*) - count({name}) AS n_null, count(DISTINCT {name}) AS n_distinct
+FROM {side} LEFT JOIN movies USING (item_id)"""
+    for side in ("train", "validation")
+    for number, (name, kind) in enumerate(_COLUMN_TYPES.items(), 1)
+)
+
+SPLIT_TABLES_OVERVIEW = f"WITH {SPLIT} {_COLUMN_OVERVIEWS}"

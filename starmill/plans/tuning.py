@@ -1,56 +1,81 @@
-"""Jobs that choose the penalty of the regularized models."""
+"""Jobs that choose the penalty of the regularized models.
+
+Each tries the given ``penalties``, by default the 41 from 0 to 10 in steps of a quarter.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.models import tuning
-from starmill.models.effects import ITEM, fit_effects
+from starmill.models import promotion, tuning
+from starmill.models.effects import ITEM, PENALTY, fit_effects
 from starmill.models.evaluation import model_error
 from starmill.models.store import load_model, save_model
+from starmill.models.tuning import PENALTIES
 from starmill.plans.splits import read_split
-from starmill.sources.tables import small_table
+from starmill.sources.tables import is_usable, read_table, read_usable_ratings, small_table
 from starmill.storage.outputs import OutputFolder
 from starmill.storage.scratch import materialize
 
 
 def item_lambda_sweep(
-    spark: SparkSession, data_dir: str, split_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    split_dir: str | None = None,
+    penalties: Sequence[float] = PENALTIES,
 ) -> DataFrame:
-    """Score the regularized film model on validation at 41 penalties, and mark the best."""
+    """Score the regularized film model on validation at each penalty, and mark the best."""
     split = read_split(spark, data_dir, split_dir)
-    return tuning.sweep_item_penalty(fit_effects(split.train, ITEM), split.validation)
+    return tuning.sweep_item_penalty(fit_effects(split.train, ITEM), split.validation, penalties)
 
 
 def item_user_lambda_sweep(
-    spark: SparkSession, data_dir: str, split_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    split_dir: str | None = None,
+    penalties: Sequence[float] = PENALTIES,
 ) -> DataFrame:
-    """Score the regularized film and user model on validation at 41 penalties; mark the best."""
+    """Score the regularized film and user model on validation at each penalty; mark the best."""
     split = read_split(spark, data_dir, split_dir)
     films = fit_effects(split.train, ITEM)
-    return tuning.sweep_shared_penalty(films, split.train, split.validation)
+    return tuning.sweep_shared_penalty(films, split.train, split.validation, penalties)
 
 
 def lambda_error_surface(
-    spark: SparkSession, data_dir: str, split_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    split_dir: str | None = None,
+    penalties: Sequence[float] = PENALTIES,
 ) -> DataFrame:
     """Score every pair of a film penalty and a user penalty on validation."""
     split = read_split(spark, data_dir, split_dir)
-    return tuning.sweep_penalty_pairs(fit_effects(split.train, ITEM), split.train, split.validation)
+    films = fit_effects(split.train, ITEM)
+    return tuning.sweep_penalty_pairs(films, split.train, split.validation, penalties)
 
 
-def separate_lambda_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def separate_lambda_search(
+    spark: SparkSession,
+    data_dir: str,
+    split_dir: str | None = None,
+    penalties: Sequence[float] = PENALTIES,
+) -> DataFrame:
     """Find the pair of a film penalty and a user penalty with the lowest validation error."""
-    return tuning.best_pair(lambda_error_surface(spark, data_dir))
+    return tuning.best_pair(lambda_error_surface(spark, data_dir, split_dir, penalties))
 
 
 def cross_validated_lambda(
-    spark: SparkSession, data_dir: str, folds: int = tuning.FOLDS, split_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folds: int = tuning.FOLDS,
+    split_dir: str | None = None,
+    penalties: Sequence[float] = PENALTIES,
 ) -> DataFrame:
     """Choose the penalty by cross-validation in train, and score only the winner on validation."""
     split = read_split(spark, data_dir, split_dir)
-    sweep = materialize(tuning.cross_validate_penalty(split.train, folds), "sweep")
+    sweep = materialize(tuning.cross_validate_penalty(split.train, folds, penalties), "sweep")
     model = fit_effects(split.train, penalty=tuning.best_penalty(sweep))
     final_score = model_error(model, split.validation).scalar()
     return sweep.select(
@@ -61,7 +86,11 @@ def cross_validated_lambda(
 
 
 def tune_and_save_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, split_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    split_dir: str | None = None,
+    penalties: Sequence[float] = PENALTIES,
 ) -> DataFrame:
     """Choose the penalty on validation, save the model fitted with it, and list it as read back.
 
@@ -69,7 +98,7 @@ def tune_and_save_model(
     """
     split = read_split(spark, data_dir, split_dir)
     films = fit_effects(split.train, ITEM)
-    sweep = tuning.sweep_shared_penalty(films, split.train, split.validation)
+    sweep = tuning.sweep_shared_penalty(films, split.train, split.validation, penalties)
     model = fit_effects(split.train, penalty=tuning.best_penalty(sweep), reuse=films)
     model_dir = OutputFolder.open(spark, output_dir).location("model")
     saved = load_model(spark, model_dir, save_model(spark, model, model_dir))
@@ -79,3 +108,29 @@ def tune_and_save_model(
         "kind string, id bigint, n bigint, effect double",
     )
     return saved.item_and_user_rows().unionByName(mean).withColumn("lam", F.lit(saved.penalty))
+
+
+def retrain_and_promote_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    penalty: float = PENALTY,
+    penalties: Sequence[float] = PENALTIES,
+) -> DataFrame:
+    """Retune and refit with the feed, and serve the result only if it wins on the newest events.
+
+    Its rival is the current model: that of the rating log at ``penalty``. Both are kept under
+    ``trials`` in ``output_dir``. The winner becomes the newest version of ``model`` there, which
+    is the one that ``score_with_saved_model`` uses. With fewer than two events nothing changes.
+    """
+    events = read_table(spark, data_dir, "rating_feed").where(is_usable())
+    periods = promotion.split_by_arrival(events)
+    if periods is None:
+        return spark.createDataFrame([], promotion.TRIAL_SCHEMA)
+    output, ratings = OutputFolder.open(spark, output_dir), read_usable_ratings(spark, data_dir)
+    models = {
+        "current": fit_effects(ratings, penalty=penalty),
+        "candidate": promotion.retrain(ratings, periods, penalties),
+    }
+    trials_dir, live_dir = output.location("trials"), output.location("model")
+    return promotion.promote_best(models, periods.test, trials_dir, live_dir)

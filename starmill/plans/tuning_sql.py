@@ -1,6 +1,6 @@
 """The results of the tuning jobs, stated in SQL as a separate fit for every penalty."""
 
-from starmill.plans.common_sql import GRID, SPLIT
+from starmill.plans.common_sql import GRID, SPLIT, USED
 
 # ``sweep``: the validation error of the film and user model at each penalty.
 SWEEP = f"""{GRID},
@@ -85,3 +85,47 @@ judged AS (SELECT *, {_IS_BEST} AS is_best FROM errors)
 SELECT lam, judged.rmse AS cv_rmse, CASE WHEN is_best THEN sweep.rmse END AS validation_rmse
 FROM judged JOIN sweep USING (lam)
 """
+
+RETRAIN_AND_PROMOTE_MODEL = f"""
+WITH {USED}, {GRID},
+arrived AS MATERIALIZED (
+    SELECT *, row_number() OVER (ORDER BY logged_at DESC, event_id DESC) AS age,
+           count(*) OVER () AS n_events, ceil(n_events / 10) AS tenth
+    FROM (SELECT DISTINCT * FROM rating_feed WHERE ts IS NOT NULL AND isfinite(rating))
+),
+fits(fit, tenths_unseen) AS (VALUES ('current', 99), ('tuning', 2), ('candidate', 1)),
+learned AS MATERIALIZED (
+    SELECT *, rating - avg(rating) OVER (PARTITION BY fit) AS centred
+    FROM (
+        SELECT fit, user_id, item_id, rating FROM fits, used
+        UNION ALL
+        SELECT fit, user_id, item_id, rating FROM fits, arrived WHERE age > tenths_unseen * tenth
+    )
+),
+means AS (
+    SELECT fit, avg(rating) AS mu, count(rating) AS n_train
+    FROM fits LEFT JOIN learned USING (fit) GROUP BY fit
+),
+items AS (
+    SELECT fit, lam, item_id, sum(centred) / (count(*) + lam) AS b_i
+    FROM learned, grid GROUP BY fit, lam, item_id
+),
+users AS (
+    SELECT fit, lam, user_id, sum(centred - b_i) / (count(*) + lam) AS b_u
+    FROM learned JOIN items USING (fit, item_id) GROUP BY fit, lam, user_id
+),
+errors AS MATERIALIZED (
+    SELECT fit AS model, lam, n_train, count(*) AS n_test,
+           count(*) FILTER (b_i IS NULL OR b_u IS NULL) AS n_cold,
+           sqrt(avg((rating - mu - coalesce(b_i, 0) - coalesce(b_u, 0)) ** 2)) AS rmse
+    FROM (SELECT * FROM arrived, means, grid)
+    LEFT JOIN items USING (fit, lam, item_id)
+    LEFT JOIN users USING (fit, lam, user_id)
+    WHERE n_events >= 2 AND ceil(age / tenth) = IF(fit = 'tuning', 2, 1)
+    GROUP BY ALL
+),
+chosen AS (SELECT lam FROM errors WHERE model = 'tuning' ORDER BY round(rmse, 12), lam LIMIT 1)
+SELECT *, row_number() OVER (ORDER BY round(rmse, 12), model DESC) = 1 AS is_live
+FROM errors
+WHERE (model = 'current' AND lam = 3) OR (model = 'candidate' AND lam = (SELECT lam FROM chosen))
+"""

@@ -1,5 +1,7 @@
 """The Bayes rule, and the polynomial that is fitted to its posterior."""
 
+from statistics import NormalDist
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from starmill.kernels.polynomial import equation_label
 from starmill.models import bayes
 from starmill.operators.regression import fit_polynomial
 from starmill.plans import probability
+from starmill.plans.common_sql import HOLDOUT
 from starmill.plans.probability_sql import BAYES_POSTERIOR
 from tests.exact_fits import ExactFit
 from tests.support import assert_rows, frame, rows_of, run_sql, settings
@@ -70,3 +73,27 @@ def test_posterior_at_the_edges(spark, users, rating, posterior):
 def test_labels_tie_to_even_and_never_show_a_negative_zero():
     label = equation_label([0.125, -0.004, -0.5, 0.375], None)
     assert label == "0.12 + 0.00*x + -0.50*x^2 + 0.38*x^3; adj_r2 = NA"
+
+
+def test_the_f_test_for_a_chosen_event_and_users(spark, odd_dir):
+    choice = {"event_rating": 5.0, "event_user": 1, "other_user": 7}
+    kept = np.array(rows_of(run_sql(odd_dir, f"WITH {HOLDOUT} SELECT user_id, rating FROM kept")))
+    event, other = (NormalDist.from_samples(kept[kept[:, 0] == user, 1]) for user in (1, 7))
+    prior = (kept[:, 1] == 5).mean()
+    held = run_sql(odd_dir, f"WITH {HOLDOUT} SELECT rating, count(*) FROM held GROUP BY rating")
+    x, counts = zip(*rows_of(held))
+    y = [1 / (1 + other.pdf(stars) * (1 - prior) / (event.pdf(stars) * prior)) for stars in x]
+    fit = ExactFit(x, y, 6, counts)
+    r2 = 1 - (1 - fit.adj_r2) * (fit.n - 7) / (fit.n - 1)
+    expected = [(fit.n, r2, r2 / 6 / ((1 - r2) / (fit.n - 7)), 0.0)]
+    assert_rows(probability.posterior_f_test(spark, odd_dir, **choice), expected, tolerance=1e-6)
+
+
+def test_the_p_value_of_a_weak_fit_is_the_tail_of_the_f_distribution(spark):
+    rows = zip(range(30), [1] * 30, np.random.default_rng(1).uniform(size=30))
+    test = bayes.posterior_significance(frame(spark, rows, POINTS)).first()
+    distribution = spark._jvm.org.apache.commons.math3.distribution.FDistribution(6.0, 23.0)
+    assert test.p_value == pytest.approx(1 - distribution.cumulativeProbability(test.f_stat))
+    assert 0.01 < test.p_value < 0.99
+    constant = frame(spark, [(k, 2, 0.3) for k in range(9)], POINTS)
+    assert bayes.posterior_significance(constant).isEmpty()

@@ -63,3 +63,9 @@ def test_jobs_can_share_a_stored_split(spark, odd_dir, tmp_path):
     for name in ("model_leaderboard", "largest_residuals", "holdout_user_densities"):
         job = CHECKED[name]
         assert_matches_sql(job(spark, odd_dir, split_dir=str(tmp_path)), odd_dir, _statement(job))
+
+
+def test_a_split_of_other_ratings_is_refused(spark, odd_dir, sample_dir, tmp_path):
+    CHECKED["train_validation_split"](spark, odd_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="not a split of"):
+        CHECKED["mean_baseline_rmse"](spark, sample_dir, split_dir=str(tmp_path))

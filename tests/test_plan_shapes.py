@@ -5,7 +5,7 @@ import re
 import pytest
 
 from starmill.cli import jobs
-from tests.support import final_plan
+from tests.support import final_plan, measuring, settings
 
 
 def _rating_scans(plan):
@@ -47,3 +47,35 @@ def test_one_scan_and_no_forced_broadcast(spark, sample_dir, no_broadcasts, name
     plan = final_plan(jobs()[name](spark, sample_dir))
     assert len(_rating_scans(plan)) == 1
     assert not re.search("Broadcast|Cartesian|BatchEvalPython", plan)
+
+
+def test_one_title_is_picked_out_before_the_ratings_are_aggregated(spark, larger_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        plan = final_plan(jobs()["title_yearly_trend"](spark, larger_dir))
+    # Plans are printed from the last step down to the first.
+    semi_join = re.search(r"BroadcastHashJoin.*LeftSemi", plan)
+    assert plan.rindex("HashAggregate") < semi_join.start()
+
+
+def test_a_segment_too_large_to_broadcast_is_joined_after_summing_each_film(
+    spark, sample_dir, no_broadcasts
+):
+    plan = final_plan(jobs()["genre_yearly_trend"](spark, sample_dir))
+    assert plan.index("LeftSemi") < plan.rindex("HashAggregate")
+
+
+@pytest.mark.parametrize(
+    ("name", "broadcast_limit", "figure", "most"),
+    [
+        ("train_validation_split", "10m", "read", 800_000),
+        ("model_leaderboard", "2k", "shuffled", 600_000),
+        ("top_title_boxplots", "10m", "jobs", 16),
+    ],
+)
+def test_the_work_on_a_hundred_thousand_ratings(
+    spark, larger_dir, tmp_path, name, broadcast_limit, figure, most
+):
+    limit = {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}
+    with settings(spark, limit), measuring(spark, tmp_path / "log") as work:
+        jobs()[name](spark, larger_dir).toArrow()
+    assert 0 < work[figure] <= most

@@ -1,20 +1,47 @@
 """The whole report, and the command line."""
 
+import datetime
+
 import pytest
 
 from starmill import cli
 from starmill.models.evaluation import LEDGER_SCHEMA
-from starmill.plans import evaluation_sql, explore_sql, probability, splits_sql, tuning_sql
+from starmill.plans import (
+    effects_sql,
+    evaluation_sql,
+    explore_sql,
+    probability,
+    splits_sql,
+    trends,
+    tuning_sql,
+)
+from starmill.plans.common_sql import SPLIT
 from starmill.plans.report import analysis_report_tables
 from starmill.sources.tsv import read_tsv
-from tests.support import Stop, assert_matches_sql, assert_rows, files_in, stopping_at
+from tests import odd_data
+from tests.support import (
+    Stop,
+    assert_matches_sql,
+    assert_rows,
+    files_in,
+    rows_of,
+    run_sql,
+    stopping_at,
+    write_tables,
+)
+
+AFTER = datetime.date(1997, 9, 1)
+BAYES = {"event_rating": 2.0, "event_user": 4, "other_user": 5}
 
 
 def test_the_report_resumes_and_agrees_with_single_jobs(spark, odd_dir, tmp_path, monkeypatch):
+    def report():
+        return analysis_report_tables(spark, odd_dir, str(tmp_path), after=AFTER, **BAYES)
+
     with stopping_at(monkeypatch, "/weekly_means"), pytest.raises(Stop):
-        analysis_report_tables(spark, odd_dir, str(tmp_path))
+        report()
     finished = files_in(tmp_path)
-    sizes = dict(analysis_report_tables(spark, odd_dir, str(tmp_path)).collect())
+    sizes = dict(report().collect())
 
     assert finished.items() < files_in(tmp_path).items()
     written = {path.name for path in tmp_path.iterdir() if path.is_dir()}
@@ -29,6 +56,14 @@ def test_the_report_resumes_and_agrees_with_single_jobs(spark, odd_dir, tmp_path
         "top_title_boxplots": explore_sql.TOP_TITLE_BOXPLOTS,
         "top_title_outliers": explore_sql.TOP_TITLE_OUTLIERS,
         "first_title_boxplots": explore_sql.FIRST_TITLE_BOXPLOTS,
+        "top_genres": explore_sql.TOP_GENRES,
+        "rated_titles": explore_sql.RATED_ITEM_TITLES,
+        "table_profile": explore_sql.TABLE_PROFILE,
+        "quality_report": explore_sql.RATINGS_QUALITY_REPORT,
+        "head_tail_ratings": explore_sql.HEAD_TAIL_RATINGS,
+        "head_tail_movies": explore_sql.HEAD_TAIL_MOVIES,
+        "item_user_lambda_sweep": tuning_sql.ITEM_USER_LAMBDA_SWEEP,
+        "split_overview": splits_sql.SPLIT_TABLES_OVERVIEW,
         "split_summary": splits_sql.SPLIT_SUMMARY_COMPARISON,
         "mean_baseline": evaluation_sql.MEAN_BASELINE_RMSE,
         "largest_residuals": evaluation_sql.LARGEST_RESIDUALS,
@@ -38,7 +73,30 @@ def test_the_report_resumes_and_agrees_with_single_jobs(spark, odd_dir, tmp_path
         assert_matches_sql(stored(name), odd_dir, statement)
     ledger = read_tsv(spark, str(tmp_path / "rmse_ledger"), LEDGER_SCHEMA)
     assert_matches_sql(ledger, odd_dir, evaluation_sql.MODEL_LEADERBOARD)
-    assert_rows(stored("posterior_curve"), probability.posterior_curve(spark, odd_dir))
+    for name in ("posterior_curve", "posterior_f_test"):
+        assert_rows(stored(name), getattr(probability, name)(spark, odd_dir, **BAYES), 1e-6)
+    _assert_describes_train_only(spark, stored, odd_dir, tmp_path)
+
+
+def _assert_describes_train_only(spark, stored, odd_dir, tmp_path):
+    """These tables are what the single jobs give if the train rows are the only ratings."""
+
+    def folder_of(side):
+        rows = run_sql(odd_dir, f"WITH {SPLIT} SELECT user_id, item_id, rating, ts FROM {side}")
+        folder = tmp_path / f"only-{side}"
+        return write_tables(folder, ratings=rows_of(rows), movies=odd_data.movies())
+
+    train_dir, undrawn_dir = folder_of("train"), folder_of("kept")
+    for name in ("user_mean_histogram", "genre_mean_histogram", "daily_mean_histogram"):
+        assert_matches_sql(stored(name), train_dir, getattr(explore_sql, name.upper()))
+    for name in ("item_effects", "week_effects", "item_effect_histogram", "best_worst_items"):
+        assert_matches_sql(stored(name), train_dir, getattr(effects_sql, name.upper()))
+    on_undrawn = "distinct_genres", "correlation_matrix", "user_rating_params", "rating_prevalence"
+    for name in on_undrawn:
+        assert_matches_sql(stored(name), undrawn_dir, getattr(explore_sql, name.upper()))
+    head = "FROM ratings LEFT JOIN movies USING (item_id) ORDER BY 1, 2, ts, rating LIMIT 6"
+    assert_matches_sql(stored("train_head"), train_dir, head)
+    assert_rows(stored("trend_equations"), trends.trend_equations(spark, train_dir, after=AFTER))
 
 
 def test_the_command_line_runs_a_job_with_options(spark, odd_dir, tmp_path, monkeypatch, capsys):
@@ -55,3 +113,8 @@ def test_every_job_explains_itself(capsys):
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([*arguments, "--help"])
     assert "--archive-dir" in capsys.readouterr().out
+
+
+def test_the_command_line_takes_a_grid_of_penalties():
+    arguments = ["item_lambda_sweep", "--data-dir", "data", "--penalties", "0,2.5"]
+    assert cli.build_parser().parse_args(arguments).penalties == [0, 2.5]
