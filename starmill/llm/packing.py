@@ -11,28 +11,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.llm.byte_bpe import ByteBpe, id_bytes
-from starmill.llm.corpus import store
+from starmill.llm.corpus import let, store
 from starmill.operators.ranking import number_rows
 
 _ID_BYTES = 4
 
 
-def _binary_pieces(n_tokens: Column, max_length: int) -> Column:
-    """The start and length of all full-length pieces, then of one for each bit of the rest."""
+def _binary_pieces(ids: Column, max_length: int) -> Column:
+    """All full-length pieces of a document's ids, then one for each bit of what is left."""
+    n_tokens = (F.length(ids) / _ID_BYTES).cast("long")
 
     def piece(start: Column, length: int) -> Column:
-        return F.struct(start.alias("start"), F.lit(length).cast("long").alias("length"))
+        fields = F.struct(
+            start.alias("start"),
+            F.lit(length).cast("long").alias("length"),
+            n_tokens.alias("doc_tokens"),
+            F.substring(ids, start * _ID_BYTES + 1, length * _ID_BYTES).alias("tokens"),
+        )
+        return F.when(start + length <= n_tokens, fields)
 
     starts = F.sequence(F.lit(0).cast("long"), n_tokens, F.lit(max_length).cast("long"))
     full = F.transform(starts, lambda start: piece(start, max_length))
     lengths = [max_length >> shift for shift in range(1, max_length.bit_length())]
     rest = F.array(*(piece(n_tokens - n_tokens % (2 * length), length) for length in lengths))
-    return F.filter(F.concat(full, rest), lambda one: one["start"] + one["length"] <= n_tokens)
+    return F.array_compact(F.concat(full, rest))
 
 
-def decompose(
-    docs: DataFrame, codec: ByteBpe, end_id: int, max_length: int = 2048
-) -> DataFrame:
+def decompose(docs: DataFrame, codec: ByteBpe, end_id: int, max_length: int = 2048) -> DataFrame:
     """Encode each document, append ``end_id`` and cut the ids into pieces, longest first.
 
     A piece has ``doc_id``, ``start`` (the ids before it), ``length``, ``doc_tokens`` and
@@ -44,11 +49,9 @@ def decompose(
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError(f"max_length must be a power of two, not {max_length}")
     end = F.lit(end_id.to_bytes(_ID_BYTES, "little"))
-    encoded = docs.select("doc_id", F.concat(id_bytes(codec.encode("text")), end).alias("ids"))
-    sized = encoded.withColumn("doc_tokens", (F.length("ids") / _ID_BYTES).cast("long"))
-    pieces = sized.select("*", F.inline(_binary_pieces(F.col("doc_tokens"), max_length)))
-    tokens = F.substring("ids", F.col("start") * _ID_BYTES + 1, F.col("length") * _ID_BYTES)
-    return pieces.select("doc_id", "start", "length", "doc_tokens", tokens.alias("tokens"))
+    encoded = F.concat(id_bytes(codec.encode("text")), end)
+    pieces = let(encoded, lambda ids: _binary_pieces(ids, max_length))
+    return docs.select("doc_id", F.inline(pieces))
 
 
 def bucket_sequences(pieces: DataFrame, seed: int = 0) -> DataFrame:

@@ -161,7 +161,7 @@ class _Search:
         """The pieces of text that may repeat, each with the ``group`` that it must be sorted with.
 
         A rare anchor joins the group of one stretch that has it, so a passage that a few texts
-        share stays in one piece. A crowded anchor is its own group, and ``hot`` if that is too large.
+        share stays in one piece. A crowded anchor is its own group, and ``hot`` if too large.
         """
         anchor = partial(_anchor_texts, window=self.window, gram=gram)
         schema = f"{_SPANS}, anchor long, recurs boolean"
@@ -177,31 +177,40 @@ class _Search:
         crowded = hot | (F.col("n_bytes") > _CROWDED_BYTES)
         group = F.when(crowded, F.col("anchor")).otherwise(F.col("home"))
         shared = anchors.where(F.col("n") > 1)
-        routes = store(shared.select("anchor", "n", group.alias("group"), hot.alias("hot")), "routes")
+        routes = shared.select("anchor", "n", group.alias("group"), hot.alias("hot"))
+        routes = store(routes, "routes")
 
-        routed = lookup(runs, {"anchor": routes.drop("n")}, {"anchor": routes}).dropna(subset="group")
+        routed = lookup(runs, {"anchor": routes.drop("n")}, counts={"anchor": routes})
+        routed = routed.dropna(subset="group")
         wanted = _merged_by_text(routed.withColumn("stretch", stretch), "stretch", "group", "hot")
-        content = F.substring("content", F.col("start") + 1, n_bytes)
-        cut = texts.join(wanted, "text_id").select("text_id", "content", F.inline("spans"))
-        columns = [n_bytes.alias("n_bytes"), content.alias("content")]
-        pieces = store(cut.select("text_id", "start", "group", "hot", *columns), "pieces")
+
+        def piece(content: Column, run: Column) -> Column:
+            size = run["end"] - run["start"] + (self.window - 1)
+            cut = F.substring(content, run["start"] + 1, size).alias("content")
+            fields = (run[name].alias(name) for name in ("start", "group", "hot"))
+            return F.struct(*fields, size.alias("n_bytes"), cut)
+
+        each = let(F.col("content"), lambda text: F.transform("spans", partial(piece, text)))
+        pieces = store(texts.join(wanted, "text_id").select("text_id", F.inline(each)), "pieces")
         release(runs, routes)
         return pieces
 
     def _sort_pieces(self, pieces: DataFrame, n_bytes: int) -> DataFrame:
-        to_fill_cores = min(shuffle_partitions(pieces.sparkSession), n_bytes // _SMALLEST_SHARD_BYTES)
+        n_tasks = shuffle_partitions(pieces.sparkSession)
+        to_fill_cores = min(n_tasks, n_bytes // _SMALLEST_SHARD_BYTES)
         n_shards = max(1, to_fill_cores, math.ceil(n_bytes / self.shard_bytes))
         shards = pieces.repartition(n_shards, "group").sortWithinPartitions("content")
         find = partial(_repeats_in_shard, window=self.window, space=self.space)
         return shards.select("text_id", "start", "content").mapInArrow(find, _SPANS)
 
     def _refine(self, pieces: DataFrame, gram: int) -> DataFrame:
-        """Search hot pieces as a corpus of their own: copies collapse, longer anchors part the rest."""
+        """Search hot pieces as a new corpus: copies collapse, and longer anchors part the rest."""
         texts = distinct_texts(pieces.select("content"))
         findings = self.spans(texts, (gram + self.window + 1) // 2, last=gram == self.window)
         release(texts)
         paired = attach_by_content(pieces, F.col("content"), findings)
-        spans = paired.select("row.text_id", F.col("row.start").alias("at"), F.inline("found.spans"))
+        at = F.col("row.start").alias("at")
+        spans = paired.select("row.text_id", at, F.inline("found.spans"))
         return spans.selectExpr("text_id", "at + start AS start", "at + end AS end")
 
     def spans(self, texts: DataFrame, gram: int, last: bool = False) -> DataFrame:
@@ -216,7 +225,8 @@ class _Search:
         size = F.length("content")
         copied = texts.where((F.col("copies") > 1) & (size >= self.window))
         merged = _merged_by_text(found.union(copied.select("text_id", F.lit(0), size)))
-        findings = store(texts.join(merged, "text_id").select("digest", "copies", "spans"), "repeats")
+        findings = texts.join(merged, "text_id").select("digest", "copies", "spans")
+        findings = store(findings, "repeats")
         release(pieces)
         return findings
 
@@ -236,7 +246,10 @@ def _with_spans(
 
 
 def find_repeats(
-    docs: DataFrame, window: int = 200, shard_bytes: int = SHARD_BYTES, space: Workspace | None = None
+    docs: DataFrame,
+    window: int = 200,
+    shard_bytes: int = SHARD_BYTES,
+    space: Workspace | None = None,
 ) -> DataFrame:
     """Add ``repeated_spans``: the maximal runs of UTF-8 bytes that repeated windows cover.
 
@@ -277,7 +290,10 @@ def _whole_characters(part: Column) -> Column:
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = 200, shard_bytes: int = SHARD_BYTES, space: Workspace | None = None
+    docs: DataFrame,
+    window: int = 200,
+    shard_bytes: int = SHARD_BYTES,
+    space: Workspace | None = None,
 ) -> DataFrame:
     """Cut the spans that ``find_repeats`` reports out of each ``text``. No column is added.
 
