@@ -2,7 +2,7 @@
 
 Vectors are quantised to integers, and a component is the *impact* of its dimension. A posting
 segment lists the vectors of a shard that have one impact in one dimension. Segments are read from
-the largest magnitude down, each adding to the scores of a whole block of queries at once.
+the largest magnitude down, each adding to the scores of hundreds of queries at once.
 
 What is unread can move a score by no more than the query's norm times that of the vector's unread
 part. A query stops only once this proves that all but a few vectors are out of its top k. Those few
@@ -36,6 +36,7 @@ _HITS = "query_id long, vec_id long, score long"
 _PROOF_POINTS = (1 / 64, 1 / 256, 1 / 1024)
 # A query stops when at most this many vectors for each wanted one may still be in its top k.
 _POSSIBLE_PER_HIT = 8
+_QUERIES_AT_ONCE = 512
 _ROUNDING_MARGIN = 1e-9
 
 
@@ -80,7 +81,7 @@ def _index_shard(rows: pa.Table) -> pa.Table:
 
 
 class Shard:
-    """One row of the index. Segment ``s`` has the postings from ``bounds[s]`` to ``bounds[s+1]``."""
+    """One row of the index. A segment has the postings between two consecutive ``bounds``."""
 
     def __init__(self, row: pa.Table) -> None:
         self.ids, self.dimensions, self.impacts, self.bounds, self.postings = (
@@ -103,7 +104,9 @@ class Shard:
         early = np.searchsorted(read, read[-1] * (1 - np.array(_PROOF_POINTS)))
         return sorted({*early, len(self.impacts)})
 
-    def search(self, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
+    def search(
+        self, queries: np.ndarray, k: int
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray, int]]:
         """Each query's number, best ``k`` ids, their scores, and how many segments it read."""
         k = min(k, len(self.ids))
         norms = np.linalg.norm(queries.astype(float), axis=1)
@@ -155,7 +158,7 @@ def build_index(vectors: DataFrame, shard_rows: int = 8192) -> DataFrame:
     return store(dealt.groupBy("shard").applyInArrow(_index_shard, _INDEX), "impact-index")
 
 
-def search(index: DataFrame, queries: DataFrame, k: int = 20, block_rows: int = 512) -> DataFrame:
+def search(index: DataFrame, queries: DataFrame, k: int = 20, block_rows: int = 8192) -> DataFrame:
     """Each query's ``k`` highest scores, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     ``queries`` are rows of ``quantise``. Ties go to the smaller id, and a query never finds its own
@@ -173,11 +176,15 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20, block_rows: int =
         if row.num_rows and block.num_rows:
             shard, query_ids = Shard(row), block["vec_id"].to_numpy()
             matrix = _matrix(block["vector"], shard.width)[:, : shard.width]
-            for number, ids, scores, _ in shard.search(matrix, k + 1):
-                scores = np.clip(scores, -(2**63), 2**63 - 1).astype(np.int64)
-                found = np.stack([np.full(len(ids), query_ids[number]), ids, scores])
-                hits.append(found[:, ids != query_ids[number]])
-        return pa.table(list(np.ascontiguousarray(np.hstack(hits))), ["query_id", "vec_id", "score"])
+            for first in range(0, len(matrix), _QUERIES_AT_ONCE):
+                some = matrix[first : first + _QUERIES_AT_ONCE]
+                for number, ids, scores, _ in shard.search(some, k + 1):
+                    own_id = query_ids[first + number]
+                    scores = np.clip(scores, -(2**63), 2**63 - 1).astype(np.int64)
+                    found = np.stack([np.full_like(ids, own_id), ids, scores])
+                    hits.append(found[:, ids != own_id])
+        columns = np.ascontiguousarray(np.hstack(hits))
+        return pa.table(list(columns), ["query_id", "vec_id", "score"])
 
     n_shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
     n_blocks = max(1, math.ceil(queries.count() / block_rows))
