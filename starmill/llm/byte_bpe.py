@@ -74,7 +74,7 @@ def _starts_character(data: np.ndarray) -> np.ndarray:
     return (data & 0xC0) != 0x80
 
 
-def _or_none(ids: Column | str) -> Column:
+def _or_empty(ids: Column | str) -> Column:
     return F.coalesce(ids, F.array().cast("array<int>"))
 
 
@@ -133,16 +133,21 @@ class ByteBpe:
         Tokens that split a character between them each cover all of it.
         """
         result_type = "array<struct<start: int, end: int>>"
-        return map_batches(_or_none(ids), self._offsets, result_type, size=1 << 20)
+        return map_batches(_or_empty(ids), self._offsets, result_type, size=1 << 20)
 
     def decode_bytes(self, ids: Column | str) -> Column:
         """The bytes that the ids stand for, exact even if they end inside a character."""
-        return map_batches(_or_none(ids), self._decode, "binary", size=1 << 20)
+        return map_batches(_or_empty(ids), self._decode, "binary", size=1 << 20)
 
     def decode(self, ids: Column | str) -> Column:
         """The text that the ids stand for. A character left incomplete becomes U+FFFD."""
         return F.make_valid_utf8(self.decode_bytes(ids).cast("string"))
 
+    def decode_each(self, ids: Column | str) -> Column:
+        """The text that each token adds. A split character goes to the token that completes it."""
+        parts = map_batches(_or_empty(ids), self._decode_each, "array<binary>", size=1 << 20)
+        return F.transform(parts, lambda part: F.make_valid_utf8(part.cast("string")))
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -191,6 +196,14 @@ class ByteBpe:
         data, token_offsets = self._spelled_out(ids)
         return binary_array(data, token_offsets[list_offsets])
 
+    def _decode_each(self, id_lists: pa.Array) -> pa.Array:
+        ids, list_offsets = flat_items(id_lists)
+        data, token_offsets = self._spelled_out(ids)
+        may_cut = np.append(_starts_character(data), True)
+        may_cut[token_offsets[list_offsets]] = True
+        last_cut = np.maximum.accumulate(may_cut * np.arange(len(may_cut), dtype=np.int32))
+        return list_array(binary_array(data, last_cut[token_offsets]), list_offsets)
+
     def _offsets(self, id_lists: pa.Array) -> pa.Array:
         ids, list_offsets = flat_items(id_lists)
         data, token_offsets = self._spelled_out(ids)
