@@ -12,9 +12,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.llm import fingerprints, impact_search
+from starmill.llm import impact_search
 from starmill.llm.byte_bpe import ByteBpe, encode_documents, id_bytes
 from starmill.llm.corpus import read_corpus_table, store, text_bytes, whole_text
+from starmill.llm.fingerprints import as_text, fingerprint_bytes, likeness
 from starmill.llm.jaccard import near_duplicate_groups
 from starmill.llm.licences import scan_licences
 from starmill.llm.packing import bucket_sequences, decompose
@@ -110,7 +111,7 @@ def fingerprint_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     two likenesses, to the edit and to that next document, help to choose a threshold for a corpus.
     """
     docs = read_corpus_table(spark, data_dir).select("doc_id", whole_text().alias("text"))
-    pairs = with_successor(docs.withColumn("mark", fingerprints.fingerprint_bytes("text")), "doc_id")
+    pairs = with_successor(docs.withColumn("mark", fingerprint_bytes("text")), "doc_id")
     half = F.shiftright("n_chars", 1)
     edited = F.concat(F.left("row.text", F.col("n_chars") - half), F.left("next.text", half))
     marked = (
@@ -120,15 +121,15 @@ def fingerprint_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
             "row.doc_id",
             F.col("n_chars").cast("long"),
             F.sha2("edited", 256).alias("edited_sha256"),
-            fingerprints.as_text("row.mark").alias("fingerprint"),
-            fingerprints.as_text(fingerprints.fingerprint_bytes("edited")).alias("edited_fingerprint"),
-            fingerprints.as_text("next.mark").alias("next_fingerprint"),
+            as_text("row.mark").alias("fingerprint"),
+            as_text(fingerprint_bytes("edited")).alias("edited_fingerprint"),
+            as_text("next.mark").alias("next_fingerprint"),
         )
     )
     return marked.withColumns(
         {
-            "near_edited": fingerprints.likeness("fingerprint", "edited_fingerprint"),
-            "near_next": fingerprints.likeness("fingerprint", "next_fingerprint"),
+            "near_edited": likeness("fingerprint", "edited_fingerprint"),
+            "near_next": likeness("fingerprint", "next_fingerprint"),
         }
     ).drop("next_fingerprint")
 
@@ -151,14 +152,15 @@ def jaccard_components(
     spark: SparkSession, data_dir: str, words: int = 4, threshold: float = 0.85
 ) -> DataFrame:
     """Group the documents that are linked by the Jaccard similarity of their word shingles."""
-    grouped = near_duplicate_groups(read_corpus_table(spark, data_dir), Similarity(words, threshold))
+    docs = read_corpus_table(spark, data_dir)
+    grouped = near_duplicate_groups(docs, Similarity(words, threshold))
     return grouped.select("doc_id", "n_shingles", "component_id")
 
 
 def packed_sequences(
     spark: SparkSession, data_dir: str, max_length: int = 2048, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Cut every document into sequences whose lengths are powers of two, with a checksum of each."""
+    """Cut every document into sequences whose lengths are powers of two, each with a checksum."""
     docs = read_corpus_table(spark, data_dir)
     pieces = decompose(docs, training_codec(tokenizer_dir), END_OF_DOCUMENT, max_length)
     checksum = F.crc32("tokens").alias("ids_crc32")
