@@ -13,6 +13,8 @@ from starmill.kernels import polynomial
 _CELLS_AT_ONCE = 1 << 16
 # The candidates for a spline's smoothing parameter, from nearly none to a straight line.
 _SMOOTHING_GRID = np.logspace(-10, 10, 2001)
+# The band of a local regression takes quadratic time. This many weeks are nearly 400 years.
+MAX_BAND_POINTS = 20_000
 
 
 class Curve(NamedTuple):
@@ -70,6 +72,8 @@ def loess_curve(x: np.ndarray, y: np.ndarray, grid: np.ndarray, span: float, ban
     fitted, squares, _ = _local_fits(x, y, grid, span)
     if not band:
         return Curve(fitted)
+    if len(x) > MAX_BAND_POINTS:
+        raise ValueError(f"{len(x)} periods are too many for a band; are all times in seconds?")
     at_points, point_squares, leverage = _local_fits(x, y, x, span)
     df = len(x) - 2 * leverage.sum() + point_squares.sum()
     return Curve(fitted, np.linalg.norm(y - at_points) * np.sqrt(squares / df), df)

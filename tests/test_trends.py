@@ -231,3 +231,9 @@ def test_kernels_run_where_the_package_is_not_installed(tmp_path):
     task = cloudpickle.dumps(smoothers.polynomial_curve)
     printed = subprocess.check_output([sys.executable, "-c", script], input=task, cwd=tmp_path)
     assert float(printed) == pytest.approx(8)
+
+
+def test_a_band_over_an_absurd_number_of_periods_is_refused():
+    x = np.arange(smoothers.MAX_BAND_POINTS + 1.0)
+    with pytest.raises(ValueError, match="in seconds"):
+        smoothers.loess_curve(x, x, x[:2], span=0.75, band=True)
