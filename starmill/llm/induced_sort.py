@@ -1,11 +1,11 @@
 """The suffix array and common-prefix array of one shard, by induced sorting in external memory.
 
 A suffix is *falling* (L) if it is greater than the next one, *rising* (S) if it is smaller, and a
-*valley* (LMS) if it is the first to rise after a fall. Given the valleys in order, one sweep upwards
-places all falling suffixes and one sweep downwards all rising ones: each suffix that leaves the
+*valley* (LMS) if it is the first to rise after a fall. Given the valleys in order, a sweep upwards
+places all falling suffixes and a sweep downwards all rising ones: each suffix that leaves the
 priority queue pushes the one that starts a symbol earlier, with the length of the prefix that it
 shares with its neighbour. The valleys are ordered by naming the stretches between them and
-recursing on the names.
+recursing on the names, until those are few enough to sort in memory.
 
 See Nong, Zhang and Chan (2009) for induced sorting, Fischer (2011) for inducing common prefixes,
 and Bingmann, Fischer and Osipov (2013) for driving both with external queues. Unlike there, tuples
@@ -15,6 +15,7 @@ carry no copy of the symbols before them: those are looked up in a memory-mapped
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -23,6 +24,8 @@ from starmill.llm.spill import SuffixQueue, Workspace
 
 MAX_SYMBOLS = 2**31 - 1
 _FALLING, _RISING, _VALLEY = range(3)
+# Two ranks and a position, of this many bits each, make one key of a sort in memory.
+_KEY_BITS = 21
 
 Suffixes = tuple[np.ndarray, np.ndarray]
 
@@ -54,7 +57,7 @@ class _PrefixCarrier:
     def induce(
         self, prefixes: np.ndarray, pushers: np.ndarray, buckets: np.ndarray, firsts: np.ndarray
     ) -> np.ndarray:
-        """The prefixes of what the ``pushers`` among a batch with ``prefixes`` put in ``buckets``."""
+        """The prefixes of what a batch's ``pushers`` put in ``buckets``, from the batch's own."""
         shared = np.empty(len(pushers), np.int32)
         shared[1:] = np.minimum.reduceat(np.concatenate((prefixes[1:], prefixes[:1])), pushers)[:-1]
         since = self._since[buckets[firsts]]
@@ -66,16 +69,42 @@ class _PrefixCarrier:
         self._since[buckets[lasts]] = pushers[lasts] + (self._popped + 1)
         return shared + 1
 
-    def record(self, prefixes: np.ndarray) -> None:
+    def record(self, prefixes: np.ndarray, all_pushing_into: int | None = None) -> None:
         """Take note of a popped batch."""
         least = np.minimum.accumulate(prefixes[::-1])
         steps = run_starts(least).nonzero()[0][::-1]
         kept = self._step_values.searchsorted(least[-1])
         self._popped += len(prefixes)
+        if all_pushing_into is not None:
+            self._since[all_pushing_into] = self._popped
         self._step_ranks = np.concatenate((self._step_ranks[:kept], self._popped - 1 - steps))
         self._step_values = np.concatenate((self._step_values[:kept], least[steps]))
 
 
+class _NoPrefixes:
+    """Stands in for the carrier while only the order is wanted."""
+
+    def induce(self, prefixes: np.ndarray, pushers: np.ndarray, *_: np.ndarray) -> np.ndarray:
+        """Any values, one for each pusher."""
+        return prefixes[: len(pushers)]
+
+    def record(self, prefixes: np.ndarray, all_pushing_into: int | None = None) -> None:
+        """Do nothing."""
+
+
+class _Layout(NamedTuple):
+    """Each bucket's next free ranks for induced suffixes and for seeds, and the number of ranks.
+
+    Where the two parts of a bucket meet, one suffix falls and the other rises, so they share only a
+    run of the bucket's symbol. Its length is the bucket's seam.
+    """
+
+    tails: np.ndarray
+    seed_tails: np.ndarray
+    seams: np.ndarray
+    total: int
+
+
 class _Level:
     """One text of the recursion, with the kind of each suffix and the sizes of the buckets."""
 
@@ -115,12 +144,7 @@ class _Level:
     def _buckets(self, symbols: np.ndarray, upwards: bool) -> np.ndarray:
         return symbols if upwards else (self.alphabet - 1) - symbols
 
-    def _lay_out(self, upwards: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-        """Each bucket's first ranks for induced suffixes and for seeds, their seam, and all ranks.
-
-        Where the two parts of a bucket meet, one suffix falls and the other rises, so they share
-        only a run of the bucket's symbol.
-        """
+    def _lay_out(self, upwards: bool) -> _Layout:
         step = 1 if upwards else -1
         counts, longest = self.counts[:, ::step], self.longest[:, ::step]
         induced, seeded = ([_FALLING], _VALLEY) if upwards else ([_RISING, _VALLEY], _FALLING)
@@ -132,7 +156,7 @@ class _Level:
             tails[block], seed_tails[block] = ends - n_seeds - n_induced, ends - n_seeds
             seams[block] = np.minimum(longest[induced, block].max(axis=0), longest[seeded, block])
             total = int(ends[-1])
-        return tails, seed_tails, seams, total
+        return _Layout(tails, seed_tails, seams, total)
 
     def _targets(self, upwards: bool) -> np.ndarray:
         """The bucket that each suffix pushes into; the alphabet's size if it pushes nothing."""
@@ -144,41 +168,62 @@ class _Level:
             targets[1:][block] = np.where(pushed, buckets, self.alphabet)
         return targets
 
+    def _seed(
+        self, queue: SuffixQueue, seeds: Suffixes, layout: _Layout, upwards: bool, carry: bool
+    ) -> None:
+        for block in self.space.blocks(len(seeds[0])):
+            positions, prefixes = seeds[0][block], seeds[1][block]
+            buckets = self._buckets(self.text.take(positions), upwards)
+            if carry:
+                prefixes = np.where(prefixes, prefixes, layout.seams.take(buckets))
+            else:
+                order = buckets.argsort(kind="stable")
+                positions, buckets = positions[order], buckets[order]
+            queue.push(_take_ranks(layout.seed_tails, buckets)[0], positions, prefixes)
+        if not upwards:
+            # No suffix follows the last one to push it.
+            queue.push(*np.array([[layout.total - 1], [layout.total - 1], [0]]))
+
+    def _repetitions(self, positions: np.ndarray, most: int) -> int:
+        """How often, up to ``most``, the symbol at all ``positions`` recurs just before each."""
+        symbol = self.text[positions[0]]
+        steps = np.arange(1, min(most + 1, self.longest[:, symbol].max()))
+        recurs = (self.text.take(positions - steps[:, None], mode="wrap") == symbol).all(axis=1)
+        return int(np.logical_and.accumulate(recurs).sum())
+
     def _sweep(self, seeds: Suffixes, upwards: bool, carry: bool) -> Iterator[Suffixes]:
         """The seeds and all that they induce, in order. Prefixes mean nothing unless ``carry``."""
-        tails, seed_tails, seams, total = self._lay_out(upwards)
-        targets = self._targets(upwards)
-        carrier = _PrefixCarrier(self.alphabet, self.space) if carry else None
-        nothing = targets[0]
+        layout, targets = self._lay_out(upwards), self._targets(upwards)
+        carrier = _PrefixCarrier(self.alphabet, self.space) if carry else _NoPrefixes()
         with self.space.file() as file:
-            queue = SuffixQueue(total, self.space, file)
-            for block in self.space.blocks(len(seeds[0])):
-                positions, prefixes = seeds[0][block], seeds[1][block]
-                buckets = self._buckets(self.text.take(positions), upwards)
-                if carry:
-                    prefixes = np.where(prefixes, prefixes, seams.take(buckets))
-                else:
-                    order = buckets.argsort(kind="stable")
-                    positions, buckets = positions[order], buckets[order]
-                queue.push(_take_ranks(seed_tails, buckets)[0], positions, prefixes)
-            if not upwards:
-                # No suffix follows the last one to push it.
-                queue.push(*np.array([[total - 1], [total - 1], [0]]))
-            while queue.popped < total:
+            queue = SuffixQueue(layout.total, self.space, file)
+            self._seed(queue, seeds, layout, upwards, carry)
+            while queue.popped < layout.total:
                 positions, prefixes = queue.pop()
+                yield positions, prefixes
                 buckets = targets.take(positions)
-                pushers = (buckets != nothing).nonzero()[0]
-                if len(pushers):
-                    pushers = pushers[buckets[pushers].argsort(kind="stable")]
-                    buckets = buckets[pushers]
-                    ranks, firsts = _take_ranks(tails, buckets)
-                    shared = prefixes[: len(pushers)]
-                    if carry:
-                        shared = carrier.induce(prefixes, pushers, buckets, firsts)
-                    queue.push(ranks, positions[pushers] - 1, shared)
-                if carry:
+                pushers = (buckets != self.alphabet).nonzero()[0]
+                if not len(pushers):
                     carrier.record(prefixes)
-                yield positions, prefixes
+                    continue
+                pushers = pushers[buckets[pushers].argsort(kind="stable")]
+                buckets, induced = buckets[pushers], positions[pushers] - 1
+                ranks, firsts = _take_ranks(layout.tails, buckets)
+                shared = carrier.induce(prefixes, pushers, buckets, firsts)
+                carrier.record(prefixes)
+
+                # Inside runs of one symbol, what is pushed would be popped at once, over and over.
+                if len(firsts) == 1 and len(pushers) == len(positions) and ranks[0] == queue.popped:
+                    if laps := self._repetitions(induced, queue.room() // len(induced)):
+                        steps = np.arange(laps, dtype=np.int32)[:, None]
+                        positions, prefixes = (induced - steps).ravel(), (shared + steps).ravel()
+                        yield positions, prefixes
+                        carrier.record(prefixes, all_pushing_into=buckets[0])
+                        queue.skip(len(positions))
+                        layout.tails[buckets[0]] += len(positions)
+                        ranks += len(positions)
+                        induced, shared = induced - laps, shared + laps
+                queue.push(ranks, induced, shared)
 
     def _of_kind(self, kind: int, batches: Iterator[Suffixes]) -> Iterator[Suffixes]:
         for positions, prefixes in batches:
@@ -186,7 +231,7 @@ class _Level:
             yield positions[chosen], prefixes[chosen]
 
     def induce(self, valleys: Suffixes, carry: bool) -> Iterator[Suffixes]:
-        """All suffixes from the greatest down, each with the prefix it shares with the one before."""
+        """All suffixes from the greatest down, each with what it shares with the one before."""
         n_falling = self.counts[_FALLING].sum()
         positions, prefixes = self.space.zeros(n_falling), self.space.zeros(n_falling + 1)
         _fill([positions, prefixes], self._of_kind(_FALLING, self._sweep(valleys, True, carry)))
@@ -236,7 +281,8 @@ class _Level:
             positions[1:][block] = later = self.valleys.take(numbers)
             whole = self.valleys.take(numbers + shared_names[1:][block]) - later
             limits = np.full(len(later), len(self.text), np.int32)
-            prefixes[1:][block] = whole + self._matching(positions[block] + whole, later + whole, limits)
+            partial = self._matching(positions[block] + whole, later + whole, limits)
+            prefixes[1:][block] = whole + partial
         return positions, prefixes
 
 
@@ -266,11 +312,23 @@ def suffix_array(text: np.ndarray, alphabet: int, space: Workspace) -> Suffixes:
     return order, prefixes[:-1]
 
 
+def _sort_by_doubling(names: np.ndarray) -> Suffixes:
+    """Rank ever longer prefixes until all differ, and read common ones off the earlier ranks."""
+    places = np.arange(len(names))
+    history, ranks = [], names.astype(np.int32)
+    while ranks.max() < len(names) - 1:
+        keys = ranks.astype(np.int64) << _KEY_BITS | np.roll(ranks, -(1 << len(history)))
+        keys = np.sort(keys << _KEY_BITS | places)
+        history.append(ranks)
+        ranks = np.empty_like(ranks)
+        ranks[keys & ((1 << _KEY_BITS) - 1)] = np.cumsum(run_starts(keys >> _KEY_BITS)) - 1
+    order, shared = ranks.argsort(), np.zeros(len(names), np.intp)
+    for power, ranks in reversed(list(enumerate(history))):
+        shared[1:] += (ranks[order[:-1] + shared[1:]] == ranks[order[1:] + shared[1:]]) << power
+    return order, shared
+
+
 def _sort_names(names: np.ndarray, alphabet: int, space: Workspace) -> Suffixes:
-    """The recursion ends when all names differ, since they are then the ranks of their suffixes."""
-    if alphabet < len(names):
-        return suffix_array(names, alphabet, space)
-    order = space.zeros(len(names))
-    for block in space.blocks(len(names)):
-        order[names[block]] = np.arange(block.start, block.stop)
-    return order, space.zeros(len(names))
+    if len(names) <= min(space.page // 4, 1 << _KEY_BITS):
+        return _sort_by_doubling(names)
+    return suffix_array(names, alphabet, space)

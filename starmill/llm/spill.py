@@ -49,13 +49,16 @@ class Workspace:
 
     def file(self) -> IO[bytes]:
         """A new file, which stays in memory while it is small."""
-        return tempfile.SpooledTemporaryFile(self.memory_bytes if self.folder else 0, dir=self.folder)
+        limit = self.memory_bytes if self.folder else 0
+        return tempfile.SpooledTemporaryFile(limit, dir=self.folder)
 
     def contents(self, file: IO[bytes], dtype: DTypeLike) -> np.ndarray:
         """What has been written to a ``file`` of this workspace, as an array that outlives it."""
         spilled = self._spills(file.tell())
         file.seek(0)
-        return np.asarray(np.memmap(file, dtype, "r")) if spilled else np.frombuffer(file.read(), dtype)
+        if spilled:
+            return np.asarray(np.memmap(file, dtype, "r"))
+        return np.frombuffer(file.read(), dtype)
 
 
 class SuffixQueue:
@@ -81,7 +84,8 @@ class SuffixQueue:
         near = ranks.searchsorted(self._first + self._size)
         self._place(ranks[:near], positions[:near], prefixes[:near])
         if near < len(ranks):
-            self._buffer.append(np.array([ranks[near:], positions[near:], prefixes[near:]], np.int32))
+            far = np.array([ranks[near:], positions[near:], prefixes[near:]], np.int32)
+            self._buffer.append(far)
             self._buffered += len(ranks) - near
             if self._buffered >= self._space.page // 8:
                 self._write_buffer()
@@ -98,6 +102,14 @@ class SuffixQueue:
         self.popped += count
         return ahead[:count], self._prefixes[start : start + count]
 
+    def room(self) -> int:
+        """How many ranks may be skipped at once."""
+        return min(self._first + self._size - self.popped, self._space.block)
+
+    def skip(self, count: int) -> None:
+        """Pass over the next ranks, as if they had been pushed and popped."""
+        self.popped += count
+
     def _place(self, ranks: np.ndarray, positions: np.ndarray, prefixes: np.ndarray) -> None:
         slots = np.subtract(ranks, self._first, dtype=np.intp)
         self._positions[slots], self._prefixes[slots] = positions, prefixes
