@@ -74,7 +74,8 @@ def attach_by_content(rows: DataFrame, content: Column, findings: DataFrame) ->
     """Pair each row with what was found about its content, as the structs ``row`` and ``found``.
 
     ``findings`` has the ``digest`` and ``copies`` of some distinct texts. The fields of ``found``
-    are null for any other text. Large groups of copies are spread over tasks.
+    are null for any other text. Large groups of copies are spread over tasks, so every text that
+    has copies should be listed.
     """
     keyed = rows.select(F.struct("*").alias("row"), digest(content).alias("digest"))
     copies = findings.select("digest", F.col("copies").alias("n"))

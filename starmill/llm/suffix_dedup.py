@@ -214,7 +214,7 @@ class _Search:
         return spans.selectExpr("text_id", "at + start AS start", "at + end AS end")
 
     def spans(self, texts: DataFrame, gram: int, last: bool = False) -> DataFrame:
-        """The ``digest``, ``copies`` and repeated byte ``spans`` of each text that has any."""
+        """The ``digest``, ``copies`` and repeated ``spans`` of each text that has either."""
         pieces = self._cut_pieces(texts, gram)
         # Once whole windows have been the anchors, only a few pieces can still share one.
         hot = F.lit(False) if last else F.col("hot")
@@ -225,8 +225,8 @@ class _Search:
         size = F.length("content")
         copied = texts.where((F.col("copies") > 1) & (size >= self.window))
         merged = _merged_by_text(found.union(copied.select("text_id", F.lit(0), size)))
-        findings = texts.join(merged, "text_id").select("digest", "copies", "spans")
-        findings = store(findings, "repeats")
+        notable = texts.join(merged, "text_id", "left").where("spans IS NOT NULL OR copies > 1")
+        findings = store(notable.select("digest", "copies", "spans"), "repeats")
         release(pieces)
         return findings
 
