@@ -45,7 +45,7 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
-    """Each linked ``node`` with the smallest one that it can reach, its ``root``, as a stored table.
+    """A stored table of each linked ``node`` and the smallest one that it can reach, its ``root``.
 
     ``pairs`` has two columns of nodes. Roots have no row of their own. Each pass is stored, so a
     lost executor costs one pass at most, and nodes with a great many links are spread over tasks.

@@ -128,7 +128,8 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
     It is 1 for equal texts, near 0 for unrelated ones, and null if a fingerprint is.
     """
-    names = [F.regexp_extract_all(F.substr(one, F.lit(9)), F.lit(".{8}"), 0) for one in (left, right)]
+    samples = (F.substr(one, F.lit(9)) for one in (left, right))
+    names = [F.regexp_extract_all(sample, F.lit(".{8}"), 0) for sample in samples]
 
     # In the merged order a shared name stands twice, so the sample is a prefix with its repeats.
     def shared_share(merged: Column) -> Column:

@@ -118,7 +118,7 @@ SENTENCES = {
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit-notice": "the above copyright notice and this permission notice .{0,40}shall be included",
     "not-evil": "the software shall be used for good not evil",
-    "isc-grant": "permission to use copy modify and(?: or)? distribute this software for any purpose",
+    "isc-grant": "permission to use copy modify and(?: or)? distribute this software for any",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification",
     "bsd-source": "redistributions of source code must retain the above copyright notice",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice",
@@ -126,7 +126,9 @@ SENTENCES = {
     "bsd-endorsement": "be used to endorse or promote products derived from this software",
     "zlib-grant": "permission is granted to anyone to use this software for any purpose",
     "unlicense-grant": "this is free and unencumbered software released into the public domain",
-    "public-domain": "(?<!not )(?:is in|(?:released|placed) in(?:to)?|dedicated to) the public domain",
+    "public-domain": (
+        "(?<!not )(?:is in|(?:released|placed) in(?:to)?|dedicated to) the public domain"
+    ),
     "apache-compliance": "you may not use this file except in compliance with the license",
     "obtain-copy": "you (?:may obtain|should have received) a copy of the .{0,40}license",
     "see-licence": "see the .{0,40}license for (?:more details|the specific language)",
@@ -152,7 +154,11 @@ RULES = (
         "permissive",
         "all-rights-reserved? bsd-grant bsd-source bsd-binary bsd-endorsement",
     ),
-    Rule("BSD-2-Clause", "permissive", "all-rights-reserved? bsd-grant bsd-source bsd-binary as-is"),
+    Rule(
+        "BSD-2-Clause",
+        "permissive",
+        "all-rights-reserved? bsd-grant bsd-source bsd-binary as-is",
+    ),
     Rule("ISC", "permissive", "all-rights-reserved? isc-grant as-is"),
     Rule("Zlib", "permissive", "as-is no-liability zlib-grant"),
     Rule("Unlicense", "public-domain", "unlicense-grant"),

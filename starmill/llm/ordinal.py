@@ -1,7 +1,7 @@
 """Fitting a cumulative-link (proportional odds) model to a bounded sample of sparse features.
 
 One score ``w . x`` serves all grades, and P(grade > k) = sigmoid(score - thresholds[k]) with
-ascending thresholds. See McCullagh, "Regression Models for Ordinal Data" (1980). An L1 penalty keeps
+ascending thresholds (McCullagh, "Regression Models for Ordinal Data", 1980). An L1 penalty keeps
 the few telling features and zeroes the rest, so a long text gathers no noise from its rare words.
 """
 
@@ -107,7 +107,7 @@ def _descend(
 def fit_cumulative_link(
     features: SparseRows, grades: np.ndarray, n_grades: int, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds that lower the total loss plus ``penalty`` times the sum of |weights|."""
+    """Weights and thresholds that lower the loss plus ``penalty`` times the sum of |weights|."""
     weights = np.zeros(features.shape[1])
     counts = np.bincount(grades, minlength=n_grades) + 0.5
     at_most = np.cumsum(counts)[:-1]

@@ -1,9 +1,9 @@
 """A quality classifier: ordinal regression of graded ratings on hashed features of the text.
 
-The features are a text's words, their first four bytes (so that inflected forms count together), its
-pairs of character classes, and how much it repeats itself. Each is the square root of a share, so
-texts of any length are on one scale. The model is fitted on a bounded sample of the rated documents,
-and then scores every document in one pass.
+The features are a text's words, their first four bytes (so that inflected forms count together),
+its pairs of character classes, and how much it repeats itself. Each is the square root of a share,
+so texts of any length are on one scale. The model is fitted on a bounded sample of the rated
+documents, and then scores every document in one pass.
 """
 
 from __future__ import annotations
@@ -54,7 +54,8 @@ def text_features(content: bytes) -> tuple[np.ndarray, np.ndarray]:
     pairs = np.bincount(classes[:-1] * _N_CLASSES + classes[1:], minlength=_N_CLASSES**2)
     stutters = np.count_nonzero(words[1:] == words[:-1])
     echoes = np.count_nonzero(~run_starts(np.sort(window_hashes(words, 3))))
-    shapes = np.concatenate((pairs / max(len(content) - 1, 1), [stutters / n_words, echoes / n_words]))
+    repetition = [stutters / n_words, echoes / n_words]
+    shapes = np.concatenate((pairs / max(len(content) - 1, 1), repetition))
     present = shapes.nonzero()[0]
 
     columns = np.concatenate((columns, _column(_SHAPE_HASHES[present])))
@@ -120,7 +121,8 @@ class QualityModel:
             .orderBy(F.xxhash64("doc_id"), "doc_id")
             .limit(max_examples)
         )
-        rated = docs.select("doc_id", text_bytes().alias("content")).join(F.broadcast(sample), "doc_id")
+        contents = docs.select("doc_id", text_bytes().alias("content"))
+        rated = contents.join(F.broadcast(sample), "doc_id")
         texts = rated.groupBy("doc_id", "grade").agg(F.min("content").alias("content"))
         features = map_batches(F.col("content"), _hashed_features, _FEATURES)
         examples = texts.select("doc_id", "grade", features.alias("features")).toArrow()
@@ -158,7 +160,8 @@ class QualityModel:
 
         The tail probability is that of at least ``min_grade``, by default the top grade, and a
         document is kept if it is at least ``min_probability``. Each row is judged by its whole text
-        alone; a null or empty text has no features and scores 0. Columns of these names are replaced.
+        alone. A null or empty text has no features, so the thresholds alone grade it. Columns of
+        these names are replaced, and an empty table gives no rows.
         """
         return with_fields(docs, self._judgement(min_grade, min_probability))
 

@@ -81,7 +81,7 @@ class Directory:
         return cls(levels)
 
     def find(self, rows: DataFrame) -> DataFrame:
-        """Add the ``shard`` of each row's ``hash``, which must be of a document that was weighed."""
+        """Add the ``shard`` of each row's ``hash``, which must be that of a weighed document."""
         for depth, level in self.levels.items():
             entries = level.withColumnRenamed("shard", f"shard_{depth}")
             rows = lookup(rows.withColumn("slot", _slot(depth)), {"slot": entries})
@@ -122,6 +122,7 @@ def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> Da
     assigned = assign_shards(docs, max_bytes)
     overflow = F.when(F.col("oversized"), F.spark_partition_id())
     with folders.publishing(spark, path) as draft:
-        dealt = assigned.repartition("shard_id", overflow).sortWithinPartitions("shard_id", "doc_id")
+        dealt = assigned.repartition("shard_id", overflow)
+        dealt = dealt.sortWithinPartitions("shard_id", "doc_id")
         dealt.write.partitionBy("shard_id").parquet(draft)
     return spark.read.schema(assigned.schema).parquet(path)

@@ -20,6 +20,7 @@ def with_successor(rows: DataFrame, key: str) -> DataFrame:
     The first row follows the last. Null keys come first, and equal keys are ordered by the other
     columns. Rows are shuffled once, into ranges of keys, and each range also gets a copy of the row
     that opens the next one. Only those opening keys, a few for each task, are collected.
+    A range is never cut within one key, so the key should be an id.
     """
     spark = rows.sparkSession
     n_ranges = _RANGES_PER_TASK * shuffle_partitions(spark)
@@ -30,7 +31,8 @@ def with_successor(rows: DataFrame, key: str) -> DataFrame:
     )
     shares = [number / n_ranges for number in range(1, n_ranges)]
     cuts = {-math.inf, 0.0, math.inf, *keyed.approxQuantile("position", shares, 0.25 / n_ranges)}
-    ranged = Bucketizer(splits=sorted(cuts), inputCol="position", outputCol="range").transform(keyed)
+    ranger = Bucketizer(splits=sorted(cuts), inputCol="position", outputCol="range")
+    ranged = ranger.transform(keyed)
 
     # A struct that holds null is the smallest, whereas a bare null would be skipped.
     openers = sorted(ranged.groupBy("range").agg(F.min(F.struct("key"))["key"]).collect())
@@ -40,7 +42,8 @@ def with_successor(rows: DataFrame, key: str) -> DataFrame:
         {"opener": [opener for _, opener in openers], "host": ranges[-1:] + ranges[:-1]},
         "opener long, host double",
     )
-    dealt = ranged.join(F.broadcast(visits), F.col("key").eqNullSafe(F.col("opener")), "left").select(
+    opens_range = F.col("key").eqNullSafe(F.col("opener"))
+    dealt = ranged.join(F.broadcast(visits), opens_range, "left").select(
         "row",
         "key",
         F.posexplode(F.array_compact(F.array("range", "host"))).alias("visiting", "range"),

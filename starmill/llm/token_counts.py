@@ -29,7 +29,7 @@ _COUNT_BITS = 32
 
 
 class WordPieceAutomaton:
-    """Two tries, of the pieces that start a word and of those that continue one, and their links."""
+    """Two linked tries: of the pieces that start a word, and of those that continue one."""
 
     def __init__(self, starting: Iterable[str], continuing: Iterable[str]) -> None:
         self._edges: list[dict[str, int]] = [{}, {}]
@@ -73,7 +73,7 @@ class WordPieceAutomaton:
         return state
 
     def _fall_back(self, state: int, char: str) -> tuple[int | None, int]:
-        """Follow failure links until ``char`` can be read: the state then, and the pieces popped."""
+        """Follow failure links until ``char`` is read: the state then, and the pieces popped."""
         popped = 0
         while True:
             popped += self._popped[state]
