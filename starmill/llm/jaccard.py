@@ -157,7 +157,7 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], sketcher: Sketcher) -> Iterat
 def _verify(seats: DataFrame, texts: DataFrame, sketcher: Sketcher) -> DataFrame:
     """Links between the labels of similar texts, from rows of ``tile``, ``probe`` and ``label``."""
     tiles = (
-        seats.join(texts.select("text_id", "content"), "text_id")
+        seats.join(texts, "text_id")
         .select("tile", "probe", "label", "content")
         .repartition(shuffle_partitions(seats.sparkSession), "tile")
         .sortWithinPartitions("tile", F.desc("probe"), "label")
@@ -216,17 +216,20 @@ def _components(
     )
     sized = lookup(hoods, {"hood": sizes}, {"hood": sizes})
     members = store(sized.where(F.col("n") > 1).drop("n"), "members")
-    components = connected_components(_verify(_first_seats(members), texts, sketcher))
+    # A task's share of the ids is far smaller than its share of the texts, which then need no sort.
+    wanted = members.select("text_id").distinct().hint("shuffle_hash")
+    candidates = store(texts.select("text_id", "content").join(wanted, "text_id"), "candidates")
+    components = connected_components(_verify(_first_seats(members), candidates, sketcher))
 
     in_large = store(_with_label(members.where(F.col("n_tiles") > 1), components), "members")
     if not in_large.isEmpty():
         seats = _outsider_seats(in_large, tile_shingles)
-        missed = store(_verify(seats, texts, sketcher), "links")
+        missed = store(_verify(seats, candidates, sketcher), "links")
         if not missed.isEmpty():
             earlier, components = components, connected_components(components.union(missed))
             release(earlier)
         release(missed)
-    release(hoods, members, in_large)
+    release(hoods, members, candidates, in_large)
     return components
 
 
