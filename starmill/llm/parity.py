@@ -20,7 +20,7 @@ from functools import cache
 
 import numpy as np
 
-from starmill.llm.hashing import run_starts, window_hashes, word_hashes
+from starmill.llm.hashing import run_starts, scramble, window_hashes, word_hashes
 
 # Each size band ends at least this many times higher than the one before it.
 _BAND_RATIO = Fraction(3, 2)
@@ -89,7 +89,8 @@ class Sketcher:
             shared = len(keys) - self._max_difference(size + min(band_end, largest_partner))
             if shared < 1:
                 keys, shared = np.union1d(keys, hashes), 1
-            yield (keys + np.uint64(band_end)).view(np.int64), shared
+            # A cell's hashes agree in their leading bits, which XOR would often leave at zero.
+            yield scramble(keys + np.uint64(band_end)).view(np.int64), shared
 
     def link(self, contents: Sequence[bytes], labels: np.ndarray, n_probes: int) -> np.ndarray:
         """Compare the first ``n_probes`` texts with all later ones, and merge similar ones' labels.
