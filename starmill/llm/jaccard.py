@@ -1,6 +1,6 @@
 """An exact Jaccard join of word shingles by parity sketches, giving groups of near duplicates.
 
-1. Copies collapse, and each different text is sketched in the size bands where it may have partners.
+1. Copies collapse, and each different text is sketched in the size bands of its possible partners.
 2. The sketches are joined on their cells. A text that shares too few has no partner. The others
    leave out their most common cells, as far as the pigeonhole argument allows.
 3. The texts with a cell in common, and with it all others that have the same first holder, form a
@@ -62,7 +62,9 @@ def _text_of(sketch_id: str) -> Column:
     return F.shiftright(sketch_id, 1)
 
 
-def _sketch_texts(batches: Iterator[pa.RecordBatch], sketcher: Sketcher) -> Iterator[pa.RecordBatch]:
+def _sketch_texts(
+    batches: Iterator[pa.RecordBatch], sketcher: Sketcher
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for text_id, content in zip(batch["text_id"].to_numpy(), python_values(batch["content"])):
@@ -93,7 +95,8 @@ def _deal_keys(batches: Iterator[pa.RecordBatch], n_bins: int) -> Iterator[pa.Re
 
 
 def _keep_shared(rows: pa.Table) -> pa.Table:
-    keys, ids = (flat_bytes(rows[name].combine_chunks())[0].view(np.int64) for name in ("keys", "ids"))
+    packed = (flat_bytes(rows[name].combine_chunks())[0] for name in ("keys", "ids"))
+    keys, ids = (data.view(np.int64) for data in packed)
     if rows["bin"][0].as_py() >= 0:
         order = keys.argsort(kind="stable")
         fresh = run_starts(keys[order])
@@ -103,7 +106,7 @@ def _keep_shared(rows: pa.Table) -> pa.Table:
 
 
 def _shared_keys(sketches: DataFrame) -> DataFrame:
-    """The keys that several sketches have, for each sketch that has enough of them for a partner."""
+    """The keys that several sketches have, for each sketch that has enough for a partner."""
     n_keys = sketches.agg(F.sum("n_keys")).first()[0] or 0
     n_bins = max(shuffle_partitions(sketches.sparkSession), math.ceil(n_keys / _KEYS_PER_BIN))
     shared = (
@@ -198,7 +201,7 @@ def _outsider_seats(labelled: DataFrame, tile_shingles: int) -> DataFrame:
     def seats(probe: bool, n_parts: str, tile: Callable[[Column], Column]) -> Column:
         numbers = F.sequence(F.lit(0), F.col(n_parts) - 1)
         return F.transform(
-            numbers, lambda number: F.struct(tile(number).alias("tile"), F.lit(probe).alias("probe"))
+            numbers, lambda part: F.struct(tile(part).alias("tile"), F.lit(probe).alias("probe"))
         )
 
     probing = seats(True, "n_tiles", lambda other: F.xxhash64("hood", _part("n_outside"), other))
@@ -234,7 +237,7 @@ def _components(
 
 
 def _grouped(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
-    """Documents paired with their ``n_shingles`` and their group's ``leader``, if they have words."""
+    """Documents with their ``n_shingles`` and their group's ``leader``, if they have words."""
     use_small_batches(docs.sparkSession)
     sketcher = Sketcher(similarity)
     contents = docs.select("doc_id", text_bytes().alias("content"))
@@ -246,7 +249,8 @@ def _grouped(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> Dat
 
     own_band = sketches.where(F.col("sketch_id") % 2 == 0)
     sizes = own_band.select(_text_of("sketch_id").alias("text_id"), "n_shingles")
-    labelled = store(_with_label(texts.drop("content").join(sizes, "text_id"), components), "labels")
+    sized = texts.drop("content").join(sizes, "text_id")
+    labelled = store(_with_label(sized, components), "labels")
     leader = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "digest")
     leaders = labelled.groupBy("label").agg(F.min(leader).alias("leader"))
     led = lookup(labelled, {"label": leaders})

@@ -124,6 +124,6 @@ def _cells(hashes: np.ndarray, n_cells: int) -> np.ndarray:
 
 
 def bit_sketch(hashes: np.ndarray, n_bits: int) -> np.ndarray:
-    """The parity of the number of shingles in each of ``n_bits`` cells, packed into 64-bit words."""
+    """The parity of the number of shingles in each of ``n_bits`` cells, as 64-bit words."""
     counts = np.bincount(_cells(hashes, n_bits).astype(np.intp), minlength=n_bits)
     return np.packbits(counts.astype(np.uint8) & 1).view(np.uint64)
