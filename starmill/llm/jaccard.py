@@ -44,6 +44,8 @@ from starmill.storage.scratch import release
 TILE_SHINGLES = 250_000
 # In a tile, a short text counts as this many shingles, which bounds the number of its texts too.
 _LEAST_WEIGHT = 500
+# Tiles this much smaller are enough to connect a group of near copies, and spread it more evenly.
+_FINER_AT_FIRST = 8
 _KEYS_PER_BIN = 1 << 19
 _LINKS_PER_BATCH = 10_000
 _SKETCHES = pa.schema(
@@ -168,16 +170,18 @@ def _verify(seats: DataFrame, texts: DataFrame, sketcher: Sketcher) -> DataFrame
     return tiles.mapInArrow(partial(_link_tiles, sketcher=sketcher), "node long, root long")
 
 
-def _part(n_parts: str, *salt: Column | str) -> Column:
-    return F.pmod(F.xxhash64("text_id", "hood", *salt), F.col(n_parts))
+def _part(n_parts: Column | str, *salt: Column | str) -> Column:
+    return F.pmod(F.xxhash64("text_id", "hood", *salt), n_parts)
 
 
 def _first_seats(members: DataFrame) -> DataFrame:
     """A small neighbourhood is one tile. A large one is cut up twice, so that its tiles overlap."""
-    cuts = F.sequence(F.lit(1), F.least(F.col("n_tiles"), F.lit(2)))
+    is_large = F.col("n_tiles") > 1
+    cuts = F.when(is_large, F.lit([1, 2])).otherwise(F.lit([1]))
+    n_parts = F.when(is_large, _FINER_AT_FIRST * F.col("n_tiles")).otherwise(1)
     return members.withColumn("cut", F.explode(cuts)).select(
         "text_id",
-        F.xxhash64("hood", "cut", _part("n_tiles", "cut")).alias("tile"),
+        F.xxhash64("hood", "cut", _part(n_parts, "cut")).alias("tile"),
         F.lit(True).alias("probe"),
         F.col("text_id").alias("label"),
     )
