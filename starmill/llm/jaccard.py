@@ -253,10 +253,11 @@ def _grouped(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> Dat
 
     own_band = sketches.where(F.col("sketch_id") % 2 == 0)
     sizes = own_band.select(_text_of("sketch_id").alias("text_id"), "n_shingles")
-    sized = texts.drop("content").join(sizes, "text_id")
+    sized = texts.drop("content").join(sizes, "text_id", "left")
     labelled = store(_with_label(sized, components), "labels")
     leader = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "digest")
-    leaders = labelled.groupBy("label").agg(F.min(leader).alias("leader"))
+    with_words = labelled.dropna(subset="n_shingles")
+    leaders = with_words.groupBy("label").agg(F.min(leader).alias("leader"))
     led = lookup(labelled, {"label": leaders})
     findings = store(led.select("digest", "copies", "n_shingles", "leader"), "groups")
     release(texts, sketches, components, labelled)
