@@ -148,6 +148,13 @@ class ByteBpe:
         parts = map_batches(_or_empty(ids), self._decode_each, "array<binary>", size=1 << 20)
         return F.transform(parts, lambda part: F.make_valid_utf8(part.cast("string")))
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids``, as ``id_bytes`` gives them, and their ``decoded`` bytes.
+
+        Both directions run in one Python worker, which holds the vocabulary only once.
+        """
+        return map_batches(self.encode(text), self._pack_and_decode, "ids binary, decoded binary")
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -196,6 +203,10 @@ class ByteBpe:
         data, token_offsets = self._spelled_out(ids)
         return binary_array(data, token_offsets[list_offsets])
 
+    def _pack_and_decode(self, id_lists: pa.Array) -> pa.Array:
+        both = [_little_endian(id_lists), self._decode(id_lists)]
+        return pa.StructArray.from_arrays(both, ["ids", "decoded"])
+
     def _decode_each(self, id_lists: pa.Array) -> pa.Array:
         ids, list_offsets = flat_items(id_lists)
         data, token_offsets = self._spelled_out(ids)

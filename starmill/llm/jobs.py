@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.llm import impact_search
-from starmill.llm.byte_bpe import ByteBpe, encode_documents, id_bytes
-from starmill.llm.corpus import read_corpus_table, store, text_bytes, whole_text
+from starmill.llm.byte_bpe import ByteBpe
+from starmill.llm.corpus import read_corpus_table, store, text_bytes, whole_text, with_fields
 from starmill.llm.fingerprints import as_text, fingerprint_bytes, likeness
 from starmill.llm.jaccard import near_duplicate_groups
 from starmill.llm.licences import scan_licences
@@ -139,12 +139,11 @@ def byte_bpe_round_trip(
 ) -> DataFrame:
     """Encode every document and decode it again, giving digests of the ids and of the bytes."""
     codec = ByteBpe.from_ranks(_vocabulary("byte_bpe_50k.tiktoken", tokenizer_dir))
-    ids = F.col("token_ids")
-    return encode_documents(read_corpus_table(spark, data_dir), codec).select(
+    return with_fields(read_corpus_table(spark, data_dir), codec.round_trip("text")).select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(id_bytes(ids), 256).alias("ids_sha256"),
-        F.sha2(codec.decode_bytes(ids), 256).alias("decoded_sha256"),
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -32,18 +32,12 @@ def test_empty_tables_give_no_rows(spark, empty_dir, name):
 
 
 @pytest.mark.parametrize(
-    ("name", "python_steps"),
-    [
-        ("licence_scan", 1),
-        ("word_piece_counts", 1),
-        ("quality_grades", 1),
-        ("byte_bpe_round_trip", 2),
-    ],
+    "name", ["licence_scan", "word_piece_counts", "quality_grades", "byte_bpe_round_trip"]
 )
-def test_row_by_row_jobs_read_two_columns_and_never_shuffle(spark, sample_dir, name, python_steps):
+def test_row_by_row_jobs_read_two_columns_and_never_shuffle(spark, sample_dir, name):
     plan = final_plan(JOBS[name](spark, sample_dir))
     assert re.findall(r"ReadSchema: (\S+)", plan) == ["struct<doc_id:bigint,text:string>"]
-    assert plan.count("ArrowEvalPython") == python_steps
+    assert plan.count("ArrowEvalPython") == 1
     assert not re.search("Exchange|BatchEvalPython", plan)
 
 
