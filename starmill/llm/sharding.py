@@ -39,22 +39,30 @@ def _slot(depth: int) -> Column:
     return F.shiftright("hash", HASH_BITS - depth)
 
 
-def _enclosing_buckets(weights: DataFrame, depth: int) -> DataFrame:
-    """Each occupied ``slot`` of ``depth`` bits with every bucket of its level that holds it."""
-    slots = weights.groupBy(_slot(depth).alias("slot")).agg(
-        F.sum("n_bytes").alias("n_bytes"), F.min("hash").alias("low"), F.max("hash").alias("high")
-    )
-    depths = F.explode(F.sequence(F.lit(depth - _LEVEL_BITS), F.lit(depth)))
+def _directory_level(weights: DataFrame, depth: int, max_bytes: int) -> DataFrame:
+    """Each occupied ``slot`` of ``depth`` bits with its ``shard``; null if it must split on."""
+    totals = {"n_bytes": F.sum("n_bytes"), "low": F.min("low"), "high": F.max("high")}
+    summed = [total.alias(name) for name, total in totals.items()]
+
+    def stays_whole(n_bytes: Column, low: Column, high: Column) -> Column:
+        return (n_bytes <= max_bytes) | (low == high)
+
+    hashes = weights.withColumns({"low": F.col("hash"), "high": F.col("hash")})
+    slots = store(hashes.groupBy(_slot(depth).alias("slot")).agg(*summed), "slots")
     # A leading 1 keeps prefixes of different lengths apart.
-    shard_id = F.expr(f"shiftright(slot + {1 << depth}, {depth} - depth)")
-    bucket = Window.partitionBy("shard_id")
-    buckets = (
-        slots.withColumn("depth", depths)
-        .withColumn("shard_id", shard_id)
-        .withColumn("shard_bytes", F.sum("n_bytes").over(bucket))
-        .withColumn("one_key", F.min("low").over(bucket) == F.max("high").over(bucket))
-    )
-    return buckets.select("slot", "shard_id", "shard_bytes", "one_key")
+    prefixes = [F.shiftright(F.col("slot") + (1 << depth), bits) for bits in range(_LEVEL_BITS + 1)]
+    enclosing = slots.withColumn("shard_id", F.explode(F.array(*prefixes)))
+
+    siblings = Window.partitionBy(F.shiftright("shard_id", 1))
+    parent_stays = stays_whole(*(total.over(siblings) for total in totals.values()))
+    is_shard = stays_whole(*map(F.col, totals)) & (~parent_stays | (F.col("shard_id") == 1))
+    buckets = enclosing.groupBy("shard_id").agg(*summed).withColumn("is_shard", is_shard)
+    shard = F.struct("shard_id", F.col("n_bytes").alias("shard_bytes")).alias("shard")
+    shards = store(buckets.where("is_shard").select("shard_id", shard), "shards")
+    found = lookup(enclosing, {"shard_id": shards})
+    level = store(found.groupBy("slot").agg(F.max("shard").alias("shard")), "directory")
+    release(slots, shards)
+    return level
 
 
 @dataclass(frozen=True)
@@ -67,12 +75,9 @@ class Directory:
     def build(cls, docs: DataFrame, max_bytes: int) -> Directory:
         """Split buckets until each has at most ``max_bytes`` of text, or a single key."""
         weights = store(docs.select(key_hash().alias("hash"), _n_bytes().alias("n_bytes")), "sizes")
-        stops = (F.col("shard_bytes") <= max_bytes) | F.col("one_key")
-        shallowest = F.min(F.when(stops, F.struct("shard_id", "shard_bytes"))).alias("shard")
         levels, unplaced = {}, weights
         for depth in range(_LEVEL_BITS, HASH_BITS + 1, _LEVEL_BITS):
-            slots = _enclosing_buckets(unplaced, depth).groupBy("slot").agg(shallowest)
-            level = levels[depth] = store(slots, "directory")
+            level = levels[depth] = _directory_level(unplaced, depth, max_bytes)
             if level.where(F.isnull("shard")).isEmpty():
                 break
             found = lookup(unplaced.withColumn("slot", _slot(depth)), {"slot": level})
