@@ -289,11 +289,11 @@ def drop_near_duplicates(
 
     Rows without words all stay. The columns are those of ``docs``.
     """
-    paired = _grouped(docs, similarity, tile_shingles)
-    leader = F.col("found.leader")
-    leads = (leader["digest"] == F.col("found.digest")) & leader["doc_id"].eqNullSafe(
-        F.col("row.doc_id")
+    leaders = _grouped(docs, similarity, tile_shingles).where(
+        "found.leader.digest = found.digest AND found.leader.doc_id <=> row.doc_id"
     )
-    leaders = paired.where(leads).select("row", "found.digest").dropDuplicates(["digest"])
-    wordless = docs.where(~whole_text().rlike(r"[^\x20\x09-\x0D]"))
-    return leaders.select("row.*").union(wordless)
+    # Only a text with copies can stand in a repeated row, so the others need no further shuffle.
+    single = leaders.where("found.copies = 1")
+    copied = leaders.where("found.copies > 1").select("row", "found.digest")
+    once_each = single.select("row.*").union(copied.dropDuplicates(["digest"]).select("row.*"))
+    return once_each.union(docs.where(~whole_text().rlike(r"[^\x20\x09-\x0D]")))
