@@ -72,7 +72,10 @@ def map_batches(
     use_small_batches(SparkSession.active())
 
     def in_slices(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in _slices(batch, size)])
+        result = pa.concat_arrays([compute(part) for part in _slices(batch, size)])
+        # Workers outlive their tasks, and Arrow would keep its working memory for all that time.
+        pa.default_memory_pool().release_unused()
+        return result
 
     in_slices.__name__ = compute.__name__.lstrip("_")
     return F.arrow_udf(in_slices, result_type)(values)
