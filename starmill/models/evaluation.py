@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmill.functions.numeric import power_of_ten_below, root_mean_square
 from starmill.models.effects import ALL_EFFECTS, ITEM, PENALTY, WEEK_RULES, EffectModel, shrunk
 from starmill.operators.joins import lookup
-from starmill.operators.ranking import first_rows
+from starmill.operators.ranking import first_rows, number_rows
 from starmill.operators.split import SEED, Split
 from starmill.operators.stacking import one_row_each, stack
 from starmill.sources.tables import RATING_COLUMNS
@@ -147,15 +147,17 @@ def bootstrap_drops(
 
     A resample takes each row a Poisson(1) number of times (Hanley and MacGibbon, 2006), so tasks
     need not agree on anything. The draws are summed where they are made, and only one row per
-    task and resample is shuffled. Resample 0 is the data itself. The interval is a random estimate,
-    which repeats only for the same seed and partitioning.
+    task and resample is shuffled. Resample 0 is the data itself.
+
+    A draw is a hash of the seed, the resample and the row's place in sorted order. So copies of a
+    row are drawn independently, and the interval is the same however the rows are partitioned.
     """
     steps = {f"e{k}": step for k, step in enumerate(model.predictions_by_step())}
     drawn = (
-        model.attach(validation, catalogue)
-        .select(*(F.pow(_error(step), 2).alias(name) for name, step in steps.items()))
+        model.attach(number_rows(validation, RATING_COLUMNS, "place"), catalogue)
+        .select("place", *(F.pow(_error(step), 2).alias(name) for name, step in steps.items()))
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("uniform", F.rand(seed))
+        .withColumn("uniform", F.xxhash64(F.lit(seed), "place", "resample") / 2.0**64 + 0.5)
         .withColumn("times", F.when(F.col("resample") == 0, 1).otherwise(_poisson_one("uniform")))
     )
     errors = [f"sqrt(try_divide(sum(times * {name}), sum(times))) AS {name}" for name in steps]

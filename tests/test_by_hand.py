@@ -8,14 +8,14 @@ import pytest
 
 from starmill.analyses import means
 from starmill.models import evaluation, tuning
-from starmill.models.effects import ALL_EFFECTS, fit_effects
+from starmill.models.effects import ALL_EFFECTS, ITEM, fit_effects
 from starmill.models.recommend import compare_recommenders
 from starmill.operators.split import Split
 from starmill.plans import effects, explore, feed
 from starmill.plans import tuning as tuning_jobs
 from starmill.plans.evaluation import yearly_backtest_rmse
 from tests import odd_data
-from tests.support import assert_rows, frame, seconds, write_tables
+from tests.support import NO_BROADCASTS, assert_rows, frame, seconds, settings, write_tables
 
 SUNDAY, NEXT_SUNDAY = seconds("2000-12-31"), seconds("2001-01-07")
 # The mean is 3. Film 1 is at +1 and film 2 at -2; user 1 is then at +0.5 and user 2 at -1. That
@@ -93,6 +93,55 @@ def test_error_bars(spark):
     assert_rows(means.genre_error_bars(by_genres, 2), [("Drama", 2, 4.0, 1.0, 2.0, 6.0, 1)])
 
 
+def test_faults_and_nulls_are_counted(spark, tmp_path):
+    ratings = [
+        *[(1, 1, 4.0, 10)] * 2,
+        (1, 1, 3.7, 20),
+        *[(2, 2, None, None)] * 2,
+        (2, 3, math.nan, None),
+        (3, 9, 0.0, 30),
+    ]
+    movies = [(1, "Up", None), (2, None, "Drama"), (3, "", ""), (4, None, None)]
+    folder = write_tables(tmp_path, ratings=ratings, movies=movies)
+    faults = {
+        "total": 7,
+        "null_rating": 2,
+        "null_ts": 3,
+        "off_scale": 3,
+        "unlisted_item": 1,
+        "null_title": 3,
+        "repeated_row": 2,
+        "repeated_pair": 3,
+    }
+    assert_rows(explore.ratings_quality_report(spark, folder), faults.items())
+
+    own = [("user_id", "bigint", 0), ("item_id", "bigint", 0)]
+    own += [("rating", "double", 2), ("ts", "bigint", 3)]
+    tables = {
+        ("ratings", 7): own,
+        ("movies", 4): [("item_id", "bigint", 0), ("title", "string", 2), ("genres", "string", 2)],
+        ("enriched", 7): [*own, ("title", "string", 3), ("genres", "string", 4)],
+    }
+    expected = [
+        (table, name, number, data_type, n_rows, n_null)
+        for (table, n_rows), columns in tables.items()
+        for number, (name, data_type, n_null) in enumerate(columns, 1)
+    ]
+    assert_rows(explore.table_profile(spark, folder), expected)
+
+
+def test_the_bootstrap_draws_copies_apart_in_any_partitioning(spark):
+    model = fit_effects(frame(spark, TRAIN, "ratings"), ITEM)
+    # The film effect takes the squared errors from 4 and 0 to 1 and 1. With a share p of the first
+    # row the drop is 2 sqrt(p) - 1, and over 400 rows p lies within 0.049 of a half.
+    rows = frame(spark, TRAIN[:2] * 200, "ratings")
+    drops = evaluation.bootstrap_drops(model, rows.coalesce(1)).collect()
+    expected = [2 * math.sqrt(share) - 1 for share in (0.5, 0.451, 0.549)]
+    assert [list(row) for row in drops] == [pytest.approx([2, 400, *expected], abs=0.02)]
+    with settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        assert_rows(evaluation.bootstrap_drops(model, rows.repartition(5)), map(tuple, drops))
+
+
 def test_merging_the_feed(spark, data_dir):
     films = [(1, 3, 1, 10.0, 1 / 6), (2, 2, 1, 5.0, -0.2)]
     assert_rows(feed.merge_item_stats(spark, data_dir), films)
