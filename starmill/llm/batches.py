@@ -16,10 +16,11 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 def use_small_batches(spark: SparkSession) -> None:
     """Have Spark hand texts to Python a few megabytes at a time, unless it is told otherwise.
 
-    Working arrays are many times the size of their input, so its default batches are too large.
+    Working arrays are many times the size of their input, and every core's worker holds them beside
+    the executor's heap, so Spark's default batches are too large.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "8m")
+        spark.conf.set(_BATCH_BYTES, "2m")
 
 
 def _offsets(values: pa.Array) -> np.ndarray:
