@@ -12,6 +12,7 @@ Nothing is shuffled.
 from __future__ import annotations
 
 import base64
+import codecs
 import json
 from array import array
 from functools import cached_property
@@ -54,7 +55,12 @@ _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 
 def _spell(data: bytes) -> str:
-    return data.decode("latin-1").translate(BYTE_TO_CHARACTER)
+    return codecs.charmap_decode(data, "strict", BYTE_TO_CHARACTER)[0]
+
+
+def _flags(table: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """``table[data]``, without widening every byte to an index."""
+    return np.frombuffer(data.tobytes().translate(table.tobytes()), bool)
 
 
 def _chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
@@ -62,10 +68,10 @@ def _chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     cut = np.zeros(len(data) + 1, bool)
     cut[text_offsets] = True
     # The last white space before a visible character starts a match, and only a blank goes on.
-    last_space = _IS_SPACE[data[:-1]] & _STARTS_VISIBLE[data[1:]] & ~cut[1:-1]
+    last_space = _flags(_IS_SPACE, data[:-1]) & _flags(_STARTS_VISIBLE, data[1:]) & ~cut[1:-1]
     cut[:-2] |= last_space
     cut[1:-1] |= last_space & (data[:-1] != 0x20)
-    letters = _IS_LETTER[data]
+    letters = _flags(_IS_LETTER, data)
     cut[1:-1] |= letters[:-1] & ~letters[1:] & (data[1:] < 0x80)
     return np.flatnonzero(cut)
 
