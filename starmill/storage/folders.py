@@ -11,6 +11,8 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.kernels.files import is_reachable
+
 logger = logging.getLogger(__name__)
 
 
@@ -89,6 +91,27 @@ def mounted_path(spark: SparkSession, path: str) -> str | None:
     return address.getPath() if address.getScheme() == "file" else None
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with the scheme of its file system."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
+def opens_in_python(spark: SparkSession, path: str) -> bool:
+    """Whether Python tasks can open the files at ``path`` themselves, to read them by ranges."""
+    return is_reachable(qualified(spark, path))
+
+
+def change_suffixes(spark: SparkSession, path: str, old: str, new: str) -> None:
+    """Rename the files that one of Spark's writers has just put in the folder ``path``."""
+    files, _ = _locate(spark, path)
+    for name in list_names(spark, path):
+        if name.endswith(old):
+            names = (name, name.removesuffix(old) + new)
+            if not files.rename(*(_locate(spark, f"{path}/{one}")[1] for one in names)):
+                raise OSError(f"could not rename {path}/{name}")
+
+
 class TemporaryFolder:
     """A new folder in ``parent`` that is removed when the application ends, if not before."""
 
