@@ -17,7 +17,7 @@ _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """All rows and columns of ``documents``, ``labels`` or ``embeddings``."""
+    """All rows and columns of one of the data folder's corpus tables."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

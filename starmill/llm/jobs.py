@@ -14,18 +14,22 @@ from pyspark.sql import functions as F
 
 from starmill.llm import impact_search
 from starmill.llm.byte_bpe import ByteBpe
+from starmill.llm.captures import assemble_captures, resolve_revisits
+from starmill.llm.collocations import mine_collocations
 from starmill.llm.corpus import read_corpus_table, store, text_bytes, whole_text, with_fields
 from starmill.llm.fingerprints import as_text, fingerprint_bytes, likeness
 from starmill.llm.jaccard import near_duplicate_groups
 from starmill.llm.licences import scan_licences
 from starmill.llm.packing import bucket_sequences, decompose
 from starmill.llm.parity import Similarity
+from starmill.llm.prefix_trie import build_trie
 from starmill.llm.quality import QualityModel, grades_from_labels
 from starmill.llm.sharding import SHARD_BYTES, write_shards
 from starmill.llm.successors import with_successor
 from starmill.llm.suffix_dedup import find_repeats, kept_bytes
 from starmill.llm.token_counts import WordPieceAutomaton, count_tokens
-from starmill.storage.scratch import scratch_folder
+from starmill.llm.warc import PAGE_ID_FIELD, metadata_field, read_warc, write_warc
+from starmill.storage.scratch import release, scratch_folder
 
 END_OF_DOCUMENT = 1
 
@@ -164,3 +168,53 @@ def packed_sequences(
     pieces = decompose(docs, training_codec(tokenizer_dir), END_OF_DOCUMENT, max_length)
     checksum = F.crc32("tokens").alias("ids_crc32")
     return bucket_sequences(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every opening of the conversations, with how many share it and the tokens that this saves."""
+    return build_trie(read_corpus_table(spark, data_dir, "conversations")).with_end_digests()
+
+
+def warc_inventory(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """List the pages in a folder of web archives, with the size and digest of each full payload.
+
+    ``refers_to`` is the page whose response holds the payload of a revisit.
+    """
+    noted_id = metadata_field(F.col("payload"), PAGE_ID_FIELD).try_cast("long")
+    measures = {
+        "page_id": F.when(F.col("record_type") == "metadata", noted_id),
+        "payload_bytes": F.length("payload").cast("long"),
+        "payload_digest": F.sha2("payload", 256),
+    }
+    links = ["file", "position", "record_id", "record_type", "refers_to", "concurrent_to"]
+    records = read_warc(spark, archive_dir).withColumns(measures).select(*links, *measures)
+    records = store(records, "warc-records")
+    pages = assemble_captures(records).select(
+        F.array_min("metadata.page_id").alias("page_id"), F.explode("responses").alias("response")
+    )
+    pages = pages.select(F.col("response").withField("page_id", F.col("page_id")).alias("page"))
+    pages = store(pages.select("page.*"), "captures")
+    release(records)
+    return resolve_revisits(pages, list(measures)).select(
+        "page_id",
+        *(
+            F.expr(f"IF(record_type = 'revisit', original.{name}, {name}) AS {name}")
+            for name in ("payload_bytes", "payload_digest")
+        ),
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+    )
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the pages as web archives that store each payload once, and list what those hold."""
+    path = f"{output_dir or scratch_folder(spark, 'output')}/warc"
+    write_warc(read_corpus_table(spark, data_dir, "pages"), path)
+    return warc_inventory(spark, path)
+
+
+def phrase_collocations(
+    spark: SparkSession, data_dir: str, top: int = 2000, max_words: int = 4, min_count: int = 30
+) -> DataFrame:
+    """Each language's frequent phrases whose words hold together most strongly."""
+    return mine_collocations(read_corpus_table(spark, data_dir), top, max_words, min_count)
