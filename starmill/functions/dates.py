@@ -3,9 +3,8 @@
 Times are seconds since 1970-01-01 UTC, and a *day* is a number of days since then. Days stay
 numbers while they serve as keys or as the x of a trend; ``as_date`` turns them into dates.
 
-A time over five million years from 1970, such as one logged in microseconds, has no date. A result
-by date gathers all such ratings under one null date. A fit over years has no place to show them,
-and fails with a message that says so.
+The arithmetic is exact for every 64-bit time, even one logged in microseconds by mistake. But only
+the years 1 to 9999 have dates, so a result by date gathers all other ratings under one null date.
 """
 
 from __future__ import annotations
@@ -20,8 +19,8 @@ _EPOCH = datetime.date(1970, 1, 1)
 _FIRST_SUNDAY = 3
 # From this many days into a year, leap or not, the next 1 January is at least as near as the last.
 _HALF_YEAR = 183
-# A little inside the range of the date type, so that the nearest 1 January is a date as well.
-_FURTHEST_DAY = 2 * 10**9
+# The calendar repeats after 400 years, which are this many days.
+_YEARS_PER_CYCLE, _DAYS_PER_CYCLE = 400, 146_097
 
 
 def day_number(date: datetime.date) -> int:
@@ -29,24 +28,36 @@ def day_number(date: datetime.date) -> int:
     return (date - _EPOCH).days
 
 
+def _floor_div(value: Column, divisor: int) -> Column:
+    """Divide whole numbers exactly, rounding down."""
+    return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("long")
+
+
 def day_of(seconds: Column) -> Column:
     """The day on which an instant falls."""
-    return F.floor(seconds / SECONDS_PER_DAY)
+    return _floor_div(seconds, SECONDS_PER_DAY)
+
+
+def if_datable(day: Column) -> Column:
+    """A day as it is; null if it lies outside the years 1 to 9999."""
+    return F.when(day.between(day_number(datetime.date.min), day_number(datetime.date.max)), day)
 
 
 def as_date(day: Column) -> Column:
-    """A day as a date; null if it lies beyond the range of dates."""
-    return F.date_from_unix_date(F.when(F.abs(day) <= _FURTHEST_DAY, day).cast("int"))
+    """A day as a date; null if it has none."""
+    return F.date_from_unix_date(if_datable(day).cast("int"))
 
 
-def if_datable(day: Column) -> Column:
-    """A day as it is; null if it lies beyond the range of dates."""
-    return F.when(as_date(day).isNotNull(), day)
+def _year_in_first_cycle(day: Column) -> Column:
+    """The year from 1970 to 2369 that has the same calendar as that of a day."""
+    return F.year(F.date_from_unix_date(F.pmod(day, F.lit(_DAYS_PER_CYCLE)).cast("int")))
 
 
 def year_of(seconds: Column) -> Column:
-    """The calendar year in which an instant falls."""
-    return F.year(as_date(day_of(seconds)))
+    """The calendar year in which an instant falls; null if it does not fit 32 bits."""
+    day = day_of(seconds)
+    skipped = _YEARS_PER_CYCLE * _floor_div(day, _DAYS_PER_CYCLE)
+    return (skipped + _year_in_first_cycle(day)).try_cast("int")
 
 
 def nearest_sunday(day: Column) -> Column:
@@ -66,5 +77,6 @@ def week_of_instant(seconds: Column) -> Column:
 
 def nearest_new_year(day: Column) -> Column:
     """The 1 January nearest a day, the later one on a tie."""
-    year = F.year(as_date(day - _HALF_YEAR)) + 1
-    return F.unix_date(F.make_date(year, F.lit(1), F.lit(1))).cast("long")
+    earlier = day - _HALF_YEAR
+    new_year = F.make_date(_year_in_first_cycle(earlier) + 1, F.lit(1), F.lit(1))
+    return (earlier - F.pmod(earlier, F.lit(_DAYS_PER_CYCLE)) + F.unix_date(new_year)).cast("long")

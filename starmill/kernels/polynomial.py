@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 
@@ -18,10 +18,25 @@ from starmill.kernels.student import two_sided_p
 _NOISE = 1e-11
 
 
+class LeastSquares(Protocol):
+    """A fit to ``n`` observations, as ``weights`` on a basis that is orthonormal on them."""
+
+    n: float
+    weights: np.ndarray
+    rss: float
+
+    def basis_in_powers(self) -> np.ndarray:
+        """Each basis polynomial (rows) as coefficients of the powers of x."""
+
+    def coefficients(self) -> np.ndarray:
+        """The fit's coefficients of the powers of x, lowest first."""
+
+
 class Polynomial(NamedTuple):
     """A polynomial as ``weights`` on the basis that ``recurrence`` generates around ``centre``.
 
     It was fitted to ``n`` observations, with these ``fitted`` values and residual sum of squares.
+    ``basis`` has the value of each basis polynomial (rows) at each of its points (columns).
     """
 
     recurrence: np.ndarray
@@ -30,6 +45,7 @@ class Polynomial(NamedTuple):
     n: float
     fitted: np.ndarray
     rss: float
+    basis: np.ndarray
 
     def _generate(self, constant: np.ndarray, times_x: Callable) -> np.ndarray:
         basis = [constant / math.sqrt(self.n)]
@@ -73,7 +89,7 @@ def fit(x: np.ndarray, y: np.ndarray, degree: int, counts: np.ndarray | None = N
     weights = basis @ (root * y)
     fitted = weights @ basis / root
     rss = float(counts @ (y - fitted) ** 2)
-    return Polynomial(basis * (x - centre) @ basis.T, weights, centre, n, fitted, rss)
+    return Polynomial(basis * (x - centre) @ basis.T, weights, centre, n, fitted, rss, basis / root)
 
 
 def condense(points: np.ndarray, degree: int) -> np.ndarray:
@@ -89,7 +105,7 @@ def condense(points: np.ndarray, degree: int) -> np.ndarray:
     return np.array([nodes + polynomial.centre, polynomial.weights @ vectors / root, root**2])
 
 
-def fit_statistics(polynomial: Polynomial) -> dict[str, float | None]:
+def fit_statistics(polynomial: LeastSquares) -> dict[str, float | None]:
     """``sigma``, ``r2``, ``adj_r2`` and ``f_stat``; None for those that are undefined."""
     degree = len(polynomial.weights) - 1
     df = polynomial.n - degree - 1
@@ -125,7 +141,7 @@ def f_test(polynomial: Polynomial) -> dict[str, float | None]:
     return {"n": round(polynomial.n), "r2": r2, "f_stat": f_stat, "p_value": sum(terms)}
 
 
-def coefficient_table(polynomial: Polynomial) -> dict[str, list]:
+def coefficient_table(polynomial: LeastSquares) -> dict[str, list]:
     """A regression summary by column, with one entry for each raw power of x."""
     terms = len(polynomial.weights)
     statistics = {"n": round(polynomial.n)} | fit_statistics(polynomial)

@@ -13,8 +13,6 @@ from starmill.kernels import polynomial
 _CELLS_AT_ONCE = 1 << 16
 # The candidates for a spline's smoothing parameter, from nearly none to a straight line.
 _SMOOTHING_GRID = np.logspace(-10, 10, 2001)
-# The band of a local regression takes quadratic time. This many weeks are nearly 400 years.
-MAX_BAND_POINTS = 20_000
 
 
 class Curve(NamedTuple):
@@ -29,6 +27,9 @@ def polynomial_curve(x: np.ndarray, y: np.ndarray, grid: np.ndarray, degree: int
     """The least-squares polynomial."""
     fit = polynomial.fit(x, y, degree)
     basis = fit.basis_at(grid)
+    # The recurrence loses all precision at a lone, far-off point, but the fit has its values there.
+    nearest = np.minimum(np.searchsorted(x, grid), len(x) - 1)
+    basis = np.where(x[nearest] == grid, fit.basis[:, nearest], basis)
     df = len(x) - degree - 1
     if df == 0:
         return Curve(fit.weights @ basis)
@@ -63,20 +64,31 @@ def _local_quadratics(x: np.ndarray, y: np.ndarray, targets: np.ndarray, span: f
 
 
 def _local_fits(x: np.ndarray, y: np.ndarray, targets: np.ndarray, span: float) -> np.ndarray:
-    chunks = np.array_split(targets, 1 + len(targets) * len(x) // _CELLS_AT_ONCE)
+    n_chunks = min(1 + len(targets) * len(x) // _CELLS_AT_ONCE, len(targets))
+    chunks = np.array_split(targets, n_chunks)
     return np.hstack([_local_quadratics(x, y, chunk, span) for chunk in chunks])
 
 
-def loess_curve(x: np.ndarray, y: np.ndarray, grid: np.ndarray, span: float, band: bool) -> Curve:
-    """Quadratics with tricube weights on the nearest ``span`` of the points (Cleveland, 1979)."""
+def loess_residuals(x: np.ndarray, y: np.ndarray, span: float, some: slice) -> tuple[float, float]:
+    """What ``some`` of the points add to the residual sum of squares and degrees of freedom."""
+    fitted, squares, leverage = _local_fits(x, y, x[some], span)
+    return np.sum((y[some] - fitted) ** 2), np.sum(1 - 2 * leverage + squares)
+
+
+def loess_curve(
+    x: np.ndarray,
+    y: np.ndarray,
+    grid: np.ndarray,
+    span: float,
+    rss: float | None = None,
+    df: float | None = None,
+) -> Curve:
+    """Quadratics with tricube weights on the nearest ``span`` of the points (Cleveland, 1979).
+
+    The curve has standard errors if it is given the totals of ``loess_residuals``.
+    """
     fitted, squares, _ = _local_fits(x, y, grid, span)
-    if not band:
-        return Curve(fitted)
-    if len(x) > MAX_BAND_POINTS:
-        raise ValueError(f"{len(x)} periods are too many for a band; are all times in seconds?")
-    at_points, point_squares, leverage = _local_fits(x, y, x, span)
-    df = len(x) - 2 * leverage.sum() + point_squares.sum()
-    return Curve(fitted, np.linalg.norm(y - at_points) * np.sqrt(squares / df), df)
+    return Curve(fitted) if df is None else Curve(fitted, np.sqrt(rss * squares / df), df)
 
 
 def _natural_splines(knots: np.ndarray) -> tuple[Callable, np.ndarray]:

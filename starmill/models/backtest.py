@@ -43,8 +43,8 @@ def backtest_by_year(ratings: DataFrame, penalty: float = PENALTY) -> DataFrame:
     each later year in which its user is active, as a training row. Summing both kinds per user and
     year gives the user's effect and squared error together, so no user effect is joined back.
 
-    Ratings whose time has no date can neither train nor be tested. If there are any, a row with a
-    null ``rating_year`` gives their number.
+    Ratings whose year does not fit 32 bits neither train nor are tested. If there are any, a row
+    with a null ``rating_year`` gives their number.
     """
     rows = ratings.select("user_id", "item_id", "rating", year_of(F.col("ts")).alias("year"))
     totals = materialize(rating_totals(rows, "item_id", "year"), "film-years")

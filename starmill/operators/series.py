@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -35,12 +35,10 @@ SUMMARY_SCHEMA = (
 _CURVE_SCHEMA = "point int, x double, fitted double, low double, high double, edf double"
 # A local quadratic needs this many neighbours to be well determined.
 _LOESS_NEIGHBOURS = 7
-_UNDATED = (
-    "some ratings have a ts beyond the range of dates, perhaps one that is not in seconds;"
-    " rating_means_by_period counts them under a null period"
-)
+# The band of a local regression needs a fit at every point. A task makes this many at a time.
+_LOCAL_FITS_PER_PART = 1024
 
-SeriesFunction = Callable[[np.ndarray, np.ndarray], dict[str, Sequence]]
+SeriesFunction = Callable[..., dict[str, Sequence]]
 
 
 def deal_out(series: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -48,26 +46,28 @@ def deal_out(series: DataFrame, by: Sequence[str]) -> DataFrame:
     return series.repartition(shuffle_partitions(series.sparkSession), *by) if by else series
 
 
-def map_series(
-    series: DataFrame,
-    by: Sequence[str],
-    function: SeriesFunction,
-    schema: str,
-    min_points: int,
-    skip_undated: bool = False,
-) -> DataFrame:
-    """Turn each series of at least ``min_points`` into rows: its keys and ``function(x, y)``.
+def _packed(series: DataFrame, by: Sequence[str], min_points: int) -> DataFrame:
+    """A row for each series of at least ``min_points``, with ascending arrays ``x`` and ``y``."""
+    point = F.when(F.isnotnull("x"), F.expr("struct(double(x) AS x, double(y) AS y)"))
+    points = F.sort_array(F.collect_list(point)).alias("points")
+    packed = deal_out(series, by).groupBy(*by).agg(points)
+    return packed.where(F.size("points") >= max(min_points, 1)).select(*by, "points.x", "points.y")
 
-    A point with a null ``x`` is an error, unless the caller shows it and asks to ``skip_undated``.
-    """
+
+def _map_packed(
+    packed: DataFrame, by: Sequence[str], function: SeriesFunction, schema: str
+) -> DataFrame:
+    """Call ``function`` on each row's ``x`` and ``y``, and on any further columns by name."""
+    further = packed.drop(*by, "x", "y").columns
     added = StructType.fromDDL(schema)
     added_fields = list(to_arrow_schema(added))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            options = ({name: batch[name][k].as_py() for name in further} for k in count())
             results = [
-                function(x.values.to_numpy(), y.values.to_numpy())
-                for x, y in zip(batch["x"], batch["y"])
+                function(x.values.to_numpy(), y.values.to_numpy(), **more)
+                for x, y, more in zip(batch["x"], batch["y"], options)
             ]
             lengths = [len(result[added_fields[0].name]) for result in results]
             owners = np.repeat(np.arange(len(results)), lengths)
@@ -77,22 +77,25 @@ def map_series(
                 columns[field.name] = pa.array(list(values), field.type)
             yield pa.record_batch(columns)
 
-    series = deal_out(series, by)
-    point = F.when(F.isnotnull("x"), F.expr("struct(double(x) AS x, double(y) AS y)"))
-    if not skip_undated:
-        point = point.otherwise(F.raise_error(_UNDATED))
-    points = F.sort_array(F.collect_list(point)).alias("points")
-    packed = series.groupBy(*by).agg(points).where(F.size("points") >= max(min_points, 1))
-    output = StructType([*(series.schema[key] for key in by), *added])
-    return packed.select(*by, "points.x", "points.y").mapInArrow(apply, output)
+    return packed.mapInArrow(apply, StructType([*(packed.schema[key] for key in by), *added]))
+
+
+def map_series(
+    series: DataFrame, by: Sequence[str], function: SeriesFunction, schema: str, min_points: int
+) -> DataFrame:
+    """Turn each series of at least ``min_points`` into rows: its keys and ``function(x, y)``.
+
+    A point with a null ``x`` takes no part.
+    """
+    return _map_packed(_packed(series, by, min_points), by, function, schema)
 
 
 def _curves(
-    series: DataFrame, by: Sequence[str], smoother: Callable[..., smoothers.Curve], min_points: int
+    packed: DataFrame, by: Sequence[str], smoother: Callable[..., smoothers.Curve]
 ) -> DataFrame:
-    def draw(x: np.ndarray, y: np.ndarray) -> dict[str, Sequence]:
+    def draw(x: np.ndarray, y: np.ndarray, **totals: float) -> dict[str, Sequence]:
         grid = np.linspace(x[0], x[-1], CURVE_POINTS)
-        curve = smoother(x, y, grid)
+        curve = smoother(x, y, grid, **totals)
         line = {"point": range(CURVE_POINTS), "x": grid, "fitted": curve.fitted}
         if curve.errors is None:
             return line | dict.fromkeys(("low", "high", "edf"), [None] * CURVE_POINTS)
@@ -100,7 +103,22 @@ def _curves(
         edf = [len(x) - curve.df] * CURVE_POINTS
         return line | {"low": curve.fitted - reach, "high": curve.fitted + reach, "edf": edf}
 
-    return map_series(series, by, draw, _CURVE_SCHEMA, min_points)
+    return _map_packed(packed, by, draw, _CURVE_SCHEMA)
+
+
+def _with_loess_residuals(packed: DataFrame, by: Sequence[str], span: float) -> DataFrame:
+    """Add ``rss`` and ``df``. Their cost is quadratic in a series' length, so tasks share it."""
+    step = _LOCAL_FITS_PER_PART
+
+    def fit_part(x: np.ndarray, y: np.ndarray, first: int) -> dict[str, Sequence]:
+        rss, df = smoothers.loess_residuals(x, y, span, slice(first, first + step))
+        return {"rss": [rss], "df": [df], "x": [None if first else x], "y": [None if first else y]}
+
+    firsts = F.explode(F.sequence(F.lit(0), F.size("x") - 1, F.lit(step)))
+    parts = deal_out(packed.withColumn("first", firsts), [*by, "first"])
+    schema = "rss double, df double, x array<double>, y array<double>"
+    totals = ("max(x) AS x", "max(y) AS y", "sum(rss) AS rss", "sum(df) AS df")
+    return _map_packed(parts, by, fit_part, schema).groupBy(*by).agg(*map(F.expr, totals))
 
 
 def polynomial_curves(series: DataFrame, degree: int, by: Sequence[str] = ()) -> DataFrame:
@@ -109,7 +127,7 @@ def polynomial_curves(series: DataFrame, degree: int, by: Sequence[str] = ()) ->
     A series with only ``degree + 1`` points has no band, and a shorter one no curve.
     """
     smoother = partial(smoothers.polynomial_curve, degree=degree)
-    return _curves(series, by, smoother, degree + 1).drop("edf")
+    return _curves(_packed(series, by, degree + 1), by, smoother).drop("edf")
 
 
 def loess_curves(
@@ -121,8 +139,9 @@ def loess_curves(
     """
     if not 0 < span <= 1:
         raise ValueError(f"the span must be above 0 and at most 1, not {span}")
-    smoother = partial(smoothers.loess_curve, span=span, band=band)
-    curves = _curves(series, by, smoother, int(np.ceil(_LOESS_NEIGHBOURS / span))).drop("edf")
+    packed = _packed(series, by, int(np.ceil(_LOESS_NEIGHBOURS / span)))
+    packed = _with_loess_residuals(packed, by, span) if band else packed
+    curves = _curves(packed, by, partial(smoothers.loess_curve, span=span)).drop("edf")
     return curves if band else curves.drop("low", "high")
 
 
@@ -133,7 +152,8 @@ def spline_curves(
 
     ``edf`` is the effective number of parameters, from 2 for a straight line up to ``knots``.
     """
-    return _curves(series, by, partial(smoothers.spline_curve, knots=knots), knots + 1)
+    smoother = partial(smoothers.spline_curve, knots=knots)
+    return _curves(_packed(series, by, knots + 1), by, smoother)
 
 
 def polynomial_summaries(series: DataFrame, degree: int, by: Sequence[str] = ()) -> DataFrame:
@@ -176,7 +196,7 @@ def polynomial_fitted_values(series: DataFrame, degree: int, by: Sequence[str] =
         return {"x": x.tolist(), "fitted": polynomial.fit(x, y, degree).fitted.tolist()}
 
     schema = "x double, fitted double"
-    return map_series(series, by, evaluate, schema, degree + 1, skip_undated=True)
+    return map_series(series, by, evaluate, schema, degree + 1)
 
 
 def equations(

@@ -1,12 +1,15 @@
 """A time that has no date, such as one logged in microseconds, is never dropped without a word."""
 
 import datetime
+import math
 
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from starmill.functions import dates
 from starmill.plans import effects, evaluation, trends
-from tests.support import assert_rows, seconds, write_tables
+from tests.exact_fits import ExactFit
+from tests.support import assert_rows, frame, seconds, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -31,12 +34,49 @@ def test_week_effects_have_one_null_week(spark, data_dir):
     assert_rows(effects.week_effects(spark, data_dir).where("week IS NULL"), [(None, 2, -2 / 3)])
 
 
-def test_the_backtest_counts_them_apart(spark, data_dir):
-    expected = [(2001, 1, 1, 0, 2.0), (None, None, 2, None, None)]
+def test_the_backtest_takes_every_32_bit_year_and_counts_the_rest_apart(spark, data_dir):
+    expected = [(2001, 1, 1, 0, 2.0), (31_690_708, 2, 1, 0, 2.0), (None, None, 1, None, None)]
     assert_rows(evaluation.yearly_backtest_rmse(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("job", [trends.genre_yearly_trend, trends.yearly_fits_by_genres])
-def test_a_fit_over_years_says_why_it_fails(spark, data_dir, job):
-    with pytest.raises(PySparkException, match="beyond the range of dates"):
-        job(spark, data_dir).collect()
+def _new_year(year):
+    """The day of any year's 1 January, by counting leap years."""
+    before = year - 1
+    return 365 * before + before // 4 - before // 100 + before // 400 - 719_162
+
+
+def test_the_calendar_is_exact_for_every_time(spark):
+    years = [-(2**31) - 1, -(2**31), -400, 0, 1, 9999, 10_000, 31_690_708, 2**31 - 1, 2**31, 10**11]
+    times = frame(spark, [(_new_year(year) * 86_400,) for year in years], "ts bigint")
+    days = (dates.day_of(F.col("ts") + shift) for shift in (-1, 183 * 86_400 - 1, 183 * 86_400))
+    found = times.select(dates.year_of(F.col("ts")), *map(dates.nearest_new_year, days))
+    expected = [
+        (year if -(2**31) <= year < 2**31 else None, *map(_new_year, (year, year, year + 1)))
+        for year in years
+    ]
+    assert_rows(found, expected)
+
+
+def test_only_the_years_1_to_9999_have_dates(spark):
+    days = [(_new_year(year) + shift,) for year in (1, 10_000) for shift in (-1, 0)]
+    found = frame(spark, days, "day bigint").select(dates.as_date(F.col("day")))
+    assert_rows(found, [(None,), (datetime.date.min,), (datetime.date.max,), (None,)])
+
+
+def test_a_far_year_is_one_more_point_of_a_fit(spark, tmp_path):
+    years = [*range(1997, 2009), 31_690_709]
+    stars = [1 + year * year % 9 / 2 for year in years]
+    times = [*(_new_year(year) * 86_400 for year in years[:-1]), 10**15]
+    ratings = [(1, 1, *rating) for rating in zip(stars, times)]
+    data_dir = write_tables(tmp_path, ratings=ratings, movies=[(1, "A", "Drama")])
+    exact = ExactFit(list(map(_new_year, years)), stars, 9)
+
+    fits = trends.yearly_fits_by_genres(spark, data_dir).select("n", "adj_r2")
+    assert_rows(fits, [(13, exact.adj_r2)] * 10, 1e-6)
+    assert len(trends.trend_equations(spark, data_dir).collect()) == 3
+    for job in (trends.genre_yearly_trend, trends.title_yearly_trend):
+        first, *others, last = job(spark, data_dir).collect()
+        assert (len(others), last.x) == (78, _new_year(years[-1]))
+        assert first.fitted == pytest.approx(exact.at(first.x), abs=1e-5)
+        assert last.fitted == pytest.approx(exact.at(last.x), abs=1e-5)
+        assert all(math.isclose(row.fitted, exact.at(row.x), rel_tol=1e-5) for row in others)

@@ -220,7 +220,7 @@ def test_smoothers_survive_a_time_that_was_logged_in_milliseconds():
     x = np.array([*range(9500, 14_000, 7), 12_000_000], float)
     line = 3 + (x - 9500) / 1e7
     assert smoothers.spline_curve(x, line, x, knots=10).fitted == pytest.approx(line)
-    assert smoothers.loess_curve(x, line, x, span=0.75, band=True).fitted == pytest.approx(line)
+    assert smoothers.loess_curve(x, line, x, span=0.75).fitted == pytest.approx(line)
 
 
 def test_kernels_run_where_the_package_is_not_installed(tmp_path):
@@ -233,7 +233,11 @@ def test_kernels_run_where_the_package_is_not_installed(tmp_path):
     assert float(printed) == pytest.approx(8)
 
 
-def test_a_band_over_an_absurd_number_of_periods_is_refused():
-    x = np.arange(smoothers.MAX_BAND_POINTS + 1.0)
-    with pytest.raises(ValueError, match="in seconds"):
-        smoothers.loess_curve(x, x, x[:2], span=0.75, band=True)
+def test_a_band_does_not_depend_on_how_its_local_fits_are_dealt_out(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    points = [(key, 7 * x, rng.normal()) for key in ("a", None) for x in range(150)]
+    table = frame(spark, points, "key string, x bigint, y double")
+    in_one_task = series.loess_curves(table, ["key"]).toArrow()
+    monkeypatch.setattr(series, "_LOCAL_FITS_PER_PART", 11)
+    assert len(in_one_task) == 160
+    assert_rows(series.loess_curves(table, ["key"]), in_one_task)
