@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import lookup, lookup_all
+from starmill.operators.joins import join_on, lookup, lookup_all
+from starmill.session import is_small
 
 
 def enrich(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -22,9 +23,11 @@ def enrich_from_listings(
 ) -> DataFrame:
     """Every rating once for each listing of its film, or once with nulls if it has none.
 
-    Copies of a listing go through the join as one row, and a film with a great many different
-    listings is spread over tasks, as is one with a great many ratings.
+    Unless the listings fit a broadcast, copies of one go through the join as one row, and a film
+    with a great many different listings is spread over tasks, as is one with a great many ratings.
     """
+    if is_small(listings):
+        return join_on(ratings, listings, keys)
     counted = listings.groupBy(*listings.columns).agg(F.count("*").alias("_copies"))
     each_copy = F.explode_outer(F.sequence(F.lit(1), "_copies"))
     joined = lookup_all(ratings, counted, keys)

@@ -7,12 +7,17 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import islice
 from typing import IO
 
+import pyarrow as pa
+
+from starmill.kernels.files import open_file
+
 # What zipfile and its codecs raise for damaged, encrypted or unsupported archives.
-_UNREADABLE = (
+UNREADABLE = (
     zipfile.BadZipFile,
     zlib.error,
     lzma.LZMAError,
@@ -27,6 +32,61 @@ _BLOCKS_HELD = 256
 _SKIP_BYTES = 1 << 20
 
 
+class StoreError(Exception):
+    """The store failed to deliver an archive's bytes, which says nothing against the archive."""
+
+
+class _Ranges(io.RawIOBase):
+    """A stored file that fetches only the ranges which are read."""
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        self._file, self._size, self._position = file, file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("an offset lies before the start of the file")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        if self._position >= self._size:
+            return 0
+        try:
+            data = self._file.read_at(len(buffer), self._position)
+        except OSError as error:
+            raise StoreError(str(error)) from error
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+
+@contextmanager
+def open_by_ranges(path: str) -> Iterator[zipfile.ZipFile]:
+    """The archive at ``path``, of which only the directory has been read."""
+    try:
+        file = open_file(path)
+    except OSError as error:
+        raise StoreError(str(error)) from error
+    with file, zipfile.ZipFile(io.BufferedReader(_Ranges(file), _SKIP_BYTES)) as archive:
+        yield archive
+
+
+def is_wanted(archive: zipfile.ZipFile, entry: zipfile.ZipInfo, names: Collection[str]) -> bool:
+    """Whether an entry has one of the file names, and no later entry replaces it."""
+    return entry.filename.rpartition("/")[2] in names and entry is archive.getinfo(entry.filename)
+
+
+def _error_block(error: Exception) -> dict:
+    return {"error": f"{type(error).__name__}: {error}"}
+
+
 def _text_blocks(member: IO[bytes], block_bytes: int) -> Iterator[tuple[int, str]]:
     """Runs of whole lines, joined by LF, with the number of the first line of each."""
     first_line = 1
@@ -39,20 +99,33 @@ def _text_blocks(member: IO[bytes], block_bytes: int) -> Iterator[tuple[int, str
 
 
 def _member_blocks(
-    archive: zipfile.ZipFile, names: Collection[str], block_bytes: int
+    archive: zipfile.ZipFile,
+    names: Collection[str],
+    block_bytes: int,
+    places: Iterable[int] | None = None,
 ) -> Iterator[dict]:
-    """Read every member to its end, which verifies its checksum, and give the named ones' text."""
-    for entry in archive.infolist():
-        path = entry.filename
+    """Read members to their ends, which verifies their checksums, and give the named ones' text."""
+    entries = archive.infolist()
+    for entry in entries if places is None else (entries[place] for place in places):
         with archive.open(entry) as member:
-            # Where a path is stored twice, the later entry counts, as when unpacking to disk.
-            if path.rpartition("/")[2] in names and entry is archive.getinfo(path):
+            if is_wanted(archive, entry, names):
                 for first_line, text in _text_blocks(member, block_bytes):
-                    yield {"member": path, "first_line": first_line, "text": text}
+                    yield {"member": entry.filename, "first_line": first_line, "text": text}
             while member.read(_SKIP_BYTES):
                 pass
 
 
+def ranged_blocks(
+    path: str, places: Iterable[int] | None, names: Collection[str], block_bytes: int
+) -> Iterator[dict]:
+    """Blocks of some or all members of a stored archive as they are read, then any ``error``."""
+    try:
+        with open_by_ranges(path) as archive:
+            yield from _member_blocks(archive, names, block_bytes, places)
+    except UNREADABLE as error:
+        yield _error_block(error)
+
+
 def archive_blocks(
     content: bytes | None, names: Collection[str], block_bytes: int
 ) -> Iterator[dict]:
@@ -69,8 +142,8 @@ def archive_blocks(
         blocks = _member_blocks(archive, names, block_bytes)
         held = list(islice(blocks, _BLOCKS_HELD))
         overflow = sum(1 for _ in blocks)
-    except _UNREADABLE as error:
-        yield {"error": f"{type(error).__name__}: {error}"}
+    except UNREADABLE as error:
+        yield _error_block(error)
         return
     with archive:
         yield from _member_blocks(archive, names, block_bytes) if overflow else held

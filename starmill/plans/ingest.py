@@ -12,7 +12,7 @@ from starmill.analyses.films import FILM_REPORT_SCHEMA, film_report
 from starmill.analyses.popularity import TOP, most_rated
 from starmill.models.effects import item_effect_table
 from starmill.sources import text
-from starmill.sources.archives import Releases, parse_releases, read_archives, unpack
+from starmill.sources.archives import WHOLE_BYTES, Releases, parse_releases, read_archives, unpack
 from starmill.sources.tables import (
     read_catalogue,
     read_table,
@@ -82,7 +82,11 @@ def archive_member_lines(
 
 
 def _from_releases(
-    archive_dir: str, output: OutputFolder, name: str, build: Callable[[Releases], DataFrame]
+    archive_dir: str,
+    output: OutputFolder,
+    name: str,
+    build: Callable[[Releases], DataFrame],
+    whole_bytes: int = WHOLE_BYTES,
 ) -> DataFrame:
     """Write the table ``name`` from the releases, and beside it all that could not be read."""
     tables = {
@@ -92,25 +96,34 @@ def _from_releases(
     }
 
     def parse() -> Releases:
-        return parse_releases(read_archives(output.spark, archive_dir))
+        return parse_releases(read_archives(output.spark, archive_dir, whole_bytes))
 
     return output.tables_from(parse, tables)[name]
 
 
-def store_releases(archive_dir: str, output: OutputFolder) -> DataFrame:
+def store_releases(
+    archive_dir: str, output: OutputFolder, whole_bytes: int = WHOLE_BYTES
+) -> DataFrame:
     """Write ``broken_archives``, ``rejected_lines`` and ``ratings``, and return the last."""
 
     def join(releases: Releases) -> DataFrame:
         return enrich_from_listings(releases.ratings(), releases.films(), _RELEASE_KEYS)
 
-    return _from_releases(archive_dir, output, "ratings", join)
+    return _from_releases(archive_dir, output, "ratings", join, whole_bytes)
 
 
 def ingest_release_folder(
-    spark: SparkSession, archive_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    archive_dir: str,
+    output_dir: str | None = None,
+    whole_bytes: int = WHOLE_BYTES,
 ) -> DataFrame:
-    """Load a folder of zipped releases into the table ``ratings``, with titles and genres."""
-    return store_releases(archive_dir, OutputFolder.open(spark, output_dir, [archive_dir]))
+    """Load a folder of zipped releases into the table ``ratings``, with titles and genres.
+
+    The members of an archive of over ``whole_bytes`` are fetched and inflated by separate tasks.
+    """
+    output = OutputFolder.open(spark, output_dir, [archive_dir])
+    return store_releases(archive_dir, output, whole_bytes)
 
 
 def ingest_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

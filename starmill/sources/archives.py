@@ -17,6 +17,7 @@ from starmill.kernels.unzip import archive_blocks
 from starmill.session import shuffle_partitions
 from starmill.sources import text
 from starmill.sources.tables import SCHEMAS, small_table
+from starmill.sources.zip_members import read_zip_members
 from starmill.storage import folders
 from starmill.storage.scratch import materialize
 
@@ -28,6 +29,8 @@ _MEMBERS = (RATINGS_MEMBER, CATALOGUE_MEMBER)
 # About how much text goes in one block, and how much a task holds before it hands blocks on.
 BLOCK_BYTES = 1 << 18
 _BATCH_CHARACTERS = 1 << 24
+# A zip file up to this size is read whole, many to a task. A larger one is read member by member.
+WHOLE_BYTES = 64 << 20
 _PATHS_AT_ONCE = 100_000
 _BLOCK_SCHEMA = pa.schema(
     [
@@ -110,29 +113,48 @@ def _unread_zips(spark: SparkSession, path: str) -> Iterator[DataFrame]:
         yield materialize(small_table(spark, columns, "path string, content binary"), "unread")
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def _identity() -> list[Column]:
+    """The ``archive_id`` and ``file_name`` of the zip file at ``path``."""
+    file_name = F.substring_index("path", "/", -1)
+    return [F.xxhash64("path").alias("archive_id"), file_name.alias("file_name")]
+
+
+def read_archives(spark: SparkSession, path: str, whole_bytes: int = WHOLE_BYTES) -> DataFrame:
     """``archive_id``, ``file_name`` and ``content`` of every release at ``path``.
 
     That is a folder of ``.zip`` files or, if its name ends in ``.parquet``, a table of uploads.
-    A file's id is a hash of its path. Spark limits one archive to 2 GB. It does not read what lies
-    under a name that starts with an underscore or a dot, so such a file is reported as broken.
+    A file's id is a hash of its path. Spark does not read what lies under a name that starts with
+    an underscore or a dot, so such a file is reported as broken.
+
+    A file of over ``whole_bytes`` has its ``location`` in place of its content, and may be of any
+    size. Only in a store that Python cannot open are all files read whole, up to 2 GB each.
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(SCHEMAS["release_archives"]).parquet(path)
     reader = spark.read.format("binaryFile")
     files = reader.load(path, pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True)
-    files = reduce(DataFrame.union, _unread_zips(spark, path), files.select("path", "content"))
-    return files.select(
-        F.xxhash64("path").alias("archive_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        "content",
-    )
+    is_whole = (F.col("length") <= whole_bytes) | (not folders.opens_in_python(spark, path))
+    whole = files.where(is_whole).select("path", "content")
+    whole = reduce(DataFrame.union, _unread_zips(spark, path), whole)
+    large = files.where(~is_whole).select(*_identity(), F.col("path").alias("location"))
+    return whole.select(*_identity(), "content").unionByName(large, allowMissingColumns=True)
+
+
+def _blocks_by_ranges(
+    spark: SparkSession, paths: Sequence[str], names: Sequence[str], block_bytes: int
+) -> DataFrame:
+    """The blocks of large archives. One with any damaged member gives a single error instead."""
+    read = materialize(read_zip_members(spark, paths, names, block_bytes), "large-archives")
+    faults = read.dropna(subset="error").groupBy("path").agg(F.min("error").alias("error"))
+    faults = materialize(faults, "broken-archives")
+    rows = read.join(faults, "path", "left_anti").unionByName(faults, allowMissingColumns=True)
+    return rows.select(*_identity(), "member", "first_line", "text", "error")
 
 
 def _blocks(archives: DataFrame, names: Sequence[str], block_bytes: int) -> DataFrame:
     """Inflate the members with the given file names, in whatever folder, from every archive.
 
-    Only inflating has to be serial within an archive. Its text leaves Python in blocks, which
+    Only inflating has to be serial within a member. Its text leaves Python in blocks, which
     are dealt out over the cluster, so even one huge release is parsed by many tasks.
     """
 
@@ -149,10 +171,16 @@ def _blocks(archives: DataFrame, names: Sequence[str], block_bytes: int) -> Data
                         rows, characters = [], 0
         yield pa.RecordBatch.from_pylist(rows, _BLOCK_SCHEMA)
 
+    spark, large = archives.sparkSession, []
+    if "location" in archives.columns:
+        # These are some of the paths that Spark has already listed here.
+        large = [row.location for row in archives.select("location").dropna().collect()]
+        archives = archives.where(F.isnull("location"))
     uploads = archives.select("archive_id", "file_name", "content")
     blocks = uploads.mapInArrow(inflate, from_arrow_schema(_BLOCK_SCHEMA))
-    tasks = shuffle_partitions(archives.sparkSession)
-    return blocks.repartition(tasks, "archive_id", "member", "first_line")
+    if large:
+        blocks = blocks.unionByName(_blocks_by_ranges(spark, large, names, block_bytes))
+    return blocks.repartition(shuffle_partitions(spark), "archive_id", "member", "first_line")
 
 
 def unpack(

@@ -1,11 +1,14 @@
 """Zipped releases, from their bytes to the ledger of model errors."""
 
+import zipfile
 from collections import Counter
 
 import pytest
 
+from starmill.kernels import unzip
 from starmill.plans import evaluation, evaluation_sql, ingest
-from starmill.sources.archives import parse_releases, unpack
+from starmill.sources.archives import parse_releases, read_archives, unpack
+from starmill.sources.zip_members import read_zip_members
 from tests import odd_data, plain_parsing
 from tests.support import (
     Stop,
@@ -127,3 +130,47 @@ def test_zips_that_spark_does_not_list_are_reported(spark, tmp_path):
     broken = spark.read.parquet(f"{tmp_path}/out/broken_archives")
     expected = [("_b.zip", True), (".c.ZIP", True), ("d.zip", True), ("empty.zip", False)]
     assert_rows(broken.selectExpr("file_name", "error LIKE 'Hidden%'"), expected)
+
+
+def test_archives_read_by_ranges_give_the_same_lines_and_faults(spark, tmp_path):
+    folder = tmp_path / "new releases 100%"
+    folder.mkdir()
+    for _, name, content in odd_data.release_archives():
+        (folder / name).write_bytes(content)
+    # In this made-up archive, only a member that nobody asks for is damaged.
+    members = {"ratings.dat": "1::2::3::4", "notes.txt": "intact"}
+    (folder / "notes.zip").write_bytes(zipped(members, zipfile.ZIP_STORED).replace(b"ta", b"TA"))
+    releases = unpack(read_archives(spark, str(folder), whole_bytes=0))
+    assert_rows(releases.lines().drop("archive_id"), [row[1:] for row in _member_lines()])
+    broken = ["club-6.zip", "club-7.zip", "club-8.zip", "notes.zip"]
+    assert_rows(releases.broken().select("file_name"), zip(broken))
+
+
+def test_members_of_an_archive_of_over_2_gb_are_inflated_by_different_tasks(spark, tmp_path):
+    # A hole, which takes no disk space, puts the members beyond the first 3 GB of the file.
+    with open(tmp_path / "huge.zip", "wb") as file:
+        file.seek(3 << 30)
+        with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED) as archive:
+            archive.writestr("a/ratings.dat", "1::2::3::4\n")
+            archive.writestr("a/movies.dat", "2::Huge::Drama\n")
+    (tmp_path / "small.zip").write_bytes(zipped({"ratings.dat": "5::2::1::6"}))
+
+    huge = [f"file:{tmp_path}/huge.zip"]
+    blocks = read_zip_members(spark, huge, ["ratings.dat", "movies.dat"], 100)
+    tasks = blocks.selectExpr("member", "spark_partition_id()")
+    assert_rows(tasks, [("a/ratings.dat", 0), ("a/movies.dat", 1)])
+    loaded = ingest.ingest_release_folder(spark, str(tmp_path)).drop("archive_id")
+    assert_rows(loaded, [(1, 2, 3.0, 4, "Huge", "Drama"), (5, 2, 1.0, 6, None, None)])
+
+
+def test_any_damage_is_an_error_row_but_a_failing_store_fails_the_task(tmp_path):
+    # Each byte of a small made-up archive is damaged in turn.
+    good, path = zipped({"ratings.dat": "1::2::3::4\n" * 5}), tmp_path / "a.zip"
+    for k in range(len(good)):
+        damaged = good[:k] + bytes([good[k] ^ 0xFF]) + good[k + 1 :]
+        path.write_bytes(damaged)
+        whole = list(unzip.archive_blocks(damaged, ["ratings.dat"], 999))
+        ranged = list(unzip.ranged_blocks(f"file:{path}", None, ["ratings.dat"], 999))
+        assert [block.get("text") for block in ranged] == [block.get("text") for block in whole]
+    with pytest.raises(unzip.StoreError):
+        list(unzip.ranged_blocks(f"file:{tmp_path}/gone.zip", [0], ["ratings.dat"], 999))
