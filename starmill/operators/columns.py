@@ -111,8 +111,8 @@ def summarize_approximately(table: DataFrame, accuracy: int = 4000) -> DataFrame
     return summary.select("column_name", *SUMMARY_COLUMNS)
 
 
-def _as_doubles_near_zero(table: DataFrame) -> DataFrame:
-    """Cast to doubles, first moving whole numbers by one of their values so long ids keep apart."""
+def doubles_near_zero(table: DataFrame) -> dict[str, Column]:
+    """Each column as doubles. Whole numbers first move by one of them, so long ids keep apart."""
     whole = [field.name for field in table.schema if isinstance(field.dataType, IntegralType)]
     first = table.select(*whole).first() if whole else None
     origins = first.asDict() if first else {}
@@ -120,9 +120,9 @@ def _as_doubles_near_zero(table: DataFrame) -> DataFrame:
     def moved(name: str) -> Column:
         origin = F.lit(origins.get(name) or 0)
         exact = F.try_subtract(name, origin).cast("double")
-        return F.coalesce(exact, F.col(name).cast("double") - origin).alias(name)
+        return F.coalesce(exact, F.col(name).cast("double") - origin)
 
-    return table.select(*map(moved, table.columns))
+    return {name: moved(name) for name in table.columns}
 
 
 def _correlations(table: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
@@ -137,7 +137,8 @@ def _correlations(table: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFra
             F.expr(f"IF({varies}, {'1D' if a == b else pearson}, NULL) AS corr"),
         )
 
-    rows = one_row_each(_as_doubles_near_zero(table), [record(pair) for pair in pairs])
+    doubles = table.withColumns(doubles_near_zero(table))
+    rows = one_row_each(doubles, [record(pair) for pair in pairs])
     return rows.withColumn("corr", clamp(F.col("corr"), -1.0, 1.0))
 
 

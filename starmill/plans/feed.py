@@ -19,7 +19,7 @@ from starmill.sources.tables import (
 )
 from starmill.storage.outputs import OutputFolder
 from starmill.streaming import live
-from starmill.streaming.incremental import FilmTotals, LatestRatings, batches_by_time
+from starmill.streaming.incremental import FilmTotals, LatestRatings, RatingProfile, batches_by_time
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,10 @@ def stream_model_rmse(
 
 
 def _apply_backlog(
-    spark: SparkSession, data_dir: str, table: FilmTotals | LatestRatings, batches: int
+    spark: SparkSession,
+    data_dir: str,
+    table: FilmTotals | LatestRatings | RatingProfile,
+    batches: int,
 ) -> None:
     table.start(read_table(spark, data_dir, "ratings"))
     feed = read_table(spark, data_dir, "rating_feed")
@@ -103,6 +106,20 @@ def merge_item_stats(
     return totals.effects()
 
 
+def merge_column_profile(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
+) -> DataFrame:
+    """Merge the feed into the stored statistics and correlations of the numeric rating columns.
+
+    No earlier rating is read again. Quartiles are values of the column within a thousandth of the
+    rows of their rank, and all other figures are exact.
+    """
+    output = OutputFolder.open(spark, output_dir, table_paths(data_dir, "ratings"))
+    profile = RatingProfile(spark, output.location("column_profile"))
+    _apply_backlog(spark, data_dir, profile, batches)
+    return profile.read()
+
+
 def upsert_latest_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 1
 ) -> DataFrame:

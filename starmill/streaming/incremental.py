@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmill.models.effects import PENALTY, centred_totals, rating_totals, shrunk
+from starmill.operators.column_summary import ColumnSummary
 from starmill.operators.ranking import first_rows_per_group
-from starmill.sources.tables import RATING_COLUMNS, is_usable
+from starmill.sources.tables import RATING_COLUMNS, SCHEMAS, is_usable
 from starmill.storage import folders
 from starmill.storage.batches import BatchLog, FoldedLog
 
@@ -55,8 +57,9 @@ class _EventLog(BatchLog):
     of that week that it covers, and a later batch is compared only with those that overlap it.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, "event_id long, item_id long, rating double, logged long")
+    def __init__(self, spark: SparkSession, path: str, kept: str) -> None:
+        super().__init__(spark, path, f"event_id long, {kept}, logged long")
+        self._kept = StructType.fromDDL(kept).names
 
     def _overlapping(self, week: int, first: int, last: int) -> set[int]:
         notes = folders.list_names(self.spark, f"{self.path}/_weeks/{week}")
@@ -68,7 +71,7 @@ class _EventLog(BatchLog):
         if name in self:
             return
         logged = F.unix_micros("logged_at").alias("logged")
-        events, number = events.select("event_id", "item_id", "rating", logged), len(self)
+        events, number = events.select("event_id", *self._kept, logged), len(self)
         weeks = events.groupBy(F.expr(f"logged DIV {_MICROS_PER_WEEK}"))
         spans = weeks.agg(F.min("logged"), F.max("logged")).collect()
         # A stopped run may have left notes under the number that this batch is about to take.
@@ -89,7 +92,7 @@ class FilmTotals:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = "item_id bigint, n bigint, total double, n_new bigint"
         self._totals = FoldedLog(spark, f"{folder}/totals", schema, _summed)
-        self._events = _EventLog(spark, f"{folder}/events")
+        self._events = _EventLog(spark, f"{folder}/events", "item_id long, rating double")
 
     def start(self, ratings: DataFrame) -> None:
         """Store the totals of the rating log, unless that is done."""
@@ -118,6 +121,42 @@ class FilmTotals:
         return totals.select("item_id", "n", "n_new", "rating_sum", shrunk(penalty).alias("b_i"))
 
 
+class RatingProfile:
+    """The summary statistics and correlations of the four rating columns."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._summary = ColumnSummary(RATING_COLUMNS)
+        no_ratings = spark.createDataFrame([], SCHEMAS["ratings"]).limit(0)
+        schema = self._summary.of(no_ratings).schema.toDDL() + ", n_new bigint"
+        self._parts = FoldedLog(spark, f"{folder}/summaries", schema, self._summary.merge)
+        self._events = _EventLog(spark, f"{folder}/events", SCHEMAS["ratings"])
+
+    def start(self, ratings: DataFrame) -> None:
+        """Store the summary of the rating log, unless that is done."""
+        if _HISTORY not in self._parts:
+            summary = self._summary.of(ratings.where(is_usable()))
+            self._parts.append(_HISTORY, summary.selectExpr("*", "0L AS n_new"))
+
+    def merge(self, name: str, events: DataFrame) -> None:
+        """Add the usable events of the batch ``name`` that no earlier batch has brought.
+
+        As with ``FilmTotals``, a stop at any point is made good by the next merge.
+        """
+        _require_history(self._parts)
+        self._events.append_new(name, events.where(is_usable()))
+        for number in range(len(self._parts) - 1, len(self._events)):
+            added = self._summary.of(self._events.read([number]))
+            self._parts.append(f"feed-{number}", added.selectExpr("*", "n AS n_new"))
+
+    def compact(self) -> None:
+        """Merge the batches' summaries for good if many have gathered."""
+        self._parts.compact()
+
+    def read(self) -> DataFrame:
+        """A row for each column over all ``n`` ratings, of which ``n_new`` came in batches."""
+        return self._summary.profile(self._parts.folded(), "n_new")
+
+
 def _latest(rows: DataFrame) -> DataFrame:
     usable = rows.where(is_usable()).select(*RATING_COLUMNS, "event_id")
     order = [F.desc("ts"), F.desc_nulls_last("event_id"), F.desc("rating")]
