@@ -5,7 +5,8 @@ number of pairs of films that a user has in common, and three things keep that i
 too few users to have a neighbour are dropped first. The very busiest users, such as shared
 accounts, form no pairs: they are too few to make two films neighbours by themselves, so their part
 is only added to the pairs that others form. And everybody else's films are cut into small baskets,
-whose products are spread over the cluster and summed before they are shuffled.
+whose products are spread over the cluster and summed before they are shuffled. Only pairs with
+enough users in common are ever stored.
 """
 
 from __future__ import annotations
@@ -21,15 +22,22 @@ from starmill.storage.scratch import materialize
 
 MIN_COMMON_USERS = 5
 _MIN_NORM = 1e-9
+# Scores are compared to this many decimals, so the order of summation cannot break a tie.
+_DECIMALS = 6
 _BASKET_FILMS = 256
+# Each of the busiest users has one bit of a film's mask.
+_MASK_BITS = 63
 
 
 def _pair_sums(residuals: DataFrame, users: DataFrame) -> DataFrame:
-    """For two films with a user in common, the smaller id first: ``n_common`` and their ``dot``."""
+    """For two films that one of ``users`` rated, the smaller id first: ``n_common`` and ``dot``.
+
+    The count includes the busiest users, by the films' masks. The products of those are yet to add.
+    """
     sizes = users.select("user_id", F.ceil(F.col("n") / _BASKET_FILMS).alias("baskets"))
     dealt = lookup(residuals, {"user_id": sizes}, {"user_id": users}).dropna(subset="baskets")
     basket = F.pmod(F.xxhash64("item_id"), "baskets").alias("basket")
-    films = F.collect_list(F.struct("item_id", "residual")).alias("films")
+    films = F.collect_list(F.struct("item_id", "residual", "mask")).alias("films")
     baskets = materialize(dealt.groupBy("user_id", basket).agg(films), "baskets")
 
     left = baskets.selectExpr(
@@ -46,7 +54,10 @@ def _pair_sums(residuals: DataFrame, users: DataFrame) -> DataFrame:
             F.least("a.item_id", "b.item_id").alias("item_id"),
             F.greatest("a.item_id", "b.item_id").alias("similar_id"),
         )
-        .agg(F.count("*").alias("n_common"), F.expr("sum(a.residual * b.residual) AS dot"))
+        .agg(
+            F.expr("count(*) + max(bit_count(a.mask & b.mask)) AS n_common"),
+            F.expr("sum(a.residual * b.residual) AS dot"),
+        )
     )
 
 
@@ -56,47 +67,81 @@ def _residuals_of(user_ids: list[int]) -> Column:
     return F.array(*residuals).cast("array<double>")
 
 
+def _mask_of(user_ids: list[int]) -> Column:
+    """Aggregate: a bit for each of these users who rated a film."""
+    bits = (F.expr(f"IF(user_id = {one}L, {1 << bit}L, 0L)") for bit, one in enumerate(user_ids))
+    return F.bit_or(sum(bits, F.lit(0).cast("long")))
+
+
+def mean_residuals(model: EffectModel, ratings: DataFrame) -> DataFrame:
+    """Store the mean ``residual`` of each user's ratings of each film."""
+    scored = model.predict(ratings).groupBy("user_id", "item_id")
+    return materialize(scored.agg(F.expr("avg(rating - prediction) AS residual")), "residuals")
+
+
 def similar_films(
-    model: EffectModel, ratings: DataFrame, k: int = 10, min_common: int = MIN_COMMON_USERS
+    residuals: DataFrame, k: int = 10, min_common: int = MIN_COMMON_USERS
 ) -> DataFrame:
     """Each film's ``k`` most similar ones, among those with ``min_common`` users in common.
 
-    ``model`` was fitted on ``ratings``. Returns ``item_id``, ``place``, ``similar_id``,
-    ``n_common`` and ``similarity``, for positive similarities only. Ties go to the smaller id.
+    Takes ``mean_residuals``. Returns ``item_id``, ``place``, ``similar_id``, ``n_common`` and
+    ``similarity``, for positive similarities only. Ties go to the smaller id.
     """
     if min_common < 1:
         raise ValueError(f"min_common must be positive, not {min_common}")
-    scored = model.predict(ratings).groupBy("user_id", "item_id")
-    residuals = materialize(scored.agg(F.expr("avg(rating - prediction) AS residual")), "residuals")
-    norms = residuals.groupBy("item_id").agg(
-        F.count("*").alias("n"), F.expr("sqrt(sum(residual * residual)) AS norm")
+    activity = residuals.groupBy("user_id").count().orderBy(F.desc("count"), "user_id")
+    busiest = [row.user_id for row in activity.take(min(min_common - 1, _MASK_BITS))]
+    films = residuals.groupBy("item_id").agg(
+        F.count("*").alias("n"),
+        F.expr("sqrt(sum(residual * residual)) AS norm"),
+        _residuals_of(busiest).alias("busy"),
+        _mask_of(busiest).alias("mask"),
     )
-    norms = materialize(norms, "norms")
     eligible = (F.col("n") >= min_common) & (F.col("norm") > _MIN_NORM)
-    usable = lookup(residuals, {"item_id": norms}, {"item_id": norms}).where(eligible).drop("n")
-    usable = materialize(usable, "residuals")
+    films = materialize(films.where(eligible), "films")
 
-    users = materialize(usable.groupBy("user_id").agg(F.count("*").alias("n")), "users")
-    busiest = [row.user_id for row in users.orderBy(F.desc("n"), "user_id").take(min_common - 1)]
-    others = ~F.col("user_id").isin(busiest)
-    pairs = _pair_sums(usable.where(others), users.where(others & (F.col("n") > 1)))
+    others = residuals.where(~F.col("user_id").isin(busiest))
+    masked = lookup(others, {"item_id": films.select("item_id", "mask")}, {"item_id": films})
+    usable = materialize(masked.dropna(subset="mask"), "residuals")
+    users = usable.groupBy("user_id").agg(F.count("*").alias("n")).where(F.col("n") > 1)
+    pairs = _pair_sums(usable, materialize(users, "users")).where(F.col("n_common") >= min_common)
 
-    films = usable.groupBy("item_id", "norm").agg(_residuals_of(busiest).alias("busy"))
-    films = materialize(films, "films")
-    sides = {"item_id": films, "similar_id": films.toDF("similar_id", "other_norm", "other_busy")}
+    own = films.select("item_id", "norm", "busy")
+    sides = {"item_id": own, "similar_id": own.toDF("similar_id", "other_norm", "other_busy")}
     products = F.array_compact(F.zip_with("busy", "other_busy", lambda one, other: one * other))
     dot = F.aggregate(products, "dot", lambda total, product: total + product)
-    found = lookup(materialize(pairs, "film-pairs"), sides).withColumns(
-        {
-            "n_common": F.col("n_common") + F.size(products),
-            "similarity": dot / F.col("norm") / F.col("other_norm"),
-        }
-    )
-    rounded = F.round("similarity", 6)
-    both_ways = found.where((F.col("n_common") >= min_common) & (rounded > 0)).selectExpr(
+    found = lookup(materialize(pairs, "film-pairs"), sides)
+    found = found.withColumn("similarity", dot / F.col("norm") / F.col("other_norm"))
+    rounded = F.round("similarity", _DECIMALS)
+    both_ways = found.where(rounded > 0).selectExpr(
         "stack(2, item_id, similar_id, similar_id, item_id) AS (item_id, similar_id)",
         "n_common",
         "similarity",
     )
     best = first_rows_per_group(both_ways, ["item_id"], [rounded.desc(), "similar_id"], k)
     return best.select("item_id", "place", "similar_id", "n_common", "similarity")
+
+
+def recommend_from_neighbours(residuals: DataFrame, similar: DataFrame, k: int = 10) -> DataFrame:
+    """Each user's ``k`` best unrated films among the ``similar_films`` of those that they rated.
+
+    A rated film adds its residual times the similarity to each neighbour, so a disliked film counts
+    against its neighbours. ``score`` sums the ``n_sources`` contributions and must be positive, and
+    ``because_id`` is the film that adds most. Ties go to the smaller id. Contributions are summed
+    by user and film together, so a user who rated a great many films overloads no task.
+    """
+    neighbours = F.collect_list(F.struct("similar_id", "similarity")).alias("neighbours")
+    lists = materialize(similar.groupBy("item_id").agg(neighbours), "neighbours")
+    offers = lookup(residuals, {"item_id": lists}).select("*", F.inline("neighbours"))
+    contribution = F.col("residual") * F.col("similarity")
+    strongest = F.min(F.struct(-F.round(contribution, _DECIMALS), "item_id"))["item_id"]
+    scored = offers.groupBy("user_id", "similar_id").agg(
+        F.sum(contribution).alias("score"),
+        F.count("*").alias("n_sources"),
+        strongest.alias("because_id"),
+    )
+    rounded = F.round("score", _DECIMALS)
+    liked = scored.where(rounded > 0).withColumnRenamed("similar_id", "item_id")
+    unrated = liked.join(residuals, ["user_id", "item_id"], "left_anti")
+    best = first_rows_per_group(unrated, ["user_id"], [rounded.desc(), "item_id"], k)
+    return best.select("user_id", "place", "item_id", "score", "n_sources", "because_id")

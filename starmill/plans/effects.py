@@ -15,11 +15,16 @@ from starmill.models.effects import (
     item_effect_table,
 )
 from starmill.models.joint import fit_jointly
-from starmill.models.neighbours import MIN_COMMON_USERS, similar_films
+from starmill.models.neighbours import (
+    MIN_COMMON_USERS,
+    mean_residuals,
+    recommend_from_neighbours,
+    similar_films,
+)
 from starmill.models.recommend import recommend
 from starmill.models.store import load_model, load_or_fit, save_model
 from starmill.operators.histogram import histogram
-from starmill.sources.tables import read_catalogue, read_table, read_usable_ratings
+from starmill.sources.tables import read_catalogue, read_table, read_usable_ratings, table_paths
 from starmill.storage.outputs import OutputFolder
 from starmill.storage.scratch import scratch_folder
 
@@ -122,7 +127,33 @@ def similar_items(
 ) -> DataFrame:
     """List for every film those that the same users like or dislike, beyond the fitted effects."""
     ratings = read_usable_ratings(spark, data_dir)
-    return similar_films(fit_effects(ratings, penalty=penalty), ratings, k, min_common)
+    residuals = mean_residuals(fit_effects(ratings, penalty=penalty), ratings)
+    return similar_films(residuals, k, min_common)
+
+
+def recommend_from_similar_items(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    penalty: float = PENALTY,
+    k: int = 10,
+    n_neighbours: int = 10,
+    min_common: int = MIN_COMMON_USERS,
+) -> DataFrame:
+    """Store a personal list for every user, from the films that are similar to those they rated.
+
+    Each suggestion names the rated film that speaks most for it, as ``because_id``.
+    """
+
+    def lists() -> DataFrame:
+        ratings = read_usable_ratings(spark, data_dir)
+        residuals = mean_residuals(fit_effects(ratings, penalty=penalty), ratings)
+        similar = similar_films(residuals, n_neighbours, min_common)
+        return recommend_from_neighbours(residuals, similar, k)
+
+    settings = {"penalty": penalty, "k": k, "n_neighbours": n_neighbours, "min_common": min_common}
+    output = OutputFolder.open(spark, output_dir, table_paths(data_dir, "ratings"), settings)
+    return output.table("personal_lists", lists)
 
 
 def _predict_feed(

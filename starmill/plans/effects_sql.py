@@ -96,8 +96,7 @@ LEFT JOIN week_effects USING (week)
 LEFT JOIN genre_effects g ON a.genres IS NOT DISTINCT FROM g.genres, overall
 """
 
-SIMILAR_ITEMS = f"""
-WITH {_REGULARIZED},
+_NEIGHBOURS = f"""{_REGULARIZED},
 residuals AS MATERIALIZED (
     SELECT user_id, item_id, avg(rating - mu - b_i - b_u) AS r
     FROM used JOIN items USING (item_id) JOIN users USING (user_id), overall GROUP BY ALL
@@ -108,11 +107,32 @@ pairs AS (
     SELECT a.item_id, b.item_id AS similar_id, count(*) AS n_common,
            sum(a.r * b.r / a.norm / b.norm) AS similarity
     FROM scaled a JOIN scaled b USING (user_id) WHERE a.item_id <> b.item_id GROUP BY ALL
+),
+neighbours AS (
+    SELECT item_id,
+           (row_number() OVER (
+               PARTITION BY item_id ORDER BY round(similarity, 6) DESC, similar_id
+           ))::INTEGER AS place,
+           similar_id, n_common, similarity
+    FROM pairs WHERE n_common >= 5 AND round(similarity, 6) > 0 QUALIFY place <= 10
+)"""
+
+SIMILAR_ITEMS = f"WITH {_NEIGHBOURS} SELECT * FROM neighbours"
+
+RECOMMEND_FROM_SIMILAR_ITEMS = f"""
+WITH {_NEIGHBOURS},
+offers AS (
+    SELECT user_id, item_id AS source, similar_id AS item_id, r * similarity AS contribution
+    FROM residuals JOIN neighbours USING (item_id)
+),
+scored AS (
+    SELECT user_id, item_id, sum(contribution) AS score, count(*) AS n_sources,
+           first(source ORDER BY round(contribution, 6) DESC, source) AS because_id
+    FROM offers ANTI JOIN residuals USING (user_id, item_id) GROUP BY ALL
 )
-SELECT item_id,
-       (row_number() OVER (
-           PARTITION BY item_id ORDER BY round(similarity, 6) DESC, similar_id
-       ))::INTEGER AS place,
-       similar_id, n_common, similarity
-FROM pairs WHERE n_common >= 5 AND round(similarity, 6) > 0 QUALIFY place <= 10
+SELECT user_id,
+       (row_number() OVER (PARTITION BY user_id ORDER BY round(score, 6) DESC, item_id))::INTEGER
+           AS place,
+       item_id, score, n_sources, because_id
+FROM scored WHERE round(score, 6) > 0 QUALIFY place <= 10
 """

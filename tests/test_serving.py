@@ -6,7 +6,10 @@ from starmill.models import neighbours
 from starmill.models.store import load_model, model_versions
 from starmill.plans import effects, effects_sql
 from starmill.plans.tuning import retrain_and_promote_model
-from tests.support import Stop, assert_matches_sql, assert_rows, stopping_at, write_tables
+from starmill.storage.scratch import materialize
+from tests.support import Stop, assert_matches_sql, assert_rows, frame, stopping_at, write_tables
+
+RESIDUALS = "user_id bigint, item_id bigint, residual double"
 
 
 def test_a_saved_four_effect_model_scores_without_the_ratings(spark, odd_dir, tmp_path):
@@ -42,3 +45,29 @@ def test_similar_films_do_not_depend_on_the_size_of_the_baskets(spark, odd_dir,
     result = effects.similar_items(spark, odd_dir)
     assert not result.isEmpty()
     assert_matches_sql(result, odd_dir, effects_sql.SIMILAR_ITEMS)
+
+
+def test_similar_films_by_hand_with_only_well_supported_pairs_stored(spark, monkeypatch):
+    stored = {}
+
+    def keeping(table, label):
+        stored[label] = materialize(table, label)
+        return stored[label]
+
+    monkeypatch.setattr(neighbours, "materialize", keeping)
+    # Films 1 to 3 have norms 3, 4 and 3. Film 4 shares only four users with any other.
+    by_film = {1: [2, 2, 1, 0, 0], 2: [2, 2, 2, 2, 0], 3: [-2, -2, -1, 0, 0]}
+    by_film[4] = [1, 1, 1, 1, None, 1]
+    rows = [(user, film, r) for film, some in by_film.items() for user, r in enumerate(some)]
+    found = neighbours.similar_films(frame(spark, rows, RESIDUALS).dropna())
+    assert_rows(found, [(1, 1, 2, 5, 10 / 12), (2, 1, 1, 5, 10 / 12)])
+    assert_rows(stored["film-pairs"].drop("dot"), [(1, 2, 5), (1, 3, 5), (2, 3, 5)])
+
+
+def test_personal_lists_by_hand(spark):
+    residuals = frame(spark, [(1, 10, 1.0), (1, 11, 2.0), (1, 12, -1.0), (2, 12, -1.0)], RESIDUALS)
+    links = [(10, 11, 0.9), (10, 20, 0.4), (11, 20, 0.2), (12, 20, 0.3), (11, 21, 0.25)]
+    links += [(10, 22, 0.5), (12, 22, 0.5), (10, 23, 0.1)]
+    similar = frame(spark, links, "item_id bigint, similar_id bigint, similarity double")
+    lists = neighbours.recommend_from_neighbours(residuals, similar, k=2)
+    assert_rows(lists, [(1, 1, 20, 0.5, 3, 10), (1, 2, 21, 0.5, 1, 11)])
