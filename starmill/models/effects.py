@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.dates import as_date, week_of_day, week_of_instant
 from starmill.operators.joins import lookup
+from starmill.operators.user_buckets import UserTable, is_bucketed, sum_by_user
 from starmill.session import is_small
 from starmill.storage.scratch import materialize, release
 
@@ -37,12 +38,15 @@ class EffectModel:
     """The ``mean`` of ``n`` ratings, and per key a table of ``n``, ``residual_sum`` and effect.
 
     The mean is None if there were no ratings. The tables are stored and are never collected.
+    A model that was fitted on a bucketed split has its user effects ``in_buckets`` as well, and
+    scores the rows of that split without shuffling them.
     """
 
     mean: float | None
     n: int
     penalty: float
     effects: Mapping[str, DataFrame]
+    in_buckets: UserTable | None = None
 
     @property
     def mu(self) -> Column:
@@ -76,7 +80,13 @@ class EffectModel:
         if "week" in self.effects:
             rows = rows.withColumn("week", WEEK_RULES[checked_week_rule(week_rule)](F.col("ts")))
         needs_genres = "genres" in self.effects and "genres" not in rows.columns
-        return lookup(rows, _lookup_tables(self.effects, catalogue if needs_genres else None))
+        to_join = dict(self.effects)
+        if self.in_buckets is not None and is_bucketed(rows):
+            if to_join.pop("user_id", None) is not None:
+                rows = self.in_buckets.attach(rows)
+            if to_join.pop("item_id", None) is not None:
+                rows = rows.withColumn("b_i", _carried_item_effect(self.penalty))
+        return lookup(rows, _lookup_tables(to_join, catalogue if needs_genres else None))
 
     def predictions_by_step(self) -> list[Column]:
         """On attached rows: the mean, then the prediction after each effect; unseen keys add 0."""
@@ -113,6 +123,11 @@ def shrunk(penalty: float) -> Column:
     return F.col("residual_sum") / (F.col("n") + penalty)
 
 
+def _carried_item_effect(penalty: float) -> Column:
+    """The film effect of a row that carries its film's sums."""
+    return F.col("item_sum") / (F.col("item_n") + penalty)
+
+
 def _lookup_tables(
     effects: Mapping[str, DataFrame], catalogue: DataFrame | None
 ) -> dict[str, list[DataFrame]]:
@@ -137,6 +152,12 @@ def _leftover_totals(
     return materialize(totals.agg(F.sum("n").alias("n"), leftover), "effects")
 
 
+def film_sums(model: EffectModel) -> DataFrame:
+    """Each film's ``item_n`` and ``item_sum``, from which its effect at any penalty follows."""
+    films = model.limited_to(ITEM).effects["item_id"]
+    return films.selectExpr("item_id", "n AS item_n", "residual_sum AS item_sum")
+
+
 def with_film_sums(
     train: DataFrame, model: EffectModel, catalogue: DataFrame | None = None
 ) -> DataFrame:
@@ -145,8 +166,7 @@ def with_film_sums(
     If the film tables fit a broadcast, joining them again costs little, and this is just ``train``.
     Otherwise the rows are joined once and stored, with ``item_n``, ``item_sum`` and their genres.
     """
-    films = model.limited_to(ITEM).effects["item_id"]
-    tables = [films.selectExpr("item_id", "n AS item_n", "residual_sum AS item_sum")]
+    tables = [film_sums(model)]
     if catalogue is not None and "genres" not in train.columns:
         tables.append(catalogue.select("item_id", "genres"))
     if "item_sum" in train.columns or all(map(is_small, tables)):
@@ -172,6 +192,7 @@ def fit_effects(
     Rows without a ``genres`` column get it from ``catalogue``. Film and user take one aggregation
     of ``train`` each; genres and week share a third. The first does not depend on the penalty, so
     it is skipped if there is a model to ``reuse`` that began with the same rows and key.
+    On the train rows of a bucketed split, the user effect needs no shuffle at all.
     """
     if not keys or len(set(keys)) < len(keys) or not set(keys) <= set(EFFECT_NAMES):
         raise ValueError(f"keys must be distinct ones of {ALL_EFFECTS}, not {keys}")
@@ -195,9 +216,15 @@ def fit_effects(
         rows = with_film_sums(train, EffectModel(mean, n, penalty, effects), catalogue)
     cells, still_in_cells = _cells(rows, keys), dict(effects)
     if first == "item_id" and "item_sum" in rows.columns:
-        b_i = F.col("item_sum") / (F.col("item_n") + penalty)
-        cells, still_in_cells = cells.withColumn("total", F.col("total") - b_i), {}
-    for position, key in enumerate(keys[1:], start=1):
+        leftover = F.col("total") - _carried_item_effect(penalty)
+        cells, still_in_cells = cells.withColumn("total", leftover), {}
+    in_buckets = None
+    if tuple(keys[:2]) == ITEM_AND_USER and is_bucketed(cells):
+        users = sum_by_user(cells, {"n": F.lit(1), "residual_sum": F.col("total") - F.lit(mean)})
+        effects["user_id"] = effect_table("user_id", users.rows())
+        in_buckets = users.derive("b_u", shrunk(penalty))
+        cells = in_buckets.attach(cells).withColumn("total", F.col("total") - F.col("b_u"))
+    for position, key in enumerate(keys[len(effects) :], start=len(effects)):
         if set(keys[position:]) == _COARSE_KEYS:
             cells = _leftover_totals(cells, keys[position:], still_in_cells, catalogue)
             still_in_cells = {}
@@ -206,7 +233,7 @@ def fit_effects(
         effects[key] = still_in_cells[key] = effect_table(key, sums)
     if rows is not train:
         release(rows)
-    return EffectModel(mean, n, penalty, effects)
+    return EffectModel(mean, n, penalty, effects, in_buckets)
 
 
 def rating_totals(ratings: DataFrame, *keys: Column | str) -> DataFrame:

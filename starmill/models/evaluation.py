@@ -3,18 +3,29 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.numeric import power_of_ten_below, root_mean_square
-from starmill.models.effects import ALL_EFFECTS, ITEM, PENALTY, WEEK_RULES, EffectModel, shrunk
+from starmill.models.effects import (
+    ALL_EFFECTS,
+    ITEM,
+    PENALTY,
+    WEEK_RULES,
+    EffectModel,
+    fit_effects,
+    shrunk,
+)
 from starmill.operators.joins import lookup
 from starmill.operators.ranking import first_rows, number_rows
 from starmill.operators.split import SEED, Split
 from starmill.operators.stacking import one_row_each, stack
-from starmill.sources.tables import RATING_COLUMNS
+from starmill.session import side_by_side
+from starmill.sources.tables import RATING_COLUMNS, small_table
 
 LEDGER_SCHEMA = "step int, method string, rmse double, rmse_drop double, total_drop double"
 RESAMPLES = 200
@@ -36,6 +47,25 @@ def model_error(
     return scored.agg(root_mean_square(_error(F.col("prediction"))).alias("rmse"))
 
 
+def errors_by_penalty(split: Split, penalties: Sequence[float], catalogue: DataFrame) -> DataFrame:
+    """Refit the four-effect model at each penalty ``lam``, and give its ``rmse`` on validation.
+
+    Unseen keys add 0. The film sums are shared, and a bucketed split is never shuffled.
+    """
+    if not penalties:
+        raise ValueError("give at least one penalty")
+    films = fit_effects(split.train, ITEM)
+
+    def score(penalty: float) -> float | None:
+        model = fit_effects(split.train, ALL_EFFECTS, penalty, catalogue, reuse=films)
+        return model_error(model, split.validation, catalogue).first()["rmse"]
+
+    spark, ascending = split.train.sparkSession, sorted(set(map(float, penalties)))
+    errors = side_by_side(spark, {str(one): partial(score, one) for one in ascending})
+    columns = {"lam": ascending, "rmse": list(errors.values())}
+    return small_table(spark, columns, "lam double, rmse double")
+
+
 def mean_baseline(split: Split) -> DataFrame:
     """The error of always predicting the train mean, on the whole hold-out and on validation."""
     mu = F.lit(split.train.agg(F.avg("rating")).first()[0]).cast("double")

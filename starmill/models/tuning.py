@@ -12,10 +12,11 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.models.effects import ITEM, EffectModel
+from starmill.models.effects import EffectModel, film_sums
 from starmill.operators.joins import lookup
 from starmill.operators.ranking import first_rows
 from starmill.operators.split import SEED, fold_of
+from starmill.operators.user_buckets import is_bucketed, of_users_in, sum_by_user
 from starmill.storage.scratch import materialize
 
 
@@ -63,9 +64,8 @@ def _with_item_terms(
 ) -> DataFrame:
     tables = {} if users is None else {"user_id": users}
     if "item_sum" not in rows.columns:
-        items = model.limited_to(ITEM).effects["item_id"]
-        sums = items.selectExpr("item_id", "n AS item_n", "residual_sum AS item_sum")
-        rows, tables = rows.select("user_id", "item_id", "rating"), {"item_id": sums, **tables}
+        rows = rows.select("user_id", "item_id", "rating")
+        tables = {"item_id": film_sums(model), **tables}
     joined = lookup(rows, tables, model.effects if is_train else None)
     return joined.withColumns(_item_terms(model.mu, F.col("item_sum"), F.col("item_n")))
 
@@ -81,6 +81,12 @@ def _scorable(
 ) -> DataFrame:
     """The validation rows with the film and user sums of every penalty."""
     # The wide sums are needed only for the users who have something to score.
+    if is_bucketed(train) and is_bucketed(validation):
+        left = {f"_sum{k}": F.expr(_item_residual(f"{one}D")) for k, one in enumerate(penalties)}
+        relevant = _with_item_terms(of_users_in(train, validation), model)
+        users = sum_by_user(relevant, {"user_n": F.lit(1), **left})
+        scorable = users.attach(_with_item_terms(validation, model))
+        return scorable.withColumn("user_sums", _array(left)).drop(*left)
     wanted = materialize(validation.groupBy("user_id").agg(F.lit(True).alias("wanted")), "users")
     relevant = _with_item_terms(train, model, wanted, is_train=True).where("wanted")
     sums = _user_sums(relevant, ["user_id"], penalties)

@@ -5,7 +5,8 @@ long as the application. Unless its description says otherwise, a job works on t
 a time and a finite value, and repeated rows all count.
 
 A job that needs a hold-out draws the standard one, unless ``split_dir`` names the output folder of
-``train_validation_split``. Sharing one stored split saves every later job the work of drawing it.
+``train_validation_split`` or ``bucketed_split``. Sharing one stored split saves every later job the
+work of drawing it, and a bucketed one also spares the effect models their shuffles.
 
 Beside most modules lies one ending in ``_sql``, which states the same results in DuckDB's SQL, in
 the most literal way. The tests compare the two.

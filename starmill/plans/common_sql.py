@@ -78,16 +78,19 @@ users AS (
 )"""
 
 
-def four_effect_model(rows: str) -> str:
-    """The plain film and user model, and then ``genre_effects`` and ``week_effects``."""
-    return f"""{item_user_model(rows, 0)},
+def four_effect_model(rows: str, penalty: float = 0) -> str:
+    """The film and user model, and then ``genre_effects`` and ``week_effects``."""
+    return f"""{item_user_model(rows, penalty)},
 leftover AS (
     SELECT genres, {WEEK_OF_TS} AS week, rating - mu - b_i - b_u AS residual
     FROM {rows} JOIN items USING (item_id) JOIN users USING (user_id), overall
 ),
-genre_effects AS (SELECT genres, count(*) AS n, avg(residual) AS b_g FROM leftover GROUP BY genres),
+genre_effects AS (
+    SELECT genres, count(*) AS n, sum(residual) / (count(*) + {penalty}) AS b_g
+    FROM leftover GROUP BY genres
+),
 week_effects AS (
-    SELECT week, count(*) AS n, avg(residual - b_g) AS b_w
+    SELECT week, count(*) AS n, sum(residual - b_g) / (count(*) + {penalty}) AS b_w
     FROM leftover l JOIN genre_effects g ON l.genres IS NOT DISTINCT FROM g.genres
     GROUP BY week
 )"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.models import evaluation
@@ -21,7 +23,7 @@ from starmill.models.store import save_model
 from starmill.models.tuning import sweep_shared_penalty
 from starmill.operators.split import Split
 from starmill.plans.ingest import store_releases
-from starmill.plans.splits import read_split, split_inputs, store_split
+from starmill.plans.splits import bucketed_split, read_split, split_inputs, store_split
 from starmill.session import side_by_side
 from starmill.sources.tables import (
     RATING_COLUMNS,
@@ -31,7 +33,7 @@ from starmill.sources.tables import (
     table_path,
 )
 from starmill.storage.outputs import OutputFolder
-from starmill.storage.scratch import materialize
+from starmill.storage.scratch import materialize, scratch_folder
 
 
 def _ledger(split: Split, catalogue: DataFrame | None, week_rule: str) -> DataFrame:
@@ -56,7 +58,7 @@ def model_leaderboard(
     settings = {"week_rule": checked_week_rule(week_rule)}
 
     def compare() -> DataFrame:
-        split = read_split(spark, data_dir, split_dir)
+        split = read_split(spark, data_dir, split_dir, in_buckets=True)
         return _ledger(split, read_catalogue(spark, data_dir), week_rule)
 
     output = OutputFolder.open(spark, output_dir, split_inputs(data_dir, split_dir), settings)
@@ -99,7 +101,8 @@ def validation_predictions(
 
     The model is saved as ``model`` in ``output_dir``, for scoring other rows later.
     """
-    split, catalogue = read_split(spark, data_dir, split_dir), read_catalogue(spark, data_dir)
+    split = read_split(spark, data_dir, split_dir, in_buckets=True)
+    catalogue = read_catalogue(spark, data_dir)
     model = fit_effects(split.train, ALL_EFFECTS, catalogue=catalogue)
     save_model(spark, model, OutputFolder.open(spark, output_dir).location("model"))
     scored = model.predict(split.validation, catalogue, strict=True)
@@ -108,11 +111,29 @@ def validation_predictions(
 
 def week_model_rmse(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> DataFrame:
     """Score the four-effect model under both ways of assigning validation rows to weeks."""
-    split, catalogue = read_split(spark, data_dir, split_dir), read_catalogue(spark, data_dir)
+    split = read_split(spark, data_dir, split_dir, in_buckets=True)
+    catalogue = read_catalogue(spark, data_dir)
     model = fit_effects(split.train, ALL_EFFECTS, catalogue=catalogue)
     return evaluation.errors_by_week_rule(model, split.validation, catalogue)
 
 
+def four_effect_penalty_errors(
+    spark: SparkSession,
+    data_dir: str,
+    penalties: Sequence[float] = (0.0, PENALTY, 10.0),
+    split_dir: str | None = None,
+) -> DataFrame:
+    """Refit the film, user, genres and week model at several penalties, and score each fit.
+
+    The fits share one bucketed split, which is stored first unless ``split_dir`` names a split.
+    """
+    if split_dir is None:
+        split_dir = scratch_folder(spark, "split")
+        bucketed_split(spark, data_dir, split_dir)
+    split = read_split(spark, data_dir, split_dir, in_buckets=True)
+    return evaluation.errors_by_penalty(split, penalties, read_catalogue(spark, data_dir))
+
+
 def largest_residuals(
     spark: SparkSession, data_dir: str, k: int = 10, split_dir: str | None = None
 ) -> DataFrame:

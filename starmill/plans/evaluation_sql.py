@@ -19,8 +19,10 @@ used AS (
     WHERE ts IS NOT NULL AND isfinite(rating)
 )"""
 
-# From ``used`` with genres to the validation rows with all four effects, under both week rules.
-_SCORED = f"""{MARK}, {MOVE_BACK}, {four_effect_model("train")},
+
+def _scored(penalty: float) -> str:
+    """From ``used`` with genres to the validation rows with four effects, under both week rules."""
+    return f"""{MARK}, {MOVE_BACK}, {four_effect_model("train", penalty)},
 scored AS (
     SELECT v.*, mu, b_i, b_u, b_g, by_instant.b_w, by_day.b_w AS b_w_by_day
     FROM validation v JOIN items USING (item_id) JOIN users USING (user_id)
@@ -30,6 +32,9 @@ scored AS (
 )"""
 
 
+_SCORED = _scored(0)
+
+
 def ledger(used: str) -> str:
     """The leaderboard for a table expression ``used``: usable ratings with their genres."""
     return f"""
@@ -64,6 +69,16 @@ WITH {_USED_WITH_GENRES}, {_SCORED}
 SELECT user_id, item_id, rating, ts, mu + b_i + b_u + b_g + b_w AS prediction FROM scored
 """
 
+FOUR_EFFECT_PENALTY_ERRORS = " UNION ALL ".join(
+    f"""(
+WITH {_USED_WITH_GENRES}, {_scored(penalty)}
+SELECT {penalty}::DOUBLE AS lam,
+       sqrt(avg((rating - mu - b_i - b_u - coalesce(b_g, 0) - coalesce(b_w, 0)) ** 2)) AS rmse
+FROM scored
+)"""
+    for penalty in (0, 3, 10)
+)
+
 WEEK_MODEL_RMSE = f"""
 WITH {_USED_WITH_GENRES}, {_SCORED},
 errors AS (

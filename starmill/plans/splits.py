@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.analyses.catalogue import enrich
 from starmill.analyses.inspection import column_overview, first_ratings
+from starmill.models.effects import ITEM, film_sums, fit_effects
+from starmill.operators import user_buckets
 from starmill.operators.columns import summarize
+from starmill.operators.core import MIN_SUPPORT, dense_core
+from starmill.operators.joins import lookup
 from starmill.operators.split import (
     HOLDOUT_SHARE,
     SEED,
@@ -17,6 +23,7 @@ from starmill.operators.split import (
     stratified_holdout,
 )
 from starmill.operators.stacking import stack
+from starmill.session import shuffle_partitions, side_by_side
 from starmill.sources.tables import (
     RATING_COLUMNS,
     read_catalogue,
@@ -27,11 +34,17 @@ from starmill.sources.tables import (
 from starmill.storage.outputs import OutputFolder, was_made_from
 from starmill.storage.scratch import materialize
 
+_SIDES = ("train", "validation")
+
 
-def read_split(spark: SparkSession, data_dir: str, split_dir: str | None = None) -> Split:
+def read_split(
+    spark: SparkSession, data_dir: str, split_dir: str | None = None, in_buckets: bool = False
+) -> Split:
     """The split that an earlier job stored in ``split_dir``, or else a new standard one.
 
     A stored split is refused unless it was drawn from the ratings of ``data_dir`` as they are now.
+    A job that fits effects on all of train asks for it ``in_buckets``. A bucketed split then keeps
+    its layout and its film sums, and any other is read as usual.
     """
     if split_dir is None:
         return split_ratings(read_usable_ratings(spark, data_dir))
@@ -40,8 +53,17 @@ def read_split(spark: SparkSession, data_dir: str, split_dir: str | None = None)
     # Stored genres save a join, but only while the catalogue has not changed.
     same_catalogue = was_made_from(spark, split_dir, table_path(data_dir, "movies"))
     unused = ["title"] if same_catalogue else ["title", "genres"]
-    stored = (spark.read.parquet(f"{split_dir}/{side}") for side in ("train", "validation"))
-    return Split(*(rows.drop(*unused) for rows in stored))
+    read = partial(user_buckets.read_ratings, spark) if in_buckets else spark.read.parquet
+    if not in_buckets:
+        unused += [user_buckets.PART, "item_n", "item_sum"]
+    return Split(*(read(f"{split_dir}/{side}").drop(*unused) for side in _SIDES))
+
+
+def ratings_to_chart(spark: SparkSession, data_dir: str, split_dir: str | None) -> DataFrame:
+    """The usable ratings or, given a stored split, just those of its train side."""
+    if split_dir is None:
+        return read_usable_ratings(spark, data_dir)
+    return read_split(spark, data_dir, split_dir).train.select(*RATING_COLUMNS)
 
 
 def split_inputs(data_dir: str, split_dir: str | None) -> list[str]:
@@ -90,6 +112,64 @@ def train_validation_split(
     return both.select(*RATING_COLUMNS, "title", "genres", "split")
 
 
+def store_in_buckets(
+    split: Split, catalogue: DataFrame, output: OutputFolder, n_buckets: int
+) -> None:
+    """Write both sides in the same user buckets, each row with its genres and its film's sums."""
+    layout = user_buckets.UserLayout.measure(split.train.union(split.validation), n_buckets)
+    films = fit_effects(split.train, ITEM)
+    details = {"item_id": [catalogue.select("item_id", "genres"), film_sums(films)]}
+
+    def write(side: str, path: str) -> None:
+        layout.write(lookup(getattr(split, side), details, counts=films.effects), path)
+
+    writes = {side: partial(output.folder, side, partial(write, side)) for side in _SIDES}
+    side_by_side(output.spark, writes)
+
+
+def bucketed_split(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_buckets: int | None = None,
+    share: float = HOLDOUT_SHARE,
+    seed: int = SEED,
+) -> DataFrame:
+    """Write train and validation in buckets by user, so that later fits never shuffle the ratings.
+
+    Every row carries its genres, and its film's train count ``item_n`` and residual sum
+    ``item_sum``. Hot users are spread over buckets. By default there is a bucket for each shuffle
+    partition. The output folder serves any job as its ``split_dir``.
+    """
+    n_buckets = shuffle_partitions(spark) if n_buckets is None else n_buckets
+    settings = {"share": share, "seed": seed, "n_buckets": n_buckets}
+    inputs = table_paths(data_dir, "ratings", "movies")
+    output = OutputFolder.open(spark, output_dir, inputs, settings)
+    if not all(map(output.has, _SIDES)):
+        split = split_ratings(read_usable_ratings(spark, data_dir), share, seed)
+        store_in_buckets(split, read_catalogue(spark, data_dir), output, n_buckets)
+    both = stack({side: spark.read.parquet(output.location(side)) for side in _SIDES}, "split")
+    return both.select(*RATING_COLUMNS, "genres", "item_n", "item_sum", "split")
+
+
+def dense_core_ratings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    min_items: int = MIN_SUPPORT,
+    min_users: int = MIN_SUPPORT,
+) -> DataFrame:
+    """Write a training table that is free of thinly rated films and occasional users.
+
+    It is the largest part of the log in which every user has ``min_items`` different films and
+    every film ``min_users`` different users. Each row has those two counts.
+    """
+    settings = {"min_items": min_items, "min_users": min_users}
+    output = OutputFolder.open(spark, output_dir, table_paths(data_dir, "ratings"), settings)
+    ratings = read_usable_ratings(spark, data_dir)
+    return output.table("core", lambda: dense_core(ratings, min_items, min_users))
+
+
 def stratified_holdout_split(
     spark: SparkSession, data_dir: str, share: float = HOLDOUT_SHARE, seed: int = SEED
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of the splitting jobs, stated in SQL."""
 
-from starmill.plans.common_sql import HOLDOUT, SPLIT
+from starmill.plans.common_sql import HOLDOUT, SPLIT, USED, item_user_model
 
 STRATIFIED_HOLDOUT_SPLIT = f"""
 WITH {HOLDOUT} SELECT user_id, item_id, rating, ts, stratum, is_holdout FROM marked
@@ -12,6 +12,30 @@ SELECT user_id, item_id, rating, ts, title, genres, split
 FROM sided LEFT JOIN movies USING (item_id)
 """
 
+BUCKETED_SPLIT = f"""
+WITH {SPLIT}, {item_user_model("train", 0)}
+SELECT user_id, item_id, rating, ts, genres, n_i AS item_n, s_i AS item_sum, split
+FROM sided JOIN items USING (item_id) LEFT JOIN movies USING (item_id)
+"""
+
+DENSE_CORE_RATINGS = f"""
+WITH RECURSIVE {USED},
+passes AS (
+    SELECT 0 AS pass, *, count(*) OVER (PARTITION BY user_id) AS n_items,
+           count(*) OVER (PARTITION BY item_id) AS n_users
+    FROM (SELECT DISTINCT user_id, item_id FROM used)
+    UNION ALL
+    SELECT pass + 1, user_id, item_id, count(*) OVER (PARTITION BY user_id),
+           count(*) OVER (PARTITION BY item_id)
+    FROM (SELECT *, min(least(n_items, n_users)) OVER () AS thinnest FROM passes)
+    WHERE thinnest < 5 AND n_items >= 5 AND n_users >= 5
+),
+core AS (
+    SELECT * FROM passes QUALIFY min(least(n_items, n_users)) OVER (PARTITION BY pass) >= 5
+)
+SELECT used.*, n_items, n_users FROM used JOIN core USING (user_id, item_id)
+"""
+
 COLD_START_ROWS = f"""
 WITH {HOLDOUT},
 flagged AS (

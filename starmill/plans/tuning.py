@@ -39,7 +39,7 @@ def item_user_lambda_sweep(
     penalties: Sequence[float] = PENALTIES,
 ) -> DataFrame:
     """Score the regularized film and user model on validation at each penalty; mark the best."""
-    split = read_split(spark, data_dir, split_dir)
+    split = read_split(spark, data_dir, split_dir, in_buckets=True)
     films = fit_effects(split.train, ITEM)
     return tuning.sweep_shared_penalty(films, split.train, split.validation, penalties)
 
@@ -51,7 +51,7 @@ def lambda_error_surface(
     penalties: Sequence[float] = PENALTIES,
 ) -> DataFrame:
     """Score every pair of a film penalty and a user penalty on validation."""
-    split = read_split(spark, data_dir, split_dir)
+    split = read_split(spark, data_dir, split_dir, in_buckets=True)
     films = fit_effects(split.train, ITEM)
     return tuning.sweep_penalty_pairs(films, split.train, split.validation, penalties)
 
@@ -96,7 +96,7 @@ def tune_and_save_model(
 
     Every run adds a version to ``model`` in ``output_dir``, and leaves the earlier ones usable.
     """
-    split = read_split(spark, data_dir, split_dir)
+    split = read_split(spark, data_dir, split_dir, in_buckets=True)
     films = fit_effects(split.train, ITEM)
     sweep = tuning.sweep_shared_penalty(films, split.train, split.validation, penalties)
     model = fit_effects(split.train, penalty=tuning.best_penalty(sweep), reuse=films)

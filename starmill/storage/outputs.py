@@ -98,9 +98,14 @@ class OutputFolder:
         shared = None if all(map(self.has, builds)) else prepare()
         return self.tables({name: partial(build, shared) for name, build in builds.items()})
 
-    def tsv(self, name: str, schema: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Write ``build()`` as tab-separated text unless that is done, and read it back."""
+    def folder(self, name: str, write: Callable[[str], None]) -> str:
+        """Have ``write`` fill a new folder in its own way unless that is done; give its path."""
         if not self.has(name):
             with folders.publishing(self.spark, self.location(name)) as draft:
-                write_tsv(build(), draft)
-        return read_tsv(self.spark, self.location(name), schema)
+                write(draft)
+        return self.location(name)
+
+    def tsv(self, name: str, schema: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Write ``build()`` as tab-separated text unless that is done, and read it back."""
+        path = self.folder(name, lambda draft: write_tsv(build(), draft))
+        return read_tsv(self.spark, path, schema)
