@@ -1,8 +1,7 @@
 """Mean ratings over time, as the series that the smoothers and polynomial fits take.
 
 In a series, ``x`` is the date of a period in days since 1970-01-01, ``y`` the period's mean
-rating and ``n`` its number of ratings. Periods without ratings are left out. In a yearly series,
-ratings whose time has no date share a point with a null ``x``.
+rating and ``n`` its number of ratings. Periods without ratings are left out.
 """
 
 from __future__ import annotations
@@ -12,10 +11,12 @@ import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.analyses.catalogue import with_genres
+from starmill.analyses.catalogue import enrich, with_genres
 from starmill.analyses.means import MIN_RATINGS
 from starmill.functions import dates
 from starmill.models.effects import rating_totals
+from starmill.operators.bloom import might_match
+from starmill.operators.grouped_regression import fit_polynomials
 from starmill.operators.joins import join_on
 from starmill.operators.series import deal_out, equations, polynomial_fitted_values
 from starmill.operators.stacking import stack
@@ -72,9 +73,14 @@ def weekly_means_by_genres(
     return counted.where(F.col("ratings") >= min_ratings).drop("ratings")
 
 
+def dated_after(ratings: DataFrame, after: datetime.date) -> DataFrame:
+    """The ratings whose UTC date is later than ``after``."""
+    return ratings.where(F.col("ts") >= (dates.day_number(after) + 1) * dates.SECONDS_PER_DAY)
+
+
 def _film_years(ratings: DataFrame, after: datetime.date) -> DataFrame:
-    recent = ratings.where(F.col("ts") >= (dates.day_number(after) + 1) * dates.SECONDS_PER_DAY)
-    return rating_totals(recent, "item_id", dates.nearest_new_year(_day()).alias("x"))
+    year = dates.nearest_new_year(F.col("day")).alias("x")
+    return rating_totals(dated_after(ratings, after).withColumn("day", _day()), "item_id", year)
 
 
 def yearly_means_by(
@@ -94,16 +100,23 @@ def yearly_means_of(
     """That series for the films whose title or genres is exactly ``value``; empty for None.
 
     The films' ids are stored, so that their true size is known. If they fit a broadcast, they pick
-    out the ratings as those are read. Otherwise each film is summed first, so that none is hot.
+    out the ratings as those are read. Otherwise a Bloom filter does nearly the same, and each film
+    is summed before the exact join, so that none is hot.
     """
     films = materialize(catalogue.where(F.col(column) == F.lit(value)).select("item_id"), "segment")
     if is_small(films):
         return _series(_film_years(ratings.join(films, "item_id", "left_semi"), after))
-    return _series(_film_years(ratings, after).join(films, "item_id", "left_semi"))
+    likely = might_match(ratings, films, "item_id")
+    return _series(_film_years(likely, after).join(films, "item_id", "left_semi"))
 
 
 def with_fitted_years(yearly: DataFrame, column: str) -> DataFrame:
-    """Yearly series by ``column`` beside their polynomial, null for one that is too short."""
+    """Yearly series by ``column`` beside their polynomial, null for one that is too short.
+
+    Years that have no date share one row with a null ``year_start``, and stay out of the fit.
+    """
+    dated = {"x": dates.if_datable(F.col("x")), "total": F.col("n") * F.col("y")}
+    yearly = _series(deal_out(yearly, [column]).withColumns(dated), column)
     fitted = polynomial_fitted_values(yearly, YEARLY_DEGREE, [column])
     return join_on(yearly, fitted, [column, "x"]).select(
         column,
@@ -114,6 +127,13 @@ def with_fitted_years(yearly: DataFrame, column: str) -> DataFrame:
     )
 
 
+def rating_fits_by(ratings: DataFrame, catalogue: DataFrame, column: str, degree: int) -> DataFrame:
+    """For each title or genres, the regression of its single ratings on their time in days."""
+    rows = enrich(ratings, catalogue.select("item_id", column))
+    days = F.col("ts") / dates.SECONDS_PER_DAY
+    return fit_polynomials(rows, days, F.col("rating"), degree, [column])
+
+
 def label_trends(weekly: DataFrame, genre_yearly: DataFrame, title_yearly: DataFrame) -> DataFrame:
     """The equations of the three polynomial trends, by the name of the ``trend``."""
     labels = {

@@ -19,6 +19,7 @@ from starmill.plans import (
     ingest,
     probability,
     report,
+    segments,
     splits,
     trends,
     tuning,
@@ -27,7 +28,19 @@ from starmill.session import build_session
 
 Job = Callable[..., DataFrame]
 
-_MODULES = (report, ingest, explore, splits, effects, evaluation, tuning, trends, probability, feed)
+_MODULES = (
+    report,
+    ingest,
+    explore,
+    splits,
+    effects,
+    evaluation,
+    tuning,
+    trends,
+    segments,
+    probability,
+    feed,
+)
 
 
 def _numbers(text: str) -> list[float]:
@@ -61,9 +74,11 @@ def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Job]:
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     for parameter in list(inspect.signature(job).parameters.values())[1:]:
         required = parameter.default is parameter.empty
+        kind = parameter.annotation.removesuffix(" | None")
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
-            type=_OPTION_TYPES.get(parameter.annotation.removesuffix(" | None"), str),
+            type=_OPTION_TYPES.get(kind, str),
+            nargs="+" if kind == "Sequence[str]" else None,
             required=required,
             default=None if required else parameter.default,
             help=None if required or parameter.default is None else "default: %(default)s",

@@ -77,3 +77,18 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     listed = ", ".join(f"{start}L" for start in starts)
     return ranges.select(*rows.columns, F.expr(f"array({listed})[_range] + _position").alias(name))
+
+
+def running_totals(rows: DataFrame, order: Order, weight: str, name: str) -> tuple[DataFrame, int]:
+    """Add the sum of ``weight`` over all earlier rows in a unique ``order``. Also give the total.
+
+    Each task adds up one range, and then the totals of the ranges before it are added.
+    """
+    ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranges = materialize(ranges, "sorted")
+    totals = dict(ranges.groupBy("_range").agg(F.sum(weight)).collect())
+    in_order = (totals.get(index, 0) for index in range(max(totals, default=0) + 1))
+    *starts, total = accumulate(in_order, initial=0)
+    within = F.sum(weight).over(Window.partitionBy("_range").orderBy(*order)) - F.col(weight)
+    start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_range]")
+    return ranges.select(*rows.columns, (start + within).alias(name)), total

@@ -1,4 +1,7 @@
-"""Jobs that describe the ratings before any model is fitted."""
+"""Jobs that describe the ratings before any model is fitted.
+
+Given a ``split_dir``, the correlations and mean ratings take only the train rows of that split.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +13,7 @@ from starmill.models.bayes import user_distributions
 from starmill.operators import columns
 from starmill.operators.boxplots import boxplots
 from starmill.operators.ranking import number_rows
+from starmill.plans.splits import ratings_to_chart
 from starmill.sources.tables import read_catalogue, read_table, read_usable_ratings
 from starmill.storage.scratch import materialize
 
@@ -18,8 +22,10 @@ def _all_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     return read_table(spark, data_dir, "ratings"), read_catalogue(spark, data_dir)
 
 
-def _usable_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_usable_ratings(spark, data_dir), read_catalogue(spark, data_dir)
+def _usable_rows(
+    spark: SparkSession, data_dir: str, split_dir: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    return ratings_to_chart(spark, data_dir, split_dir), read_catalogue(spark, data_dir)
 
 
 def _film_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,48 +131,65 @@ def approx_summary_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.summarize_approximately(read_usable_ratings(spark, data_dir))
 
 
-def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlation_matrix(
+    spark: SparkSession, data_dir: str, split_dir: str | None = None
+) -> DataFrame:
     """Correlate every pair of the numeric columns, ids and time included."""
-    return columns.correlation_matrix(read_usable_ratings(spark, data_dir))
+    return columns.correlation_matrix(ratings_to_chart(spark, data_dir, split_dir))
 
 
-def correlation_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlation_classes(
+    spark: SparkSession, data_dir: str, split_dir: str | None = None
+) -> DataFrame:
     """Correlate the columns of the correlation matrix, and sort the results into six classes."""
-    ratings = read_usable_ratings(spark, data_dir)
+    ratings = ratings_to_chart(spark, data_dir, split_dir)
     matrix = columns.correlation_matrix(ratings)
     return columns.correlation_classes(matrix, columns.numeric_columns(ratings))
 
 
-def user_rating_params(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_rating_params(
+    spark: SparkSession, data_dir: str, split_dir: str | None = None
+) -> DataFrame:
     """Give the count, mean and sample standard deviation of each user's ratings."""
-    return user_distributions(read_usable_ratings(spark, data_dir))
+    return user_distributions(ratings_to_chart(spark, data_dir, split_dir))
 
 
 def genre_mean_intervals(
-    spark: SparkSession, data_dir: str, min_ratings: int = means.MIN_RATINGS
+    spark: SparkSession,
+    data_dir: str,
+    min_ratings: int = means.MIN_RATINGS,
+    split_dir: str | None = None,
 ) -> DataFrame:
     """Give the mean rating, with error bars, of each genre combination that has enough ratings."""
-    return means.genre_error_bars(means.genre_means(*_usable_rows(spark, data_dir)), min_ratings)
+    genres = means.genre_means(*_usable_rows(spark, data_dir, split_dir))
+    return means.genre_error_bars(genres, min_ratings)
 
 
-def user_mean_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_mean_histogram(
+    spark: SparkSession, data_dir: str, split_dir: str | None = None
+) -> DataFrame:
     """Count all users by their mean rating, in thirty bins."""
-    return means.distribution(user_rating_params(spark, data_dir))
+    return means.distribution(user_rating_params(spark, data_dir, split_dir))
 
 
 def active_user_mean_histogram(
-    spark: SparkSession, data_dir: str, min_ratings: int = 100
+    spark: SparkSession, data_dir: str, min_ratings: int = 100, split_dir: str | None = None
 ) -> DataFrame:
     """Count the users with many ratings by their mean, free of the spikes of one-time users."""
-    return means.distribution(user_rating_params(spark, data_dir), min_ratings)
+    return means.distribution(user_rating_params(spark, data_dir, split_dir), min_ratings)
 
 
-def genre_mean_histogram(spark: SparkSession, data_dir: str, min_ratings: int = 1) -> DataFrame:
+def genre_mean_histogram(
+    spark: SparkSession, data_dir: str, min_ratings: int = 1, split_dir: str | None = None
+) -> DataFrame:
     """Count the genre combinations by their mean rating, in thirty bins."""
-    return means.distribution(means.genre_means(*_usable_rows(spark, data_dir)), min_ratings)
+    genres = means.genre_means(*_usable_rows(spark, data_dir, split_dir))
+    return means.distribution(genres, min_ratings)
 
 
-def daily_mean_histogram(spark: SparkSession, data_dir: str, min_ratings: int = 1) -> DataFrame:
+def daily_mean_histogram(
+    spark: SparkSession, data_dir: str, min_ratings: int = 1, split_dir: str | None = None
+) -> DataFrame:
     """Count the UTC dates by their mean rating, in thirty bins."""
-    days = trends.daily_means(read_usable_ratings(spark, data_dir))
+    days = trends.daily_means(ratings_to_chart(spark, data_dir, split_dir))
     return means.distribution(days, min_ratings, column="y")

@@ -2,14 +2,15 @@
 
 Every period counts as one observation, however many ratings it has. In a curve, ``x`` is in days
 since 1970-01-01, and ``low`` and ``high`` bound the 95% confidence interval of ``fitted``. Yearly
-trends take the ratings that are dated later than ``after``.
+trends take the ratings that are dated later than ``after``. Given a ``split_dir``, a job takes only
+the train rows of that split.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.analyses import trends
@@ -18,79 +19,121 @@ from starmill.analyses.popularity import most_rated_title
 from starmill.analyses.trends import TREND_GENRES, TREND_START, WEEKLY_DEGREE, YEARLY_DEGREE
 from starmill.operators import series
 from starmill.operators.series import LOESS_SPAN, SPLINE_KNOTS
-from starmill.sources.tables import read_catalogue, read_usable_ratings
+from starmill.plans.segments import read_shelves, tables_around
+from starmill.plans.splits import ratings_to_chart
+from starmill.sources.tables import read_catalogue
 
 
-def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_usable_ratings(spark, data_dir), read_catalogue(spark, data_dir)
+def _tables(
+    spark: SparkSession, data_dir: str, split_dir: str | None
+) -> tuple[DataFrame, DataFrame]:
+    return ratings_to_chart(spark, data_dir, split_dir), read_catalogue(spark, data_dir)
 
 
-def _weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trends.weekly_means(read_usable_ratings(spark, data_dir))
+def _weekly(spark: SparkSession, data_dir: str, split_dir: str | None) -> DataFrame:
+    return trends.weekly_means(ratings_to_chart(spark, data_dir, split_dir))
 
 
-def rating_means_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def _segment_tables(
+    spark: SparkSession,
+    data_dir: str,
+    films: Column,
+    split_dir: str | None,
+    shelves_dir: str | None,
+) -> tuple[DataFrame, DataFrame]:
+    if split_dir is None:
+        return tables_around(spark, data_dir, films, shelves_dir)
+    if shelves_dir is not None:
+        raise ValueError("shelves hold all ratings, so give either split_dir or shelves_dir")
+    return _tables(spark, data_dir, split_dir)
+
+
+def rating_means_by_period(
+    spark: SparkSession, data_dir: str, split_dir: str | None = None
+) -> DataFrame:
     """Count and average the ratings per UTC day, per nearest Sunday and per nearest 1 January."""
-    return trends.period_means(read_usable_ratings(spark, data_dir))
+    return trends.period_means(ratings_to_chart(spark, data_dir, split_dir))
 
 
-def daily_spline_trend(spark: SparkSession, data_dir: str, knots: int = SPLINE_KNOTS) -> DataFrame:
+def daily_spline_trend(
+    spark: SparkSession, data_dir: str, knots: int = SPLINE_KNOTS, split_dir: str | None = None
+) -> DataFrame:
     """Smooth the daily mean rating with a spline whose smoothness, ``edf``, is learned."""
-    daily = trends.daily_means(read_usable_ratings(spark, data_dir))
+    daily = trends.daily_means(ratings_to_chart(spark, data_dir, split_dir))
     return series.spline_curves(daily, knots=knots)
 
 
-def weekly_loess_trend(spark: SparkSession, data_dir: str, span: float = LOESS_SPAN) -> DataFrame:
+def weekly_loess_trend(
+    spark: SparkSession, data_dir: str, span: float = LOESS_SPAN, split_dir: str | None = None
+) -> DataFrame:
     """Smooth the weekly mean rating by local regression, with a confidence band."""
-    return series.loess_curves(_weekly(spark, data_dir), span=span)
+    return series.loess_curves(_weekly(spark, data_dir, split_dir), span=span)
 
 
 def weekly_loess_by_genres(
-    spark: SparkSession, data_dir: str, span: float = LOESS_SPAN
+    spark: SparkSession, data_dir: str, span: float = LOESS_SPAN, split_dir: str | None = None
 ) -> DataFrame:
     """Smooth the weekly mean rating of every genre combination with at least 1,000 ratings."""
-    weekly = trends.weekly_means_by_genres(*_tables(spark, data_dir))
+    weekly = trends.weekly_means_by_genres(*_tables(spark, data_dir, split_dir))
     return series.loess_curves(weekly, ["genres"], span, band=False)
 
 
 def weekly_polynomial_fit(
-    spark: SparkSession, data_dir: str, degree: int = WEEKLY_DEGREE
+    spark: SparkSession, data_dir: str, degree: int = WEEKLY_DEGREE, split_dir: str | None = None
 ) -> DataFrame:
     """Fit a polynomial to the weekly mean rating; report its coefficients and fit statistics."""
-    return series.polynomial_summaries(_weekly(spark, data_dir), degree)
+    return series.polynomial_summaries(_weekly(spark, data_dir, split_dir), degree)
 
 
 def weekly_polynomial_trend(
-    spark: SparkSession, data_dir: str, degree: int = WEEKLY_DEGREE
+    spark: SparkSession, data_dir: str, degree: int = WEEKLY_DEGREE, split_dir: str | None = None
 ) -> DataFrame:
     """Draw the polynomial trend of the weekly mean rating, with a confidence band."""
-    return series.polynomial_curves(_weekly(spark, data_dir), degree)
+    return series.polynomial_curves(_weekly(spark, data_dir, split_dir), degree)
 
 
 def genre_yearly_trend(
-    spark: SparkSession, data_dir: str, genres: str = TREND_GENRES, after: date = TREND_START
+    spark: SparkSession,
+    data_dir: str,
+    genres: str = TREND_GENRES,
+    after: date = TREND_START,
+    split_dir: str | None = None,
+    shelves_dir: str | None = None,
 ) -> DataFrame:
     """Draw the degree-9 trend of the yearly mean rating of one exact genre combination."""
-    yearly = trends.yearly_means_of(*_tables(spark, data_dir), "genres", genres, after)
+    tables = _segment_tables(spark, data_dir, F.col("genres") == genres, split_dir, shelves_dir)
+    yearly = trends.yearly_means_of(*tables, "genres", genres, after)
     return series.polynomial_curves(yearly, YEARLY_DEGREE)
 
 
 def title_yearly_trend(
-    spark: SparkSession, data_dir: str, title: str | None = None, after: date = TREND_START
+    spark: SparkSession,
+    data_dir: str,
+    title: str | None = None,
+    after: date = TREND_START,
+    split_dir: str | None = None,
+    shelves_dir: str | None = None,
 ) -> DataFrame:
     """Draw the degree-9 trend of the yearly mean rating of one title, by default the most rated."""
-    ratings, catalogue = _tables(spark, data_dir)
-    title = most_rated_title(per_film(ratings, catalogue)) if title is None else title
-    yearly = trends.yearly_means_of(ratings, catalogue, "title", title, after)
+    if title is None and shelves_dir is None:
+        title = most_rated_title(per_film(*_tables(spark, data_dir, split_dir)))
+    elif title is None:
+        title = most_rated_title(read_shelves(spark, data_dir, shelves_dir).films)
+    tables = _segment_tables(spark, data_dir, F.col("title") == title, split_dir, shelves_dir)
+    yearly = trends.yearly_means_of(*tables, "title", title, after)
     curve = series.polynomial_curves(yearly, YEARLY_DEGREE)
     return curve.select(F.lit(title).cast("string").alias("title"), "*")
 
 
 def trend_equations(
-    spark: SparkSession, data_dir: str, genres: str = TREND_GENRES, after: date = TREND_START
+    spark: SparkSession,
+    data_dir: str,
+    genres: str = TREND_GENRES,
+    after: date = TREND_START,
+    split_dir: str | None = None,
 ) -> DataFrame:
     """Write out the equation and adjusted R-squared of the weekly, genre and title trends."""
-    ratings, catalogue = _tables(spark, data_dir)
+    ratings, catalogue = _tables(spark, data_dir, split_dir)
     title = most_rated_title(per_film(ratings, catalogue))
     return trends.label_trends(
         trends.weekly_means(ratings),
@@ -100,24 +143,35 @@ def trend_equations(
 
 
 def yearly_fits_by_genres(
-    spark: SparkSession, data_dir: str, after: date = TREND_START
+    spark: SparkSession, data_dir: str, after: date = TREND_START, split_dir: str | None = None
 ) -> DataFrame:
     """Fit degree-9 orthogonal polynomials to the yearly mean rating of every genre combination."""
-    yearly = trends.yearly_means_by(*_tables(spark, data_dir), "genres", after)
+    yearly = trends.yearly_means_by(*_tables(spark, data_dir, split_dir), "genres", after)
     return series.orthogonal_fits(yearly, YEARLY_DEGREE, ["genres"])
 
 
 def yearly_trends_by_genres(
-    spark: SparkSession, data_dir: str, after: date = TREND_START
+    spark: SparkSession, data_dir: str, after: date = TREND_START, split_dir: str | None = None
 ) -> DataFrame:
     """Give every genre combination's yearly mean ratings and, with ten years, their fit."""
-    yearly = trends.yearly_means_by(*_tables(spark, data_dir), "genres", after)
+    yearly = trends.yearly_means_by(*_tables(spark, data_dir, split_dir), "genres", after)
     return trends.with_fitted_years(yearly, "genres")
 
 
 def yearly_trends_by_title(
-    spark: SparkSession, data_dir: str, after: date = TREND_START
+    spark: SparkSession, data_dir: str, after: date = TREND_START, split_dir: str | None = None
 ) -> DataFrame:
     """Give every title's yearly mean ratings and, if it has ten years, their degree-9 fit."""
-    yearly = trends.yearly_means_by(*_tables(spark, data_dir), "title", after)
+    yearly = trends.yearly_means_by(*_tables(spark, data_dir, split_dir), "title", after)
     return trends.with_fitted_years(yearly.where("title IS NOT NULL"), "title")
+
+
+def rating_fits_by_genres(
+    spark: SparkSession, data_dir: str, degree: int = WEEKLY_DEGREE, split_dir: str | None = None
+) -> DataFrame:
+    """Test for every genre combination whether its ratings drift, by a polynomial in time.
+
+    Here each single rating is an observation, so busy periods weigh more. ``term`` is the power of
+    the days since 1970-01-01. A combination with too few ratings to test a fit has no rows.
+    """
+    return trends.rating_fits_by(*_tables(spark, data_dir, split_dir), "genres", degree)

@@ -14,16 +14,23 @@ from tests.support import write_tables
         ("converged_item_user_effects", 0),
         ("correlation_classes", 6),
         ("cross_validated_lambda", 41),
+        ("dense_core_ratings", 0),
         ("evaluate_recommendations", 0),
+        ("four_effect_penalty_errors", 3),
+        ("genre_ratings", 0),
+        ("merge_column_profile", 0),
         ("merge_item_stats", 0),
         ("one_star_probability", 0),
         ("posterior_fit_summary", 0),
+        ("rating_fits_by_genres", 0),
+        ("recommend_from_similar_items", 0),
         ("retrain_and_promote_model", 0),
         ("separate_lambda_search", 1),
         ("similar_items", 0),
         ("split_tables_overview", 12),
         ("split_summary_comparison", 0),
         ("stream_top_titles", 0),
+        ("title_trend_bands", 0),
         ("title_yearly_trend", 0),
     ],
 )
