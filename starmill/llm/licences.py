@@ -5,7 +5,10 @@ sentences. Ordered rules then match the sequence of identifiers. So layout and c
 not matter, whereas a missing, added or reordered clause does. See German, Manabe and Inoue, "A
 sentence-matching method for automatic license identification of source code files" (2010).
 
-Spark's own string search finds the few documents that mention licensing at all, and only their
+A wrong "permissive" is the costliest error, so whatever is not understood counts against a text: a
+foreign sentence inside a notice, foreign words inside a known sentence, or legal wording elsewhere.
+
+Spark's own string search finds the documents that could hold a licence sentence, and only their
 texts go to Python. Nothing is shuffled.
 """
 
@@ -13,8 +16,10 @@ from __future__ import annotations
 
 import operator
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
+from itertools import combinations, groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,14 +27,38 @@ from pyspark.sql import functions as F
 
 from starmill.llm.batches import map_batches, python_values
 from starmill.llm.corpus import text_bytes, with_fields
-from starmill.llm.licence_rules import CATEGORIES, CUES, LEGAL_WORDING, RULES, SENTENCES, Rule
+from starmill.llm.licence_rules import (
+    CATEGORIES,
+    CUES,
+    LEGAL_WORDING,
+    NEUTRAL,
+    OPEN_ENDED,
+    PROHIBITION,
+    RESTRICTING_WORDS,
+    RULES,
+    SENTENCES,
+    WORDING,
+    Rule,
+)
 
-UNKNOWN_SENTENCE = "unknown"
+UNKNOWN, PROHIBITED, PROSE = "unknown", "prohibition", "prose"
+# These mark a choice of licences in a sequence of identifiers.
+_OPEN, _OR, _CLOSE = _SYNTAX = ("(", "or", ")")
+# These come before a notice, so what follows them is not yet inside it.
+_OPENERS = ("copyright", "all-rights-reserved")
 
-_COMMENT_MARKERS = re.compile(r"^[ \t/*#;%!<>-]+", re.MULTILINE)
-# A full stop after "v", "Inc" or the like ends no sentence, and neither does a single line break.
-_SENTENCE_END = re.compile(r"(?<!\bv)(?<!\binc)(?<!\bltd)(?<!\bcorp)[.!?][\"')]*\s|\n\r?\n")
+_COMMENT_MARKERS = re.compile(r"^[ \t/*#;%!<>=-]+", re.MULTILINE)
+_FIELD = re.compile(r"(?:spdx-license-identifier:\s*|^licen[cs]e: *)(\S.*)", re.MULTILINE)
+_OPERATORS = re.compile(r"([()]|(?<!\S)(?:and|with|or(?! later| any later| \(at your))(?!\S))")
+# A full stop after an initial, "Inc" or the like ends no sentence, and neither does one line break.
+_SENTENCE_END = re.compile(
+    r"[.!?](?<!\b[a-z]\.)(?<!\bco\.)(?<!\binc\.)(?<!\bltd\.)(?<!\bcorp\.)[\"')]*\s|\n\r?\n"
+)
+_NUMBERING = re.compile(r"[a-z]?|[\d.]+|[ivx]+")
 _SPELLINGS = (
+    # The addresses of permissive licences add nothing to the notices that give them.
+    (re.compile(r"https?://(?:www\.)?(?:apache\.org/licenses|unlicense\.org)\S*"), " "),
+    (re.compile(r"(?<=\d)\+"), " or later"),
     (re.compile(r"(?:[^\w.]|_|(?<!\d)\.|\.(?!\d))+"), " "),
     (re.compile(r"licenc"), "licens"),
     (re.compile(r"(?:(?<=gpl)|^| )v(?:er)? ?(?=\d)"), " version "),
@@ -50,14 +79,57 @@ def _normalise(sentence: str) -> str:
     return sentence.strip()
 
 
+class _Finding(NamedTuple):
+    licence: str | None
+    category: str
+
+
+def _strictest(findings: Iterable[_Finding]) -> str:
+    return min((one.category for one in findings), key=CATEGORIES.index, default=UNKNOWN)
+
+
+def _names(findings: Iterable[_Finding]) -> list[str]:
+    return sorted({one.licence for one in findings if one.licence})
+
+
+def _choice(options: Sequence[Sequence[_Finding]]) -> Sequence[_Finding]:
+    """A choice of licences is as free as its freest option."""
+    if len(options) == 1:
+        return options[0]
+    named = (" AND ".join(_names(option)) or "LicenseRef-Unknown" for option in options)
+    freest = max(map(_strictest, options), key=CATEGORIES.index)
+    return [_Finding(f"({' OR '.join(named)})", freest)]
+
+
 def _sequence_pattern(sequence: str) -> re.Pattern:
-    steps = (
-        f"(?:<{re.escape(step.rstrip('?'))}>){'?' * step.endswith('?')}"
-        for step in sequence.split()
-    )
+    steps = []
+    for names, repeat in re.findall(r"([^\s?*]+)([?*]?)", sequence):
+        steps.append(f"(?:<(?:{'|'.join(map(re.escape, names.split('|')))})>){repeat}")
     return re.compile("".join(steps))
 
 
+def _clause_order(rules: Sequence[Rule]) -> set[tuple[str, str]]:
+    """The pairs of sentences of which the first comes before the second in some notice."""
+    notices = (
+        [step.rstrip("?") for step in rule.sequence.split() if "*" not in step] for rule in rules
+    )
+    return {pair for steps in notices for pair in combinations(steps, 2) if pair[0] not in _OPENERS}
+
+
+def _kind(identifier: str) -> str:
+    return re.sub(r"^(under|title)-.*", r"\1", identifier)
+
+
+def _is_foreign(gap: str, before: str, after: str) -> bool:
+    """Whether the words between two known phrases, or at a sentence's edge, change their sense.
+
+    A sentence may open with any subject, and some go on with a name, as long as it limits nothing.
+    """
+    usual = {word for side in (before, after) for word in WORDING.get(_kind(side), "").split()}
+    words = {word for word in gap.split() if word not in usual and not _NUMBERING.fullmatch(word)}
+    return bool(words & RESTRICTING_WORDS if not before or _kind(before) in OPEN_ENDED else words)
+
+
 class RuleBook:
     """Known sentences, the rules over them, and the cue words that every such sentence has."""
 
@@ -70,40 +142,114 @@ class RuleBook:
         self.cues = cues
         self._identifiers = {f"s{number}": name for number, name in enumerate(sentences)}
         choices = (f"(?P<{group}>{sentences[name]})" for group, name in self._identifiers.items())
-        self._known = re.compile(rf"\b(?:{'|'.join(choices)})(?![\w.])")
+        self._known = re.compile(rf"\b(?=\w)(?:{'|'.join(choices)})(?![\w.])")
         self._rules = [(rule, _sequence_pattern(rule.sequence)) for rule in rules]
+        self._clause_order = _clause_order(rules)
+
+    def _identify(self, sentence: str) -> list[str]:
+        """The identifiers that account for a whole sentence; none if it is not about licensing."""
+        plain, found, before, position = _normalise(sentence), [], "", 0
+        for phrase in self._known.finditer(plain):
+            name = self._identifiers[phrase.lastgroup]
+            found += [UNKNOWN] * _is_foreign(plain[position : phrase.start()], before, name)
+            found.append(name)
+            before, position = name, phrase.end()
+        if found:
+            return found + [UNKNOWN] * _is_foreign(plain[position:], before, "")
+        if re.search(LEGAL_WORDING, plain):
+            return [PROHIBITED if re.search(PROHIBITION, plain) else UNKNOWN]
+        return []
+
+    def _identify_expression(self, expression: str) -> list[str]:
+        """The identifiers of a licence field, which may join names by AND, OR and WITH."""
+        found, depth, previous = [], 0, ""
+        for token in filter(None, map(str.strip, _OPERATORS.split(expression))):
+            depth += (token == _OPEN) - (token == _CLOSE)
+            if depth < 0:
+                break
+            if token in _SYNTAX:
+                found.append(token)
+            elif previous == "with":
+                # An exception only lifts conditions. Any other addition may bring new ones.
+                found += [] if re.search("exception|syscall-note", token) else [UNKNOWN]
+            elif token not in ("and", "with") and _normalise(token):
+                found += self._identify(f"license {token}")
+            previous = token
+        if not depth and _OR in found:
+            return [_OPEN, *found, _CLOSE]
+        return [name for name in found if name not in _SYNTAX] + [UNKNOWN] * bool(depth)
+
+    def _read(self, sentence: str) -> list[str]:
+        if not any(cue in sentence for cue in self.cues):
+            return []
+        field = _FIELD.fullmatch(sentence.strip())
+        return self._identify_expression(field[1]) if field else self._identify(sentence)
 
     def sentences(self, text: str) -> Iterator[str]:
-        """The identifiers of a text's licence sentences, in order. Other prose is passed over."""
-        for sentence in _SENTENCE_END.split(_COMMENT_MARKERS.sub("", text.lower())):
-            if any(cue in sentence for cue in self.cues):
-                plain = _normalise(sentence)
-                known = [self._identifiers[one.lastgroup] for one in self._known.finditer(plain)]
-                yield from known
-                if not known and re.search(LEGAL_WORDING, plain):
-                    yield UNKNOWN_SENTENCE
+        """The identifiers of a text's sentences, in order, if any of them is about licensing.
+
+        A run of other sentences is ``unknown`` inside a notice, and ``prose`` between notices.
+        """
+        lines = _FIELD.sub(r"\n\n\g<0>\n\n", _COMMENT_MARKERS.sub("", text.lower()))
+        sentences = _SENTENCE_END.split(lines)
+        readings = list(map(self._read, sentences))
+        if not any(readings):
+            return
+        previous, passed_over = None, False
+        for sentence, reading in zip(sentences, readings):
+            if reading:
+                if passed_over and previous:
+                    yield UNKNOWN if (previous, reading[0]) in self._clause_order else PROSE
+                yield from reading
+                previous, passed_over = reading[-1], False
+            elif re.search(PROHIBITION, plain := _normalise(sentence)):
+                yield PROHIBITED
+            elif not _NUMBERING.fullmatch(plain):
+                passed_over = True
+
+    def _apply_rules(self, identifiers: Iterable[str]) -> Iterator[_Finding]:
+        remaining = "".join(f"<{name}>" for name in identifiers)
+        for rule, pattern in self._rules:
+            remaining, times = pattern.subn("|", remaining)
+            if times:
+                yield _Finding(rule.licence, rule.category)
+        if set(re.findall("<(.*?)>", remaining)) - NEUTRAL - {PROSE}:
+            yield _Finding(None, UNKNOWN)
+
+    def _findings(self, identifiers: Sequence[str]) -> list[_Finding]:
+        # For each open bracket, the findings of each of its options.
+        brackets: list[list[list[_Finding]]] = [[[]]]
+        for is_syntax, run in groupby(identifiers, _SYNTAX.__contains__):
+            if not is_syntax:
+                brackets[-1][-1] += self._apply_rules(run)
+                continue
+            for mark in run:
+                if mark == _OPEN:
+                    brackets.append([[]])
+                elif mark == _OR:
+                    brackets[-1].append([])
+                else:
+                    options = brackets.pop()
+                    brackets[-1][-1] += _choice(options)
+        return brackets[0][0]
 
     def recognise(self, text: str) -> tuple[list[str], str, list[str]]:
         """A text's licences, their most restrictive category, and its sentence identifiers."""
         identifiers = list(self.sentences(text))
-        if not identifiers:
+        findings = self._findings(identifiers)
+        if not _names(findings) and not (identifiers and re.search(LEGAL_WORDING, text.lower())):
             return [], "none", []
-        remaining, matched = "".join(f"<{name}>" for name in identifiers), []
-        for rule, pattern in self._rules:
-            remaining, times = pattern.subn("|", remaining)
-            if times:
-                matched.append(rule)
-        category = min((rule.category for rule in matched), key=CATEGORIES.index, default="unknown")
-        return sorted({rule.licence for rule in matched}), category, identifiers
+        return _names(findings), _strictest(findings), identifiers
 
 
 def scan_licences(docs: DataFrame, book: RuleBook | None = None) -> DataFrame:
     """Add each document's ``licences``, ``licence_category`` and ``licence_sentences``.
 
-    The licences are sorted, each once, and the category is that of the most restrictive. It is
-    ``unknown`` if there is licence-like wording that no rule matches, and ``none`` if there is no
-    such wording, as in a null or empty text. A notice counts wherever it stands in a text. Every
-    row is scanned by itself, and columns of these names are replaced.
+    The licences are sorted, each once, and a choice of them is one entry, such as ``(A OR B)``. The
+    category is that of the most restrictive. It is ``unknown`` if there are terms that no rule
+    matches, even beside a permissive licence, and ``none`` if there is no legal wording, as in a
+    null or empty text. A notice counts wherever it stands in a text of any length. Every row is
+    scanned by itself, columns of these names are replaced, and an empty table gives no rows.
     """
     book = book or RuleBook()
 

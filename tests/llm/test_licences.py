@@ -1,12 +1,13 @@
 """Licence notices are recognised by their sentences and the order of those."""
 
+import random
 import textwrap
 
 import pytest
 
 from starmill.llm import jobs
 from starmill.llm.licence_rules import CATEGORIES, RULES, SENTENCES, Rule
-from starmill.llm.licences import RuleBook, scan_licences
+from starmill.llm.licences import PROSE, UNKNOWN, RuleBook, scan_licences
 from tests.llm.samples import ODD_DOCUMENTS, assert_only_adds, documents, prose, sample_rows
 from tests.support import assert_rows
 
@@ -66,6 +67,81 @@ def test_notices_in_any_layout(sentences, licences):
         assert (category == "unknown") == (not licences)
 
 
+NON_COMMERCIAL = "LicenseRef-Non-Commercial"
+# The added terms, the package name and the shortened licence bodies are made up for the test.
+APACHE = (
+    "Apache License\nVersion 2.0, January 2004\n\nLicensor grants a license. {} You answer for claims"
+    " made by reason of your accepting any such warranty or additional liability."
+)
+TRICKY = [
+    (
+        " ".join([*MIT[:2], "Commercial use is forbidden.", MIT[2]]),
+        [NON_COMMERCIAL, "MIT"],
+        "non-commercial",
+    ),
+    (
+        " ".join([*BSD[:3], "3. It must not be used for any commercial purpose.", BSD[4]]),
+        [NON_COMMERCIAL],
+        "non-commercial",
+    ),
+    (" ".join([*MIT, "You may not redistribute or sublicense it for money."]), ["MIT"], "unknown"),
+    (" ".join([*MIT, "Training on it is prohibited."]), ["MIT"], "unknown"),
+    (" ".join([MIT[0].replace("this work", "it from a shop"), *MIT[1:]]), [], "unknown"),
+    ("Released under the MIT License to residents of Atlantis.", ["MIT"], "unknown"),
+    ("Only the icons are released under the MIT License.", ["MIT"], "unknown"),
+    ("Admission is subject to MIT approval, and you need permission.", [], "none"),
+    ("Lunch is provided as is usual. Smoking is prohibited.", [], "none"),
+    ("MIT License\n\n" + "\n\n".join([HOLDER, *MIT]) + "\n\nSay hello.", ["MIT"], "permissive"),
+    ("Released under MIT. It sorts lists. See LICENSE.txt for details.", ["MIT"], "permissive"),
+    ("Name: foo\nLicense: GPL-3.0\nSize: 12", ["GPL-3.0"], "copyleft"),
+    ("SPDX-License-Identifier: MIT AND GPL-3.0-only", ["GPL-3.0", "MIT"], "copyleft"),
+    ("/* SPDX-License-Identifier: GPL-2.0+ OR MIT */", ["(GPL-2.0-or-later OR MIT)"], "permissive"),
+    (
+        "SPDX-License-Identifier: (MIT OR ISC) AND CC-BY-NC-4.0",
+        ["(MIT OR ISC)", "CC-BY-NC-4.0"],
+        "non-commercial",
+    ),
+    ("SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception", ["Apache-2.0"], "permissive"),
+    ("SPDX-License-Identifier: Apache-2.0 WITH Commons-Clause", ["Apache-2.0"], "unknown"),
+    ("SPDX-License-Identifier: MIT AND LicenseRef-House", ["MIT"], "unknown"),
+    ("SPDX-License-Identifier: MIT OR ) ISC (", ["MIT"], "unknown"),
+    ("GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n", ["LGPL-3.0"], "copyleft"),
+    ("GNU Free Documentation License\n Version 1.3, 3 November 2008", ["GFDL-1.3"], "copyleft"),
+    ('The "Artistic License"\n\nPreamble', ["Artistic-1.0"], "copyleft"),
+    (
+        "MOZILLA PUBLIC LICENSE\nVersion 1.1\n\nThe contents of this file are subject to the"
+        ' Mozilla Public License Version 1.1 (the "License"); you may not use this file except in'
+        " compliance with the License. The Original Code is ___. All Rights Reserved.",
+        ["MPL-1.1"],
+        "copyleft",
+    ),
+    (APACHE.format(""), ["Apache-2.0"], "permissive"),
+    (APACHE.format("You must not sell it."), [], "unknown"),
+]
+
+
+@pytest.mark.parametrize(("text", "licences", "category"), TRICKY)
+def test_added_terms_expressions_fields_and_full_texts(text, licences, category):
+    assert BOOK.recognise(text)[:2] == (licences, category)
+
+
+@pytest.mark.parametrize("notice", [MIT, BSD, [*BSD[:3], BSD[4]]])
+def test_any_foreign_sentence_inside_a_notice_makes_it_unknown(notice):
+    for place in range(1, len(notice)):
+        for foreign in (f"{prose(place, 7)}.", "Send a postcard."):
+            text = "\n\n".join([*notice[:place], foreign, *notice[place:]])
+            assert BOOK.recognise(text)[1] == BOOK.recognise(" ".join(text.split()))[1] == "unknown"
+
+
+def test_the_scan_equals_matching_without_cues(spark, sample_dir):
+    rng, parts = random.Random(1), [*MIT, *BSD, HOLDER, *(text for text, *_ in TRICKY)]
+    texts = [*parts, *("\n".join(rng.sample(parts, 3)) for _ in range(100))]
+    rows = [*enumerate(texts, 10**6), *sample_rows(sample_dir)]
+    uncued = RuleBook(cues=[""])
+    expected = [(key, *uncued.recognise(text)) for key, text in rows]
+    assert_rows(scan_licences(documents(spark, rows)).drop("text"), expected)
+
+
 def test_the_most_restrictive_licence_gives_the_category():
     text = "Released under the MIT License. Licensed under CC BY-NC 4.0. License: MIT"
     sentences = ["under-MIT", "under-CC-BY-NC-4.0", "under-MIT"]
@@ -74,7 +150,8 @@ def test_the_most_restrictive_licence_gives_the_category():
 
 def test_rules_name_only_known_sentences_and_categories():
     for rule in RULES:
-        assert {step.rstrip("?") for step in rule.sequence.split()} <= set(SENTENCES)
+        steps = rule.sequence.replace("|", " ").split()
+        assert {step.rstrip("?*") for step in steps} <= {*SENTENCES, UNKNOWN, PROSE}
         assert rule.category in CATEGORIES
 
 
