@@ -31,7 +31,7 @@ _INDEX = (
     "shard long, ids array<long>, dimensions array<long>, impacts array<long>,"
     " bounds array<long>, postings array<int>"
 )
-_HITS = "query_id long, vec_id long, score long"
+_HITS = "query_id long, vec_id long, score long, exact binary"
 # A proof is tried when the unread postings hold these shares of the sum of squared impacts.
 _PROOF_POINTS = (1 / 64, 1 / 256, 1 / 1024)
 # A query stops when at most this many vectors for each wanted one may still be in its top k.
@@ -151,6 +151,11 @@ def _every_part(n_parts: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_parts - 1)))
 
 
+def _beyond_64_bits(score: int) -> bytes | None:
+    """For a score at or beyond the limits of a long, bytes that sort as such scores do."""
+    return None if -(2**63) < score < 2**63 - 1 else (score + 2**191).to_bytes(24)
+
+
 def build_index(vectors: DataFrame, shard_rows: int = 8192) -> DataFrame:
     """Index every row of ``quantise``: a stored table with one row for about ``shard_rows``."""
     n_shards = max(1, math.ceil(vectors.count() / shard_rows))
@@ -163,7 +168,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20, block_rows: int =
 
     ``queries`` are rows of ``quantise``. Ties go to the smaller id, and a query never finds its own
     id. It gets fewer rows, or none, if there are not ``k`` others. Shorter vectors count as padded
-    with zeros, and a score beyond 64 bits is reported as the nearest that fits.
+    with zeros. A score beyond 64 bits is ranked exactly, and reported as the nearest that fits.
 
     A task holds one shard and one block of about ``block_rows`` queries at a time, and passes on no
     more than ``k`` hits for each query that it has seen.
@@ -172,7 +177,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20, block_rows: int =
         raise ValueError(f"k must be positive, not {k}")
 
     def search_block(row: pa.Table, block: pa.Table) -> pa.Table:
-        hits = [np.empty((3, 0), np.int64)]
+        hits, exact = [np.empty((3, 0), np.int64)], []
         if row.num_rows and block.num_rows:
             shard, query_ids = Shard(row), block["vec_id"].to_numpy()
             matrix = _matrix(block["vector"], shard.width)[:, : shard.width]
@@ -180,11 +185,12 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20, block_rows: int =
                 some = matrix[first : first + _QUERIES_AT_ONCE]
                 for number, ids, scores, _ in shard.search(some, k + 1):
                     own_id = query_ids[first + number]
+                    ids, scores = ids[ids != own_id], scores[ids != own_id]
+                    exact += map(_beyond_64_bits, scores.tolist())
                     scores = np.clip(scores, -(2**63), 2**63 - 1).astype(np.int64)
-                    found = np.stack([np.full_like(ids, own_id), ids, scores])
-                    hits.append(found[:, ids != own_id])
-        columns = np.ascontiguousarray(np.hstack(hits))
-        return pa.table(list(columns), ["query_id", "vec_id", "score"])
+                    hits.append(np.stack([np.full_like(ids, own_id), ids, scores]))
+        columns = [*np.ascontiguousarray(np.hstack(hits)), pa.array(exact, pa.binary())]
+        return pa.table(columns, ["query_id", "vec_id", "score", "exact"])
 
     n_shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
     n_blocks = max(1, math.ceil(queries.count() / block_rows))
@@ -199,5 +205,6 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20, block_rows: int =
         )
     )
     hits = shards.cogroup(blocks).applyInArrow(search_block, _HITS)
-    ranked = first_rows_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    best_first = [F.desc("score"), F.desc("exact"), "vec_id"]
+    ranked = first_rows_per_group(hits, ["query_id"], best_first, k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from starmill.llm import jobs, jobs_sql
@@ -56,6 +57,13 @@ def test_scores_beyond_64_bits_saturate(spark):
     assert_rows(hits, [(1, 1, 2, 2**63 - 1), (1, 2, 3, -(2**63))])
 
 
+def test_saturated_scores_keep_their_true_order(spark):
+    rows = [(1, [1e16]), (2, [1e10]), (3, [1e12]), (4, [-1e12]), (5, [-1e10])]
+    vectors = quantise(_embeddings(spark, rows))
+    hits = search(build_index(vectors, shard_rows=2), vectors.where("vec_id = 1"))
+    assert_rows(hits.select("rank", "vec_id"), enumerate([3, 2, 5, 4], 1))
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_no_other_vectors_give_no_hits(spark, rows):
     _assert_exact(spark, rows, 3, shard_rows=10)
@@ -74,3 +82,9 @@ def test_queries_stop_before_the_smallest_impacts(spark):
 
 def test_the_job_against_sql(spark, sample_dir):
     assert_matches_sql(jobs.impact_top_k(spark, sample_dir), sample_dir, jobs_sql.IMPACT_TOP_K)
+
+
+def test_the_job_against_all_pairs(spark, sample_dir):
+    table = pq.read_table(f"{sample_dir}/embeddings.parquet").to_pydict()
+    hits = _brute_force(zip(table["vec_id"], table["embedding"]), 20)
+    assert_rows(jobs.impact_top_k(spark, sample_dir), [hit for hit in hits if hit[0] % 20 == 0])
