@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import xxhash
@@ -10,6 +11,7 @@ import xxhash
 # Odd multipliers with well-mixed bits: 2^64 over the golden ratio, and one from SplitMix64.
 _BASE = 0x9E3779B97F4A7C15
 _SCRAMBLE = 0xBF58476D1CE4E5B9
+_WHITE_SPACE = re.compile(rb"\s")
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -20,6 +22,15 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> (bits // 2))
 
 
+def stretches(content: bytes, size: int = 1 << 20) -> Iterator[bytes]:
+    """A text in parts of about ``size`` bytes that split no word, as a list of words is bulky."""
+    start = 0
+    while gap := _WHITE_SPACE.search(content, start + size):
+        yield content[start : gap.end()]
+        start = gap.end()
+    yield content[start:]
+
+
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     """A 64-bit hash of each word."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_PASSES = 8
+TOLERANCE = 1e-2
 _STEPS_PER_PASS = 60
 # Each pass admits this many of the unused features that would lower the loss the most.
 _NEW_FEATURES_PER_PASS = 200
@@ -105,16 +105,30 @@ def _descend(
 
 
 def fit_cumulative_link(
-    features: SparseRows, grades: np.ndarray, n_grades: int, penalty: float
+    features: SparseRows,
+    grades: np.ndarray,
+    n_grades: int,
+    penalty: float,
+    tolerance: float = TOLERANCE,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and thresholds that lower the loss plus ``penalty`` times the sum of |weights|."""
+    """Weights and thresholds that minimise the loss plus ``penalty`` times the sum of |weights|.
+
+    Passes go on until one lowers that objective by less than ``tolerance`` times its value, or by
+    less than ``tolerance`` once the value is under 1.
+    """
+    if tolerance <= 0:
+        raise ValueError(f"tolerance must be positive, not {tolerance}")
     weights = np.zeros(features.shape[1])
     counts = np.bincount(grades, minlength=n_grades) + 0.5
     at_most = np.cumsum(counts)[:-1]
     thresholds = np.log(at_most / (counts.sum() - at_most))
     norms = np.sqrt(np.bincount(features.columns, features.values**2, len(weights)))
-    for _ in range(_PASSES):
-        by_score = loss_and_slopes(features.times(weights), thresholds, grades)[1]
+    objective = np.inf
+    while True:
+        loss, by_score, _ = loss_and_slopes(features.times(weights), thresholds, grades)
+        before, objective = objective, loss + penalty * np.abs(weights).sum()
+        if not before - objective >= tolerance * max(objective, 1):
+            return weights, thresholds
         excess = np.abs(features.transposed_times(by_score)) - penalty
         useful = np.flatnonzero((excess > 0) & (weights == 0))
         best = useful[np.argsort(-excess[useful] / norms[useful])[:_NEW_FEATURES_PER_PASS]]
@@ -122,4 +136,3 @@ def fit_cumulative_link(
         start = np.concatenate((weights[used], thresholds))
         fitted = _descend(features.take_columns(used), grades, start, penalty)
         weights[used], thresholds = fitted[: len(used)], fitted[len(used) :]
-    return weights, thresholds

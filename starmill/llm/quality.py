@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from starmill.llm.batches import flat_items, list_array, map_batches, python_values
 from starmill.llm.corpus import text_bytes, with_fields
-from starmill.llm.hashing import run_starts, scramble, window_hashes, word_hashes
-from starmill.llm.ordinal import SparseRows, fit_cumulative_link, sigmoid
+from starmill.llm.hashing import run_starts, scramble, stretches, window_hashes, word_hashes
+from starmill.llm.ordinal import TOLERANCE, SparseRows, fit_cumulative_link, sigmoid
 
 JUNK, TOXIC, CLEAN = range(3)
 N_FEATURES = 1 << 20
 
+_BYTES_AT_ONCE = 1 << 20
 _FEATURES = "columns array<int>, values array<float>"
 _PUNCTUATION = string.punctuation.encode()
 _WITHOUT_PUNCTUATION = bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION))
@@ -42,16 +43,31 @@ def _column(hashes: np.ndarray) -> np.ndarray:
     return (hashes % N_FEATURES).astype(np.int32)
 
 
-def text_features(content: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The columns and values of a text's features. A column may come more than once."""
-    spellings = content.lower().translate(_WITHOUT_PUNCTUATION).split()
+def _words_and_stems(stretch: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of some text's words, and the columns of those words and of their stems."""
+    spellings = stretch.lower().translate(_WITHOUT_PUNCTUATION).split()
     words = word_hashes(spellings)
     stems = scramble(np.array(spellings, "S4").view(np.uint32))
-    columns, counts = np.unique(_column(np.concatenate((words, stems))), return_counts=True)
+    return words, _column(np.concatenate((words, stems)))
+
+
+def _class_pairs(content: bytes) -> np.ndarray:
+    """How often each character class follows each other one."""
+    counts = np.zeros(_N_CLASSES**2, np.int64)
+    for start in range(0, len(content), _BYTES_AT_ONCE):
+        part = content[start : start + _BYTES_AT_ONCE + 1].translate(_CLASS_OF_BYTE)
+        classes = np.frombuffer(part, np.uint8).astype(np.intp)
+        counts += np.bincount(classes[:-1] * _N_CLASSES + classes[1:], minlength=len(counts))
+    return counts
+
+
+def text_features(content: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The columns and values of a text's features. A column may come more than once."""
+    words, columns = map(np.concatenate, zip(*map(_words_and_stems, stretches(content))))
+    columns, counts = np.unique(columns, return_counts=True)
     n_words = max(len(words), 1)
 
-    classes = np.frombuffer(content.translate(_CLASS_OF_BYTE), np.uint8).astype(np.intp)
-    pairs = np.bincount(classes[:-1] * _N_CLASSES + classes[1:], minlength=_N_CLASSES**2)
+    pairs = _class_pairs(content)
     stutters = np.count_nonzero(words[1:] == words[:-1])
     echoes = np.count_nonzero(~run_starts(np.sort(window_hashes(words, 3))))
     repetition = [stutters / n_words, echoes / n_words]
@@ -103,6 +119,7 @@ class QualityModel:
         n_grades: int = 3,
         max_examples: int = 8000,
         penalty: float = 0.05,
+        tolerance: float = TOLERANCE,
     ) -> QualityModel:
         """Learn from ``ratings``, which give a ``doc_id`` a ``grade`` from 0 to ``n_grades`` - 1.
 
@@ -110,6 +127,7 @@ class QualityModel:
         features are collected. Ratings that are null, out of range or of no document are ignored.
         An id that comes twice counts once, with its lowest grade and its first text in byte order.
         Without any rating there is no ground to reject a text, so all get the top grade.
+        The fit ends when a pass improves it by less than the share ``tolerance``.
         """
         if n_grades < 2:
             raise ValueError(f"there must be at least two grades, not {n_grades}")
@@ -131,7 +149,7 @@ class QualityModel:
         examples = examples.sort_by("doc_id")
         matrix = _as_matrix(examples["features"].combine_chunks())
         grades = examples["grade"].to_numpy()
-        weights, thresholds = fit_cumulative_link(matrix, grades, n_grades, penalty)
+        weights, thresholds = fit_cumulative_link(matrix, grades, n_grades, penalty, tolerance)
         return cls(np.flatnonzero(weights), weights[weights != 0], thresholds)
 
     def _judgement(self, min_grade: int | None, min_probability: float) -> Column:

@@ -1,13 +1,21 @@
 """The ordinal model is fitted soundly and judged on documents that it has not seen."""
 
+import math
+import re
+import string
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pytest
+import xxhash
 
 from starmill.llm import jobs
 from starmill.llm.corpus import read_corpus_table
+from starmill.llm.hashing import scramble
 from starmill.llm.ordinal import SparseRows, fit_cumulative_link, loss_and_slopes, sigmoid
-from starmill.llm.quality import CLEAN, JUNK, TOXIC, QualityModel, grades_from_labels
-from tests.llm.samples import ODD_DOCUMENTS, assert_only_adds, documents, prose
+from starmill.llm.quality import CLEAN, JUNK, N_FEATURES, TOXIC, QualityModel, grades_from_labels
+from tests.llm.samples import ODD_DOCUMENTS, assert_only_adds, documents, prose, sample_rows
 from tests.support import assert_rows, frame
 
 RATINGS = "doc_id bigint, grade int"
@@ -75,6 +83,39 @@ def test_held_out_accuracy_on_the_sample_labels(spark, larger_dir):
     assert held_out["expected_grade"].mean().is_monotonic_increasing
 
 
+def _plain_features(text):
+    """The hash and share of each feature of a text, counted one by one."""
+    data = (text or "").encode()
+    words = re.findall(rb"[^\s%s]+" % re.escape(string.punctuation.encode()), data.lower())
+    stems = np.array([int.from_bytes(word[:4], "little") for word in words], np.uint32)
+    hashes = [*map(xxhash.xxh3_64_intdigest, words), *scramble(stems).tolist()]
+    yield from ((key, n / len(words)) for key, n in Counter(h % N_FEATURES for h in hashes).items())
+
+    classes = ["", string.ascii_uppercase, string.digits, " \t", "\r\n", *string.punctuation]
+    class_of = {ord(char): number for number, chars in enumerate(classes) for char in chars}
+    shapes = scramble(np.arange(1, len(classes) ** 2 + 3, dtype=np.uint64)).tolist()
+    for (a, b), n in Counter(pairwise(class_of.get(byte, 0) for byte in data)).items():
+        yield shapes[a * len(classes) + b], n / (len(data) - 1)
+    triples = list(zip(words, words[1:], words[2:]))
+    yield shapes[-2], sum(a == b for a, b in pairwise(words)) / max(len(words), 1)
+    yield shapes[-1], (len(triples) - len(set(triples))) / max(len(words), 1)
+
+
+def test_the_job_against_a_plain_scorer(spark, sample_dir):
+    ratings = grades_from_labels(read_corpus_table(spark, sample_dir, "labels"))
+    fitted = QualityModel.fit(read_corpus_table(spark, sample_dir), ratings)
+    weights = dict(zip(fitted.columns.tolist(), fitted.weights.tolist()))
+
+    def judged(key, text):
+        score = sum(weights.get(h % N_FEATURES, 0) * part**0.5 for h, part in _plain_features(text))
+        tails = [(1 + math.tanh((score - one) / 2)) / 2 for one in fitted.thresholds]
+        return key, sum(tails), tails[-1], tails[-1] >= 0.5
+
+    expected = sorted(judged(*row) for row in sample_rows(sample_dir))
+    actual = sorted(jobs.quality_grades(spark, sample_dir).collect())
+    assert np.array(actual, float) == pytest.approx(np.array(expected, float), abs=1e-4)
+
+
 def test_odd_rows(spark, model):
     scored = model.score(documents(spark, ODD_DOCUMENTS)).collect()
     assert_rows([row[:2] for row in scored], ODD_DOCUMENTS)
