@@ -27,6 +27,10 @@ SIGNATURES = 64
 MIN_PHRASE_BYTES = 8
 # Four tosses reduce 32-bit names to 64, 12, 8 and then 6 labels.
 _TOSSES = 4
+# A long text is parsed this many symbols at a time.
+_WINDOW = 1 << 20
+# A cut through a text changes fewer than this many phrases on either side of it.
+_MARGIN = 8
 # Arbitrary odd numbers that bring a run's length and a symbol's place into a name.
 _RUN_SALT, _PLACE_SALT = np.uint32(0x2C1B3C6D), np.uint32(0x297A2D39)
 
@@ -55,33 +59,63 @@ def _phrase_starts(symbols: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
+def _parse(
+    names: np.ndarray, lengths: np.ndarray, text_starts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Group one level into phrases: where each starts, its name and its length in bytes."""
+    # Coin tossing needs neighbours that differ, so a run of one symbol becomes one symbol.
+    fresh = run_starts(names)
+    fresh[text_starts] = True
+    runs = np.flatnonzero(fresh)
+    symbols = names[runs] + np.diff(runs, append=len(names)).astype(np.uint32) * _RUN_SALT
+
+    starts = _phrase_starts(symbols, np.searchsorted(runs, text_starts))
+    places = np.arange(len(symbols), dtype=np.uint32)
+    places -= np.repeat(places[starts], np.diff(starts, append=len(symbols)))
+    names = np.add.reduceat(scramble(symbols + places * _PLACE_SALT), starts, dtype=np.uint32)
+    return runs[starts], names, np.add.reduceat(lengths, runs[starts], dtype=np.int32)
+
+
+def _parse_in_windows(
+    names: np.ndarray, lengths: np.ndarray, text_starts: np.ndarray, window: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``_parse`` a window at a time: how many phrases each text gains, their names and lengths.
+
+    Parsing is local, so windows that overlap by a few phrases give what the whole level would.
+    """
+    begin, done, end = 0, 0, window
+    while done < len(names):
+        inside = text_starts[(text_starts > begin) & (text_starts < end)] - begin
+        starts, *phrases = _parse(names[begin:end], lengths[begin:end], np.append(0, inside))
+        starts = np.append(starts + begin, len(names))
+        first = starts.searchsorted(done)
+        last = len(starts) - 1 - _MARGIN * (end < len(names))
+        if end < len(names) and last < first + _MARGIN:
+            end += end - begin
+            continue
+        gained = np.diff(starts[first:last].searchsorted(text_starts), append=last - first)
+        yield gained, *(one[first:last] for one in phrases)
+        begin, done, end = starts[max(last - _MARGIN, 0)], starts[last], starts[last] + window
+
+
 def parse_levels(
-    data: np.ndarray, offsets: np.ndarray
+    data: np.ndarray, offsets: np.ndarray, window: int = _WINDOW
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Parse texts side by side. Each level gives its phrases' text numbers, names and byte lengths.
 
-    A text takes part up to the level at which it is a single phrase.
+    A text takes part up to the level at which it is a single phrase. ``window`` bounds the working
+    memory and does not affect the result.
     """
     texts = np.flatnonzero(np.diff(offsets))
-    text_starts, names, lengths = offsets[texts], data, np.ones(len(data), np.int32)
+    text_starts, names, lengths = offsets[texts], data, np.broadcast_to(np.int32(1), len(data))
     while len(texts):
-        # Coin tossing needs neighbours that differ, so a run of one symbol becomes one symbol.
-        fresh = run_starts(names)
-        fresh[text_starts] = True
-        runs = np.flatnonzero(fresh)
-        symbols = names[runs] + np.diff(runs, append=len(names)).astype(np.uint32) * _RUN_SALT
-        text_starts = np.searchsorted(runs, text_starts)
-
-        starts = _phrase_starts(symbols, text_starts)
-        places = np.arange(len(symbols), dtype=np.uint32)
-        places -= np.repeat(places[starts], np.diff(starts, append=len(symbols)))
-        names = np.add.reduceat(scramble(symbols + places * _PLACE_SALT), starts, dtype=np.uint32)
-        lengths = np.add.reduceat(lengths, runs[starts], dtype=np.int32)
-        sizes = np.diff(np.searchsorted(starts, text_starts), append=len(starts))
+        gained, names, lengths = zip(*_parse_in_windows(names, lengths, text_starts, window))
+        sizes, names, lengths = sum(gained), np.concatenate(names), np.concatenate(lengths)
         yield np.repeat(texts, sizes), names, lengths
 
         unfinished = np.repeat(sizes > 1, sizes)
-        names, lengths = names[unfinished], lengths[unfinished]
+        names = names[unfinished]
+        lengths = lengths[unfinished]
         texts, sizes = texts[sizes > 1], sizes[sizes > 1]
         text_starts = np.cumsum(sizes) - sizes
 

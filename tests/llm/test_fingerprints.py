@@ -1,5 +1,7 @@
 """Parsing is the same wherever a passage stands, and fingerprints measure what texts share."""
 
+from itertools import groupby, pairwise
+
 import numpy as np
 import pytest
 
@@ -10,11 +12,12 @@ from tests.llm.samples import ODD_DOCUMENTS, assert_only_adds, documents, prose,
 from tests.support import assert_rows, frame, largest_task_share
 
 
-def _names_by_level(*texts):
+def _names_by_level(*texts, **options):
     """The phrase names of the last text, when it is parsed together with the others."""
     encoded = [text.encode() for text in texts]
     data, offsets = np.frombuffer(b"".join(encoded), np.uint8), np.cumsum([0, *map(len, encoded)])
-    levels = (names[owners == len(texts) - 1] for owners, names, _ in parse_levels(data, offsets))
+    parsed = parse_levels(data, offsets, **options)
+    levels = (names[owners == len(texts) - 1] for owners, names, _ in parsed)
     return [names.tolist() for names in levels if len(names)]
 
 
@@ -34,6 +37,45 @@ def test_each_level_is_at_most_half_as_long_and_other_texts_do_not_matter():
     assert _names_by_level("", text[0], prose(2, 9000), text[:1], text) == levels
 
 
+@pytest.mark.parametrize("window", [1, 50, 333])
+def test_parsing_in_windows_changes_nothing(window):
+    texts = ["x", prose(2, 90), "", "ab", prose(1, 900) + "a" * 999 + "ab" * 999 + prose(3, 99)]
+    for count in (2, len(texts)):
+        assert _names_by_level(*texts[:count], window=window) == _names_by_level(*texts[:count])
+
+
+def _mixed(value):
+    for multiplier in (0x7F4A7C15, 0x1CE4E5B9):
+        value = (value ^ value >> 16) * multiplier % 2**32
+    return value ^ value >> 16
+
+
+def _tossed(labels):
+    """Each label's lowest bit that differs from the label before it, and the value of that bit."""
+    bits = [0] + [f"{a ^ b:032b}"[::-1].index("1") for a, b in pairwise(labels)]
+    return [2 * bit + (label >> bit & 1) for label, bit in zip(labels, bits)]
+
+
+def _plain_fingerprint(text):
+    """Parse one text, a symbol at a time. A level is a list of names and their lengths in bytes."""
+    level, seen, root = [(byte, 1) for byte in text.encode()], set(), 0
+    while level:
+        runs = [(name, [size for _, size in run]) for name, run in groupby(level, lambda x: x[0])]
+        symbols = labels = [(name + len(sizes) * 0x2C1B3C6D) % 2**32 for name, sizes in runs]
+        for _ in range(4):
+            labels = _tossed(labels)
+        minima = [k for k in range(2, len(labels) - 1) if labels[k - 1] > labels[k] < labels[k + 1]]
+        level = []
+        for start, end in pairwise([0, *minima, len(labels)]):
+            placed = ((one + k * 0x297A2D39) % 2**32 for k, one in enumerate(symbols[start:end]))
+            size = sum(sum(sizes) for _, sizes in runs[start:end])
+            level.append((sum(map(_mixed, placed)) % 2**32, size))
+        seen.update(name for name, size in level if size >= 8)
+        if len(level) == 1:
+            root, _ = level.pop()
+    return "".join(f"{name:08x}" for name in [root, *sorted(seen | {root})[:SIGNATURES]])
+
+
 def _plain_likeness(*fingerprints):
     left, right = ({one[k : k + 8] for k in range(8, len(one), 8)} for one in fingerprints)
     sample = sorted(left | right)[:SIGNATURES]
@@ -59,8 +101,7 @@ def test_the_job_on_odd_rows(spark, odd_corpus):
         text[: len(text) - len(text) // 2] + other[: len(text) // 2]
         for (_, text), other in zip(rows, following)
     ]
-    texts = documents(spark, enumerate({*following, *edits}))
-    marks = dict(fingerprint_documents(texts).drop("doc_id").collect())
+    marks = {text: _plain_fingerprint(text) for text in {*following, *edits}}
     assert len(set(marks.values())) == len(marks)
     expected = [
         (key, len(text), sha256(edit.encode()), marks[text], marks[edit])
