@@ -23,6 +23,8 @@ from starmill.storage.scratch import release
 HASH_BITS = 60
 SHARD_BYTES = 64 << 20
 _LEVEL_BITS = 12
+# The underscore hides this folder from readers of the shards.
+_DIRECTORY = "_directory"
 
 
 def key_hash() -> Column:
@@ -117,11 +119,20 @@ def assign_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> DataFrame:
     )
 
 
+def _all_buckets(shards: DataFrame) -> DataFrame:
+    """The occupied ``shards``, and the empty buckets that splitting left beside them."""
+    lineage = F.expr("transform(sequence(1, length(bin(shard_id))), n -> shard_id >> (n - 1))")
+    prefixes = shards.select(F.explode(lineage).alias("shard_id")).where("shard_id > 1").distinct()
+    empty = prefixes.selectExpr("shard_id ^ 1 AS shard_id").subtract(prefixes)
+    return shards.union(empty.withColumn("shard_bytes", F.lit(0)))
+
+
 def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """Write the rows of ``assign_shards`` to a new folder, and return them as stored.
 
     Each shard is one Parquet file in ``shard_id=N``. Only an oversized one may overflow into more,
-    so that a key with a great many rows is not written by one task.
+    so that a key with a great many rows is not written by one task. The folder also gets the
+    directory of all buckets, for ``locate_shards``.
     """
     spark = docs.sparkSession
     assigned = assign_shards(docs, max_bytes)
@@ -130,4 +141,24 @@ def write_shards(docs: DataFrame, path: str, max_bytes: int = SHARD_BYTES) -> Da
         dealt = assigned.repartition("shard_id", overflow)
         dealt = dealt.sortWithinPartitions("shard_id", "doc_id")
         dealt.write.partitionBy("shard_id").parquet(draft)
+        written = spark.read.schema(assigned.schema).parquet(draft)
+        shards = store(written.select("shard_id", "shard_bytes").distinct(), "shards")
+        _all_buckets(shards).write.parquet(f"{draft}/{_DIRECTORY}")
+        release(shards)
     return spark.read.schema(assigned.schema).parquet(path)
+
+
+def locate_shards(docs: DataFrame, path: str) -> DataFrame:
+    """Add the ``shard_id`` in which ``write_shards`` put, or would have put, each document.
+
+    Only the stored directory is read. It covers every hash, so a new key gets the bucket that it
+    belongs in, which may have no file yet. A column of this name is replaced.
+    """
+    directory = docs.sparkSession.read.parquet(f"{path}/{_DIRECTORY}")
+    depths = directory.agg(F.collect_set(F.length(F.bin("shard_id")) - 1)).first()[0]
+    if not depths:
+        return docs.withColumn("shard_id", F.lit(1).cast("long"))
+    keyed = docs.select(F.struct("*").alias("row"), key_hash().alias("hash"))
+    prefixes = F.array(*(_slot(depth) + (1 << depth) for depth in depths))
+    found = lookup(keyed.withColumn("shard_id", F.explode(prefixes)), {"shard_id": directory})
+    return unpack(found.dropna(subset="shard_bytes"), shard_id=F.col("shard_id"))

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from starmill.llm import jobs
-from starmill.llm.sharding import HASH_BITS, assign_shards, key_hash
+from starmill.llm.sharding import HASH_BITS, assign_shards, key_hash, locate_shards, write_shards
 from tests.llm.samples import ODD_DOCUMENTS, assert_only_adds, documents, sample_rows
 from tests.support import assert_rows
 
@@ -57,11 +57,24 @@ def test_a_growing_corpus_only_splits_shards(spark):
 def test_each_shard_is_one_file_that_reads_back(spark, sample_dir, tmp_path):
     listed = jobs.extendible_shards(spark, sample_dir, 40_000, str(tmp_path)).collect()
     assert max(row.shard_bytes for row in listed) <= 40_000
-    files = Counter(path.parent.name for path in tmp_path.rglob("*.parquet"))
+    files = Counter(path.parent.name for path in tmp_path.glob("shards/[!_]*/*.parquet"))
     assert files == {f"shard_id={row.shard_id}": 1 for row in listed}
     stored = spark.read.parquet(f"{tmp_path}/shards")
     assert_rows(stored.select("doc_id", "text"), sample_rows(sample_dir))
 
 
+@pytest.mark.parametrize("count", [0, 30])
+def test_the_stored_directory_finds_the_shard_of_any_key(spark, tmp_path, count):
+    path, docs = f"{tmp_path}/shards", documents(spark, [(key, "x" * 10) for key in range(500)])
+    stored = write_shards(docs.where(f"doc_id < {count}"), path, max_bytes=15)
+    located = locate_shards(docs, path).select("doc_id", "shard_id", key_hash()).collect()
+    assert sorted(key for key, _, _ in located) == list(range(500))
+    assert_rows(stored.select("doc_id", "shard_id"), [row[:2] for row in located if row[0] < count])
+    buckets = {f"{shard_id:b}" for _, shard_id, _ in located}
+    for _, shard_id, bits in located:
+        enclosing = [one for one in buckets if f"1{bits:0{HASH_BITS}b}".startswith(one)]
+        assert enclosing == [f"{shard_id:b}"]
+
+
 def test_clashing_columns_and_no_rows(spark):
     assert_only_adds(spark, assign_shards, ADDED)
