@@ -1,13 +1,14 @@
 """The automaton counts the pieces that greedy matching builds."""
 
 import regex
+import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers.models import WordPiece
 
 from starmill.llm import jobs
 from starmill.llm.token_counts import WordPieceAutomaton, count_tokens
-from tests.llm.samples import ODD_DOCUMENTS, assert_only_adds, documents, prose
+from tests.llm.samples import ODD_DOCUMENTS, assert_only_adds, documents, prose, sample_rows
 from tests.support import assert_rows
 
 PIECES = st.sets(st.text("abc", min_size=1, max_size=5), max_size=12)
@@ -16,11 +17,11 @@ STARTING = {*LETTERS, ",", "an", "anbe", "chido", "gra", "aaaa"}
 CONTINUING = {*LETTERS, "be", "qua", "quaris", "hoin", "aaa"}
 
 
-def _greedy(word, starting, continuing):
+def _greedy(word, starting, continuing, longest=6):
     count, start = 0, 0
     while start < len(word):
         pieces = continuing if count else starting
-        ends = [end for end in range(start + 1, start + 7) if word[start:end] in pieces]
+        ends = [end for end in range(start + 1, start + longest + 1) if word[start:end] in pieces]
         if not ends:
             return None
         count, start = count + 1, ends[-1]
@@ -44,15 +45,26 @@ def test_a_vocabulary_file_against_the_tokenizers_library(tmp_path):
         assert (automaton.count(word) or 1) == len(model.tokenize(word))
 
 
-def test_odd_rows(spark):
-    expected = []
-    for key, text in ODD_DOCUMENTS:
+def _plain_counts(rows, *vocabulary):
+    for key, text in rows:
         words = regex.sub(r"[\p{P}\p{S}\p{Han}]", r" \g<0> ", text or "").split()
-        counts = [_greedy(word, STARTING, CONTINUING) for word in words]
-        expected.append((key, len(words), sum(n or 1 for n in counts), counts.count(None)))
+        counts = [_greedy(word, *vocabulary) for word in words]
+        yield key, len(words), sum(n or 1 for n in counts), counts.count(None)
+
+
+def test_odd_rows(spark):
     automaton = WordPieceAutomaton(STARTING, CONTINUING)
     counted = count_tokens(documents(spark, ODD_DOCUMENTS), automaton)
-    assert_rows(counted.drop("text"), expected)
+    assert_rows(counted.drop("text"), _plain_counts(ODD_DOCUMENTS, STARTING, CONTINUING))
+
+
+def test_the_job_against_greedy_matching(spark, sample_dir, tokenizer_dir):
+    model = sentencepiece.SentencePieceProcessor(str(tokenizer_dir / "piece_bpe_32k.model"))
+    pieces = set(model.id_to_piece(list(range(len(model)))))
+    continuing = {piece for piece in pieces if not piece.startswith("▁")}
+    starting = {piece[1:] for piece in pieces - continuing} | {p for p in pieces if len(p) == 1}
+    expected = _plain_counts(sample_rows(sample_dir), starting, continuing, max(map(len, pieces)))
+    assert_rows(jobs.word_piece_counts(spark, sample_dir), expected)
 
 
 def test_the_job_uses_a_sentencepiece_vocabulary(spark, tmp_path):
