@@ -1,11 +1,14 @@
 """From raw documents to training sequences, in four stages.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the data
-folder. All but the last return documents with the columns that they were given.
+folder. All but the last return documents with the columns that they were given, whatever their
+names, and nulls in columns other than ``doc_id`` and ``text`` decide nothing.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +19,17 @@ from starmill.llm.packing import bucket_sequences, decompose
 from starmill.llm.parity import Similarity
 from starmill.llm.quality import QualityModel, grades_from_labels
 from starmill.llm.suffix_dedup import remove_repeats
+from starmill.sources.tables import table_path
+from starmill.storage.outputs import OutputFolder
 from starmill.storage.scratch import release
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a model of the folder's ``labels`` finds more likely clean than not.
 
-    Each row is judged by its text alone, a null text as an empty one. Without labels, all stay.
+    Each row is judged by its whole text alone, however long, so repeated rows stay or go together.
+    A null text is judged as an empty one, and a row with a null id cannot be an example. A document
+    at exactly one half stays. Without labels all stay, and an empty table gives no rows.
     """
     ratings = grades_from_labels(read_corpus_table(spark, sf_dir, "labels"))
     return QualityModel.fit(docs, ratings).select(docs)
@@ -32,7 +39,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep one row of each group that is linked by five-word shingles at a similarity of 0.8.
 
     It has the group's smallest id, and a null id only if all have. Of repeated rows one stays.
-    Texts that are null or have no words are linked with nothing, and all stay.
+    Texts that are null or have no words are linked with nothing, and all stay. A pair exactly at
+    0.8 is linked, long texts are compared whole, and an empty table gives no rows.
     """
     return drop_near_duplicates(docs, Similarity(words=5, threshold=0.8))
 
@@ -41,7 +49,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Cut out every occurrence of each 200-byte string that occurs twice, and update ``n_chars``.
 
     A document goes if this leaves only white space of it, as it does of long repeated rows.
-    Documents without such a string stay as they are, null and empty ones too.
+    Documents without such a string stay as they are, null and empty ones too. Ids play no part,
+    long texts are searched whole, also against themselves, and an empty table gives no rows.
     """
     return remove_repeats(docs, window=200)
 
@@ -49,7 +58,9 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents into sequences of up to 2048 tokens, each with its ids and their checksum.
 
-    Every row is packed whole and by itself, and a null or empty text as the end mark alone.
+    Every row is packed whole and by itself, also a repeated one or one with a null id. A null or
+    empty text is the end mark alone, and a long one fills as many sequences as it needs. Of the
+    documents' columns only ``doc_id`` is kept. An empty table gives no rows.
     """
     pieces = decompose(docs, training_codec(), END_OF_DOCUMENT, max_length=2048)
     return bucket_sequences(pieces.withColumn("ids_crc32", F.crc32("tokens")))
@@ -63,10 +74,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result for the next to read."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, storing each result for the next to read.
+
+    With an ``output_dir``, each result is kept there under its stage's name, and a stopped run goes
+    on after the last finished stage. Without one, each result is freed once the next is stored.
+    """
+    inputs = [table_path(sf_dir, name) for name in ("documents", "labels")]
+    output = output_dir and OutputFolder.open(spark, output_dir, inputs)
     rows = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
-        earlier, rows = rows, store(stage(spark, rows, sf_dir), name)
+        apply = partial(stage, spark, rows, sf_dir)
+        earlier, rows = rows, output.table(name, apply) if output else store(apply(), name)
         release(earlier)
     return rows
