@@ -9,6 +9,9 @@ No machine can sort a whole corpus, so windows are dealt to shards by their cont
 in one shard, and neighbouring windows mostly share theirs and travel as one piece of text. Text
 whose anchor occurs only once cannot repeat, and is sent nowhere. Hashes only route: what repeats is
 decided on the bytes, by each shard's suffix array.
+
+A passage in very many texts gives many equal pieces. Those repeat whole, so only one of them is
+sorted, for the sake of the other pieces, and no result has to find its way back to them.
 """
 
 from __future__ import annotations
@@ -43,6 +46,8 @@ _SMALLEST_SHARD_BYTES = 256 << 10
 # A shard's symbols: its end, the end of a piece, and the bytes.
 _END, _SEPARATOR, _FIRST_BYTE = range(3)
 _SPANS = "text_id long, start int, end int"
+# The text id of a piece that stands for several equal ones.
+_NO_OWNER = -1
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -149,6 +154,22 @@ def _merged_by_text(ranges: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def _crowded_kinds(pieces: DataFrame) -> DataFrame:
+    """Store the different crowded pieces. A single one lies ``at`` a place in its ``owner``."""
+    return distinct_texts(
+        pieces.where("crowded"),
+        F.min("text_id").alias("owner"),
+        F.min("start").alias("at"),
+        *(F.min(name).alias(name) for name in ("group", "hot", "n_bytes")),
+    )
+
+
+def _copied_ranges(pieces: DataFrame, kinds: DataFrame) -> DataFrame:
+    """The ranges of the crowded pieces that have copies: all but those of the single ones."""
+    ranges = pieces.where("crowded").selectExpr("text_id", "start", "start + n_bytes AS end")
+    return ranges.exceptAll(kinds.where("copies = 1").selectExpr("owner", "at", "at + n_bytes"))
+
+
 @dataclass(frozen=True)
 class _Search:
     """The search for repeated windows among stored ``distinct_texts``."""
@@ -161,7 +182,7 @@ class _Search:
         """The pieces of text that may repeat, each with the ``group`` that it must be sorted with.
 
         A rare anchor joins the group of one stretch that has it, so a passage that a few texts
-        share stays in one piece. A crowded anchor is its own group, and ``hot`` if too large.
+        share stays in one piece. A ``crowded`` anchor is its own group, and ``hot`` if too large.
         """
         anchor = partial(_anchor_texts, window=self.window, gram=gram)
         schema = f"{_SPANS}, anchor long, recurs boolean"
@@ -176,18 +197,18 @@ class _Search:
         hot = F.col("n_bytes") > self.shard_bytes // 2
         crowded = hot | (F.col("n_bytes") > _CROWDED_BYTES)
         group = F.when(crowded, F.col("anchor")).otherwise(F.col("home"))
-        shared = anchors.where(F.col("n") > 1)
-        routes = shared.select("anchor", "n", group.alias("group"), hot.alias("hot"))
-        routes = store(routes, "routes")
+        route = {"group": group, "crowded": crowded, "hot": hot}
+        shared = anchors.where(F.col("n") > 1).withColumns(route)
+        routes = store(shared.select("anchor", "n", *route), "routes")
 
         routed = lookup(runs, {"anchor": routes.drop("n")}, counts={"anchor": routes})
         routed = routed.dropna(subset="group")
-        wanted = _merged_by_text(routed.withColumn("stretch", stretch), "stretch", "group", "hot")
+        wanted = _merged_by_text(routed.withColumn("stretch", stretch), "stretch", *route)
 
         def piece(content: Column, run: Column) -> Column:
             size = run["end"] - run["start"] + (self.window - 1)
             cut = F.substring(content, run["start"] + 1, size).alias("content")
-            fields = (run[name].alias(name) for name in ("start", "group", "hot"))
+            fields = (run[name].alias(name) for name in ("start", *route))
             return F.struct(*fields, size.alias("n_bytes"), cut)
 
         each = let(F.col("content"), lambda text: F.transform("spans", partial(piece, text)))
@@ -203,31 +224,36 @@ class _Search:
         find = partial(_repeats_in_shard, window=self.window, space=self.space)
         return shards.select("text_id", "start", "content").mapInArrow(find, _SPANS)
 
-    def _refine(self, pieces: DataFrame, gram: int) -> DataFrame:
-        """Search hot pieces as a new corpus: copies collapse, and longer anchors part the rest."""
-        texts = distinct_texts(pieces.select("content"))
-        findings = self.spans(texts, (gram + self.window + 1) // 2, last=gram == self.window)
-        release(texts)
-        paired = attach_by_content(pieces, F.col("content"), findings)
-        at = F.col("row.start").alias("at")
-        spans = paired.select("row.text_id", at, F.inline("found.spans"))
-        return spans.selectExpr("text_id", "at + start AS start", "at + end AS end")
+    def _refine(self, kinds: DataFrame, gram: int) -> DataFrame:
+        """Search hot pieces as a new corpus with longer anchors, and place single ones' spans."""
+        findings = self.spans(kinds, (gram + self.window + 1) // 2, last=gram == self.window)
+        spans = findings.where(F.col("copies") == 1).select("owner", "at", F.inline("spans"))
+        return spans.selectExpr("owner AS text_id", "at + start AS start", "at + end AS end")
 
-    def spans(self, texts: DataFrame, gram: int, last: bool = False) -> DataFrame:
-        """The ``digest``, ``copies`` and repeated ``spans`` of each text that has either."""
-        pieces = self._cut_pieces(texts, gram)
+    def _repeats(self, pieces: DataFrame, kinds: DataFrame, gram: int, last: bool) -> DataFrame:
+        """The repeated ranges in ``pieces``, of which ``kinds`` are the different crowded ones."""
         # Once whole windows have been the anchors, only a few pieces can still share one.
         hot = F.lit(False) if last else F.col("hot")
-        sizes = dict(pieces.groupBy(hot).agg(F.sum("n_bytes")).collect())
-        found = self._sort_pieces(pieces.where(~hot), sizes.get(False, 0))
-        if True in sizes:
-            found = found.union(self._refine(pieces.where(hot), gram))
+        owner = F.when(F.col("copies") == 1, F.col("owner")).otherwise(_NO_OWNER)
+        stand_ins = kinds.withColumns({"text_id": owner, "start": F.col("at")})
+        rare = pieces.where(~F.col("crowded")).drop("crowded")
+        dealt = rare.union(stand_ins.select(rare.columns))
+        sizes = dict(dealt.groupBy(hot).agg(F.sum("n_bytes")).collect())
+        found = self._sort_pieces(dealt.where(~hot), sizes.get(False, 0))
+        found = found.where(F.col("text_id") != _NO_OWNER).union(_copied_ranges(pieces, kinds))
+        return found.union(self._refine(kinds.where(hot), gram)) if True in sizes else found
+
+    def spans(self, texts: DataFrame, gram: int, last: bool = False) -> DataFrame:
+        """Each text that has ``copies`` or repeated ``spans``, without its content."""
+        pieces = self._cut_pieces(texts, gram)
+        kinds = _crowded_kinds(pieces)
+        found = self._repeats(pieces, kinds, gram, last)
         size = F.length("content")
         copied = texts.where((F.col("copies") > 1) & (size >= self.window))
         merged = _merged_by_text(found.union(copied.select("text_id", F.lit(0), size)))
         notable = texts.join(merged, "text_id", "left").where("spans IS NOT NULL OR copies > 1")
-        findings = store(notable.select("digest", "copies", "spans"), "repeats")
-        release(pieces)
+        findings = store(notable.drop("text_id", "content"), "repeats")
+        release(pieces, kinds)
         return findings
 
 

@@ -1,5 +1,6 @@
 """Repeated passages are those that counting every window finds."""
 
+import json
 import random
 import re
 from collections import Counter
@@ -11,11 +12,12 @@ from tests.llm.samples import (
     ODD_DOCUMENTS,
     assert_only_adds,
     documents,
+    edited,
     prose,
     sample_rows,
     sha256,
 )
-from tests.support import assert_rows
+from tests.support import assert_rows, measuring
 
 
 def brute_force(rows, window):
@@ -66,6 +68,32 @@ def test_a_passage_in_most_documents_is_split_over_shards(spark, no_broadcasts):
     _assert_spans(spark, [*rows, (0, passage[:90]), (200, passage[70:])], 60, shard_bytes=12_000)
 
 
+def _rows_of_joins_by_digest(event_log):
+    """How many rows each join on a digest gave, by the plans and task metrics in an event log."""
+    events = list(map(json.loads, event_log.read_bytes().splitlines()))
+    nodes = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
+    counters = set()
+    for node in nodes:
+        nodes += node["children"]
+        if "Join" in node["nodeName"] and "digest" in node["simpleString"]:
+            rows = (one for one in node["metrics"] if one["name"] == "number of output rows")
+            counters.update(one["accumulatorId"] for one in rows)
+    totals = Counter()
+    for event in events:
+        if event["Event"] == "SparkListenerTaskEnd":
+            updates = (one for one in event["Task Info"]["Accumulables"] if one["ID"] in counters)
+            totals.update({one["ID"]: int(one["Update"]) for one in updates})
+    return totals.values()
+
+
+def test_hot_near_copies_are_not_joined_piece_by_piece(spark, no_broadcasts, tmp_path):
+    base = prose(1, 150)
+    rows = [(key, edited(base, key % 150, key * 7 % 149)) for key in range(400)]
+    with measuring(spark, tmp_path / "log"):
+        _assert_spans(spark, rows, 60, shard_bytes=40_000)
+    assert max(_rows_of_joins_by_digest(tmp_path / "log" / "events")) <= 2 * len(rows)
+
+
 def test_removal_leaves_whole_characters_and_updates_the_length(spark):
     # In each pair of characters, the bytes next to the passage are equal but the others are not.
     rows = [
