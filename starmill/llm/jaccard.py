@@ -5,18 +5,21 @@
    leave out their most common cells, as far as the pigeonhole argument allows.
 3. The texts with a cell in common, and with it all others that have the same first holder, form a
    *neighbourhood*. Any two similar texts share one.
-4. Neighbourhoods are cut into tiles of bounded size and verified there. A tile gives back only the
-   links that connect it, never all its pairs.
-5. The links are joined into components. Texts outside the main component of a neighbourhood of
-   several tiles are then compared with all of it, so that no link is lost.
+4. Neighbourhoods are screened on bit sketches alone, which breaks them up into *clusters* of near
+   sketches. Pages that merely share a template are in no cluster, and their texts never travel.
+5. Clusters are verified on the texts, which gives the links that connect them, never all pairs.
+
+Steps 4 and 5 both work in tiles of bounded size. A group too large for one is first connected in
+overlapping tiles. Only texts outside its main component are then compared with all of it, so near
+copies take linear work and no link is lost.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -25,7 +28,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from starmill.llm.batches import binary_array, flat_bytes, python_values, use_small_batches
+from starmill.llm.batches import (
+    binary_array,
+    flat_bytes,
+    map_batches,
+    python_values,
+    use_small_batches,
+)
 from starmill.llm.components import connected_components
 from starmill.llm.corpus import (
     attach_by_content,
@@ -34,9 +43,10 @@ from starmill.llm.corpus import (
     text_bytes,
     unpack,
     whole_text,
+    with_fields,
 )
 from starmill.llm.hashing import run_starts
-from starmill.llm.parity import Similarity, Sketcher
+from starmill.llm.parity import Similarity, Sketcher, bit_sketch
 from starmill.operators.joins import lookup
 from starmill.session import shuffle_partitions
 from starmill.storage.scratch import release
@@ -46,8 +56,10 @@ TILE_SHINGLES = 250_000
 _LEAST_WEIGHT = 500
 # Tiles this much smaller are enough to connect a group of near copies, and spread it more evenly.
 _FINER_AT_FIRST = 8
+# A tile holds this many times more sketches than it would texts.
+_SKETCHES_PER_TEXT = 16
 _KEYS_PER_BIN = 1 << 19
-_LINKS_PER_BATCH = 10_000
+_ROWS_PER_BATCH = 10_000
 _SKETCHES = pa.schema(
     {
         "sketch_id": pa.int64(),
@@ -145,40 +157,93 @@ def _neighbourhoods(sketches: DataFrame) -> DataFrame:
     return stored
 
 
-def _link_tiles(batches: Iterator[pa.RecordBatch], sketcher: Sketcher) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*map(python_values, batch.columns)))
-    links = set()
-    for _, tile in groupby(rows, itemgetter(0)):
-        _, probes, labels, contents = zip(*tile)
-        merged = sketcher.link(contents, np.array(labels), sum(probes))
-        links.update(link for link in zip(labels, merged) if link[0] != link[1])
-        if len(links) >= _LINKS_PER_BATCH:
-            yield pa.record_batch(list(zip(*links)), ["node", "root"])
-            links = set()
-    if links:
-        yield pa.record_batch(list(zip(*links)), ["node", "root"])
+def _candidates(texts: DataFrame, members: DataFrame, sketcher: Sketcher) -> DataFrame:
+    """Store the ``content``, ``n_shingles`` and sketch of ``bits`` of each text in ``members``."""
 
+    def sketch_bits(contents: pa.Array) -> pa.Array:
+        hashes = map(sketcher.shingle_hashes, python_values(contents))
+        found = [(len(one), bit_sketch(one).tobytes()) for one in hashes]
+        return pa.array(found, pa.struct({"n_shingles": pa.int64(), "bits": pa.binary()}))
 
-def _verify(seats: DataFrame, texts: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """Links between the labels of similar texts, from rows of ``tile``, ``probe`` and ``label``."""
-    tiles = (
+    # A task's share of the ids is far smaller than its share of the texts, which then need no sort.
+    wanted = members.select("text_id").distinct().hint("shuffle_hash")
+    chosen = texts.select("text_id", "content").join(wanted, "text_id")
+    sketch = map_batches(F.col("content"), sketch_bits, "n_shingles long, bits binary")
+    return store(with_fields(chosen, sketch), "candidates")
+
+
+def _map_tiles(
+    seats: DataFrame, texts: DataFrame, work: Callable[..., Iterable[tuple]], *names: str
+) -> DataFrame:
+    """Give ``work`` each tile's labels, number of probes and columns of ``texts``, probes first."""
+
+    def in_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*map(python_values, batch.columns)))
+        tiles = (zip(*tile) for _, tile in groupby(rows, itemgetter(0)))
+        found = (
+            row
+            for _, probes, labels, *columns in tiles
+            for row in work(np.array(labels), sum(probes), *columns)
+        )
+        while some := list(islice(found, _ROWS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some)), list(names))
+
+    return (
         seats.join(texts, "text_id")
-        .select("tile", "probe", "label", "content")
+        .select("tile", "probe", "label", *texts.columns)
         .repartition(shuffle_partitions(seats.sparkSession), "tile")
         .sortWithinPartitions("tile", F.desc("probe"), "label")
+        .mapInArrow(in_tiles, ", ".join(f"{name} long" for name in names))
     )
-    return tiles.mapInArrow(partial(_link_tiles, sketcher=sketcher), "node long, root long")
+
+
+def _screen(seats: DataFrame, texts: DataFrame, sketcher: Sketcher) -> DataFrame:
+    """Store the clusters in the tiles of ``seats``, in the form of ``_neighbourhoods``."""
+
+    def cluster(
+        labels: np.ndarray, n_probes: int, ids: Sequence, sizes: Sequence, bits: Sequence
+    ) -> Iterator[tuple]:
+        sketches = [np.frombuffer(one, np.uint64) for one in bits]
+        for members in sketcher.clusters(sketches, np.array(sizes), labels, n_probes):
+            first = min(ids[one] for one in members)
+            yield from ((first, ids[one], max(sizes[one], _LEAST_WEIGHT)) for one in members)
+
+    sketches = texts.select("text_id", "n_shingles", "bits")
+    clusters = _map_tiles(seats, sketches, cluster, "hood", "text_id", "weight")
+    return store(clusters.distinct(), "clusters")
+
+
+def _verify(seats: DataFrame, texts: DataFrame, sketcher: Sketcher) -> DataFrame:
+    """The components that the similar texts in the tiles of ``seats`` make of their labels."""
+
+    def link(labels: np.ndarray, n_probes: int, _: Sequence, contents: Sequence) -> set[tuple]:
+        merged = sketcher.link(contents, labels, n_probes)
+        return {pair for pair in zip(labels, merged) if pair[0] != pair[1]}
+
+    links = _map_tiles(seats, texts.select("text_id", "content"), link, "node", "root")
+    return connected_components(links)
 
 
 def _part(n_parts: Column | str, *salt: Column | str) -> Column:
     return F.pmod(F.xxhash64("text_id", "hood", *salt), n_parts)
 
 
-def _first_seats(members: DataFrame) -> DataFrame:
+def _with_tile_counts(hoods: DataFrame, tile_shingles: int) -> DataFrame:
+    """Replace stored ``hoods`` by those of several members, with the ``n_tiles`` of each."""
+    sizes = hoods.groupBy("hood").agg(
+        F.count("*").alias("n"), F.ceil(F.sum("weight") / tile_shingles).alias("n_tiles")
+    )
+    sized = lookup(hoods, {"hood": sizes}, {"hood": sizes})
+    members = store(sized.where(F.col("n") > 1).drop("n"), "members")
+    release(hoods)
+    return members
+
+
+def _first_seats(members: DataFrame, finer: int) -> DataFrame:
     """A small neighbourhood is one tile. A large one is cut up twice, so that its tiles overlap."""
     is_large = F.col("n_tiles") > 1
     cuts = F.when(is_large, F.lit([1, 2])).otherwise(F.lit([1]))
-    n_parts = F.when(is_large, _FINER_AT_FIRST * F.col("n_tiles")).otherwise(1)
+    n_parts = F.when(is_large, finer * F.col("n_tiles")).otherwise(1)
     return members.withColumn("cut", F.explode(cuts)).select(
         "text_id",
         F.xxhash64("hood", "cut", _part(n_parts, "cut")).alias("tile"),
@@ -214,29 +279,41 @@ def _outsider_seats(labelled: DataFrame, tile_shingles: int) -> DataFrame:
     return divided.select("text_id", "label", F.inline(all_seats))
 
 
+def _connect(
+    members: DataFrame, tile_shingles: int, finer: int, resolve: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The components within each ``hood``; ``resolve`` finds those within tiles of seats."""
+    components = resolve(_first_seats(members, finer))
+    in_large = members.where(F.col("n_tiles") > 1)
+    if not in_large.isEmpty():
+        labelled = store(_with_label(in_large, components), "members")
+        seats = store(_outsider_seats(labelled, tile_shingles), "seats")
+        if not seats.isEmpty():
+            missed = resolve(seats)
+            if not missed.isEmpty():
+                earlier, components = components, connected_components(components.union(missed))
+                release(earlier)
+            release(missed)
+        release(labelled, seats)
+    release(members)
+    return components
+
+
 def _components(
     texts: DataFrame, sketches: DataFrame, sketcher: Sketcher, tile_shingles: int
 ) -> DataFrame:
-    hoods = _neighbourhoods(sketches)
-    sizes = hoods.groupBy("hood").agg(
-        F.count("*").alias("n"), F.ceil(F.sum("weight") / tile_shingles).alias("n_tiles")
-    )
-    sized = lookup(hoods, {"hood": sizes}, {"hood": sizes})
-    members = store(sized.where(F.col("n") > 1).drop("n"), "members")
-    # A task's share of the ids is far smaller than its share of the texts, which then need no sort.
-    wanted = members.select("text_id").distinct().hint("shuffle_hash")
-    candidates = store(texts.select("text_id", "content").join(wanted, "text_id"), "candidates")
-    components = connected_components(_verify(_first_seats(members), candidates, sketcher))
-
-    in_large = store(_with_label(members.where(F.col("n_tiles") > 1), components), "members")
-    if not in_large.isEmpty():
-        seats = _outsider_seats(in_large, tile_shingles)
-        missed = store(_verify(seats, candidates, sketcher), "links")
-        if not missed.isEmpty():
-            earlier, components = components, connected_components(components.union(missed))
-            release(earlier)
-        release(missed)
-    release(hoods, members, candidates, in_large)
+    screened_shingles = _SKETCHES_PER_TEXT * tile_shingles
+    members = _with_tile_counts(_neighbourhoods(sketches), screened_shingles)
+    candidates = _candidates(texts, members, sketcher)
+    verify = partial(_verify, texts=candidates, sketcher=sketcher)
+
+    def screen_and_verify(seats: DataFrame) -> DataFrame:
+        clusters = _with_tile_counts(_screen(seats, candidates, sketcher), tile_shingles)
+        return _connect(clusters, tile_shingles, _FINER_AT_FIRST, verify)
+
+    finer = _SKETCHES_PER_TEXT * _FINER_AT_FIRST
+    components = _connect(members, screened_shingles, finer, screen_and_verify)
+    release(candidates)
     return components
 
 

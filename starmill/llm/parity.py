@@ -13,14 +13,14 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cache
 
 import numpy as np
 
-from starmill.llm.hashing import run_starts, scramble, window_hashes, word_hashes
+from starmill.llm.hashing import run_starts, scramble, stretches, window_hashes, word_hashes
 
 # Each size band ends at least this many times higher than the one before it.
 _BAND_RATIO = Fraction(3, 2)
@@ -28,6 +28,8 @@ _BAND_RATIO = Fraction(3, 2)
 _CELLS_PER_DIFFERENCE = 1.25
 _SPARE_CELLS = 4
 _BITS_PER_SHINGLE = 4
+# Two texts are compared in as many passes as they have times this many bytes.
+_BYTES_PER_PASS = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -58,16 +60,31 @@ class Sketcher:
         while self._band_ends[-1] * threshold < 2**31:
             self._band_ends.append(math.ceil(self._band_ends[-1] * max(_BAND_RATIO, 1 / threshold)))
 
+    def _hashes_in_order(self, content: bytes) -> np.ndarray:
+        words = np.concatenate([word_hashes(part.lower().split()) for part in stretches(content)])
+        return window_hashes(words, min(self._words, len(words)))
+
     def shingle_hashes(self, content: bytes) -> np.ndarray:
         """The different 64-bit hashes of a text's shingles, in ascending order."""
-        words = word_hashes(content.lower().split())
-        hashes = np.sort(window_hashes(words, min(self._words, len(words))))
+        hashes = np.sort(self._hashes_in_order(content))
         return hashes[run_starts(hashes)]
 
     def _shingles(self, content: bytes) -> set[tuple[bytes, ...]]:
         words = content.lower().split()
         return set(zip(*(words[shift:] for shift in range(min(self._words, len(words))))))
 
+    def _shingles_by_pass(self, content: bytes, n_passes: int) -> Iterator[set[bytes]]:
+        """The shingles of a long text, dealt by their hashes into sets that fit in memory."""
+        passes = (self._hashes_in_order(content) % n_passes).astype(np.uint16)
+        plain = b"".join(b" ".join([*part.lower().split(), b""]) for part in stretches(content))
+        gaps = np.flatnonzero(np.frombuffer(plain, np.uint8) == ord(" ")).astype(np.uint32)
+        gaps = np.insert(gaps + 1, 0, 0)
+        starts, ends = gaps[: len(passes)], gaps[-len(passes) :]
+        for number in range(n_passes):
+            chosen = np.flatnonzero(passes == number)
+            places = zip(starts[chosen].tolist(), ends[chosen].tolist())
+            yield {plain[start:end] for start, end in places}
+
     def _max_difference(self, total_size: int | np.ndarray) -> int | np.ndarray:
         """Two sets are similar just if their symmetric difference is no larger than this."""
         return total_size * (self._whole - self._common) // (self._whole + self._common)
@@ -92,30 +109,70 @@ class Sketcher:
             # A cell's hashes agree in their leading bits, which XOR would often leave at zero.
             yield scramble(keys + np.uint64(band_end)).view(np.int64), shared
 
+    def _close_to(
+        self, member: int, others: np.ndarray, bits: np.ndarray, sizes: np.ndarray
+    ) -> np.ndarray:
+        """Whether each of the ``others`` has a sketch near enough to a member's to be similar."""
+        distances = np.bitwise_count(bits[others] ^ bits[member]).sum(axis=1)
+        share = (self._whole - self._common) / (self._whole + self._common)
+        # The margin covers rounding, so that a pair exactly at the threshold is never ruled out.
+        return distances <= (sizes[others] + sizes[member]) * share + 1e-3
+
+    def clusters(
+        self, sketches: Sequence[np.ndarray], sizes: np.ndarray, labels: np.ndarray, n_probes: int
+    ) -> Iterator[list[int]]:
+        """The groups that near sketches connect, in which all of ``link``'s pairs must lie.
+
+        A sketch that is in a group is not looked at again, so near copies take linear time.
+        """
+        bits, waiting = fold_sketches(sketches), np.arange(len(sketches))
+        while len(waiting) and waiting[0] < n_probes:
+            cluster, waiting = [waiting[0]], waiting[1:]
+            for member in cluster:
+                reach = len(waiting) if member < n_probes else waiting.searchsorted(n_probes)
+                places = np.flatnonzero(labels[waiting[:reach]] != labels[member])
+                close = places[self._close_to(member, waiting[places], bits, sizes)]
+                if len(close):
+                    cluster.extend(waiting[close])
+                    waiting = np.delete(waiting, close)
+                if not len(waiting):
+                    break
+            if len(cluster) > 1:
+                yield cluster
+
     def link(self, contents: Sequence[bytes], labels: np.ndarray, n_probes: int) -> np.ndarray:
         """Compare the first ``n_probes`` texts with all later ones, and merge similar ones' labels.
 
         A merged group takes its smallest label. Texts that already have one label are not compared,
         so a group of near copies costs about one exact comparison for each member.
         """
-        hashes = [self.shingle_hashes(content) for content in contents]
-        sizes = np.array([len(one) for one in hashes], object)
-        n_bits = 64 * math.ceil(_BITS_PER_SHINGLE * sizes.max() / 64)
-        sketches = np.array([bit_sketch(one, n_bits) for one in hashes])
+        measured = ((len(one), bit_sketch(one)) for one in map(self.shingle_hashes, contents))
+        sizes, sketches = zip(*measured)
+        sizes, bits = np.array(sizes), fold_sketches(sketches)
         shingles = cache(lambda member: self._shingles(contents[member]))
+
+        def are_similar(*pair: int) -> bool:
+            n_passes = math.ceil(sum(len(contents[one]) for one in pair) / _BYTES_PER_PASS)
+            if n_passes == 1:
+                return self._reach_threshold([map(shingles, pair)])
+            parts = (self._shingles_by_pass(contents[one], n_passes) for one in pair)
+            return self._reach_threshold(zip(*parts))
+
         labels = labels.copy()
         for probe in range(n_probes):
             others = probe + np.flatnonzero(labels[probe:] != labels[probe])
-            distances = np.bitwise_count(sketches[others] ^ sketches[probe]).sum(axis=1)
-            for other in others[distances <= self._max_difference(sizes[others] + sizes[probe])]:
+            for other in others[self._close_to(probe, others, bits, sizes)]:
                 low, high = sorted((labels[probe], labels[other]))
-                if low != high and self._are_similar(shingles(probe), shingles(other)):
+                if low != high and are_similar(probe, other):
                     labels[labels == high] = low
         return labels
 
-    def _are_similar(self, left: set, right: set) -> bool:
-        common = len(left & right)
-        return common * self._whole >= self._common * (len(left) + len(right) - common)
+    def _reach_threshold(self, parts: Iterable[Iterable[set]]) -> bool:
+        """Whether two sets are similar, given as pairs of corresponding parts."""
+        common = total = 0
+        for left, right in parts:
+            common, total = common + len(left & right), total + len(left) + len(right)
+        return common * self._whole >= self._common * (total - common)
 
 
 def _cells(hashes: np.ndarray, n_cells: int) -> np.ndarray:
@@ -123,7 +180,18 @@ def _cells(hashes: np.ndarray, n_cells: int) -> np.ndarray:
     return hashes // np.uint64(2**64 // n_cells + 1)
 
 
-def bit_sketch(hashes: np.ndarray, n_bits: int) -> np.ndarray:
-    """The parity of the number of shingles in each of ``n_bits`` cells, as 64-bit words."""
-    counts = np.bincount(_cells(hashes, n_bits).astype(np.intp), minlength=n_bits)
-    return np.packbits(counts.astype(np.uint8) & 1).view(np.uint64)
+def bit_sketch(hashes: np.ndarray, n_bits: int | None = None) -> np.ndarray:
+    """The parity of the number of shingles in each of ``n_bits`` cells, as 64-bit words.
+
+    By default ``n_bits`` is a power of two with a few bits for each shingle.
+    """
+    n_bits = n_bits or max(64, 1 << (_BITS_PER_SHINGLE * len(hashes) - 1).bit_length())
+    words = np.zeros(n_bits // 64, np.uint64)
+    np.bitwise_xor.at(words, (hashes >> 6) % len(words), np.uint64(1) << (hashes & 63))
+    return words
+
+
+def fold_sketches(sketches: Sequence[np.ndarray]) -> np.ndarray:
+    """Bit sketches as the rows of a matrix, each XOR-folded to the length of the shortest."""
+    width = min(map(len, sketches))
+    return np.array([np.bitwise_xor.reduce(one.reshape(-1, width)) for one in sketches])

@@ -12,8 +12,8 @@ from starmill.llm import jobs, jobs_sql
 from starmill.llm.components import connected_components
 from starmill.llm.jaccard import drop_near_duplicates, near_duplicate_groups
 from starmill.llm.parity import Similarity, Sketcher, bit_sketch
-from tests.llm.samples import ODD_DOCUMENTS, assert_only_adds, documents, edited, prose
-from tests.support import assert_matches_sql, assert_rows, frame
+from tests.llm.samples import ODD_DOCUMENTS, assert_only_adds, documents, edited, prose, sample_rows
+from tests.support import assert_matches_sql, assert_rows, frame, measuring
 
 
 def _shingles(text, n):
@@ -79,6 +79,38 @@ def test_large_groups_in_small_tiles_lose_no_link(spark, no_broadcasts):
     _assert_groups(spark, list(enumerate(texts)), Similarity(5, 0.8), tile_shingles=10_000)
 
 
+def _templated_pages(count):
+    """Pages of one template with 20 slots of four values each, so most pairs are half alike."""
+    rng = random.Random(count)
+    return [
+        " ".join(f"w{place}x{rng.randrange(4) * (place % 10 == 5)}" for place in range(203))
+        for _ in range(count)
+    ]
+
+
+@pytest.mark.parametrize("tile_shingles", [2_000, 250_000])
+def test_pairs_at_the_threshold_are_found_among_templated_pages(spark, tile_shingles):
+    pages = _templated_pages(400)
+    # 170 shingles of 200 are exactly 85 percent, and 169 fall short.
+    pages += [" ".join(page.split()[30 + key % 2 :]) for key, page in enumerate(pages[:40])]
+    _assert_groups(spark, list(enumerate(pages)), Similarity(4, 0.85), tile_shingles=tile_shingles)
+
+
+def test_shuffles_grow_in_proportion_to_templated_pages(spark, no_broadcasts, tmp_path):
+    shuffled = []
+    for count in (1000, 2000):
+        docs = documents(spark, enumerate(_templated_pages(count)))
+        with measuring(spark, tmp_path / str(count)) as work:
+            near_duplicate_groups(docs, Similarity(4, 0.85)).drop("text").collect()
+        shuffled.append(work["shuffled_bytes"])
+    assert shuffled[1] <= 2.5 * shuffled[0]
+
+
+def test_the_job_against_all_pairs(spark, sample_dir):
+    expected = brute_force(sample_rows(sample_dir), Similarity(4, 0.85))
+    assert_rows(jobs.jaccard_components(spark, sample_dir), expected)
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 100), prose(2, 100)
     stay = [(3, edited(text, 50)), (3, other), (None, prose(3, 9)), (8, None), (8, None), (9, " ")]
