@@ -3,7 +3,8 @@
 Documents are a DataFrame with an integer ``doc_id`` and a string ``text``. Unless an operator says
 otherwise, these rules hold:
 
-- A null text is an empty one, and every text is processed whole, however long it is.
+- A null text is an empty one, and every text is processed whole. It must fit in a task's memory
+  many times over.
 - Each row is a document of its own, even if it repeats another or its ``doc_id`` is null.
 - Other columns pass through unchanged, except that a result column replaces one of its name.
 - An empty table gives an empty result that has the usual columns.

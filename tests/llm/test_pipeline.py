@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from starmill.storage.scratch import materialize
 from tests.llm.samples import ODD_DOCUMENTS, documents, edited, prose, with_clashes
-from tests.support import frame
+from tests.support import Stop, files_in, frame, stopping_at
 
 LABELS = "doc_id bigint, quality int, toxic int"
 
@@ -53,3 +53,35 @@ def test_stages_keep_the_columns_that_they_are_given(spark, tmp_path, rows):
         counts.append(docs.count())
     assert counts == ([29, 23, 20] if rows else [0, 0, 0])
     assert pack(spark, docs, data_dir).where("start = 0").count() == counts[-1]
+
+
+def test_a_stopped_run_goes_on_after_its_finished_stages(spark, tmp_path, monkeypatch):
+    rows = [(1, prose(1, 80)), (2, prose(1, 80)), (3, prose(3, 80))]
+    data_dir, output = _data_dir(spark, tmp_path, documents(spark, rows), []), tmp_path / "output"
+    with stopping_at(monkeypatch, "suffix_array_dedup"), pytest.raises(Stop):
+        corpus_pipeline.run(spark, data_dir, str(output))
+    finished = files_in(output)
+
+    def never_again(*_):
+        pytest.fail("a finished stage ran again")
+
+    stages = corpus_pipeline.STAGES
+    rest = [(name, never_again) for name, _ in stages[:2]] + stages[2:]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", rest)
+    pieces = corpus_pipeline.run(spark, data_dir, str(output))
+    assert {piece.doc_id for piece in pieces.collect()} == {1, 3}
+    assert finished.items() <= files_in(output).items()
+
+
+def test_the_quality_stage_judges_odd_rows_by_their_texts(spark, tmp_path):
+    clean = [(key, prose(key, 80)) for key in range(100, 140)]
+    # Junk made up for the test.
+    junk = [(key, prose(key, 80).upper().replace(" ", "!! ")) for key in range(200, 240)]
+    labels = [(key, int(key < 200), 0) for key, _ in clean + junk] + [(None, 0, 0), (40, None, 0)]
+    docs = documents(spark, [*ODD_DOCUMENTS, *clean, *junk, (None, junk[0][1]), junk[1]])
+    data_dir = _data_dir(spark, tmp_path, docs, labels)
+    kept = corpus_pipeline.filter_by_quality(spark, with_clashes(docs, "keep"), data_dir)
+    texts = [row.text for row in kept.collect()]
+    assert {text for _, text in clean} <= set(texts) and not {text for _, text in junk} & set(texts)
+    assert texts.count(prose(4, 80)) == 4 and prose(2, 60_000) in texts
+    assert texts.count(None) == 2 * texts.count("")
