@@ -11,7 +11,7 @@ from starmill.models import evaluation, tuning
 from starmill.models.effects import ALL_EFFECTS, ITEM, fit_effects
 from starmill.models.recommend import compare_recommenders
 from starmill.operators.split import Split
-from starmill.plans import effects, explore, feed
+from starmill.plans import effects, explore, feed, splits
 from starmill.plans import tuning as tuning_jobs
 from starmill.plans.evaluation import yearly_backtest_rmse
 from tests import odd_data
@@ -149,6 +149,32 @@ def test_merging_the_feed(spark, data_dir):
     assert_rows(feed.upsert_latest_ratings(spark, data_dir), latest)
 
 
+def test_scoring_the_feed_with_four_effects(spark, data_dir):
+    expected = [
+        (7, 1, 1, 1.0, 0.5, 0.25, 0.25, 5.0, 5.0),
+        (8, 1, 2, -2.0, 0.5, -0.5, 0.25, 1.25, 1.25),
+        (9, 3, 3, None, None, None, None, None, 3.0),
+    ]
+    assert_rows(effects.score_feed_with_four_effects(spark, data_dir), expected)
+
+
+def test_the_overview_of_a_split(spark):
+    unlisted = (2, 9, 3.0, SUNDAY)
+    split = Split(frame(spark, [*TRAIN, unlisted], "ratings"), frame(spark, VALIDATION, "ratings"))
+    overview = splits.describe_sides(split, frame(spark, MOVIES, "movies"))
+    nulls_and_values = {
+        "user_id": (0, 2),
+        "item_id": (0, 3),
+        "rating": (0, 3),
+        "ts": (0, 2),
+        "title": (1, 2),
+        "genres": (1, 2),
+    }
+    expected = [("train", name, 4, *counts) for name, counts in nulls_and_values.items()]
+    expected += [("validation", name, 1, 0, 1) for name in nulls_and_values]
+    assert_rows(overview.drop("column_no", "data_type"), expected)
+
+
 def test_judging_recommendations(spark):
     train = [(1, 1, 3), (2, 2, 1), (3, 2, 1), (3, 2, 1), (2, 3, 5), (3, 3, 4), (3, 4, 5)]
     # User 1 likes film 3, and film 1 does not count as they have rated it before.
