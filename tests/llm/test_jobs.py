@@ -20,7 +20,7 @@ JOBS = cli.jobs([jobs])
 @pytest.fixture(scope="module")
 def empty_dir(spark, sample_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty-corpus")
-    for name in ("documents", "labels", "embeddings"):
+    for name in ("documents", "labels", "embeddings", "pages", "conversations"):
         nothing = spark.read.parquet(f"{sample_dir}/{name}.parquet").limit(0)
         nothing.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
