@@ -35,6 +35,10 @@ def write_bucketed(rows: DataFrame, path: str, keys: Sequence[str], n_buckets: i
     with _passing_name(spark) as name:
         writer = rows.write.format("parquet").bucketBy(n_buckets, list(keys))
         writer.saveAsTable(name, path=folders.qualified(spark, path))
+    if not any(name.endswith(".parquet") for name in folders.list_names(spark, path)):
+        # No rows give no files, so an empty one is put in the first bucket to hold the schema.
+        rows.limit(0).write.parquet(path, mode="append")
+        folders.change_suffixes(spark, path, ".parquet", "_00000.parquet")
     folders.touch(spark, f"{path}/{_MARKER}{n_buckets}-{'-'.join(keys)}")
 
 
