@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starmill.kernels.files import open_file
-from starmill.llm.batches import use_small_batches
+from starmill.llm.batches import python_values, use_small_batches
 from starmill.llm.corpus import digest, store, text_bytes
 from starmill.llm.warc_records import RECORD_SCHEMA, compressed_record, parse_records
 from starmill.operators.joins import lookup
@@ -42,8 +42,10 @@ _BATCH_BYTES = 2 << 20
 _BYTES_PER_HEADER = 500
 
 
-def _record_id(page_key: bytes, kind: int) -> str:
-    return f"<{uuid.UUID(bytes=page_key[:15] + bytes([kind]), version=4).urn}>"
+def _record_ids(page_key: bytes) -> list[str]:
+    """The ids of a page's records by kind: UUIDs that differ in their last byte."""
+    stem = uuid.UUID(bytes=page_key[:16], version=4).urn[:-2]
+    return [f"<{stem}{kind:02x}>" for kind in (_RESPONSE, _REQUEST, _METADATA)]
 
 
 def _address(url: str | None) -> str:
@@ -56,11 +58,11 @@ def _instant(seconds: int) -> str:
 
 def _transaction(page: dict, original: dict | None, digest: bytes, payload: bytes) -> bytes:
     """The three records of a page. It revisits ``original`` unless it is that page itself."""
-    address = _address(page["url"])
+    address, ids = _address(page["url"]), _record_ids(page["key"])
     common = {"WARC-Date": _instant(page["seconds"]), "WARC-Target-URI": address}
 
     def record(kind: int, name: str, content_type: str, block: bytes, more: dict) -> bytes:
-        identity = {"WARC-Type": name, "WARC-Record-ID": _record_id(page["key"], kind)}
+        identity = {"WARC-Type": name, "WARC-Record-ID": ids[kind]}
         return compressed_record(identity | common | more | {"Content-Type": content_type}, block)
 
     name, fields = "response", {"WARC-Payload-Digest": f"sha256:{digest.hex()}"}
@@ -70,13 +72,13 @@ def _transaction(page: dict, original: dict | None, digest: bytes, payload: byte
         name, payload = "revisit", b""
         fields |= {
             "WARC-Profile": _REVISIT_PROFILE,
-            "WARC-Refers-To": _record_id(original["key"], _RESPONSE),
+            "WARC-Refers-To": _record_ids(original["key"])[_RESPONSE],
             "WARC-Refers-To-Target-URI": _address(original["url"]),
             "WARC-Refers-To-Date": _instant(original["seconds"]),
         }
     request = _ADDRESS.match(address).expand("GET /\\g<path> HTTP/1.1\r\nHost: \\g<host>\r\n\r\n")
     notes = "" if page["page_id"] is None else f"{PAGE_ID_FIELD}: {page['page_id']}\r\n"
-    link = {"WARC-Concurrent-To": _record_id(page["key"], _RESPONSE)}
+    link = {"WARC-Concurrent-To": ids[_RESPONSE]}
     return (
         record(_REQUEST, "request", "application/http;msgtype=request", request.encode(), link)
         + record(_RESPONSE, name, "application/http;msgtype=response", head + payload, fields)
@@ -84,9 +86,19 @@ def _transaction(page: dict, original: dict | None, digest: bytes, payload: byte
     )
 
 
+def _pages(structs: pa.StructArray) -> Iterator[dict | None]:
+    """Pages as dictionaries, converted field by field, which is far quicker than row by row."""
+    names = [field.name for field in structs.type]
+    rows = zip(*(field.to_pylist() for field in structs.drop_null().flatten()))
+    for present in python_values(structs.is_valid()):
+        yield dict(zip(names, next(rows))) if present else None
+
+
 def _serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [_transaction(**row).removesuffix(_SEPARATOR) for row in batch.to_pylist()]
+        pages = (_pages(batch[name]) for name in ("page", "original"))
+        contents = (python_values(batch[name]) for name in ("digest", "payload"))
+        rows = [one.removesuffix(_SEPARATOR) for one in map(_transaction, *pages, *contents)]
         yield pa.record_batch([pa.array(rows, pa.binary())], ["members"])
 
 

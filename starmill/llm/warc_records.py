@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gzip
 import io
 import re
 import zlib
@@ -36,8 +35,11 @@ _COLUMNS = {
     "refers_to": "warc-refers-to",
 }
 _GZIP_MAGIC = b"\x1f\x8b"
-_GZIP_FORMAT = 31
+# Added to the bits of zlib's window, this selects the gzip format.
+_GZIP_FORMAT = 16
 _CHUNK_BYTES = 1 << 20
+# What follows a member is copied once more, so compressed bytes are taken in small pieces.
+_PIECE_BYTES = 1 << 13
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n|\Z")
 
@@ -46,7 +48,41 @@ def compressed_record(fields: Mapping[str, str], block: bytes) -> bytes:
     """A record as a gzip member of its own, so that a reader can start at any record."""
     lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items())
     head = f"WARC/1.1\r\n{lines}Content-Length: {len(block)}\r\n\r\n".encode()
-    return zlib.compress(b"".join((head, block, b"\r\n\r\n")), wbits=_GZIP_FORMAT)
+    record = b"".join((head, block, b"\r\n\r\n"))
+    # Setting up zlib's full tables would take longer than compressing a short record.
+    bits = min((len(record) + 512).bit_length(), zlib.MAX_WBITS)
+    member = zlib.compressobj(wbits=_GZIP_FORMAT + bits, memLevel=bits - 7)
+    return member.compress(record) + member.flush()
+
+
+class _Inflated(io.RawIOBase):
+    """The contents of a file of gzip members. The ``gzip`` module is slow on many small ones."""
+
+    def __init__(self, file: IO[bytes]) -> None:
+        self._file, self._unread, self._member = file, b"", None
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = b""
+        while not data:
+            piece, self._unread = self._unread or self._file.read(_PIECE_BYTES), b""
+            if self._member is None:
+                if not piece:
+                    break
+                if not (piece := piece.lstrip(b"\0")):
+                    continue
+                self._member = zlib.decompressobj(_GZIP_FORMAT + zlib.MAX_WBITS)
+            data = self._member.decompress(piece, len(buffer))
+            if self._member.eof:
+                self._unread, self._member = self._member.unused_data, None
+            elif data or piece:
+                self._unread = self._member.unconsumed_tail
+            else:
+                raise EOFError("the file ends inside a gzip member")
+        buffer[: len(data)] = data
+        return len(data)
 
 
 def _read_fields(stream: IO[bytes]) -> dict[str, str]:
@@ -98,7 +134,7 @@ def parse_records(file: IO[bytes]) -> Iterator[dict]:
     is_gzip = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
     file.seek(0)
     stream = io.BufferedReader(file, _CHUNK_BYTES)
-    stream = gzip.GzipFile(fileobj=stream) if is_gzip else stream
+    stream = io.BufferedReader(_Inflated(stream)) if is_gzip else stream
     is_lost = False
     try:
         while line := stream.readline(_CHUNK_BYTES):
@@ -109,5 +145,5 @@ def parse_records(file: IO[bytes]) -> Iterator[dict]:
             elif line.strip() and not is_lost:
                 is_lost = True
                 yield {"error": "there are bytes outside any record"}
-    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
+    except (EOFError, zlib.error) as error:
         yield {"error": str(error)}
