@@ -70,8 +70,8 @@ def test_notices_in_any_layout(sentences, licences):
 NON_COMMERCIAL = "LicenseRef-Non-Commercial"
 # The added terms, the package name and the shortened licence bodies are made up for the test.
 APACHE = (
-    "Apache License\nVersion 2.0, January 2004\n\nLicensor grants a license. {} You answer for claims"
-    " made by reason of your accepting any such warranty or additional liability."
+    "Apache License\nVersion 2.0, January 2004\n\nLicensor grants a license. {} You answer"
+    " for claims made by reason of your accepting any such warranty or additional liability."
 )
 TRICKY = [
     (

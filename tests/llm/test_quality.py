@@ -79,7 +79,7 @@ def test_held_out_accuracy_on_the_sample_labels(spark, larger_dir):
     scored = QualityModel.fit(docs, ratings.where("doc_id % 4 > 0")).score(docs)
     held_out = scored.join(ratings.where("doc_id % 4 = 0"), "doc_id").toPandas().groupby("grade")
     kept = held_out["keep"].mean()
-    assert kept[JUNK] <= 0.1 and kept[TOXIC] <= 0.6 and kept[CLEAN] >= 0.97
+    assert kept[JUNK] <= 0.1 and kept[TOXIC] <= 0.25 and kept[CLEAN] >= 0.97
     assert held_out["expected_grade"].mean().is_monotonic_increasing
 
 
