@@ -7,12 +7,13 @@ larger one is shuffled, and the rows of hot keys are salted over several tasks.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from starmill.session import has_small_partitions, is_small, is_tiny, shuffle_partitions
 from starmill.storage.scratch import materialize
@@ -42,6 +43,18 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def _id_columns(schema: StructType, prefix: str = "") -> Iterator[str]:
+    """The integer columns whose names end in ``_id``, also those inside structs."""
+    names = [name.lower() for name in schema.names]
+    for field in schema:
+        if not re.fullmatch(r"\w+", field.name) or names.count(field.name.lower()) > 1:
+            continue
+        if isinstance(field.dataType, StructType):
+            yield from _id_columns(field.dataType, f"{prefix}{field.name}.")
+        elif isinstance(field.dataType, IntegralType) and field.name.endswith("_id"):
+            yield prefix + field.name
+
+
 @dataclass(frozen=True)
 class Salting:
     """How to spread the hot keys of some rows over tasks; ``hot`` is None if there are none."""
@@ -80,12 +93,14 @@ class Salting:
         """Give each row one of its key's salts.
 
         The salt is a hash of the row and of its input partition, which parts even exact copies.
-        Unlike a random number, it is the same when a lost task is run again.
+        Unlike a random number, it is the same when a lost task is run again. A row that has none
+        of the ``sources`` is hashed by its ids.
         """
         if self.hot is None:
             return rows
         content = [name for name in sources if name in rows.columns]
-        salt = F.pmod(F.hash(F.spark_partition_id(), *content), F.col(_SALTS))
+        draw = F.hash(F.spark_partition_id(), *(content or _id_columns(rows.schema)))
+        salt = F.pmod(draw, F.col(_SALTS))
         return self._with_salt_count(rows).withColumn(SALT, salt).drop(_SALTS)
 
     def _replicate(self, table: DataFrame) -> DataFrame:

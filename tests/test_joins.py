@@ -48,6 +48,14 @@ def test_a_hot_key_from_one_input_partition_is_spread_too(spark, many_tasks):
     assert largest_task_share(lookup(rows, {"item_id": table})) < 0.3
 
 
+@pytest.mark.parametrize("identity", ["id AS note_id", "struct(id AS note_id) AS row"])
+def test_rows_that_are_not_ratings_are_spread_by_their_own_ids(spark, many_tasks, identity):
+    awkward = ["0 AS `a.b_id`", "struct(0 AS twin_id, 0 AS TWIN_id) AS twins"]
+    rows = spark.range(0, 40_000, 1, 1).selectExpr(identity, "id % 2 * id AS key", *awkward)
+    table = spark.range(40_000).selectExpr("id AS key", "id * 2 AS value")
+    assert largest_task_share(lookup(rows, {"key": table}).select("value")) < 0.3
+
+
 def test_even_keys_are_not_salted(spark):
     assert Salting.measure(spark.range(1000), ["id"]).hot is None
 
