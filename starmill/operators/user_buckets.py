@@ -3,6 +3,9 @@
 Plain bucketing would put a hot user in one task. So the buckets go by user and *part*. An ordinary
 user has only part 0, and the rows of a hot one are dealt over parts 1, 2, ... There are only a few
 hot users for each bucket, however large the data. Their values are kept apart and broadcast.
+
+Each bucket is one file in user order, and so is each bucket of sums. Joining them streams through
+both files once, so its memory does not grow with the bucket and nothing spills.
 """
 
 from __future__ import annotations

@@ -22,7 +22,10 @@ _STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
 }
+# Only with this does Spark rely on the order within the files of a bucketed table.
+SORTED_BUCKETS = "spark.sql.legacy.bucketedTableScan.outputOrdering"
 _UNLESS_CONFIGURED = {
+    SORTED_BUCKETS: "true",
     "spark.sql.session.timeZone": "UTC",
     # Ratings compress to a few bytes a row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",

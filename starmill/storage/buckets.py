@@ -1,7 +1,10 @@
-"""Parquet folders that are bucketed by some keys, so that Spark need not shuffle them by those.
+"""Parquet folders that are bucketed and sorted by some keys, so that a join by those just merges.
 
 Spark learns of buckets only from a catalog entry. Here a folder describes itself instead, and has
 an entry for just the moment in which it is written or opened. No metastore is needed.
+
+Buckets always spare a join its shuffle. They spare it the sort too if each is a single file and the
+session has the setting ``session.SORTED_BUCKETS``, as those of ``build_session`` do.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql.types import StructType
 from starmill.storage import folders
 
 # An empty file whose name holds the number of buckets and then the keys.
-_MARKER = "_buckets-"
+_MARKER = "_sorted-buckets-"
 
 
 @contextmanager
@@ -33,7 +36,7 @@ def write_bucketed(rows: DataFrame, path: str, keys: Sequence[str], n_buckets: i
     """Write ``rows`` to a new folder. Each task writes a file for every bucket that it has."""
     spark = rows.sparkSession
     with _passing_name(spark) as name:
-        writer = rows.write.format("parquet").bucketBy(n_buckets, list(keys))
+        writer = rows.write.format("parquet").bucketBy(n_buckets, list(keys)).sortBy(list(keys))
         writer.saveAsTable(name, path=folders.qualified(spark, path))
     if not any(name.endswith(".parquet") for name in folders.list_names(spark, path)):
         # No rows give no files, so an empty one is put in the first bucket to hold the schema.
@@ -58,12 +61,13 @@ def read_bucketed(
     n_buckets: int,
     schema: StructType | None = None,
 ) -> DataFrame:
-    """The rows of a folder with this ``bucketing``, partitioned as they were written."""
+    """The rows of a folder with this ``bucketing``, partitioned and ordered as written."""
     columns = (schema or spark.read.parquet(path).schema).toDDL()
     location = folders.qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+    listed = ", ".join(keys)
     with _passing_name(spark) as name:
         spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING parquet"
-            f" CLUSTERED BY ({', '.join(keys)}) INTO {n_buckets} BUCKETS LOCATION '{location}'"
+            f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({listed})"
+            f" SORTED BY ({listed}) INTO {n_buckets} BUCKETS LOCATION '{location}'"
         )
         return spark.table(name)

@@ -9,14 +9,17 @@ from starmill.models.effects import ALL_EFFECTS, ITEM, fit_effects
 from starmill.models.tuning import sweep_shared_penalty
 from starmill.operators import user_buckets
 from starmill.plans import evaluation, evaluation_sql, splits
+from starmill.session import SORTED_BUCKETS
 from starmill.sources.tables import RATING_COLUMNS
 from tests.support import (
     Stop,
     assert_matches_sql,
     assert_rows,
     files_in,
+    final_plan,
     frame,
     measuring,
+    settings,
     stopping_at,
 )
 
@@ -51,6 +54,18 @@ def test_a_refit_a_sweep_and_scoring_exchange_nothing_by_user_or_film(
     assert not spark.catalog.listTables()
 
 
+def test_scoring_merges_the_buckets_without_sorting_them(spark, odd_dir, split_dir, no_broadcasts):
+    split = splits.read_split(spark, odd_dir, split_dir, in_buckets=True)
+    model = fit_effects(split.train, penalty=3.0)
+    merged = model.predict(split.train)
+    plan = final_plan(merged)
+    assert "SortMergeJoin" in plan and "Sort [" not in plan
+    with settings(spark, {SORTED_BUCKETS: "false"}):
+        sorted_again = model.predict(split.train)
+        assert "Sort [" in final_plan(sorted_again)
+    assert_rows(merged.collect(), sorted_again.collect())
+
+
 def test_the_leaderboard_is_unchanged(spark, odd_dir, split_dir):
     ledger = evaluation.model_leaderboard(spark, odd_dir, split_dir=split_dir)
     assert_matches_sql(ledger, odd_dir, evaluation_sql.MODEL_LEADERBOARD)
