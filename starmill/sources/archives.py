@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starmill.functions import fields
+from starmill.kernels.records import record_batch
 from starmill.kernels.unzip import archive_blocks
 from starmill.session import shuffle_partitions
 from starmill.sources import text
@@ -167,9 +168,9 @@ def _blocks(archives: DataFrame, names: Sequence[str], block_bytes: int) -> Data
                     rows.append(origin | block)
                     characters += len(block.get("text", ""))
                     if characters >= _BATCH_CHARACTERS:
-                        yield pa.RecordBatch.from_pylist(rows, _BLOCK_SCHEMA)
+                        yield record_batch(rows, _BLOCK_SCHEMA)
                         rows, characters = [], 0
-        yield pa.RecordBatch.from_pylist(rows, _BLOCK_SCHEMA)
+        yield record_batch(rows, _BLOCK_SCHEMA)
 
     spark, large = archives.sparkSession, []
     if "location" in archives.columns:

@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from starmill.kernels import unzip
+from starmill.kernels.records import record_batch
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -77,7 +78,7 @@ class _Reader(DataSourceReader):
     def read(self, partition: Members) -> Iterator[pa.RecordBatch]:
         path, places = partition.path, partition.places
         for block in unzip.ranged_blocks(path, places, self.names, self.block_bytes):
-            yield pa.RecordBatch.from_pylist([{"path": path} | block], _SCHEMA)
+            yield record_batch([{"path": path} | block], _SCHEMA)
 
 
 class ZipMembers(DataSource):
