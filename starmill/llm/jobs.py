@@ -29,6 +29,7 @@ from starmill.llm.successors import with_successor
 from starmill.llm.suffix_dedup import find_repeats, kept_bytes
 from starmill.llm.token_counts import WordPieceAutomaton, count_tokens
 from starmill.llm.warc import PAGE_ID_FIELD, metadata_field, read_warc, write_warc
+from starmill.llm.warc_ranges import read_warc_by_ranges
 from starmill.storage.scratch import release, scratch_folder
 
 END_OF_DOCUMENT = 1
@@ -175,10 +176,13 @@ def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_trie(read_corpus_table(spark, data_dir, "conversations")).with_end_digests()
 
 
-def warc_inventory(spark: SparkSession, archive_dir: str) -> DataFrame:
+def warc_inventory(
+    spark: SparkSession, archive_dir: str, range_bytes: int | None = None
+) -> DataFrame:
     """List the pages in a folder of web archives, with the size and digest of each full payload.
 
-    ``refers_to`` is the page whose response holds the payload of a revisit.
+    ``refers_to`` is the page whose response holds the payload of a revisit. Each file is read by
+    one task or, given ``range_bytes``, by many in ranges of that size.
     """
     noted_id = metadata_field(F.col("payload"), PAGE_ID_FIELD).try_cast("long")
     measures = {
@@ -187,8 +191,11 @@ def warc_inventory(spark: SparkSession, archive_dir: str) -> DataFrame:
         "payload_digest": F.sha2("payload", 256),
     }
     links = ["file", "position", "record_id", "record_type", "refers_to", "concurrent_to"]
-    records = read_warc(spark, archive_dir).withColumns(measures).select(*links, *measures)
-    records = store(records, "warc-records")
+    if range_bytes is None:
+        records = read_warc(spark, archive_dir)
+    else:
+        records = read_warc_by_ranges(spark, archive_dir, range_bytes)
+    records = store(records.withColumns(measures).select(*links, *measures), "warc-records")
     pages = assemble_captures(records).select(
         F.array_min("metadata.page_id").alias("page_id"), F.explode("responses").alias("response")
     )

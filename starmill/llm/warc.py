@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from starmill.kernels.files import open_file
 from starmill.llm.batches import python_values, use_small_batches
 from starmill.llm.corpus import digest, store, text_bytes
-from starmill.llm.warc_records import RECORD_SCHEMA, compressed_record, parse_records
+from starmill.llm.warc_records import RECORD_SCHEMA, compressed_record, in_batches, parse_records
 from starmill.operators.joins import lookup
 from starmill.storage import folders
 from starmill.storage.scratch import release
@@ -38,8 +38,6 @@ _RESPONSE, _REQUEST, _METADATA = range(3)
 # Spark's text writer ends each row with a separator. A row ends with a short metadata record, and a
 # gzip member under 16 MB ends in a zero byte, so that byte is left for the writer to add.
 _SEPARATOR = b"\0"
-_BATCH_BYTES = 2 << 20
-_BYTES_PER_HEADER = 500
 
 
 def _record_ids(page_key: bytes) -> list[str]:
@@ -147,16 +145,14 @@ def write_warc(
 
 
 def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows, n_bytes = [], 0
-    for file in (file for batch in batches for file in batch.to_pylist()):
-        with io.BytesIO(file["content"]) if "content" in file else open_file(file["path"]) as data:
-            for position, record in enumerate(parse_records(data)):
-                rows.append(record | {"file": file["path"], "position": position})
-                n_bytes += _BYTES_PER_HEADER + len(record.get("payload", b""))
-                if n_bytes >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, RECORD_SCHEMA)
-                    rows, n_bytes = [], 0
-    yield pa.RecordBatch.from_pylist(rows, RECORD_SCHEMA)
+    def records() -> Iterator[dict]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            path = file["path"]
+            with io.BytesIO(file["content"]) if "content" in file else open_file(path) as data:
+                for position, record in enumerate(parse_records(data)):
+                    yield record | {"file": path, "position": position}
+
+    return in_batches(records(), RECORD_SCHEMA)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -167,7 +163,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     body is left as it was sent. Damage gives a row that has only an ``error``, and stops no job.
 
     Files are streamed, so a task holds one record at a time. Only in a store that Python cannot
-    open does Spark hand over each file whole.
+    open does Spark hand over each file whole. ``warc_ranges`` shares a huge file among tasks.
     """
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     columns = ["path"] if folders.opens_in_python(spark, path) else ["path", "content"]

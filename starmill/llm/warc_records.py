@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import IO
 
 import pyarrow as pa
@@ -40,6 +40,13 @@ _GZIP_FORMAT = 16
 _CHUNK_BYTES = 1 << 20
 # What follows a member is copied once more, so compressed bytes are taken in small pieces.
 _PIECE_BYTES = 1 << 13
+_BATCH_BYTES = 2 << 20
+_BYTES_PER_HEADER = 500
+# What a deflated gzip member starts with, and a plain record after the end of the one before it.
+_MEMBER_START = re.compile(_GZIP_MAGIC + b"\x08")
+_RECORD_START = re.compile(rb"WARC/1\.(?<=\r\n\r\nWARC/1\.)")
+# A search looks this far past both ends of a chunk, which is more than either pattern needs.
+_MARGIN = 16
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n|\Z")
 
@@ -131,9 +138,8 @@ def parse_records(file: IO[bytes]) -> Iterator[dict]:
 
     After a malformed record, reading goes on at the next one. Broken compression ends the file.
     """
-    is_gzip = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
-    file.seek(0)
     stream = io.BufferedReader(file, _CHUNK_BYTES)
+    is_gzip = stream.peek(len(_GZIP_MAGIC)).startswith(_GZIP_MAGIC)
     stream = io.BufferedReader(_Inflated(stream)) if is_gzip else stream
     is_lost = False
     try:
@@ -147,3 +153,50 @@ def parse_records(file: IO[bytes]) -> Iterator[dict]:
                 yield {"error": "there are bytes outside any record"}
     except (EOFError, zlib.error) as error:
         yield {"error": str(error)}
+
+
+def _inflates_to_record(data: bytes) -> bool:
+    try:
+        return zlib.decompressobj(_GZIP_FORMAT + zlib.MAX_WBITS).decompress(data, 5) == b"WARC/"
+    except zlib.error:
+        return False
+
+
+def _likely_start(file: pa.NativeFile, start: int, end: int) -> int:
+    """The first offset from ``start`` on at which a record seems to begin; ``end`` at the most."""
+    is_gzip = file.read_at(len(_GZIP_MAGIC), 0) == _GZIP_MAGIC
+    for first in range(start, end, _CHUNK_BYTES):
+        chunk, origin = range(first, min(first + _CHUNK_BYTES, end)), max(first - _MARGIN, 0)
+        data = file.read_at(chunk.stop + _MARGIN - origin, origin)
+        for found in (_MEMBER_START if is_gzip else _RECORD_START).finditer(data):
+            offset = origin + found.start()
+            if offset not in chunk:
+                continue
+            if not is_gzip or _inflates_to_record(file.read_at(_PIECE_BYTES, offset)):
+                return offset
+    return end
+
+
+def parse_range(file: pa.NativeFile, start: int, end: int) -> Iterator[dict]:
+    """The records from the first that seems to begin in a range of bytes to the first after it.
+
+    Ranges that tile a file read each of its bytes once. If the place at which this range stops only
+    looks like the start of a record, it ends with an ``error``.
+    """
+    first = _likely_start(file, start, end) if start else 0
+    if first < end:
+        stop = _likely_start(file, end, file.size())
+        yield from parse_records(file.get_stream(first, stop - first))
+
+
+def in_batches(records: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Parsed records as Arrow batches of a few megabytes, or of one longer record."""
+    rows, n_bytes = [], 0
+    for record in records:
+        rows.append(record)
+        n_bytes += _BYTES_PER_HEADER + len(record.get("payload", b""))
+        if n_bytes >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(rows, schema)
+            rows, n_bytes = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows, schema)
