@@ -6,6 +6,9 @@
 3. Each shard builds a ternary search tree and accumulates its figures from the bottom up.
 4. Only prefixes of a shard's first conversation, or of the next shard's, can lie in two shards.
    These few boundary nodes are added up. All other nodes are final where they were made.
+
+A conversation longer than a shard is cut after a turn that no other one has at the same depth. From
+there on it is a bare chain of nodes, its *tail*, which needs no tree and is never gathered.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from starmill.llm.batches import python_values
 from starmill.llm.corpus import digest, store, whole_text
 from starmill.llm.ternary_tree import ROOT, Path, TernaryTree
 from starmill.operators.joins import lookup
+from starmill.operators.ranking import number_rows, running_totals
 from starmill.session import shuffle_partitions
 from starmill.storage.scratch import release
 
@@ -84,23 +88,32 @@ class PrefixTrie:
         return joined.fillna(hashlib.sha256().hexdigest(), "ends_sha256")
 
 
-def number_turns(turns: DataFrame) -> DataFrame:
+def number_turns(turns: DataFrame, shard_turns: int = SHARD_TURNS) -> DataFrame:
     """``conv_id``, ``role`` and ``text``, with each conversation's ``turn`` counted 1, 2, ...
 
     Null turn numbers come first, and equal ones are ordered by role and then text. Null roles and
-    texts are empty. Rows without a ``conv_id`` belong to no conversation.
+    texts are empty. Rows without a ``conv_id`` belong to no conversation. A conversation of over
+    ``shard_turns`` turns is sorted by many tasks.
     """
     said = [whole_text(name).alias(name) for name in ("role", "text")]
     rows = turns.select(F.col("conv_id").cast("long"), "turn", *said).dropna(subset="conv_id")
-    in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    return rows.withColumn("turn", F.row_number().over(in_order))
-
-
-def _encoded_turns(turns: DataFrame) -> DataFrame:
+    order = ["turn", "role", "text"]
+    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)).cast("long")
+    huge = rows.groupBy("conv_id").agg(F.count("*").alias("n")).where(F.col("n") > shard_turns)
+    if huge.isEmpty():
+        return rows.withColumn("turn", number)
+    huge, _ = running_totals(huge, ["conv_id"], "n", "before")
+    placed = lookup(rows, {"conv_id": huge.drop("n")}, {"conv_id": huge})
+    ranked = number_rows(placed.dropna(subset="before"), ["conv_id", *order], "place")
+    ordinary = placed.where(F.isnull("before")).drop("before").withColumn("turn", number)
+    return ordinary.union(ranked.selectExpr("conv_id", "place - before", "role", "text"))
+
+
+def _encoded_turns(turns: DataFrame, shard_turns: int) -> DataFrame:
     """Store the numbered turns with their ``tokens`` and a ``turn_id`` for their role and text."""
     said = digest(F.concat_ws(":", F.octet_length("role"), "role", "text")).alias("said")
     tokens = F.regexp_count("text", F.lit(_WORD)).alias("tokens")
-    keyed = store(number_turns(turns).select("conv_id", "turn", said, tokens), "turns")
+    keyed = store(number_turns(turns, shard_turns).select("conv_id", "turn", said, tokens), "turns")
     different = keyed.groupBy("said").agg(F.count("*").alias("n"))
     dictionary = store(different.withColumn("turn_id", F.monotonically_increasing_id()), "turn-ids")
     encoded = lookup(keyed, {"said": dictionary.drop("n")}, {"said": dictionary})
@@ -109,6 +122,53 @@ def _encoded_turns(turns: DataFrame) -> DataFrame:
     return encoded
 
 
+@dataclass(frozen=True)
+class _Tails:
+    """The stored ``cuts``: of each conversation with a tail, the ``cut`` and its ``n`` turns."""
+
+    cuts: DataFrame
+
+    @classmethod
+    def find(cls, encoded: DataFrame, shard_turns: int) -> _Tails | None:
+        """The tails that begin beyond ``shard_turns``; None if no conversation is that long."""
+        deep = encoded.where(F.col("turn") > shard_turns)
+        if deep.isEmpty():
+            return None
+        speakers = deep.groupBy("turn", "turn_id").agg(
+            F.count("*").alias("n"), F.min("conv_id").alias("conv_id")
+        )
+        cuts = speakers.where("n = 1").groupBy("conv_id").agg(F.min("turn").alias("cut"))
+        lengths = deep.groupBy("conv_id").agg(F.max("turn").alias("n"))
+        return cls(store(cuts.join(lengths, "conv_id").where("cut < n"), "tail-cuts"))
+
+    def _marked(self, encoded: DataFrame) -> DataFrame:
+        return lookup(encoded, {"conv_id": self.cuts}, {"conv_id": self.cuts})
+
+    def heads(self, encoded: DataFrame) -> DataFrame:
+        """The turns that are in no tail."""
+        return self._marked(encoded).where("cut IS NULL OR turn <= cut").select(encoded.columns)
+
+    def graft(self, trie: PrefixTrie, encoded: DataFrame) -> PrefixTrie:
+        """Extend the trie of the heads. A chain adds no leaf and saves nothing, so sums stay."""
+        tails = self._marked(encoded).where("turn > cut")
+        chains = tails.selectExpr(
+            "conv_id",
+            "turn AS depth",
+            "conv_id AS parent_conv_id",
+            "1L AS n_convs",
+            "bigint(turn < n) AS n_children",
+            "1L AS n_leaves",
+            "0L AS saved_tokens",
+        )
+        cuts = self.cuts.withColumnRenamed("cut", "depth")
+        nodes, endings = (one.join(cuts, _NODE, "left") for one in (trie.nodes, trie.endings))
+        continued = nodes.withColumn("n_children", F.expr("IF(n IS NULL, n_children, 1L)"))
+        return PrefixTrie(
+            continued.drop("n").unionByName(store(chains, "tails")),
+            endings.withColumn("depth", F.coalesce("n", "depth")).drop("n"),
+        )
+
+
 def _sharded_paths(encoded: DataFrame, conv_ids: DataFrame | None, shard_turns: int) -> DataFrame:
     """Store each conversation's ``turn_ids`` and ``tokens`` with the number of its ``shard``."""
     steps = encoded.select("conv_id", F.struct("turn", "turn_id", "tokens").alias("step"))
@@ -180,18 +240,22 @@ def build_trie(
     their SHA-256. ``conv_ids`` may list further conversations, which have no turns and end at the
     root. Other columns are ignored, and without any conversation there is not even a root.
 
-    A shard has about ``shard_turns`` turns, but never less than one whole conversation.
+    A shard has about ``shard_turns`` turns. It takes more of a longer conversation only for as long
+    as other conversations have the same turns at the same depths.
     """
     if shard_turns < 1:
         raise ValueError(f"shard_turns must be positive, not {shard_turns}")
-    encoded = _encoded_turns(turns)
-    paths = _sharded_paths(encoded, conv_ids, shard_turns)
+    encoded = _encoded_turns(turns, shard_turns)
+    tails = _Tails.find(encoded, shard_turns)
+    paths = _sharded_paths(tails.heads(encoded) if tails else encoded, conv_ids, shard_turns)
     following = store(_next_firsts(paths), "fences")
     # A shard is few bytes but much work, so the number of tasks is not left to its size.
     n_tasks = shuffle_partitions(turns.sparkSession)
     shards = paths.repartition(n_tasks, "shard").groupBy("shard")
     fences = following.repartition(n_tasks, "before").groupBy("before")
     parts = shards.cogroup(fences).applyInArrow(_shard_nodes, from_arrow_schema(_SHARD_NODES))
-    parts = store(parts, "trie")
+    trie = _merge_boundaries(store(parts, "trie"))
+    if tails:
+        trie = tails.graft(trie, encoded)
     release(encoded, paths, following)
-    return _merge_boundaries(parts)
+    return trie

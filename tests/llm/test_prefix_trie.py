@@ -5,11 +5,11 @@ import re
 
 import pytest
 
-from starmill.llm import jobs
-from starmill.llm.prefix_trie import build_trie
+from starmill.llm import jobs, prefix_trie
+from starmill.llm.prefix_trie import build_trie, number_turns
 from starmill.llm.ternary_tree import ROOT, Path, TernaryTree
 from tests.llm.samples import prose, sha256, with_clashes
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, largest_task_share
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
@@ -87,6 +87,34 @@ def test_a_flood_of_copies_is_spread_and_a_long_conversation_needs_no_recursion(
     assert trie.nodes.count() == 3001
 
 
+def test_conversations_longer_than_a_shard(spark, no_broadcasts):
+    talk = [f"line {number % 9}" for number in range(40)]
+    said = {1: talk, 2: talk[:30], 3: [*talk[:25], "aside", *talk], 4: ["hi", *talk], 5: talk[:3]}
+    said |= {6: ["twin"] * 20, 7: ["twin"] * 20, 8: [*talk[:10], "last"], -9: ["alone"] * 12}
+    rows = [(key, turn, "u", text) for key in said for turn, text in enumerate(said[key])]
+    rows += [(4, None, None, None), (4, 7, "u", "tie"), (4, 7, "u", "tie")]
+    random.Random(1).shuffle(rows)
+    trie = build_trie(frame(spark, rows, TURNS), shard_turns=10)
+    assert_rows(trie.with_end_digests(), plain_trie(conversations_of(rows)))
+
+
+def test_a_conversation_with_half_of_all_turns_meets_in_no_task(spark, many_tasks, monkeypatch):
+    sharded_paths, longest = prefix_trie._sharded_paths, []
+
+    def measured(*arguments):
+        paths = sharded_paths(*arguments)
+        longest.extend(paths.selectExpr("max(size(turn_ids))").first())
+        return paths
+
+    monkeypatch.setattr(prefix_trie, "_sharded_paths", measured)
+    columns = ("id % 2 * id AS conv_id", "id AS turn", "'u' AS role", "'hi' AS text")
+    turns = spark.range(0, 20_000, 1, 16).selectExpr(*columns)
+    assert largest_task_share(number_turns(turns, 1000)) < 0.3
+    ends = build_trie(turns, shard_turns=1000).with_end_digests().where("n_children = 0")
+    assert_rows(ends, [(0, 10_000, 0, 1, 0, 1, 0, sha256(b"0"))])
+    assert longest == [1001]
+
+
 def test_the_job_on_the_sample_conversations(spark, larger_dir):
     rows = spark.read.parquet(f"{larger_dir}/conversations.parquet").collect()
     assert_rows(jobs.conversation_prefixes(spark, larger_dir), plain_trie(conversations_of(rows)))
