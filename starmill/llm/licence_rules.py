@@ -17,11 +17,15 @@ CUES = (
 ).split()
 # A sentence that no pattern knows is unknown if it has legal wording, wherever it stands.
 LEGAL_WORDING = r"licen[cs]|copyright|warrant[iy]|redistribut|rights reserved|creative commons"
-# In a text with a notice, a sentence that forbids some use is a prohibition.
+# In a text with a notice, a sentence that forbids, limits or prices some use is a prohibition.
 PROHIBITION = (
     r"(?:may|must|shall) not (?:be )?(?:use|sell|sold|cop[yi]|modif|(?:re)?distribut|reproduc)"
     r"|\b(?:use|copying|reproduction|(?:re)?distribution|resale|modification|training) .{0,60}"
     r"(?:forbidden|prohibited|not permitted|not allowed)"
+    r"|\buse (?:\w+ ){0,4}is (?:limited|restricted) to"
+    r"|\b(?:may|can|shall) (?:(?:only|solely) (?:be )?use"
+    r"|(?:be )?used? (?:\w+ ){0,4}(?:only|solely|exclusively))"
+    r"|\b(?:must|shall|agrees? to) pay"
 )
 # Words that narrow a grant, and so are no part of a name.
 RESTRICTING_WORDS = frozenset(
@@ -175,7 +179,7 @@ SENTENCES = {
         r"(?:no|not|never) (?:(?!only |limited )\w+ ){0,5}commercial(?:ly| use| purposes?)"
         r"|commercial use .{0,40}(?:forbidden|prohibited|not permitted|not allowed)"
         r"|(?:only|solely) for (?:\w+ ){0,3}non ?commercial (?:use|purposes?)"
-        r"|non ?commercial (?:\w+ ){1,3}only"
+        r"|non ?commercial (?:\w+ ){1,3}(?<!distribution and )only"
     ),
     "obtain-copy": "you (?:may obtain|should have received) a copy of the .{0,40}license",
     "see-licence": (
@@ -234,6 +238,12 @@ WORDING = {
     "as-is": "unless not",
     "no-liability": "not",
 }
+# The rights that a grant spells out. One that lists only some of them withholds the others.
+RIGHTS = {
+    "mit-grant": "use copy modify merge publish distribute sublicense sell",
+    "zlib-grant": "commercial alter redistribute",
+    "unlicense-use": "copy modify publish use compile sell distribute",
+}
 # Sentences that go on with a name, an address or a list of disclaimers, in words of their own.
 OPEN_ENDED = frozenset(
     "title copyright all-rights-reserved bsd-advertising public-domain cc0-closing no-commerce"

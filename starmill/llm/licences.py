@@ -6,7 +6,8 @@ not matter, whereas a missing, added or reordered clause does. See German, Manab
 sentence-matching method for automatic license identification of source code files" (2010).
 
 A wrong "permissive" is the costliest error, so whatever is not understood counts against a text: a
-foreign sentence inside a notice, foreign words inside a known sentence, or legal wording elsewhere.
+foreign sentence inside a notice, foreign words inside a known sentence, a right struck from a grant,
+or legal wording elsewhere.
 
 Spark's own string search finds the documents that could hold a licence sentence, and only their
 texts go to Python. Nothing is shuffled.
@@ -35,6 +36,7 @@ from starmill.llm.licence_rules import (
     OPEN_ENDED,
     PROHIBITION,
     RESTRICTING_WORDS,
+    RIGHTS,
     RULES,
     SENTENCES,
     WORDING,
@@ -130,6 +132,22 @@ def _is_foreign(gap: str, before: str, after: str) -> bool:
     return bool(words & RESTRICTING_WORDS if not before or _kind(before) in OPEN_ENDED else words)
 
 
+def _withholds_rights(identifier: str, other_words: set[str]) -> bool:
+    """Whether the words around a known phrase list some of its rights, but not all."""
+    rights = set(RIGHTS.get(identifier, "").split())
+    return bool(rights & other_words and rights - other_words)
+
+
+def _category(findings: Iterable[_Finding], identifiers: Sequence[str]) -> str:
+    """The strictest category, unless a copyleft notice comes with a prohibition.
+
+    The full texts of such licences forbid some things themselves, but their notices do not.
+    """
+    category = _strictest(findings)
+    is_narrowed = PROHIBITED in identifiers and "title" not in map(_kind, identifiers)
+    return UNKNOWN if category == "copyleft" and is_narrowed else category
+
+
 class RuleBook:
     """Known sentences, the rules over them, and the cue words that every such sentence has."""
 
@@ -155,7 +173,9 @@ class RuleBook:
             found.append(name)
             before, position = name, phrase.end()
         if found:
-            return found + [UNKNOWN] * _is_foreign(plain[position:], before, "")
+            other_words = set(self._known.sub(" ", plain).split())
+            is_cut = any(_withholds_rights(name, other_words) for name in set(found))
+            return found + [UNKNOWN] * (is_cut or _is_foreign(plain[position:], before, ""))
         if re.search(LEGAL_WORDING, plain):
             return [PROHIBITED if re.search(PROHIBITION, plain) else UNKNOWN]
         return []
@@ -239,7 +259,7 @@ class RuleBook:
         findings = self._findings(identifiers)
         if not _names(findings) and not (identifiers and re.search(LEGAL_WORDING, text.lower())):
             return [], "none", []
-        return _names(findings), _strictest(findings), identifiers
+        return _names(findings), _category(findings, identifiers), identifiers
 
 
 def scan_licences(docs: DataFrame, book: RuleBook | None = None) -> DataFrame:

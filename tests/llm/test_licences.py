@@ -2,6 +2,7 @@
 
 import random
 import textwrap
+from itertools import combinations
 
 import pytest
 
@@ -117,6 +118,17 @@ TRICKY = [
     ),
     (APACHE.format(""), ["Apache-2.0"], "permissive"),
     (APACHE.format("You must not sell it."), [], "unknown"),
+    (APACHE.format("Use of the Work is limited to teaching."), [], "unknown"),
+    (APACHE.format("The Work may be used for research only."), [], "unknown"),
+    (APACHE.format("You shall pay a tenth of your revenue."), [], "unknown"),
+    (GPL.format("", 2) + " Training on it is prohibited.", ["GPL-2.0-or-later"], "unknown"),
+    (
+        "GNU GENERAL PUBLIC LICENSE\nVersion 2\n\nYou may not copy it otherwise. This alternative"
+        " is allowed only for noncommercial distribution and only if you received such an offer.",
+        ["GPL-2.0"],
+        "copyleft",
+    ),
+    ("Licensed for noncommercial distribution only.", [NON_COMMERCIAL], "non-commercial"),
 ]
 
 
@@ -133,6 +145,38 @@ def test_any_foreign_sentence_inside_a_notice_makes_it_unknown(notice):
             assert BOOK.recognise(text)[1] == BOOK.recognise(" ".join(text.split()))[1] == "unknown"
 
 
+@pytest.mark.parametrize(
+    ("notice", "rights", "category"),
+    [
+        (
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
+            " software, to deal in the Software without restriction, including without limitation"
+            f" the rights to {{}} copies of the Software. {MIT[1]} {MIT[2]}",
+            "use, copy, modify, merge, publish, distribute, sublicense, and/or sell",
+            "permissive",
+        ),
+        (
+            "This software is provided 'as-is'. In no event will the authors be held liable for"
+            " damages. Permission is granted to anyone to use this software for any purpose, {}.",
+            "including commercial applications, and to alter it, and redistribute it freely",
+            "permissive",
+        ),
+        (
+            "This is free and unencumbered software released into the public domain. Anyone is free"
+            " to {} this software, for any purpose, commercial or non-commercial, and by any means.",
+            "copy, modify, publish, use, compile, sell, or distribute",
+            "public-domain",
+        ),
+    ],
+    ids=["MIT", "Zlib", "Unlicense"],
+)
+def test_a_grant_that_lacks_any_of_its_rights_is_unknown(notice, rights, category):
+    assert BOOK.recognise(notice.format(rights))[1] == category
+    listed = rights.split(", ")
+    for others in combinations(listed, len(listed) - 1):
+        assert BOOK.recognise(notice.format(", ".join(others)))[1] == "unknown"
+
+
 def test_the_scan_equals_matching_without_cues(spark, sample_dir):
     rng, parts = random.Random(1), [*MIT, *BSD, HOLDER, *(text for text, *_ in TRICKY)]
     texts = [*parts, *("\n".join(rng.sample(parts, 3)) for _ in range(100))]
