@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import re
 import zlib
+from collections import deque
 from collections.abc import Iterable, Iterator, Mapping
 from typing import IO
 
@@ -40,6 +41,8 @@ _GZIP_FORMAT = 16
 _CHUNK_BYTES = 1 << 20
 # What follows a member is copied once more, so compressed bytes are taken in small pieces.
 _PIECE_BYTES = 1 << 13
+# A broken member may swallow the next ones before it fails, so this many pieces are searched again.
+_PIECES_KEPT = 128
 _BATCH_BYTES = 2 << 20
 _BYTES_PER_HEADER = 500
 # What a deflated gzip member starts with, and a plain record after the end of the one before it.
@@ -67,20 +70,40 @@ class _Inflated(io.RawIOBase):
 
     def __init__(self, file: IO[bytes]) -> None:
         self._file, self._unread, self._member = file, b"", None
+        # The last pieces of the open member, less its first byte.
+        self._taken = deque(maxlen=_PIECES_KEPT)
 
     def readable(self) -> bool:
         return True
 
+    def _take(self) -> bytes:
+        self._taken.append(self._file.read(_PIECE_BYTES))
+        return self._taken[-1]
+
+    def skip_broken_member(self) -> None:
+        """Go on at the next member that opens with a record, or else at the end of the file."""
+        data = b"".join(self._taken) if self._member else b""
+        self._unread, self._member = b"", None
+        while (ahead := self._file.read(_PIECE_BYTES)) or data:
+            both = data + ahead
+            for found in _MEMBER_START.finditer(both):
+                if _inflates_to_record(both[found.start() : found.start() + _PIECE_BYTES]):
+                    self._unread = both[found.start() :]
+                    return
+            data = ahead
+
     def readinto(self, buffer: memoryview) -> int:
         data = b""
         while not data:
-            piece, self._unread = self._unread or self._file.read(_PIECE_BYTES), b""
+            piece, self._unread = self._unread or self._take(), b""
             if self._member is None:
                 if not piece:
                     break
                 if not (piece := piece.lstrip(b"\0")):
                     continue
                 self._member = zlib.decompressobj(_GZIP_FORMAT + zlib.MAX_WBITS)
+                self._taken.clear()
+                self._taken.append(piece[1:])
             data = self._member.decompress(piece, len(buffer))
             if self._member.eof:
                 self._unread, self._member = self._member.unused_data, None
@@ -133,26 +156,35 @@ def _read_record(stream: IO[bytes]) -> dict:
     return record | {"headers": fields, "payload": block}
 
 
+def _read_records(stream: IO[bytes]) -> Iterator[dict]:
+    is_lost = False
+    while line := stream.readline(_CHUNK_BYTES):
+        if line.startswith(b"WARC/"):
+            record = _read_record(stream)
+            is_lost = "error" in record
+            yield record
+        elif line.strip() and not is_lost:
+            is_lost = True
+            yield {"error": "there are bytes outside any record"}
+
+
 def parse_records(file: IO[bytes]) -> Iterator[dict]:
     """The records of a plain or gzipped archive, one at a time, and an ``error`` for any damage.
 
-    After a malformed record, reading goes on at the next one. Broken compression ends the file.
+    After a malformed record, reading goes on at the next one. After broken compression, it goes on
+    at the next gzip member that opens with a record.
     """
     stream = io.BufferedReader(file, _CHUNK_BYTES)
     is_gzip = stream.peek(len(_GZIP_MAGIC)).startswith(_GZIP_MAGIC)
     stream = io.BufferedReader(_Inflated(stream)) if is_gzip else stream
-    is_lost = False
-    try:
-        while line := stream.readline(_CHUNK_BYTES):
-            if line.startswith(b"WARC/"):
-                record = _read_record(stream)
-                is_lost = "error" in record
-                yield record
-            elif line.strip() and not is_lost:
-                is_lost = True
-                yield {"error": "there are bytes outside any record"}
-    except (EOFError, zlib.error) as error:
-        yield {"error": str(error)}
+    while True:
+        try:
+            yield from _read_records(stream)
+            return
+        except (EOFError, zlib.error) as error:
+            yield {"error": str(error)}
+            if is_gzip:
+                stream.raw.skip_broken_member()
 
 
 def _inflates_to_record(data: bytes) -> bool:

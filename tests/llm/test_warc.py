@@ -12,7 +12,7 @@ from starmill.llm.captures import assemble_captures, resolve_revisits
 from starmill.llm.warc import read_warc, write_warc
 from starmill.llm.warc_records import parse_records
 from starmill.storage import folders
-from tests.llm.samples import ODD_TEXTS, sha256, with_clashes
+from tests.llm.samples import ODD_TEXTS, prose, sha256, with_clashes
 from tests.support import assert_rows, frame
 
 PAGES = "page_id bigint, url string, html string"
@@ -125,3 +125,26 @@ def test_damage_is_reported_and_spares_the_other_records(data, outcomes):
     assert [(record.get("payload"), "error" in record) for record in records] == [
         (b"body", False) if is_intact else (None, True) for is_intact in outcomes
     ]
+
+
+@pytest.mark.parametrize("level", [0, 6], ids=["stored", "deflated"])
+@pytest.mark.parametrize("n_words", [20, 8000])
+@pytest.mark.parametrize(
+    "damage",
+    [
+        lambda member, at: member[:at],
+        lambda member, at: member[:at] + bytes([member[at] ^ 0xFF]) + member[at + 1 :],
+        lambda member, at: member[:at] + b"\x1f\x8b\x08junk" * 3000 + member[at:],
+    ],
+    ids=["cut off", "flipped byte", "junk put in"],
+)
+def test_a_broken_gzip_member_costs_no_other_record(level, n_words, damage):
+    blocks = [prose(seed, n_words if seed == 1 else 20).encode() for seed in range(6)]
+    members = [gzip.compress(_record("resource", "a", block=block), level) for block in blocks]
+    for at in range(10, len(members[1]), 1 + n_words // 80):
+        broken = [members[0], damage(members[1], at), *members[2:4], members[4][:40], members[5]]
+        records = list(parse_records(io.BytesIO(b"".join(broken))))
+        payloads = [record["payload"] for record in records if "error" not in record]
+        # Damage after a record's last byte may leave that record whole.
+        assert payloads in ([blocks[0], *blocks[2:4], blocks[5]], [*blocks[:4], blocks[5]])
+        assert len(records) - len(payloads) >= 2

@@ -34,6 +34,7 @@ ARCHIVES = {
     "members in a payload": ZIPPED + _members([_record(99, ZIPPED)], level=0) + ZIPPED,
     "junk": PLAIN + b"junk\r\n" + PLAIN,
     "cut off": ZIPPED[:-20],
+    "broken member": ZIPPED[:-20] + ZIPPED,
     "empty": b"",
 }
 
@@ -55,7 +56,7 @@ def test_false_starts_and_damage_change_no_row(spark, no_broadcasts, tmp_path):
     serial, ranged = read_warc(spark, str(tmp_path)), read_warc_by_ranges(spark, str(tmp_path), 300)
     assert ranged.dtypes == serial.dtypes
     expected = sorted(serial.collect())
-    assert sum(row.error is not None for row in expected) == 2
+    assert sum(row.error is not None for row in expected) == 3
     assert sorted(ranged.collect()) == expected
 
 
