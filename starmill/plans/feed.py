@@ -6,10 +6,15 @@ from there. An event counts once, however often and however late it is delivered
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmill.analyses.trends import TREND_GENRES, TREND_START, dated_after
 from starmill.models.effects import PENALTY, fit_effects
 from starmill.models.store import load_or_fit
+from starmill.operators.bloom import semi_join
 from starmill.sources.tables import (
     read_catalogue,
     read_table,
@@ -19,7 +24,13 @@ from starmill.sources.tables import (
 )
 from starmill.storage.outputs import OutputFolder
 from starmill.streaming import live
-from starmill.streaming.incremental import FilmTotals, LatestRatings, RatingProfile, batches_by_time
+from starmill.streaming.incremental import (
+    FilmTotals,
+    LatestRatings,
+    RatingProfile,
+    ShelvedRatings,
+    batches_by_time,
+)
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +97,7 @@ def stream_model_rmse(
 def _apply_backlog(
     spark: SparkSession,
     data_dir: str,
-    table: FilmTotals | LatestRatings | RatingProfile,
+    table: FilmTotals | LatestRatings | RatingProfile | ShelvedRatings,
     batches: int,
 ) -> None:
     table.start(read_table(spark, data_dir, "ratings"))
@@ -128,3 +139,24 @@ def upsert_latest_ratings(
     latest = LatestRatings(spark, output.location("latest_ratings"))
     _apply_backlog(spark, data_dir, latest, batches)
     return latest.read()
+
+
+def current_genre_ratings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = 2,
+    genres: str = TREND_GENRES,
+    after: date = TREND_START,
+) -> DataFrame:
+    """Shelve the feed beside the rating log, and extract one genre combination from both.
+
+    The result has its usable ratings that are dated later than ``after``; events never replace
+    ratings. Only its shelves are read, and the same ``output_dir`` serves any other combination.
+    """
+    output = OutputFolder.open(spark, output_dir, table_paths(data_dir, "ratings", "movies"))
+    catalogue, is_wanted = read_catalogue(spark, data_dir), F.col("genres") == genres
+    shelved = ShelvedRatings(spark, output.location("shelved_ratings"), catalogue)
+    _apply_backlog(spark, data_dir, shelved, batches)
+    recent = dated_after(shelved.holding(is_wanted), after)
+    return semi_join(recent, catalogue.where(is_wanted), "item_id")

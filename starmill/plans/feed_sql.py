@@ -59,3 +59,10 @@ QUALIFY row_number() OVER (
     PARTITION BY user_id, item_id ORDER BY ts DESC, event_id DESC NULLS LAST, rating DESC
 ) = 1
 """
+
+CURRENT_GENRE_RATINGS = f"""
+WITH {USED}, {_COUNTED},
+together AS (FROM used UNION ALL BY NAME FROM counted)
+SELECT user_id, item_id, rating, ts FROM together JOIN movies USING (item_id)
+WHERE genres = 'Drama' AND ts >= epoch(DATE '1996-08-03')
+"""

@@ -70,6 +70,11 @@ class Shelves:
         output.folder("ratings", lambda path: _write_ratings(ratings, films, path))
         return cls.open(output.spark, output.path)
 
+    @staticmethod
+    def are_written(output: OutputFolder) -> bool:
+        """Whether ``write`` has finished in ``output``."""
+        return output.has("ratings")
+
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Shelves:
         """The shelves that were written to the output folder ``path``."""
@@ -81,6 +86,10 @@ class Shelves:
         """``item_id``, ``title`` and ``genres`` of the rated films."""
         return self.films.select("item_id", "title", "genres")
 
+    def capacity(self) -> int:
+        """The number of ratings on a full shelf."""
+        return next((film.capacity for film in self.films.select("capacity").take(1)), 1)
+
     def holding(self, films: Column) -> DataFrame:
         """All ratings on the shelves of the films that meet a condition on title or genres.
 

@@ -7,20 +7,28 @@ costs what the batch costs, however long the history is; ``compact`` keeps readi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Callable, Iterator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmill.models.effects import PENALTY, centred_totals, rating_totals, shrunk
 from starmill.operators.column_summary import ColumnSummary
 from starmill.operators.ranking import first_rows_per_group
+from starmill.sources.shelves import MIN_SHELVES, Shelves
 from starmill.sources.tables import RATING_COLUMNS, SCHEMAS, is_usable
 from starmill.storage import folders
 from starmill.storage.batches import BatchLog, FoldedLog
+from starmill.storage.outputs import OutputFolder
 
 _HISTORY = "history"
 _PAIR = ["user_id", "item_id"]
 _MICROS_PER_WEEK = 7 * 86_400 * 10**6
+# Part of the stored layout of ShelvedRatings: this many runs of batches are shelved again as one.
+_RUNS_PER_MERGE = 4
 
 
 def batches_by_time(feed: DataFrame, count: int) -> dict[str, DataFrame]:
@@ -45,7 +53,7 @@ def batches_by_time(feed: DataFrame, count: int) -> dict[str, DataFrame]:
     }
 
 
-def _require_history(table: FoldedLog) -> None:
+def _require_history(table: FoldedLog | ShelvedRatings) -> None:
     if _HISTORY not in table:
         raise ValueError("call start() with the rating log before applying a batch")
 
@@ -189,3 +197,85 @@ class LatestRatings:
     def read(self) -> DataFrame:
         """The current ratings; ``event_id`` is null for those from the rating log."""
         return self._table.folded()
+
+
+def _runs_ending_at(stop: int) -> list[range]:
+    """The runs of batches before ``stop`` that may be shelved together, the longest first."""
+    lengths = [1]
+    while stop % (lengths[0] * _RUNS_PER_MERGE) == 0:
+        lengths.insert(0, lengths[0] * _RUNS_PER_MERGE)
+    return [range(stop - length, stop) for length in lengths]
+
+
+def _run_name(run: range) -> str:
+    return f"batches-{run.start}-{run.stop}"
+
+
+class ShelvedRatings:
+    """The usable ratings of the log and the feed, stored so that a segment is read by itself.
+
+    The log and each batch get ``Shelves`` of their own, so the log is never written again, and a
+    film that is new or newly hot is laid out like any other. ``compact`` shelves runs of 4, 16, ...
+    batches as one, so the files of a segment grow with the logarithm of the number of batches.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, catalogue: DataFrame) -> None:
+        self._spark, self._folder, self._catalogue = spark, folder, catalogue
+        self._events = _EventLog(spark, f"{folder}/events", SCHEMAS["ratings"])
+
+    def _output(self, name: str) -> OutputFolder:
+        return OutputFolder(self._spark, f"{self._folder}/{name}")
+
+    def __contains__(self, name: str) -> bool:
+        return Shelves.are_written(self._output(name))
+
+    def _open(self, name: str) -> Shelves:
+        return Shelves.open(self._spark, self._output(name).path)
+
+    def _is_shelved(self, run: range) -> bool:
+        return _run_name(run) in self
+
+    def _n_shelved(self) -> int:
+        stops = range(len(self._events), 0, -1)
+        return next((stop for stop in stops if self._is_shelved(range(stop - 1, stop))), 0)
+
+    def _fewest_runs(self, is_allowed: Callable[[range], bool]) -> Iterator[range]:
+        stop = self._n_shelved()
+        while stop:
+            run = next(filter(is_allowed, _runs_ending_at(stop)))
+            yield run
+            stop = run.start
+
+    def _shelve(self, run: range) -> None:
+        """Put logged batches on shelves as large as the log's, so a small batch is one file."""
+        if self._is_shelved(run):
+            return
+        ratings = self._events.read(run).select(*RATING_COLUMNS)
+        needed = math.ceil(ratings.count() / self._open(_HISTORY).capacity())
+        n_shelves = min(max(needed, 1), MIN_SHELVES)
+        Shelves.write(ratings, self._catalogue, self._output(_run_name(run)), n_shelves)
+
+    def start(self, ratings: DataFrame) -> None:
+        """Shelve the rating log, unless that is done."""
+        Shelves.write(ratings.where(is_usable()), self._catalogue, self._output(_HISTORY))
+
+    def merge(self, name: str, events: DataFrame) -> None:
+        """Shelve the usable events of the batch ``name`` that no earlier batch has brought.
+
+        As with ``FilmTotals``, a stop at any point is made good by the next merge.
+        """
+        _require_history(self)
+        self._events.append_new(name, events.where(is_usable()))
+        for number in range(self._n_shelved(), len(self._events)):
+            self._shelve(range(number, number + 1))
+
+    def compact(self) -> None:
+        """Shelve batches together if many have gathered. Readers see the same ratings meanwhile."""
+        for run in self._fewest_runs(lambda run: True):
+            self._shelve(run)
+
+    def holding(self, films: Column) -> DataFrame:
+        """All ratings on the shelves of the films that meet a condition on title or genres."""
+        _require_history(self)
+        names = [_HISTORY, *map(_run_name, self._fewest_runs(self._is_shelved))]
+        return reduce(DataFrame.union, (self._open(name).holding(films) for name in names))

@@ -14,6 +14,7 @@ from tests.support import write_tables
         ("converged_item_user_effects", 0),
         ("correlation_classes", 6),
         ("cross_validated_lambda", 41),
+        ("current_genre_ratings", 0),
         ("dense_core_ratings", 0),
         ("evaluate_recommendations", 0),
         ("four_effect_penalty_errors", 3),
