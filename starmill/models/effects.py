@@ -8,16 +8,18 @@ pulled towards zero the fewer ratings stand behind it.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import as_date, week_of_day, week_of_instant
+from starmill.operators.blocks import BLOCK, in_blocks
 from starmill.operators.joins import lookup
-from starmill.operators.user_buckets import UserTable, is_bucketed, sum_by_user
+from starmill.operators.user_buckets import PART, UserTable, is_bucketed, sum_by_user
 from starmill.session import is_small
-from starmill.storage.scratch import materialize, release
+from starmill.storage.scratch import hand_over, materialize
 
 # Every key that can have an effect, in the usual order of fitting, with the effect's column name.
 EFFECT_NAMES = {"item_id": "b_i", "user_id": "b_u", "genres": "b_g", "week": "b_w"}
@@ -158,28 +160,54 @@ def film_sums(model: EffectModel) -> DataFrame:
     return films.selectExpr("item_id", "n AS item_n", "residual_sum AS item_sum")
 
 
-def with_film_sums(
-    train: DataFrame, model: EffectModel, catalogue: DataFrame | None = None
-) -> DataFrame:
-    """Prepare the rows that ``model`` was fitted on for several more passes that need their films.
+def ready_for_joins(
+    train: DataFrame, keys: Sequence[str], needed: bool = True
+) -> AbstractContextManager[DataFrame]:
+    """What fitting ``keys`` reads of ``train``, in blocks, so that joining effects moves no rating.
 
-    If the film tables fit a broadcast, joining them again costs little, and this is just ``train``.
-    Otherwise the rows are joined once and stored, with ``item_n``, ``item_sum`` and their genres.
+    The rows of a bucketed split carry their films' sums and stay in their buckets.
     """
-    tables = [film_sums(model)]
-    if catalogue is not None and "genres" not in train.columns:
-        tables.append(catalogue.select("item_id", "genres"))
-    if "item_sum" in train.columns or all(map(is_small, tables)):
-        return train
-    return materialize(lookup(train, {"item_id": tables}, counts=model.effects), "with-films")
+    if "week" in keys and "ts" in train.columns:
+        train = train.withColumn("week", week_of_day(F.col("ts")))
+    read = {*keys, "item_id", "rating", "item_n", "item_sum", PART, BLOCK}
+    rows = train.select([name for name in train.columns if name in read])
+    return in_blocks(rows, needed and not is_bucketed(train))
 
 
 def _cells(train: DataFrame, keys: Sequence[str]) -> DataFrame:
-    if "week" in keys:
+    if "week" in keys and "ts" in train.columns:
         train = train.withColumn("week", week_of_day(F.col("ts")))
     return train.withColumns({"n": F.lit(1), "total": F.col("rating")})
 
 
+def _effect_table(key: str, sums: DataFrame, penalty: float) -> DataFrame:
+    return sums.select(key, "n", "residual_sum", shrunk(penalty).alias(EFFECT_NAMES[key]))
+
+
+def _with_later_effects(
+    model: EffectModel, rows: DataFrame, keys: Sequence[str], catalogue: DataFrame | None
+) -> EffectModel:
+    """Complete a ``model`` that has the effect of the first of ``keys``."""
+    penalty, effects = model.penalty, dict(model.effects)
+    cells, still_in_cells = _cells(rows, keys), dict(effects)
+    if keys[0] == "item_id" and "item_sum" in rows.columns:
+        leftover = F.col("total") - _carried_item_effect(penalty)
+        cells, still_in_cells = cells.withColumn("total", leftover), {}
+    in_buckets = None
+    if tuple(keys[:2]) == ITEM_AND_USER and is_bucketed(cells):
+        users = sum_by_user(cells, {"n": F.lit(1), "residual_sum": F.col("total") - model.mu})
+        effects["user_id"] = _effect_table("user_id", users.rows(), penalty)
+        in_buckets = users.derive("b_u", shrunk(penalty))
+        cells = in_buckets.attach(cells).withColumn("total", F.col("total") - F.col("b_u"))
+    for position, key in enumerate(keys[len(effects) :], start=len(effects)):
+        if set(keys[position:]) == _COARSE_KEYS:
+            cells = _leftover_totals(cells, keys[position:], still_in_cells, catalogue)
+            still_in_cells = {}
+        sums = centred_totals(_leftover_totals(cells, [key], still_in_cells, catalogue), model.mu)
+        effects[key] = still_in_cells[key] = _effect_table(key, sums, penalty)
+    return replace(model, effects=effects, in_buckets=in_buckets)
+
+
 def fit_effects(
     train: DataFrame,
     keys: Sequence[str] = ITEM_AND_USER,
@@ -201,39 +229,19 @@ def fit_effects(
 
     first = keys[0]
     if reuse is None:
-        sums = _leftover_totals(_cells(train, keys), [first], {}, catalogue)
-        n, mean = sums.selectExpr("coalesce(sum(n), 0)", "sum(total) / sum(n)").first()
-        sums = centred_totals(sums, F.lit(mean).cast("double"))
+        totals = _leftover_totals(_cells(train, keys), [first], {}, catalogue)
+        n, mean = totals.selectExpr("coalesce(sum(n), 0)", "sum(total) / sum(n)").first()
+        table = _effect_table(first, centred_totals(totals, F.lit(mean).cast("double")), penalty)
+        hand_over(totals, table)
     else:
-        n, mean, sums = reuse.n, reuse.mean, reuse.limited_to([first]).effects[first]
-
-    def effect_table(key: str, sums: DataFrame) -> DataFrame:
-        return sums.select(key, "n", "residual_sum", shrunk(penalty).alias(EFFECT_NAMES[key]))
-
-    effects = {first: effect_table(first, sums)}
-    rows = train
-    if first == "item_id" and len(keys) > 2:
-        rows = with_film_sums(train, EffectModel(mean, n, penalty, effects), catalogue)
-    cells, still_in_cells = _cells(rows, keys), dict(effects)
-    if first == "item_id" and "item_sum" in rows.columns:
-        leftover = F.col("total") - _carried_item_effect(penalty)
-        cells, still_in_cells = cells.withColumn("total", leftover), {}
-    in_buckets = None
-    if tuple(keys[:2]) == ITEM_AND_USER and is_bucketed(cells):
-        users = sum_by_user(cells, {"n": F.lit(1), "residual_sum": F.col("total") - F.lit(mean)})
-        effects["user_id"] = effect_table("user_id", users.rows())
-        in_buckets = users.derive("b_u", shrunk(penalty))
-        cells = in_buckets.attach(cells).withColumn("total", F.col("total") - F.col("b_u"))
-    for position, key in enumerate(keys[len(effects) :], start=len(effects)):
-        if set(keys[position:]) == _COARSE_KEYS:
-            cells = _leftover_totals(cells, keys[position:], still_in_cells, catalogue)
-            still_in_cells = {}
-        totals = _leftover_totals(cells, [key], still_in_cells, catalogue)
-        sums = centred_totals(totals, F.lit(mean).cast("double"))
-        effects[key] = still_in_cells[key] = effect_table(key, sums)
-    if rows is not train:
-        release(rows)
-    return EffectModel(mean, n, penalty, effects, in_buckets)
+        n, mean = reuse.n, reuse.mean
+        table = _effect_table(first, reuse.limited_to([first]).effects[first], penalty)
+    model = EffectModel(mean, n, penalty, {first: table})
+    if len(keys) == 1:
+        return model
+    only_broadcasts = len(keys) == 2 and is_small(table.select(first, EFFECT_NAMES[first]))
+    with ready_for_joins(train, keys, needed=not only_broadcasts) as rows:
+        return _with_later_effects(model, rows, keys, catalogue)
 
 
 def rating_totals(ratings: DataFrame, *keys: Column | str) -> DataFrame:

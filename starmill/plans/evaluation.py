@@ -14,7 +14,7 @@ from starmill.models.effects import (
     PENALTY,
     checked_week_rule,
     fit_effects,
-    with_film_sums,
+    ready_for_joins,
 )
 from starmill.models.evaluation import LEDGER_SCHEMA, RESAMPLES
 from starmill.models.factors import fit_factors
@@ -37,13 +37,13 @@ from starmill.storage.scratch import materialize, scratch_folder
 
 
 def _ledger(split: Split, catalogue: DataFrame | None, week_rule: str) -> DataFrame:
-    films = fit_effects(split.train, ITEM)
-    train, validation = with_film_sums(split.train, films, catalogue), split.validation
-    fits = {
-        "model": lambda: fit_effects(train, ALL_EFFECTS, catalogue=catalogue, reuse=films),
-        "sweep": lambda: materialize(sweep_shared_penalty(films, train, validation), "sweep"),
-    }
-    model, sweep = side_by_side(train.sparkSession, fits).values()
+    films, validation = fit_effects(split.train, ITEM), split.validation
+    with ready_for_joins(split.train, ALL_EFFECTS) as train:
+        fits = {
+            "model": lambda: fit_effects(train, ALL_EFFECTS, catalogue=catalogue, reuse=films),
+            "sweep": lambda: materialize(sweep_shared_penalty(films, train, validation), "sweep"),
+        }
+        model, sweep = side_by_side(train.sparkSession, fits).values()
     return evaluation.leaderboard(model, validation, sweep, catalogue, week_rule)
 
 
