@@ -2,22 +2,24 @@
 
 The prediction is the mean, plus a film and a user effect, plus the dot product of two short vectors
 (Koren, Bell and Volinsky, 2009). Spark ML's ALS has no such effects, and it gathers all ratings of
-a film in one task. Here the normal equations are ordinary sums, which Spark aggregates piecewise
-however popular a film is, and only the small solves run in NumPy.
+a film in one task. Here each block of users solves its own, and passes on its part of the films'
+normal equations. Those are ordinary sums, which Spark aggregates however popular a film is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.models.effects import ITEM, PENALTY, fit_effects
-from starmill.models.matrix import OTHER_SIDE, RatingMatrix
+from starmill.kernels.user_blocks import film_equations, ridge_solutions, user_factors
+from starmill.models.effects import ITEM, ITEM_AND_USER, PENALTY, fit_effects
+from starmill.models.matrix import RatingMatrix
 from starmill.operators.joins import lookup
 from starmill.operators.split import SEED
 from starmill.storage.scratch import materialize, release
@@ -49,29 +51,32 @@ def _factor_names(rank: int) -> list[str]:
     return [f"f{k}" for k in range(1, rank + 1)]
 
 
-def _refit(matrix: RatingMatrix, key: str, fixed: DataFrame, penalties: list[float]) -> DataFrame:
-    """The best effect and factors of every ``key``, given those of the other side."""
-    names = ["effect", *_factor_names(len(penalties) - 1)]
-    inputs = ["1D", *names[1:]]
-    upper = np.triu_indices(len(inputs))
-    sums = [f"sum({inputs[a]} * {inputs[b]})" for a, b in zip(*upper)]
-    sums += [f"sum({name} * (centred - effect))" for name in inputs]
+def _schema(key: str, names: list[str]) -> str:
+    return ", ".join([f"{key} bigint", *(f"{name} double" for name in names)])
+
+
+def _best_users(matrix: RatingMatrix, items: DataFrame, penalties: list[float]) -> DataFrame:
+    """The best effect and factors of every user, given those of the films."""
+    names = items.columns[1:]
+    work = partial(user_factors, names=names, penalties=penalties)
+    return materialize(matrix.map_users(items, work, _schema("user_id", names)), "factors")
+
+
+def _refit(matrix: RatingMatrix, items: DataFrame, penalties: list[float]) -> DataFrame:
+    """The best effect and factors of every film, given the ``_best_users`` for ``items``."""
+    names = items.columns[1:]
+    terms = [f"s{k}" for k in range(len(names) * (len(names) + 3) // 2)]
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch["sums"].flatten().to_numpy().reshape(len(batch), len(sums))
-            products, targets = np.hsplit(values, [len(upper[0])])
-            gram = np.empty((len(batch), len(inputs), len(inputs)))
-            gram[:, upper[0], upper[1]] = gram[:, upper[1], upper[0]] = products
-            # Beside an absurdly large rating the penalties vanish; this keeps the system solvable.
-            gram *= 1 + 1e-13 * np.eye(len(inputs))
-            solution = np.linalg.solve(gram + np.diag(penalties), targets[..., None])
-            yield pa.record_batch([batch[key], *solution[..., 0].T], [key, *names])
+            sums = np.array([batch[one].to_numpy() for one in terms])
+            solution = ridge_solutions(sums, penalties)
+            yield pa.record_batch([batch["item_id"], *solution], ["item_id", *names])
 
-    rows = matrix.with_values(OTHER_SIDE[key], fixed)
-    equations = rows.groupBy(key).agg(F.expr(f"array({', '.join(sums)}) AS sums"))
-    schema = ", ".join([f"{key} bigint", *(f"{name} double" for name in names)])
-    return materialize(equations.mapInArrow(solve, schema), "factors")
+    work = partial(film_equations, names=names, penalties=penalties)
+    parts = matrix.map_blocks(items, work, _schema("item_id", terms))
+    equations = parts.groupBy("item_id").agg(*(F.sum(one).alias(one) for one in terms))
+    return materialize(equations.mapInArrow(solve, _schema("item_id", names)), "factors")
 
 
 def fit_factors(
@@ -88,13 +93,15 @@ def fit_factors(
     start = fit_effects(train, ITEM, effect_penalty)
     noise = [f"xxhash64({seed}, '{f}', item_id) / pow(2, 64) AS {f}" for f in _factor_names(rank)]
     items = start.effects["item_id"].selectExpr("item_id", "b_i AS effect", *noise)
+    items = materialize(items, "factors")
+    release(start.effects["item_id"])
     penalties = [effect_penalty] + [factor_penalty] * rank
-    ids = [F.col(key).cast("long") for key in OTHER_SIDE]
+    ids = [F.col(key).cast("long") for key in ITEM_AND_USER]
     with RatingMatrix(train.select(*ids, (F.col("rating") - start.mu).alias("centred"))) as matrix:
-        superseded = []
-        for _ in range(iterations):
-            users = _refit(matrix, "user_id", items, penalties)
-            release(*superseded)
-            items = _refit(matrix, "item_id", users, penalties)
-            superseded = [users, items]
+        for iteration in range(1, iterations + 1):
+            # The users of earlier iterations never leave their blocks.
+            if iteration == iterations:
+                users = _best_users(matrix, items, penalties)
+            superseded, items = items, _refit(matrix, items, penalties)
+            release(superseded)
     return FactorModel(start.mean, rank, users, items)

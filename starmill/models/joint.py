@@ -14,12 +14,14 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator
+from functools import partial
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.models.effects import EFFECT_NAMES, PENALTY, EffectModel
+from starmill.kernels.user_blocks import echo_parts, system_parts, user_effects
+from starmill.models.effects import EFFECT_NAMES, ITEM_AND_USER, PENALTY, EffectModel
 from starmill.models.matrix import RatingMatrix
 from starmill.storage.scratch import materialize, release
 
@@ -33,25 +35,17 @@ class NotSettledError(RuntimeError):
     """The effects did not reach the required accuracy in the allowed number of iterations."""
 
 
-def _shrunk_mean(value: Column | str, penalty: float) -> Column:
-    return F.sum(value) / (F.count("*") + penalty)
-
-
 def _start(matrix: RatingMatrix, penalty: float) -> DataFrame:
     """Per film: ``n``, ``margin``, ``diagonal``, and the ``remainder`` if all effects are 0."""
-    pull = (1 / (F.count("*") + penalty)).alias("pull")
-    users = matrix.by("user_id").groupBy("user_id")
-    users = materialize(users.agg(_shrunk_mean("centred", penalty).alias("b_u"), pull), "users")
-    rows = matrix.with_values("user_id", users)
-    films = rows.groupBy("item_id").agg(
-        F.count("*").alias("n"),
+    schema = "item_id bigint, n bigint, pull double, remainder double"
+    parts = matrix.map_blocks(None, partial(system_parts, penalty=penalty), schema)
+    films = parts.groupBy("item_id").agg(
+        F.sum("n").alias("n"),
         (penalty * (1 + F.sum("pull"))).alias("margin"),
-        (F.count("*") + penalty - F.sum("pull")).alias("diagonal"),
-        F.sum(F.col("centred") - F.col("b_u")).alias("remainder"),
+        (F.sum("n") + penalty - F.sum("pull")).alias("diagonal"),
+        F.sum("remainder").alias("remainder"),
     )
-    films = materialize(films, "films")
-    release(users)
-    return films
+    return materialize(films, "films")
 
 
 def _levelled(films: DataFrame) -> DataFrame:
@@ -63,15 +57,11 @@ def _levelled(films: DataFrame) -> DataFrame:
 
 def _with_product(matrix: RatingMatrix, films: DataFrame, penalty: float) -> DataFrame:
     """Add ``product``, the system's matrix times the column ``step``."""
-    rows = matrix.with_values("item_id", films.select("item_id", "step"))
-    users = rows.groupBy("user_id").agg(_shrunk_mean("step", penalty).alias("echo"))
-    users = materialize(users, "users")
-    rows = matrix.with_values("user_id", users)
-    films = films.join(rows.groupBy("item_id").agg(F.sum("echo").alias("echo")), "item_id")
+    work = partial(echo_parts, penalty=penalty)
+    parts = matrix.map_blocks(films.select("item_id", "step"), work, "item_id bigint, echo double")
+    films = films.join(parts.groupBy("item_id").agg(F.sum("echo").alias("echo")), "item_id")
     product = (F.col("n") + penalty) * F.col("step") - F.col("echo")
-    films = materialize(films.withColumn("product", product).drop("echo"), "films")
-    release(users)
-    return films
+    return materialize(films.withColumn("product", product).drop("echo"), "films")
 
 
 def _approximations(matrix: RatingMatrix, penalty: float) -> Iterator[tuple[DataFrame, float]]:
@@ -108,11 +98,8 @@ def _approximations(matrix: RatingMatrix, penalty: float) -> Iterator[tuple[Data
 
 
 def _best_users(matrix: RatingMatrix, films: DataFrame, penalty: float) -> DataFrame:
-    rows = matrix.with_values("item_id", films.select("item_id", "x"))
-    users = rows.groupBy("user_id").agg(
-        F.count("*").alias("n"), _shrunk_mean(F.col("centred") - F.col("x"), penalty).alias("x")
-    )
-    return materialize(users, "users")
+    work, schema = partial(user_effects, penalty=penalty), "user_id bigint, n bigint, x double"
+    return materialize(matrix.map_users(films.select("item_id", "x"), work, schema), "users")
 
 
 def _effect_tables(films: DataFrame, users: DataFrame, penalty: float) -> dict[str, DataFrame]:
@@ -135,7 +122,8 @@ def fit_jointly(
         raise ValueError("only a positive penalty makes the minimum unique")
     n, mean = ratings.agg(F.count("*"), F.avg("rating")).first()
     mu = F.lit(mean).cast("double")
-    rows = ratings.select("user_id", "item_id", (F.col("rating") - mu).alias("centred"))
+    ids = [F.col(key).cast("long") for key in ITEM_AND_USER]
+    rows = ratings.select(*ids, (F.col("rating") - mu).alias("centred"))
 
     # The smallest adjusted mean is guessed until there are effects to measure it on.
     scale = max(abs(mean or 0.0) / 4, _SMALLEST_SCALE)

@@ -2,47 +2,101 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Callable
 
-from starmill.operators.joins import SALT, Salting, join_on
-from starmill.session import is_small, shuffle_partitions
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-OTHER_SIDE = {"user_id": "item_id", "item_id": "user_id"}
+from starmill.kernels.user_blocks import Block
+from starmill.operators.blocks import BLOCK, block_count, blocks_for, store_blocks, with_blocks
+from starmill.operators.joins import SALT, Salting
+from starmill.storage.scratch import release
+
+Work = Callable[[Block], pa.Table]
+# A task takes up to this many blocks in turn, and adds up their results before it shuffles them.
+_BLOCKS_PER_TASK = 10
 
 
 class RatingMatrix:
-    """Two cached copies of the ratings, one partitioned by user and one by film.
+    """The ratings, shuffled once and stored in bounded blocks that each hold a range of users.
 
-    A step joins the values of one side and sums by the other. If those values fit a broadcast, it
-    uses the copy that is partitioned for the sum, and no rating is shuffled. Otherwise it uses the
-    copy that is partitioned for the join. Hot keys are salted in both, and a part that is lost with
-    its executor is rebuilt from the input. Use it in a ``with`` block, which frees the caches.
+    A step sends every block the values of its films. There the users are fitted and their ratings
+    summed by film, so neither a rating nor a user's value is shuffled again. Hot users are spread
+    over blocks, and their sums are completed in a pass before. There are at most a few of them for
+    each block. Use it in a ``with`` block, which frees its files and its cache.
     """
 
     def __init__(self, rows: DataFrame) -> None:
-        partitions = shuffle_partitions(rows.sparkSession)
-        self._salting = {key: Salting.measure(rows, [key]) for key in OTHER_SIDE}
-        self._copies = {
-            key: salting.scatter(rows)
-            .repartition(partitions, *salting.join_keys)
-            .sortWithinPartitions(*salting.join_keys)
-            .persist()
-            for key, salting in self._salting.items()
-        }
+        n_blocks = blocks_for(rows.sparkSession, rows.count())
+        salting = Salting.measure(rows, ["user_id"], n_blocks)
+        ranges = salting.scatter(rows).repartitionByRange(n_blocks, *salting.join_keys).drop(SALT)
+        self._rows = store_blocks(with_blocks(ranges, F.spark_partition_id(), n_blocks), "matrix")
+        self._hot: dict[int, list[int]] = {}
+        if salting.hot is not None:
+            holders = self._rows.join(F.broadcast(salting.hot), "user_id").groupBy("user_id")
+            self._hot = dict(holders.agg(F.collect_set(BLOCK)).collect())
+        routes = self._rows.select(BLOCK, "item_id").distinct().repartition(n_blocks, "item_id")
+        self._routes = routes.sortWithinPartitions("item_id").persist()
 
     def __enter__(self) -> RatingMatrix:
         return self
 
     def __exit__(self, *_: object) -> None:
-        for copy in self._copies.values():
-            copy.unpersist()
+        self._routes.unpersist()
+        release(self._rows)
 
     def by(self, key: str) -> DataFrame:
-        """The ratings, arranged for summing by ``key``."""
-        return self._copies[key].drop(SALT)
-
-    def with_values(self, key: str, values: DataFrame) -> DataFrame:
-        """The ratings with the stored ``values`` of their ``key``, to sum by the other side."""
-        if is_small(values):
-            return join_on(self.by(OTHER_SIDE[key]), values, [key])
-        return self._salting[key].join(self._copies[key], values)
+        """The ratings, each block in the order of ``key``."""
+        return self._rows.sortWithinPartitions(BLOCK, key)
+
+    def _with_films(
+        self, films: DataFrame | None, chosen: Column, task: Callable[..., pa.Table], schema: str
+    ) -> DataFrame:
+        values = self._routes.where(chosen)
+        if films is not None:
+            values = values.join(films, "item_id", "left")
+        values = values.repartition(block_count(self._rows), BLOCK).toDF(*values.columns)
+        blocks = self.by("user_id").where(chosen).groupBy(BLOCK)
+        return blocks.cogroup(values.groupBy(BLOCK)).applyInArrow(task, schema)
+
+    def _hot_totals(self, films: DataFrame | None, work: Work) -> np.ndarray:
+        """A row for each sum by user that ``work`` forms, with a column for each hot user."""
+        hot = list(self._hot)
+
+        def task(ratings: pa.Table, values: pa.Table) -> pa.Table:
+            block = Block(ratings, values, hot, None)
+            work(block)
+            sums = pa.array(np.array(block.hot_parts, float).T.tolist(), pa.list_(pa.float64()))
+            return pa.table({"place": block.hot_here, "sums": sums})
+
+        chosen = F.col(BLOCK).isin(set().union(*self._hot.values()))
+        parts = self._with_films(films, chosen, task, "place bigint, sums array<double>").collect()
+        totals = np.zeros((len(parts[0].sums), len(hot)))
+        for place, sums in parts:
+            totals[:, place] += sums
+        return totals
+
+    def map_blocks(self, films: DataFrame | None, work: Work, schema: str) -> DataFrame:
+        """The rows that ``work`` makes of each block, which has the stored values of ``films``."""
+        hot, totals = list(self._hot), self._hot_totals(films, work) if self._hot else None
+
+        def task(ratings: pa.Table, values: pa.Table) -> pa.Table:
+            return work(Block(ratings, values, hot, totals))
+
+        cores = self._rows.sparkSession.sparkContext.defaultParallelism
+        n_tasks = cores * math.ceil(block_count(self._rows) / (cores * _BLOCKS_PER_TASK))
+        return self._with_films(films, F.lit(True), task, schema).coalesce(n_tasks)
+
+    def map_users(self, films: DataFrame, work: Work, schema: str) -> DataFrame:
+        """``map_blocks`` for ``work`` that makes a row for each user. A hot user comes once."""
+        homes = {user: min(blocks) for user, blocks in self._hot.items()}
+
+        def once_each(block: Block) -> pa.Table:
+            here, users = block.ratings[BLOCK][0].as_py(), work(block)
+            guests = [user for user, home in homes.items() if home != here]
+            return users.filter(~np.isin(users["user_id"], guests))
+
+        return self.map_blocks(films, once_each, schema)

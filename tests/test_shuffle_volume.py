@@ -8,6 +8,7 @@ from tests.support import measuring
 N_RATINGS = 100_000
 BYTES_PER_RATING = {
     "recommend_from_similar_items": 260,
+    "latent_factor_predictions": 170,
 }
 
 
