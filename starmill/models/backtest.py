@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.dates import year_of
 from starmill.models.effects import PENALTY, rating_totals
+from starmill.operators.blocks import in_blocks, outlasting
 from starmill.operators.joins import lookup
 from starmill.sources.tables import small_table
 from starmill.storage.scratch import materialize
@@ -47,6 +48,11 @@ def backtest_by_year(ratings: DataFrame, penalty: float = PENALTY) -> DataFrame:
     with a null ``rating_year`` gives their number.
     """
     rows = ratings.select("user_id", "item_id", "rating", year_of(F.col("ts")).alias("year"))
+    with in_blocks(rows) as blocks:
+        return outlasting(blocks, _yearly_errors(blocks, penalty), "backtest")
+
+
+def _yearly_errors(rows: DataFrame, penalty: float) -> DataFrame:
     totals = materialize(rating_totals(rows, "item_id", "year"), "film-years")
     film_years = totals.where("year IS NOT NULL")
     user_years = rating_totals(rows, "user_id", "year").groupBy("user_id")

@@ -9,6 +9,7 @@ N_RATINGS = 100_000
 BYTES_PER_RATING = {
     "recommend_from_similar_items": 260,
     "latent_factor_predictions": 170,
+    "yearly_backtest_rmse": 55,
 }
 
 
