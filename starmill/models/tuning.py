@@ -8,16 +8,20 @@ the ratings about as often as a single fit does, however many penalties it tries
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.models.effects import EffectModel, film_sums
+from starmill.kernels.user_blocks import fold_errors
+from starmill.models.effects import ITEM_AND_USER, EffectModel, film_sums, ready_for_joins
+from starmill.models.matrix import RatingMatrix
+from starmill.operators.blocks import block_keys, outlasting
 from starmill.operators.joins import lookup
 from starmill.operators.ranking import first_rows
 from starmill.operators.split import SEED, fold_of
 from starmill.operators.user_buckets import is_bucketed, of_users_in, sum_by_user
-from starmill.storage.scratch import materialize
+from starmill.storage.scratch import materialize, release
 
 
 def penalty_grid(stop: float = 10.0, step: float = 0.25) -> tuple[float, ...]:
@@ -64,7 +68,7 @@ def _with_item_terms(
 ) -> DataFrame:
     tables = {} if users is None else {"user_id": users}
     if "item_sum" not in rows.columns:
-        rows = rows.select("user_id", "item_id", "rating")
+        rows = rows.select(block_keys(rows, "user_id", "item_id", "rating"))
         tables = {"item_id": film_sums(model), **tables}
     joined = lookup(rows, tables, model.effects if is_train else None)
     return joined.withColumns(_item_terms(model.mu, F.col("item_sum"), F.col("item_n")))
@@ -100,9 +104,14 @@ def _error_curve(rows: DataFrame, penalties: Sequence[float]) -> DataFrame:
         error += " - coalesce(user_sums[k] / (user_n + lam), 0D)"
     each_penalty = F.posexplode(_grid(penalties)).alias("k", "lam")
     scores = rows.select("*", each_penalty).groupBy("k")
-    scores = scores.agg(F.expr(f"sqrt(avg(pow({error}, 2))) AS rmse"))
+    return _with_best(scores.agg(F.expr(f"sqrt(avg(pow({error}, 2))) AS rmse")), penalties)
+
+
+def _with_best(scores: DataFrame, penalties: Sequence[float]) -> DataFrame:
+    """``lam``, ``rmse`` and ``is_best``, from the ``rmse`` of each penalty number ``k``."""
     # Without any rows to score, every penalty is still listed.
-    blanks = rows.sparkSession.range(0, len(penalties), 1, 1).selectExpr("int(id)", "double(NULL)")
+    numbers = scores.sparkSession.range(0, len(penalties), 1, 1)
+    blanks = numbers.selectExpr("int(id)", "double(NULL)")
     curve = scores.union(blanks).groupBy("k").agg(F.max("rmse").alias("rmse"))
     ranked = first_rows(curve, [F.round("rmse", _DECIMALS), "k"], len(penalties))
     lam = _grid(penalties)[F.col("k")].alias("lam")
@@ -131,7 +140,9 @@ def sweep_shared_penalty(
     ``model`` is any model fitted on ``train`` whose first effect is the film's.
     """
     penalties = _ascending(penalties)
-    return _error_curve(_scorable(model, train, validation, penalties), penalties)
+    with ready_for_joins(train, ITEM_AND_USER) as rows:
+        curve = _error_curve(_scorable(model, rows, validation, penalties), penalties)
+        return outlasting(rows, curve, "sweep")
 
 
 def best_penalty(sweep: DataFrame) -> float:
@@ -181,8 +192,8 @@ def cross_validate_penalty(
 ) -> DataFrame:
     """``lam``, ``rmse`` and ``is_best``, predicting every row from the folds that it is not in.
 
-    The models of all folds are fitted side by side, and a user's sums are formed only for the
-    folds in which that user has a row to predict.
+    The models of all folds are fitted side by side. A user's sums for every fold and penalty are
+    formed and used within the user's block, so only the squared errors leave it.
     """
     if folds < 2:
         raise ValueError("cross-validation needs at least two folds")
@@ -194,25 +205,16 @@ def cross_validate_penalty(
         return _array(template.format(fold=fold) for fold in range(folds))
 
     items = rows.groupBy("item_id").agg(
-        F.count("*").alias("n"),
         per_fold("count_if(fold != {fold})").alias("counts"),
         per_fold("sum(IF(fold != {fold}, rating, 0D))").alias("totals"),
     )
     items = materialize(items, "fold-films")
     means = items.agg(per_fold("try_divide(sum(totals[{fold}]), sum(counts[{fold}]))")).first()[0]
 
-    def in_model_without(joined: DataFrame, fold: Column) -> DataFrame:
-        mean, n = F.lit(means).cast("array<double>")[fold], F.col("counts")[fold]
-        return joined.withColumns(_item_terms(mean, F.col("totals")[fold] - n * mean, n))
-
-    own_folds = F.array_compact(per_fold("IF(bool_or(fold = {fold}), {fold}, NULL)"))
-    users = rows.groupBy("user_id").agg(own_folds.alias("folds")).where(F.size("folds") > 1)
-    by_film = {"item_id": items}
-    joined = lookup(rows, {**by_film, "user_id": materialize(users, "fold-users")}, counts=by_film)
-    learning = joined.withColumn("left_out", F.explode("folds")).where("left_out != fold")
-    learning = in_model_without(learning, F.col("left_out"))
-    sums = _user_sums(learning, ["user_id", "left_out"], penalties)
-
-    sums = sums.withColumnRenamed("left_out", "fold")
-    scored = lookup(rows, {**by_film, ("user_id", "fold"): sums}, counts=by_film)
-    return _error_curve(in_model_without(scored, F.col("fold")), penalties)
+    work = partial(fold_errors, means=means, penalties=penalties)
+    with RatingMatrix(rows) as matrix:
+        parts = matrix.map_blocks(items, work, "k int, n bigint, squares double")
+        rmse = F.expr("sqrt(try_divide(sum(squares), sum(n))) AS rmse")
+        scores = materialize(parts.groupBy("k").agg(rmse), "fold-errors")
+    release(rows, items)
+    return _with_best(scores, penalties)

@@ -10,6 +10,7 @@ BYTES_PER_RATING = {
     "recommend_from_similar_items": 260,
     "latent_factor_predictions": 170,
     "yearly_backtest_rmse": 55,
+    "cross_validated_lambda": 60,
 }
 
 
