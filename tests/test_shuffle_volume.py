@@ -11,6 +11,7 @@ BYTES_PER_RATING = {
     "latent_factor_predictions": 170,
     "yearly_backtest_rmse": 55,
     "cross_validated_lambda": 60,
+    "converged_item_user_effects": 50,
 }
 
 
