@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmill.kernels.peeling import surviving_links
+from starmill.operators.blocks import BLOCK, block_count, block_keys, merged_in_ranges, store_blocks
 from starmill.operators.joins import lookup
 from starmill.session import side_by_side
 from starmill.storage.scratch import materialize, release
@@ -46,7 +47,7 @@ def _with_support(rows: DataFrame, counts: Mapping[str, DataFrame], are_pairs: b
 
 
 def _peeled(supported: DataFrame, needed: Mapping[str, int], n_pieces: int) -> DataFrame:
-    support_of = dict(_SUPPORT)
+    support_of, kept = dict(_SUPPORT), block_keys(supported, *_SUPPORT)
 
     def peel(piece: pa.Table) -> pa.Table:
         ends, spare = [], []
@@ -55,13 +56,15 @@ def _peeled(supported: DataFrame, needed: Mapping[str, int], n_pieces: int) -> D
             ends.append(nodes + sum(map(len, spare)))
             spare.append(piece[support].to_numpy()[firsts] - needed[key])
         alive = surviving_links(np.array(ends), np.concatenate(spare))
-        return piece.select(list(support_of)).filter(alive)
+        return piece.select(kept).filter(alive)
 
     # A pair goes with its end that is at risk. That has few pairs, so no piece is overloaded.
     ends = (F.when(F.col(_SUPPORT[key]) < _SAFETY * needed[key], F.xxhash64(key)) for key in needed)
     dealt = supported.withColumn("piece", F.pmod(F.coalesce(*ends), F.lit(n_pieces)))
-    safe = dealt.where(F.isnull("piece")).select(*_SUPPORT)
-    return safe.union(dealt.dropna(subset="piece").groupBy("piece").applyInArrow(peel, safe.schema))
+    safe = dealt.where(F.isnull("piece")).select(kept)
+    survivors = dealt.dropna(subset="piece").groupBy("piece").applyInArrow(peel, safe.schema)
+    n_blocks = block_count(supported)
+    return safe.union(survivors.repartition(n_blocks, BLOCK) if n_blocks else survivors)
 
 
 def dense_core(
@@ -72,9 +75,10 @@ def dense_core(
     In the core, every user has ``min_items`` different films and every film ``min_users`` different
     users. Further ratings of a film by one user add no support, but all stay. The result is exact
     and may be empty. Every pass is stored, so a lost executor costs one pass at most.
+    If the ratings come from ``in_blocks``, a pass shuffles only the pairs that are at risk.
     """
     needed = {"user_id": min_items, "item_id": min_users}
-    pairs = materialize(ratings.select(*needed).distinct(), "pairs")
+    pairs = store_blocks(merged_in_ranges(ratings, list(needed)), "pairs")
     while True:
         counting = {key: partial(_support, pairs, key, least) for key, least in needed.items()}
         tables, figures = zip(*side_by_side(ratings.sparkSession, counting).values())
@@ -83,7 +87,8 @@ def dense_core(
             break
         n_pieces = math.ceil(sum(side["at_risk"] for side in figures) / _PAIRS_PER_PIECE)
         left = _peeled(_with_support(pairs, counts, are_pairs=True), needed, n_pieces)
-        earlier, pairs = pairs, materialize(left, "pairs")
+        earlier, pairs = pairs, store_blocks(left, "pairs")
         release(earlier, *tables)
     release(pairs)
-    return _with_support(ratings, counts, are_pairs=False).dropna(subset=list(_SUPPORT.values()))
+    supported = _with_support(ratings, counts, are_pairs=False).drop(BLOCK)
+    return supported.dropna(subset=list(_SUPPORT.values()))

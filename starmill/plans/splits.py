@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from starmill.analyses.catalogue import enrich
 from starmill.analyses.inspection import column_overview, first_ratings
 from starmill.models.effects import ITEM, film_sums, fit_effects
 from starmill.operators import user_buckets
+from starmill.operators.blocks import in_blocks
 from starmill.operators.columns import summarize
 from starmill.operators.core import MIN_SUPPORT, dense_core
 from starmill.operators.joins import lookup
@@ -166,8 +168,13 @@ def dense_core_ratings(
     """
     settings = {"min_items": min_items, "min_users": min_users}
     output = OutputFolder.open(spark, output_dir, table_paths(data_dir, "ratings"), settings)
-    ratings = read_usable_ratings(spark, data_dir)
-    return output.table("core", lambda: dense_core(ratings, min_items, min_users))
+
+    def core() -> DataFrame:
+        ratings = until_written.enter_context(in_blocks(read_usable_ratings(spark, data_dir)))
+        return dense_core(ratings, min_items, min_users)
+
+    with ExitStack() as until_written:
+        return output.table("core", core)
 
 
 def stratified_holdout_split(

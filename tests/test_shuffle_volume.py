@@ -12,6 +12,7 @@ BYTES_PER_RATING = {
     "yearly_backtest_rmse": 55,
     "cross_validated_lambda": 60,
     "converged_item_user_effects": 50,
+    "dense_core_ratings": 33,
 }
 
 
