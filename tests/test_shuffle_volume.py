@@ -13,6 +13,7 @@ BYTES_PER_RATING = {
     "cross_validated_lambda": 60,
     "converged_item_user_effects": 50,
     "dense_core_ratings": 33,
+    "model_leaderboard": 75,
 }
 
 
