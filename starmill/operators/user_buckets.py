@@ -10,7 +10,7 @@ both files once, so its memory does not grow with the bucket and nothing spills.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,14 +47,20 @@ class UserLayout:
         parts = F.ceil(share * _PARTS_PER_BUCKET * n_buckets).alias("n_parts")
         return cls(n_buckets, _local_copy(counts.select("user_id", parts).where("n_parts > 1")))
 
-    def write(self, ratings: DataFrame, path: str) -> None:
-        """Write ``ratings`` to a new folder, one file for each bucket."""
+    def write(self, ratings: DataFrame, path: str, alike_by: Sequence[str] = ()) -> None:
+        """Write ``ratings`` to a new folder, one file for each bucket.
+
+        Rows are shuffled in the order ``alike_by``, in which the details that they share compress.
+        """
         # The input partition parts even exact copies of a row.
         draw = F.hash(F.spark_partition_id(), "item_id", "rating", "ts")
         part = F.coalesce(1 + F.pmod(draw, "n_parts"), F.lit(0)).cast("int")
-        parted = join_on(ratings, F.broadcast(self.hot), ["user_id"]).withColumn(PART, part)
-        dealt = parted.drop("n_parts").repartition(self.n_buckets, *KEYS)
-        write_bucketed(dealt, path, KEYS, self.n_buckets)
+        parted = join_on(ratings, F.broadcast(self.hot), ["user_id"])
+        if alike_by:
+            # Spark drops a sort that a later one undoes, unless its rows are observed in between.
+            parted = parted.sortWithinPartitions(*alike_by).observe("alike", F.count("*"))
+        dealt = parted.withColumn(PART, part).drop("n_parts").repartition(self.n_buckets, *KEYS)
+        write_bucketed(dealt, path, KEYS, self.n_buckets, compression="zstd")
 
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:

@@ -11,7 +11,7 @@ from starmill.analyses.catalogue import enrich
 from starmill.analyses.inspection import column_overview, first_ratings
 from starmill.models.effects import ITEM, film_sums, fit_effects
 from starmill.operators import user_buckets
-from starmill.operators.blocks import in_blocks
+from starmill.operators.blocks import BLOCK, block_count, in_blocks
 from starmill.operators.columns import summarize
 from starmill.operators.core import MIN_SUPPORT, dense_core
 from starmill.operators.joins import lookup
@@ -123,7 +123,9 @@ def store_in_buckets(
     details = {"item_id": [catalogue.select("item_id", "genres"), film_sums(films)]}
 
     def write(side: str, path: str) -> None:
-        layout.write(lookup(getattr(split, side), details, counts=films.effects), path)
+        with in_blocks(getattr(split, side)) as rows:
+            detailed = lookup(rows, details, counts=films.effects).drop(BLOCK)
+            layout.write(detailed, path, ["genres", "item_id"] if block_count(rows) else [])
 
     writes = {side: partial(output.folder, side, partial(write, side)) for side in _SIDES}
     side_by_side(output.spark, writes)

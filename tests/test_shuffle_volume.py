@@ -14,6 +14,7 @@ BYTES_PER_RATING = {
     "converged_item_user_effects": 50,
     "dense_core_ratings": 33,
     "model_leaderboard": 75,
+    "bucketed_split": 48,
 }
 
 
