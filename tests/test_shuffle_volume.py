@@ -15,6 +15,7 @@ BYTES_PER_RATING = {
     "dense_core_ratings": 33,
     "model_leaderboard": 75,
     "bucketed_split": 48,
+    "genre_effects": 22,
 }
 
 
