@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.analyses.catalogue import per_film
+from starmill.operators.blocks import BLOCK, block_count, block_keys, in_blocks, outlasting
 from starmill.operators.columns import profile
 from starmill.operators.ranking import both_ends, first_rows
 from starmill.operators.stacking import one_row_each, stack
@@ -57,6 +59,15 @@ def first_ratings(ratings: DataFrame, catalogue: DataFrame, k: int = 6) -> DataF
     return titled.select(*RATING_COLUMNS, "title", "genres")
 
 
+def _value_counts(rows: DataFrame, name: str) -> DataFrame:
+    """Each value of a column with its ``n``. No task holds more values than about one block has."""
+    counts = rows.groupBy(block_keys(rows, name)).agg(F.count("*").alias("n"))
+    if n_blocks := block_count(rows):
+        dealt = counts.drop(BLOCK).repartition(n_blocks, name)
+        counts = dealt.groupBy(name).agg(F.sum("n").alias("n"))
+    return counts
+
+
 def column_overview(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Type, row count, null count and exact distinct count of the columns of the titled ratings.
 
@@ -64,19 +75,22 @@ def column_overview(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:
     """
     types = dict([*ratings.select(*RATING_COLUMNS).dtypes, *catalogue.dtypes])
 
-    def record(name: str) -> Column:
+    def record(name: str, n_distinct: Column) -> Column:
         return F.struct(
             F.lit(name).alias("column_name"),
             F.lit(list(types).index(name) + 1).alias("column_no"),
             F.lit(types[name]).alias("data_type"),
             F.zeroifnull(F.sum("n")).alias("n_rows"),
             F.zeroifnull(F.sum(F.when(F.isnull(name), F.col("n")))).alias("n_null"),
-            F.count_distinct(name).alias("n_distinct"),
+            n_distinct.alias("n_distinct"),
         )
 
-    own = [record(name) for name in types if name not in catalogue.columns]
-    of_films = one_row_each(per_film(ratings, catalogue), list(map(record, catalogue.columns)))
-    return one_row_each(ratings.withColumn("n", F.lit(1)), own).union(of_films)
+    own = [name for name in types if name not in catalogue.columns]
+    with in_blocks(ratings.select(own)) as rows:
+        each = (one_row_each(_value_counts(rows, one), [record(one, F.count(one))]) for one in own)
+        of_ratings = outlasting(rows, reduce(DataFrame.union, each), "overview")
+    records = [record(name, F.count_distinct(name)) for name in catalogue.columns]
+    return of_ratings.union(one_row_each(per_film(ratings, catalogue), records))
 
 
 def quality_report(ratings: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 """Ratings in blocks give the results of any others, without being shuffled for every join."""
 
+import json
 import random
 
 import numpy as np
 
+from starmill.analyses.inspection import column_overview
 from starmill.models import neighbours
 from starmill.operators.blocks import BLOCK, in_blocks, joins_in_place
 from starmill.operators.joins import lookup
@@ -47,3 +49,14 @@ def test_similar_films_from_divided_tiles_in_several_waves(spark, no_broadcasts,
         expected += [(film, place, k, common[film, k], cosines[k]) for place, k in places]
     rows = [(user, film, matrix[user, film]) for user, film in np.argwhere(rated)]
     assert_rows(neighbours.similar_films(frame(spark, rows, RESIDUALS), k=2), expected)
+
+
+def test_no_task_counts_all_the_times_of_a_large_partition(spark, no_broadcasts, tmp_path):
+    columns = ["id % 7 AS user_id", "1L AS item_id", "3D AS rating", "nullif(id, 0) AS ts"]
+    ratings = spark.range(0, 40_000, 1, 1).selectExpr(*columns)
+    with measuring(spark, tmp_path / "log"):
+        found = column_overview(ratings, frame(spark, [(1, "a", None)], "movies")).collect()
+    assert ("ts", 4, "bigint", 40_000, 1, 39_999) in map(tuple, found)
+    events = map(json.loads, (tmp_path / "log" / "events").read_bytes().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    assert max(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 10_000
