@@ -167,7 +167,10 @@ def _crowded_kinds(pieces: DataFrame) -> DataFrame:
 def _copied_ranges(pieces: DataFrame, kinds: DataFrame) -> DataFrame:
     """The ranges of the crowded pieces that have copies: all but those of the single ones."""
     ranges = pieces.where("crowded").selectExpr("text_id", "start", "start + n_bytes AS end")
-    return ranges.exceptAll(kinds.where("copies = 1").selectExpr("owner", "at", "at + n_bytes"))
+    singles = kinds.where("copies = 1").selectExpr("owner", "at", "at + n_bytes")
+    # No two pieces of a text start at one place, so only the single ones are listed twice.
+    listings = ranges.union(singles).groupBy(ranges.columns).count()
+    return listings.where("count = 1").drop("count")
 
 
 @dataclass(frozen=True)

@@ -94,6 +94,14 @@ def test_hot_near_copies_are_not_joined_piece_by_piece(spark, no_broadcasts, tmp
     assert max(_rows_of_joins_by_digest(tmp_path / "log" / "events")) <= 2 * len(rows)
 
 
+def test_the_ranges_of_equal_pieces_are_not_expanded_again(spark, tmp_path):
+    passage = prose(0, 40)
+    rows = [(key, f"{prose(key, 12)} {passage}") for key in range(1, 300)]
+    with measuring(spark, tmp_path / "log"):
+        _assert_spans(spark, rows, 60)
+    assert (tmp_path / "log" / "events").read_text().count("replicaterows") == 0
+
+
 def test_removal_leaves_whole_characters_and_updates_the_length(spark):
     # In each pair of characters, the bytes next to the passage are equal but the others are not.
     rows = [
