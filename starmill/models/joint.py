@@ -59,9 +59,12 @@ def _with_product(matrix: RatingMatrix, films: DataFrame, penalty: float) -> Dat
     """Add ``product``, the system's matrix times the column ``step``."""
     work = partial(echo_parts, penalty=penalty)
     parts = matrix.map_blocks(films.select("item_id", "step"), work, "item_id bigint, echo double")
-    films = films.join(parts.groupBy("item_id").agg(F.sum("echo").alias("echo")), "item_id")
+    echoes = materialize(parts.groupBy("item_id").agg(F.sum("echo").alias("echo")), "echoes")
+    films = films.join(echoes, "item_id")
     product = (F.col("n") + penalty) * F.col("step") - F.col("echo")
-    return materialize(films.withColumn("product", product).drop("echo"), "films")
+    films = materialize(films.withColumn("product", product).drop("echo"), "films")
+    release(echoes)
+    return films
 
 
 def _approximations(matrix: RatingMatrix, penalty: float) -> Iterator[tuple[DataFrame, float]]:
