@@ -203,7 +203,10 @@ def _with_later_effects(
         if set(keys[position:]) == _COARSE_KEYS:
             cells = _leftover_totals(cells, keys[position:], still_in_cells, catalogue)
             still_in_cells = {}
-        sums = centred_totals(_leftover_totals(cells, [key], still_in_cells, catalogue), model.mu)
+        coarse = [table for one, table in still_in_cells.items() if one in _COARSE_KEYS]
+        with in_blocks(cells, needed=not all(map(is_small, coarse))) as blocks:
+            totals = _leftover_totals(blocks, [key], still_in_cells, catalogue)
+        sums = centred_totals(totals, model.mu)
         effects[key] = still_in_cells[key] = _effect_table(key, sums, penalty)
     return replace(model, effects=effects, in_buckets=in_buckets)
 
