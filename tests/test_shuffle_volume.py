@@ -9,7 +9,7 @@ N_RATINGS = 100_000
 BYTES_PER_RATING = {
     "recommend_from_similar_items": 260,
     "latent_factor_predictions": 170,
-    "yearly_backtest_rmse": 55,
+    "yearly_backtest_rmse": 39,
     "cross_validated_lambda": 60,
     "converged_item_user_effects": 50,
     "dense_core_ratings": 33,
