@@ -11,7 +11,7 @@ BYTES_PER_RATING = {
     "latent_factor_predictions": 170,
     "yearly_backtest_rmse": 39,
     "cross_validated_lambda": 60,
-    "converged_item_user_effects": 50,
+    "converged_item_user_effects": 38,
     "dense_core_ratings": 33,
     "model_leaderboard": 75,
     "bucketed_split": 48,
