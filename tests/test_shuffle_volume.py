@@ -14,7 +14,7 @@ BYTES_PER_RATING = {
     "converged_item_user_effects": 38,
     "dense_core_ratings": 33,
     "model_leaderboard": 75,
-    "bucketed_split": 48,
+    "bucketed_split": 41,
     "genre_effects": 22,
 }
 
