@@ -33,6 +33,19 @@ def test_pairs_of_films_are_not_shuffled(spark, no_broadcasts, tmp_path):
     assert work["shuffled"] < 8 * len(rows)
 
 
+def test_residuals_are_shuffled_once_for_all_tiles(spark, no_broadcasts, monkeypatch, tmp_path):
+    monkeypatch.setattr(neighbours, "_GROUP_RATINGS", 8000)
+    columns = ["id DIV 40 AS user_id", "id % 60 AS item_id", "sin(id) AS residual"]
+    residuals = spark.range(0, 80_000, 1, 4).selectExpr(*columns)
+    with measuring(spark, tmp_path / "log") as work:
+        assert neighbours.similar_films(residuals).toArrow().num_rows == 600
+    assert work["shuffled_bytes"] < 40 * 80_000
+    events = map(json.loads, (tmp_path / "log" / "events").read_bytes().splitlines())
+    stages = [one["Stage Info"] for one in events if one["Event"] == "SparkListenerStageCompleted"]
+    tile_tasks = sum(stage["Number of Tasks"] for stage in stages if "MapInArrow" in str(stage))
+    assert tile_tasks == 10 * 11 / 2
+
+
 def test_similar_films_from_divided_tiles_in_several_waves(spark, no_broadcasts, monkeypatch):
     monkeypatch.setattr(neighbours, "_GROUP_RATINGS", 100)
     monkeypatch.setattr(neighbours, "_COPIES_PER_WAVE", 2)
