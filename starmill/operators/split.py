@@ -31,6 +31,8 @@ _USUAL_RATINGS = (0.0, 10.0)
 # A row's draw is this many leading digits of its digest; the whole digest settles equal draws.
 _DRAW_DIGITS = 7
 _COLD_START_FLAGS = {"user_id": "new_user", "item_id": "new_item"}
+# For the copy of all ratings. This format stores ids and times as their differences.
+_COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 
 def row_digest(seed: int = SEED) -> Column:
@@ -96,7 +98,7 @@ def _draw_and_stratify(ratings: DataFrame, seed: int) -> tuple[DataFrame, int]:
     draw = F.conv(F.substring(row_digest(seed), 1, _DRAW_DIGITS), 16, 10).cast("int")
     seen = Observation()
     rows = ratings.where(is_usable()).withColumn("_draw", draw)
-    drawn = materialize(rows.observe(seen, _tally()), "drawn")
+    drawn = materialize(rows.observe(seen, _tally()), "drawn", **_COMPACT)
     tally = seen.get["tally"]
     above = ((F.col("rating") > edge).cast("int") for edge in _breaks(drawn, tally)[1:-1])
     return drawn.withColumn("stratum", sum(above, F.lit(1))), tally[0]

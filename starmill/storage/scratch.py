@@ -41,16 +41,17 @@ def stored_by(spark: SparkSession, label: str, store: Callable[[str], DataFrame]
     return stored
 
 
-def materialize(table: DataFrame, label: str) -> DataFrame:
+def materialize(table: DataFrame, label: str, **options: str) -> DataFrame:
     """Compute ``table`` once, store it as Parquet and return the stored rows.
 
     This cuts the lineage and survives lost executors. Unlike ``checkpoint()``, it also lets later
     steps read single columns, and tells Spark the table's true size when it plans a join.
+    Any ``options`` go to the Parquet writer.
     """
     spark = table.sparkSession
 
     def store(path: str) -> DataFrame:
-        table.write.parquet(path)
+        table.write.options(**options).parquet(path)
         return spark.read.schema(table.schema).parquet(path)
 
     return stored_by(spark, label, store)

@@ -168,8 +168,8 @@ def largest_task_share(table):
 def measuring(spark, folder):
     """Yield a counter that ends up with a block's ``jobs`` and its rows ``read`` and ``shuffled``.
 
-    It also has the ``shuffled_bytes``. The figures come from an event log of just that block, which
-    is written to the new ``folder``.
+    It also has the ``shuffled_bytes`` and ``written_bytes``. The figures come from an event log of
+    just that block, which is written to the new ``folder``.
     """
     folder.mkdir()
     jvm, context, work = spark._jvm, spark._jsc.sc(), Counter()
@@ -193,6 +193,7 @@ def measuring(spark, folder):
             work["read"] += metrics["Input Metrics"]["Records Read"]
             work["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             work["shuffled_bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            work["written_bytes"] += metrics["Output Metrics"]["Bytes Written"]
 
 
 def final_plan(table):
