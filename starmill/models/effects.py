@@ -33,6 +33,8 @@ WEEK_RULES = {"day": week_of_day, "instant": week_of_instant}
 
 # Once only these keys are left, the ratings can be reduced to one cell per combination of them.
 _COARSE_KEYS = {"genres", "week"}
+# The genres are looked up right after the film, so their text need not be shuffled on by user.
+_JOIN_ORDER = ("item_id", "genres", "user_id", "week")
 
 
 @dataclass(frozen=True)
@@ -88,7 +90,10 @@ class EffectModel:
                 rows = self.in_buckets.attach(rows)
             if to_join.pop("item_id", None) is not None:
                 rows = rows.withColumn("b_i", _carried_item_effect(self.penalty))
-        return lookup(rows, _lookup_tables(to_join, catalogue if needs_genres else None))
+        tables = _lookup_tables(to_join, catalogue if needs_genres else None)
+        added = [table.columns[-1] for listed in tables.values() for table in listed]
+        joined = lookup(rows, {key: tables[key] for key in _JOIN_ORDER if key in tables})
+        return joined.select(*(f"`{name}`" for name in rows.columns), *added)
 
     def predictions_by_step(self) -> list[Column]:
         """On attached rows: the mean, then the prediction after each effect; unseen keys add 0."""

@@ -1,13 +1,39 @@
 """Splitting, fitting and scoring store and send nothing more often than they have to."""
 
+from starmill.models.effects import ALL_EFFECTS, fit_effects
 from starmill.operators.split import stratified_holdout
 from starmill.sources.tables import read_usable_ratings
 from tests import support
 
 
+def _ratings(spark, n_films):
+    """40,000 ratings by 20 users, who go through all films once a week."""
+    return spark.range(0, 40_000, 1, 1).selectExpr(
+        "id DIV 2000 AS user_id",
+        f"id % {n_films} AS item_id",
+        "double(1 + pmod(hash(id), 5)) AS rating",
+        f"id DIV {n_films} * 604800 AS ts",
+    )
+
+
+def _catalogue(spark, n_films):
+    return spark.range(n_films).selectExpr("id AS item_id", "string(id % 150) AS genres")
+
+
 def test_the_drawn_ratings_are_stored_compactly(spark, larger_dir, tmp_path):
     ratings = read_usable_ratings(spark, larger_dir)
     with support.measuring(spark, tmp_path / "log") as work:
         marked = stratified_holdout(ratings)
     assert support.rows_of(marked.select(ratings.columns)) == support.rows_of(ratings)
     assert work["written_bytes"] < 10.5 * ratings.count()
+
+
+def test_scoring_is_done_with_the_genres_before_it_shuffles_by_user(spark):
+    ratings, catalogue = _ratings(spark, 200), _catalogue(spark, 200)
+    model = fit_effects(ratings, ALL_EFFECTS, catalogue=catalogue)
+    with support.settings(spark, support.NO_BROADCASTS):
+        scored = model.predict(ratings.where("ts = 0"), catalogue)
+        plan = support.final_plan(scored.select("prediction"))
+    # Plans are printed from the last step down to the first.
+    assert plan.index("_right_user_id") < plan.index("genres")
+    assert scored.columns[4:] == ["week", "genres", "b_i", "b_u", "b_g", "b_w", "prediction"]
