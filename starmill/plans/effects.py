@@ -26,7 +26,7 @@ from starmill.models.store import load_model, load_or_fit, save_model
 from starmill.operators.histogram import histogram
 from starmill.sources.tables import read_catalogue, read_table, read_usable_ratings, table_paths
 from starmill.storage.outputs import OutputFolder
-from starmill.storage.scratch import scratch_folder
+from starmill.storage.scratch import materialize, scratch_folder
 
 _EVENT_COLUMNS = ("event_id", "user_id", "item_id")
 
@@ -161,7 +161,8 @@ def _predict_feed(
 ) -> DataFrame:
     events = read_table(spark, data_dir, "rating_feed").select(*_EVENT_COLUMNS, "ts").distinct()
     catalogue = read_catalogue(spark, data_dir) if "genres" in model.effects else None
-    return model.predict(events, catalogue, strict=strict)
+    # The joins read the events again to find hot keys, which would repeat their shuffle each time.
+    return model.predict(materialize(events, "events"), catalogue, strict=strict)
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:

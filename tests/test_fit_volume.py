@@ -2,6 +2,7 @@
 
 from starmill.models.effects import ALL_EFFECTS, fit_effects
 from starmill.operators.split import stratified_holdout
+from starmill.plans.effects import score_feed_with_four_effects
 from starmill.sources.tables import read_usable_ratings
 from tests import support
 
@@ -37,3 +38,14 @@ def test_scoring_is_done_with_the_genres_before_it_shuffles_by_user(spark):
     # Plans are printed from the last step down to the first.
     assert plan.index("_right_user_id") < plan.index("genres")
     assert scored.columns[4:] == ["week", "genres", "b_i", "b_u", "b_g", "b_w", "prediction"]
+
+
+def test_the_feed_is_read_once_for_scoring(spark, tmp_path):
+    events = [(key % 5, key % 5, 1, 4.0, 0, 0) for key in range(10_000)]
+    tables = {"ratings": [(1, 1, 3.0, 0)], "movies": [(1, "a", "b")], "rating_feed": events}
+    arguments = spark, support.write_tables(tmp_path / "data", **tables), f"{tmp_path}/model"
+    expected = score_feed_with_four_effects(*arguments).toArrow()
+    with support.settings(spark, support.NO_BROADCASTS):
+        with support.measuring(spark, tmp_path / "log") as work:
+            support.assert_rows(score_feed_with_four_effects(*arguments), expected)
+        assert work["read"] < 2 * len(events)
