@@ -8,14 +8,14 @@ pulled towards zero the fewer ratings stand behind it.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import as_date, week_of_day, week_of_instant
-from starmill.operators.blocks import BLOCK, in_blocks
+from starmill.operators.blocks import BLOCK, block_count, in_blocks
 from starmill.operators.joins import lookup
 from starmill.operators.user_buckets import PART, UserTable, is_bucketed, sum_by_user
 from starmill.session import is_small
@@ -144,19 +144,30 @@ def _lookup_tables(
     return tables
 
 
-def _leftover_totals(
+def _leftovers(
     cells: DataFrame,
     keys: Sequence[str],
     effects: Mapping[str, DataFrame],
     catalogue: DataFrame | None,
+    keep_until: ExitStack | None = None,
 ) -> DataFrame:
-    """Sum the ``n`` and ``total`` of ``cells`` by ``keys``, less ``effects``, and store that."""
+    """``cells`` with a column for each of ``keys``, and with ``effects`` taken off ``total``."""
     needs_genres = "genres" in {*keys, *effects} and "genres" not in cells.columns
     tables = _lookup_tables(effects, catalogue if needs_genres else None)
     explained = sum((F.col(EFFECT_NAMES[key]) for key in effects), F.lit(0.0))
-    leftover = F.sum(F.col("total") - F.col("n") * explained).alias("total")
-    totals = lookup(cells, tables, counts=effects).groupBy(*keys)
-    return materialize(totals.agg(F.sum("n").alias("n"), leftover), "effects")
+    joined = lookup(cells, tables, counts=effects, keep_until=keep_until)
+    return joined.withColumn("total", F.col("total") - F.col("n") * explained)
+
+
+def _leftover_totals(
+    cells: DataFrame,
+    keys: Sequence[str],
+    effects: Mapping[str, DataFrame],
+    catalogue: DataFrame | None,
+) -> DataFrame:
+    """Sum the ``n`` and ``total`` of ``cells`` by ``keys``, less ``effects``, and store that."""
+    totals = _leftovers(cells, keys, effects, catalogue).groupBy(*keys)
+    return materialize(totals.agg(F.sum("n").alias("n"), F.sum("total").alias("total")), "effects")
 
 
 def film_sums(model: EffectModel) -> DataFrame:
@@ -204,15 +215,19 @@ def _with_later_effects(
         effects["user_id"] = _effect_table("user_id", users.rows(), penalty)
         in_buckets = users.derive("b_u", shrunk(penalty))
         cells = in_buckets.attach(cells).withColumn("total", F.col("total") - F.col("b_u"))
-    for position, key in enumerate(keys[len(effects) :], start=len(effects)):
-        if set(keys[position:]) == _COARSE_KEYS:
-            cells = _leftover_totals(cells, keys[position:], still_in_cells, catalogue)
-            still_in_cells = {}
-        coarse = [table for one, table in still_in_cells.items() if one in _COARSE_KEYS]
-        with in_blocks(cells, needed=not all(map(is_small, coarse))) as blocks:
-            totals = _leftover_totals(blocks, [key], still_in_cells, catalogue)
-        sums = centred_totals(totals, model.mu)
-        effects[key] = still_in_cells[key] = _effect_table(key, sums, penalty)
+    with ExitStack() as until_fitted:
+        for position, key in enumerate(keys[len(effects) :], start=len(effects)):
+            left = keys[position:]
+            if block_count(cells) and len(left) > 1:
+                cells = _leftovers(cells, left, still_in_cells, catalogue, until_fitted)
+                still_in_cells = {}
+            if set(left) == _COARSE_KEYS:
+                cells, still_in_cells = _leftover_totals(cells, left, still_in_cells, catalogue), {}
+            coarse = [table for one, table in still_in_cells.items() if one in _COARSE_KEYS]
+            with in_blocks(cells, needed=not all(map(is_small, coarse))) as blocks:
+                totals = _leftover_totals(blocks, [key], still_in_cells, catalogue)
+            sums = centred_totals(totals, model.mu)
+            effects[key] = still_in_cells[key] = _effect_table(key, sums, penalty)
     return replace(model, effects=effects, in_buckets=in_buckets)
 
 

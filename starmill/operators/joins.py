@@ -9,16 +9,18 @@ blocks stay where they are, and each block is sent the part of the table that it
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructType
 
-from starmill.operators.blocks import BLOCK, block_count, joins_in_place
+from starmill.operators.blocks import BLOCK, block_count, joins_in_place, store_blocks
 from starmill.session import has_small_partitions, is_small, is_tiny, shuffle_partitions
-from starmill.storage.scratch import materialize
+from starmill.storage.scratch import materialize, release
 
 Key = str | tuple[str, ...]
 
@@ -145,6 +147,9 @@ def _each_salt() -> Column:
 def values_by_block(rows: DataFrame, keys: Sequence[str], *tables: DataFrame) -> DataFrame:
     """The different keys of each block of ``rows``, left-joined to ``tables`` and sent back."""
     values = Salting(keys, None).join(rows.select(BLOCK, *keys).distinct(), *tables)
+    if texts := [name for name, kind in values.dtypes if kind == "string"]:
+        # Equal texts compress side by side. Spark would drop this sort if nothing observed it.
+        values = values.sortWithinPartitions(*texts).observe(uuid.uuid4().hex, F.count("*"))
     return values.repartition(block_count(rows), BLOCK).toDF(*values.columns)
 
 
@@ -160,6 +165,7 @@ def lookup(
     tables: Mapping[Key, DataFrame | Sequence[DataFrame]],
     counts: Mapping[Key, DataFrame] | None = None,
     likely_small: bool = False,
+    keep_until: ExitStack | None = None,
 ) -> DataFrame:
     """Left-join ``rows`` to each table on the column, or columns, that it is listed under.
 
@@ -168,6 +174,9 @@ def lookup(
 
     Spark overestimates the size of aggregates. Tables that are ``likely_small`` but do not look it
     are stored first, so that their true size decides.
+
+    With ``keep_until``, what the blocks are sent is stored beside them until that stack is closed.
+    So long, the result can be read again and again without sending anything twice.
     """
     joined = rows
     few_rows = is_tiny(rows)
@@ -185,8 +194,11 @@ def lookup(
             continue
         keyed = rows if set(keys) <= set(rows.columns) else joined
         if block_count(rows):
-            values = values_by_block(keyed, keys, *large).hint("shuffle_hash")
-            joined = join_on(joined, values, [BLOCK, *keys])
+            values = values_by_block(keyed, keys, *large)
+            if keep_until is not None:
+                values = store_blocks(values, "block-values")
+                keep_until.callback(release, values)
+            joined = join_on(joined, values.hint("shuffle_hash"), [BLOCK, *keys])
             continue
         if counts and key in counts:
             salting = Salting.from_counts(counts[key], keys)

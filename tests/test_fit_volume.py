@@ -49,3 +49,14 @@ def test_the_feed_is_read_once_for_scoring(spark, tmp_path):
         with support.measuring(spark, tmp_path / "log") as work:
             support.assert_rows(score_feed_with_four_effects(*arguments), expected)
         assert work["read"] < 2 * len(events)
+
+
+def test_blocks_are_sent_their_films_once_for_all_effects(spark, no_broadcasts, tmp_path):
+    ratings, catalogue = _ratings(spark, 2000), _catalogue(spark, 1990)
+    with support.measuring(spark, tmp_path / "log") as work:
+        model = fit_effects(ratings, ALL_EFFECTS[:3], catalogue=catalogue)
+    # Each of eight blocks asks for every film, and gets an answer.
+    assert work["shuffled"] < 3 * 8 * 2000
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        plain = fit_effects(ratings, ALL_EFFECTS[:3], catalogue=catalogue)
+    support.assert_rows(model.effects["genres"], plain.effects["genres"])
