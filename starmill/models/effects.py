@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import as_date, week_of_day, week_of_instant
-from starmill.operators.blocks import BLOCK, block_count, in_blocks
+from starmill.operators.blocks import BLOCK, block_count, block_keys, in_blocks
 from starmill.operators.joins import lookup
 from starmill.operators.user_buckets import PART, UserTable, is_bucketed, sum_by_user
 from starmill.session import is_small
@@ -170,6 +170,22 @@ def _leftover_totals(
     return materialize(totals.agg(F.sum("n").alias("n"), F.sum("total").alias("total")), "effects")
 
 
+def _coarse_cells(
+    cells: DataFrame,
+    keys: Sequence[str],
+    effects: Mapping[str, DataFrame],
+    catalogue: DataFrame | None,
+) -> DataFrame:
+    """What ``effects`` leave of ``cells``, in a form that is cheap to sum by each of ``keys``.
+
+    Every task meets a good part of all combinations of genres and week. So rows that are joined
+    where they lie are read twice, rather than shuffled into one cell for each combination.
+    """
+    if block_count(cells) and not effects and "genres" in cells.columns:
+        return cells.select(*block_keys(cells, *keys), "n", "total")
+    return _leftover_totals(cells, keys, effects, catalogue)
+
+
 def film_sums(model: EffectModel) -> DataFrame:
     """Each film's ``item_n`` and ``item_sum``, from which its effect at any penalty follows."""
     films = model.limited_to(ITEM).effects["item_id"]
@@ -222,7 +238,7 @@ def _with_later_effects(
                 cells = _leftovers(cells, left, still_in_cells, catalogue, until_fitted)
                 still_in_cells = {}
             if set(left) == _COARSE_KEYS:
-                cells, still_in_cells = _leftover_totals(cells, left, still_in_cells, catalogue), {}
+                cells, still_in_cells = _coarse_cells(cells, left, still_in_cells, catalogue), {}
             coarse = [table for one, table in still_in_cells.items() if one in _COARSE_KEYS]
             with in_blocks(cells, needed=not all(map(is_small, coarse))) as blocks:
                 totals = _leftover_totals(blocks, [key], still_in_cells, catalogue)

@@ -60,3 +60,13 @@ def test_blocks_are_sent_their_films_once_for_all_effects(spark, no_broadcasts,
     with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
         plain = fit_effects(ratings, ALL_EFFECTS[:3], catalogue=catalogue)
     support.assert_rows(model.effects["genres"], plain.effects["genres"])
+
+
+def test_combinations_of_genres_and_week_are_not_shuffled(spark, no_broadcasts, tmp_path):
+    ratings, catalogue = _ratings(spark, 200), _catalogue(spark, 190)
+    with support.measuring(spark, tmp_path / "log") as work:
+        model = fit_effects(ratings, ALL_EFFECTS, 3.0, catalogue)
+    assert work["shuffled"] < 150 * 200 / 2
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        plain = fit_effects(ratings, ALL_EFFECTS, 3.0, catalogue)
+    support.assert_rows(model.effects["week"], plain.effects["week"])
