@@ -181,7 +181,8 @@ def _coarse_cells(
     Every task meets a good part of all combinations of genres and week. So rows that are joined
     where they lie are read twice, rather than shuffled into one cell for each combination.
     """
-    if block_count(cells) and not effects and "genres" in cells.columns:
+    in_place = block_count(cells) or is_bucketed(cells)
+    if in_place and not effects and "genres" in cells.columns:
         return cells.select(*block_keys(cells, *keys), "n", "total")
     return _leftover_totals(cells, keys, effects, catalogue)
 

@@ -16,9 +16,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import join_on
+from starmill.operators.blocks import BLOCK, in_blocks, store_blocks, with_blocks
+from starmill.operators.joins import join_on, lookup
+from starmill.session import is_small
 from starmill.storage.buckets import bucketing, read_bucketed, write_bucketed
-from starmill.storage.scratch import scratch_folder
+from starmill.storage.scratch import release, scratch_folder
 
 PART = "user_part"
 KEYS = ["user_id", PART]
@@ -47,11 +49,7 @@ class UserLayout:
         parts = F.ceil(share * _PARTS_PER_BUCKET * n_buckets).alias("n_parts")
         return cls(n_buckets, _local_copy(counts.select("user_id", parts).where("n_parts > 1")))
 
-    def write(self, ratings: DataFrame, path: str, alike_by: Sequence[str] = ()) -> None:
-        """Write ``ratings`` to a new folder, one file for each bucket.
-
-        Rows are shuffled in the order ``alike_by``, in which the details that they share compress.
-        """
+    def _dealt(self, ratings: DataFrame, alike_by: Sequence[str] = ()) -> DataFrame:
         # The input partition parts even exact copies of a row.
         draw = F.hash(F.spark_partition_id(), "item_id", "rating", "ts")
         part = F.coalesce(1 + F.pmod(draw, "n_parts"), F.lit(0)).cast("int")
@@ -59,9 +57,32 @@ class UserLayout:
         if alike_by:
             # Spark drops a sort that a later one undoes, unless its rows are observed in between.
             parted = parted.sortWithinPartitions(*alike_by).observe("alike", F.count("*"))
-        dealt = parted.withColumn(PART, part).drop("n_parts").repartition(self.n_buckets, *KEYS)
+        return parted.withColumn(PART, part).drop("n_parts").repartition(self.n_buckets, *KEYS)
+
+    def _write_dealt(self, dealt: DataFrame, path: str) -> None:
         write_bucketed(dealt, path, KEYS, self.n_buckets, compression="zstd")
 
+    def write(self, ratings: DataFrame, path: str, alike_by: Sequence[str] = ()) -> None:
+        """Write ``ratings`` to a new folder, one file for each bucket.
+
+        Rows are shuffled in the order ``alike_by``, in which the details that they share compress.
+        """
+        self._write_dealt(self._dealt(ratings, alike_by), path)
+
+    def write_with(self, ratings: DataFrame, path: str, by_film: Sequence[DataFrame]) -> None:
+        """``write`` the ratings with the values ``by_film``, which join them after the shuffle.
+
+        A task holds the values of all films of its bucket, so that should not outgrow a block.
+        """
+        dealt = self._dealt(ratings)
+        if all(map(is_small, by_film)):
+            self._write_dealt(lookup(dealt, {"item_id": by_film}), path)
+            return
+        stored = store_blocks(with_blocks(dealt, F.spark_partition_id(), self.n_buckets), "blocks")
+        with in_blocks(stored) as rows:
+            self._write_dealt(lookup(rows, {"item_id": by_film}).drop(BLOCK), path)
+        release(stored)
+
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet folder of ratings, in its buckets if a ``UserLayout`` wrote it."""

@@ -21,6 +21,7 @@ from starmill.models.factors import fit_factors
 from starmill.models.recommend import LIKED_RATING, compare_recommenders
 from starmill.models.store import save_model
 from starmill.models.tuning import sweep_shared_penalty
+from starmill.operators.blocks import blocks_for
 from starmill.operators.split import Split
 from starmill.plans.ingest import store_releases
 from starmill.plans.splits import bucketed_split, read_split, split_inputs, store_split
@@ -126,10 +127,12 @@ def four_effect_penalty_errors(
     """Refit the film, user, genres and week model at several penalties, and score each fit.
 
     The fits share one bucketed split, which is stored first unless ``split_dir`` names a split.
+    Its buckets grow in number with the ratings, and not in size, so sorting them spills nothing.
     """
     if split_dir is None:
         split_dir = scratch_folder(spark, "split")
-        bucketed_split(spark, data_dir, split_dir)
+        n_buckets = blocks_for(spark, read_usable_ratings(spark, data_dir).count())
+        bucketed_split(spark, data_dir, split_dir, n_buckets)
     split = read_split(spark, data_dir, split_dir, in_buckets=True)
     return evaluation.errors_by_penalty(split, penalties, read_catalogue(spark, data_dir))
 

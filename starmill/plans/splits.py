@@ -11,7 +11,7 @@ from starmill.analyses.catalogue import enrich
 from starmill.analyses.inspection import column_overview, first_ratings
 from starmill.models.effects import ITEM, film_sums, fit_effects
 from starmill.operators import user_buckets
-from starmill.operators.blocks import BLOCK, block_count, in_blocks
+from starmill.operators.blocks import BLOCK, block_count, blocks_for, in_blocks
 from starmill.operators.columns import summarize
 from starmill.operators.core import MIN_SUPPORT, dense_core
 from starmill.operators.joins import lookup
@@ -25,7 +25,7 @@ from starmill.operators.split import (
     stratified_holdout,
 )
 from starmill.operators.stacking import stack
-from starmill.session import shuffle_partitions, side_by_side
+from starmill.session import is_moderate, shuffle_partitions, side_by_side
 from starmill.sources.tables import (
     RATING_COLUMNS,
     read_catalogue,
@@ -121,9 +121,14 @@ def store_in_buckets(
     layout = user_buckets.UserLayout.measure(split.train.union(split.validation), n_buckets)
     films = fit_effects(split.train, ITEM)
     details = {"item_id": [catalogue.select("item_id", "genres"), film_sums(films)]}
+    buckets_are_blocks = n_buckets >= blocks_for(output.spark, films.n)
 
     def write(side: str, path: str) -> None:
-        with in_blocks(getattr(split, side)) as rows:
+        ratings = getattr(split, side)
+        if buckets_are_blocks and not is_moderate(ratings):
+            layout.write_with(ratings, path, details["item_id"])
+            return
+        with in_blocks(ratings) as rows:
             detailed = lookup(rows, details, counts=films.effects).drop(BLOCK)
             layout.write(detailed, path, ["genres", "item_id"] if block_count(rows) else [])
 

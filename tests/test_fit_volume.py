@@ -1,7 +1,9 @@
 """Splitting, fitting and scoring store and send nothing more often than they have to."""
 
 from starmill.models.effects import ALL_EFFECTS, fit_effects
+from starmill.operators import blocks
 from starmill.operators.split import stratified_holdout
+from starmill.plans import evaluation, evaluation_sql
 from starmill.plans.effects import score_feed_with_four_effects
 from starmill.sources.tables import read_usable_ratings
 from tests import support
@@ -70,3 +72,13 @@ def test_combinations_of_genres_and_week_are_not_shuffled(spark, no_broadcasts,
     with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
         plain = fit_effects(ratings, ALL_EFFECTS, 3.0, catalogue)
     support.assert_rows(model.effects["week"], plain.effects["week"])
+
+
+def test_refits_shuffle_only_the_bare_ratings(spark, larger_dir, monkeypatch, tmp_path):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 10_000)
+    # The effects of genres and weeks fit this limit, but the tables by film do not.
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        with support.measuring(spark, tmp_path / "log") as work:
+            errors = evaluation.four_effect_penalty_errors(spark, larger_dir)
+        support.assert_matches_sql(errors, larger_dir, evaluation_sql.FOUR_EFFECT_PENALTY_ERRORS)
+    assert work["shuffled_bytes"] < 50 * 100_000
