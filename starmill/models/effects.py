@@ -248,6 +248,13 @@ def _with_later_effects(
     return replace(model, effects=effects, in_buckets=in_buckets)
 
 
+def model_from_totals(totals: DataFrame, key: str, penalty: float = 0.0) -> EffectModel:
+    """The model of the mean and one effect, from the ``n`` and ``total`` of each ``key``."""
+    n, mean = totals.selectExpr("coalesce(sum(n), 0)", "sum(total) / sum(n)").first()
+    table = _effect_table(key, centred_totals(totals, F.lit(mean).cast("double")), penalty)
+    return EffectModel(mean, n, penalty, {key: table})
+
+
 def fit_effects(
     train: DataFrame,
     keys: Sequence[str] = ITEM_AND_USER,
@@ -270,13 +277,12 @@ def fit_effects(
     first = keys[0]
     if reuse is None:
         totals = _leftover_totals(_cells(train, keys), [first], {}, catalogue)
-        n, mean = totals.selectExpr("coalesce(sum(n), 0)", "sum(total) / sum(n)").first()
-        table = _effect_table(first, centred_totals(totals, F.lit(mean).cast("double")), penalty)
+        model = model_from_totals(totals, first, penalty)
+        table = model.effects[first]
         hand_over(totals, table)
     else:
-        n, mean = reuse.n, reuse.mean
         table = _effect_table(first, reuse.limited_to([first]).effects[first], penalty)
-    model = EffectModel(mean, n, penalty, {first: table})
+        model = EffectModel(reuse.mean, reuse.n, penalty, {first: table})
     if len(keys) == 1:
         return model
     only_broadcasts = len(keys) == 2 and is_small(table.select(first, EFFECT_NAMES[first]))

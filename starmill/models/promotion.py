@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.numeric import root_mean_square
-from starmill.models.effects import ITEM, EffectModel, fit_effects
+from starmill.models.effects import EffectModel, fit_effects, model_from_totals
 from starmill.models.store import annotate_model, load_model, save_model
 from starmill.models.tuning import PENALTIES, best_penalty, sweep_shared_penalty
+from starmill.operators.blocks import in_blocks
+from starmill.operators.joins import lookup
 from starmill.operators.ranking import number_rows
 from starmill.operators.stacking import stack
 from starmill.sources.tables import RATING_COLUMNS
+from starmill.storage.scratch import materialize
 
 TRIAL_SCHEMA = (
     "model string, lam double, n_train bigint, n_test bigint, n_cold bigint, rmse double,"
@@ -48,10 +52,33 @@ def split_by_arrival(events: DataFrame) -> Periods | None:
 def retrain(
     ratings: DataFrame, periods: Periods, penalties: Sequence[float] = PENALTIES
 ) -> EffectModel:
-    """Choose the penalty on the tuning events, then fit on all that came before the test events."""
-    earlier = ratings.unionByName(periods.early)
-    sweep = sweep_shared_penalty(fit_effects(earlier, ITEM), earlier, periods.tuning, penalties)
-    return fit_effects(earlier.unionByName(periods.tuning), penalty=best_penalty(sweep))
+    """Choose the penalty on the tuning events, then fit on all that came before the test events.
+
+    The search and the final fit share one copy of the rows, which is sent its films' sums once.
+    """
+    periods_by_use = {False: ratings.unionByName(periods.early), True: periods.tuning}
+    known = stack(periods_by_use, "tunes").select("user_id", "item_id", "rating", "tunes")
+    totals = known.groupBy("item_id").agg(
+        F.expr("count_if(NOT tunes) AS n_earlier"),
+        F.expr("sum(IF(tunes, 0D, rating)) AS total_earlier"),
+        F.expr("count_if(tunes) AS n_added"),
+        F.expr("sum(IF(tunes, rating, 0D)) AS total_added"),
+    )
+    totals = materialize(totals, "effects")
+
+    def with_films(rows: DataFrame, n: str, total: str) -> tuple[EffectModel, DataFrame]:
+        sums = totals.selectExpr("item_id", f"{n} AS n", f"{total} AS total").where("n > 0")
+        films = model_from_totals(sums, "item_id")
+        carried = {"item_n": F.expr(n), "item_sum": F.expr(total) - F.expr(n) * films.mu}
+        return films, rows.withColumns(carried)
+
+    with in_blocks(known) as blocks, ExitStack() as until_fitted:
+        by_film = {"item_id": totals}
+        rows = lookup(blocks, by_film, counts=by_film, keep_until=until_fitted)
+        films, earlier = with_films(rows.where("NOT tunes"), "n_earlier", "total_earlier")
+        penalty = best_penalty(sweep_shared_penalty(films, earlier, periods.tuning, penalties))
+        films, train = with_films(rows, "n_earlier + n_added", "total_earlier + total_added")
+        return fit_effects(train, penalty=penalty, reuse=films)
 
 
 def _test_score(model: EffectModel, test: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """Splitting, fitting and scoring store and send nothing more often than they have to."""
 
+from pyspark.sql import functions as F
+
 from starmill.models.effects import ALL_EFFECTS, fit_effects
+from starmill.models.promotion import Periods, retrain
 from starmill.operators import blocks
 from starmill.operators.split import stratified_holdout
 from starmill.plans import evaluation, evaluation_sql
@@ -82,3 +85,18 @@ def test_refits_shuffle_only_the_bare_ratings(spark, larger_dir, monkeypatch, tm
             errors = evaluation.four_effect_penalty_errors(spark, larger_dir)
         support.assert_matches_sql(errors, larger_dir, evaluation_sql.FOUR_EFFECT_PENALTY_ERRORS)
     assert work["shuffled_bytes"] < 50 * 100_000
+
+
+def test_retraining_sends_the_blocks_their_films_once(spark, no_broadcasts, tmp_path):
+    ratings = _ratings(spark, 2000)
+    # Half of the tuning events are of films that nobody has rated before.
+    shifted = ratings.withColumn("item_id", F.col("item_id") + 50)
+    tuning = shifted.where("ts = 0 AND item_id >= 1950")
+    periods = Periods(ratings.where("item_id = 0"), tuning, tuning.limit(0))
+    with support.measuring(spark, tmp_path / "log") as work:
+        model = retrain(ratings, periods, [0.0, 5.0])
+    assert work["shuffled"] < 3 * 8 * 2000
+    plain = fit_effects(ratings.union(periods.early).union(tuning), penalty=model.penalty)
+    assert model.n == plain.n
+    for key, effects in plain.effects.items():
+        support.assert_rows(model.effects[key], effects)
